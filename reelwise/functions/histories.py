@@ -26,6 +26,11 @@ class Histories:
         self.movies = pc.index_in(rated, pa.array(self.movie_ids)).to_numpy().astype(int)
         self._count, self._place = np.zeros((2, len(self.movie_ids)), int)
 
+    def seated(self, seats: pa.Table, *order: str) -> pa.Table:
+        """The seats of the users who have a history, sorted."""
+        known = seats.filter(pc.is_in(seats["user_id"], pa.array(self.user_ids)))
+        return known.sort_by([(name, "ascending") for name in order])
+
     def find(self, user_ids: np.ndarray) -> np.ndarray:
         """The numbers by which the other methods know these users."""
         return np.searchsorted(self.user_ids, user_ids)

@@ -38,9 +38,19 @@ def clip_to_scale(estimate: Column) -> Column:
     return F.least(F.greatest(estimate, F.lit(MIN_RATING)), F.lit(MAX_RATING))
 
 
+def level(name: str, decimals: int = DECIMALS) -> Column:
+    """A score as a whole number that is equal for tied scores, without the cost of decimal rounding."""
+    return F.expr(f"rint(`{name}` * 1e{decimals})")
+
+
 def highest(name: str, decimals: int = DECIMALS) -> Column:
-    """A descending sort key that ties scores equal at ``decimals``, without the cost of decimal rounding."""
-    return F.expr(f"rint(`{name}` * 1e{decimals})").desc()
+    """A sort key that puts the highest scores first and leaves tied ones to the next key."""
+    return level(name, decimals).desc()
+
+
+def reaches(name: str, value: float) -> Column:
+    """Whether a score is tied with ``value`` or above it."""
+    return level(name) >= round(value * 10**DECIMALS)
 
 
 def is_held_out(*ids: str, test_percent: int = TEST_PERCENT, seed: int = SEED) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import SEED
-from reelwise.operators import tfidf
 from reelwise.sources.files import materialize
 
 AUDIENCES = 8
@@ -18,12 +17,12 @@ MAX_TERMS = 10_000
 
 
 def cluster_tastes(tastes: DataFrame, k: int = AUDIENCES, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Cluster ``(user_id, term, weight)`` rows.
+    """Cluster ``(user_id, terms, weights)`` vectors.
 
     Returns ``(user_id, cluster_id, distance)`` and ``(cluster_id, n_users, centre)``, where a centre maps each
     term to the mean weight among the cluster's members.
     """
-    sparse = materialize(tfidf.as_vectors(tastes, "user_id"))
+    sparse = materialize(tastes)
     found = sparse.selectExpr("explode(terms) AS term").distinct().limit(MAX_TERMS + 1).collect()
     if len(found) > MAX_TERMS:
         raise ValueError(f"Cannot cluster tastes over more than {MAX_TERMS} terms")

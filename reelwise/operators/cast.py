@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import highest
+from reelwise.functions.scores import highest, level
 from reelwise.operators import tfidf
 from reelwise.operators.content import GenreModel, closest_groups
 from reelwise.operators.joins import salted_join, spread
@@ -32,7 +32,7 @@ class CastModel:
     """A catalogue fitted on genres and cast."""
 
     genres: GenreModel
-    movies: DataFrame  # movie_id, profile_id, genre_share: the length of the genre part of the unit vector
+    movies: DataFrame  # movie_id, profile_id, length, and the genre part of the unit vector: terms, weights
     roles: DataFrame  # movie_id, profile_id, actor_id, df, weight
 
     @classmethod
@@ -46,26 +46,22 @@ class CastModel:
         actors = tfidf.with_idf(roles.groupBy("actor_id").agg(F.count("*").alias("df")), genres.n_movies)
         roles = salted_join(roles, materialize(actors), "actor_id")
         cast_squares = roles.groupBy("movie_id").agg(F.expr("sum(idf * idf) AS cast_square"))
-        genre_squares = (
-            genres.weights.join(genres.vocabulary, "term")
-            .groupBy("profile_id")
-            .agg(F.expr("sum(pow(tf * idf, 2)) AS genre_square"))
-        )
-        lengths = materialize(
-            salted_join(genres.members, materialize(genre_squares), "profile_id", "left")
+        vectors = materialize(
+            genres.movie_vectors.withColumnRenamed("length", "genre_length")
             .join(cast_squares, "movie_id", "left")
-            .fillna(0.0, ["genre_square", "cast_square"])
-            .withColumn("length", F.expr("sqrt(genre_square + cast_square)"))
-            .selectExpr("movie_id", "profile_id", "length", "coalesce(try_divide(sqrt(genre_square), length), 0) AS genre_share")
+            .withColumn("length", F.expr("sqrt(genre_length * genre_length + coalesce(cast_square, 0))"))
+            .selectExpr(
+                "movie_id", "profile_id", "length", "terms", "transform(weights, w -> w * genre_length / length) AS weights"
+            )
         )
-        roles = salted_join(roles, lengths, "movie_id").selectExpr(
+        roles = salted_join(roles, vectors.drop("terms", "weights"), "movie_id").selectExpr(
             "movie_id", "profile_id", "actor_id", "df", "idf / length AS weight"
         )
-        return cls(genres, lengths.drop("length"), materialize(roles))
+        return cls(genres, vectors, materialize(roles))
 
     def similar_movies(self, seeds: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """``(seed_id, rank, movie_id, similarity)``: the exact lists of a batch, filled with zero scores."""
-        chosen = materialize(self.genres.seed_profiles(seeds))
+        chosen = materialize(self._seeds().join(seeds, "seed_id", "left_semi"))
         own = _as_seed(self.roles).join(chosen, "seed_id", "left_semi")
         by_cast = salted_join(self.roles, materialize(own), "actor_id").selectExpr(*_EDGE, "seed_weight * weight AS cast_part")
         padding = chosen.select("seed_id", F.explode(self.genres.lowest_ids(n + 1)).alias("movie_id"))
@@ -92,7 +88,7 @@ class CastModel:
                     by_cast,
                     leading(["actor_id"], MAX_FILMOGRAPHY),
                     leading(["actor_id", "profile_id"], n + 1),
-                    self._by_genre(self.genres.seed_profiles(), n),
+                    self._by_genre(self._seeds(), n),
                 ]
             )
         )
@@ -103,27 +99,27 @@ class CastModel:
         )
         return self._rank(_add_up([edges, shared_stars]), n)
 
+    def _seeds(self) -> DataFrame:
+        return self.movies.selectExpr("movie_id AS seed_id", "profile_id")
+
     def _by_genre(self, seeds: DataFrame, n: int) -> DataFrame:
         """Each seed with the ``n + 1`` movies that the genre part alone ranks highest."""
-        lightest = top_k_per_group(self.movies, ["profile_id"], [highest("genre_share", 12), "movie_id"], n + 1)
-        targets = lightest.join(self.genres.vectors, "profile_id").selectExpr(
-            "movie_id AS group_id", "terms", "transform(weights, w -> w * genre_share) AS weights", "1L AS size"
-        )
-        probes = self.genres.vectors.join(seeds, "profile_id", "left_semi").selectExpr(
+        shortest = top_k_per_group(self.movies, ["profile_id"], [level("length"), "movie_id"], n + 1)
+        targets = shortest.selectExpr("movie_id AS group_id", "terms", "weights", "1L AS size")
+        probes = self.genres.profiles.join(seeds.select("profile_id").distinct(), "profile_id", "left_semi").selectExpr(
             "profile_id AS probe_id", "terms", "weights", f"{n + 1} AS depth"
         )
-        probes, targets = run_together(seeds.sparkSession, lambda: materialize(probes), lambda: materialize(targets))
-        found = closest_groups(probes, targets).selectExpr("probe_id AS profile_id", "group_id AS movie_id", "similarity")
+        sizes = (self.genres.n_profiles, min(self.genres.n_profiles * (n + 1), self.genres.n_movies))
+        found = closest_groups(probes, targets, sizes).selectExpr("probe_id AS profile_id", "group_id AS movie_id", "similarity")
         best = top_k_per_group(found, ["profile_id"], [highest("similarity"), "movie_id"], n + 1)
         return salted_join(seeds, materialize(best.select("profile_id", "movie_id")), "profile_id").select(*_EDGE)
 
     def _rank(self, edges: DataFrame, n: int) -> DataFrame:
         """Add the genre part to the cast part of each candidate, and keep each seed's best."""
-        shares = self.movies.select("movie_id", "genre_share")
-        scored = salted_join(self.genres.with_similarity(edges), shares, "movie_id")
-        scored = salted_join(scored, shares.toDF("seed_id", "seed_share"), "seed_id").selectExpr(
-            *_EDGE, "least(similarity * seed_share * genre_share + cast_part, 1D) AS similarity"
-        )
+        vectors = self.movies.select("movie_id", "terms", "weights")
+        both = salted_join(edges, vectors.toDF("seed_id", "seed_terms", "seed_weights"), "seed_id")
+        similarity = F.least(tfidf.dot_product("seed_", "") + F.col("cast_part"), F.lit(1.0))
+        scored = salted_join(both, vectors, "movie_id").select(*_EDGE, similarity.alias("similarity"))
         ranked = top_k_per_group(scored, ["seed_id"], [highest("similarity"), "movie_id"], n)
         return ranked.select("seed_id", "rank", "movie_id", "similarity")
 

@@ -14,7 +14,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import batches, columns, levels, to_table
@@ -37,7 +37,7 @@ from reelwise.sources.tables import publish_all, read_all
 BLOCK_ROWS = (65_536, 4096)
 SCORES_AT_ONCE = 1 << 20
 
-_TABLES = ("vocabulary", "profiles", "weights", "members")
+_TABLES = ("catalogue", "profiles")
 _COSINE = "least(sum(seed_weight * weight), 1D) AS similarity"
 
 
@@ -45,28 +45,22 @@ _COSINE = "least(sum(seed_weight * weight), 1D) AS similarity"
 class GenreModel:
     """A fitted catalogue. A profile's id is the lowest ``movie_id`` in it."""
 
-    vocabulary: DataFrame  # term, df, idf
-    profiles: DataFrame  # genres, profile_id, n_movies
-    weights: DataFrame  # profile_id, term, tf, weight
-    members: DataFrame  # movie_id, profile_id
+    catalogue: DataFrame  # movie_id, genres
+    profiles: DataFrame  # profile_id, genres, n_movies, terms, weights, length (before scaling), tf
     n_movies: int
+    n_profiles: int
 
     @classmethod
     def fit(cls, movies: DataFrame, stop_words: Sequence[str] = GENRE_STOP_WORDS) -> GenreModel:
         """Weigh the catalogue's genres. Frequencies count movies, those without terms included."""
         catalogue = tfidf.fill_genres(movies).select("movie_id", "genres")
-        profiles = materialize(
+        strings = materialize(
             catalogue.groupBy("genres").agg(F.min("movie_id").alias("profile_id"), F.count("*").alias("n_movies"))
         )
-        n_movies = profiles.agg(F.sum("n_movies")).first()[0] or 0
-        counts = tfidf.term_counts(profiles, ["profile_id", "n_movies"], stop_words)
-        vocabulary = tfidf.with_idf(counts.groupBy("term").agg(F.sum("n_movies").alias("df")), n_movies)
-        weights, members = run_together(
-            movies.sparkSession,
-            lambda: materialize(_weigh(counts, vocabulary, "profile_id")),
-            lambda: materialize(salted_join(catalogue, profiles, "genres").select("movie_id", "profile_id")),
-        )
-        return cls(vocabulary, profiles, weights, members, n_movies)
+        n_movies, n_profiles = _sizes(strings)
+        counts = tfidf.term_counts(strings, strings.columns, stop_words, keep_empty=True)
+        raw = counts.join(_vocabulary(counts, n_movies), "term", "left").selectExpr(*counts.columns, "tf * idf AS weight")
+        return cls(catalogue, materialize(tfidf.unit_vectors(raw, *strings.columns)), n_movies, n_profiles)
 
     def save(self, path: str) -> None:
         publish_all({name: getattr(self, name) for name in _TABLES}, path)
@@ -74,15 +68,35 @@ class GenreModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GenreModel:
         tables = read_all(spark, path)
-        return cls(**tables, n_movies=tables["members"].count())
+        return cls(tables["catalogue"], tables["profiles"], *_sizes(tables["profiles"]))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """``(term, df, idf)``."""
+        return _vocabulary(self.profiles.selectExpr("explode(terms) AS term", "n_movies"), self.n_movies)
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        """``(profile_id, term, weight)``."""
+        return tfidf.as_rows(self.profiles, "profile_id")
+
+    @cached_property
+    def movie_vectors(self) -> DataFrame:
+        """Every ``movie_id`` with the columns of its profile."""
+        return salted_join(self.catalogue, self.profiles, "genres")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """``(movie_id, profile_id)``."""
+        return materialize(self.movie_vectors.select("movie_id", "profile_id"))
 
     def size(self) -> DataFrame:
         """One row with the numbers of movies and terms."""
-        return self.vocabulary.agg(F.lit(self.n_movies).cast("long").alias("n_movies"), F.count("*").alias("n_terms"))
+        return self.vocabulary.selectExpr(f"{self.n_movies}L AS n_movies", "count(*) AS n_terms")
 
     def movie_weights(self) -> DataFrame:
         """Every movie's unit vector: ``(movie_id, term, tf, weight)``."""
-        return salted_join(self.members, self.weights, "profile_id").select("movie_id", "term", "tf", "weight")
+        return self.movie_vectors.selectExpr("movie_id", "inline(arrays_zip(terms, tf, weights)) AS (term, tf, weight)")
 
     def profile_similarity(self, seed_profiles: DataFrame) -> DataFrame:
         """``(seed_profile_id, profile_id, similarity)`` of the given profiles and all that share a term."""
@@ -123,19 +137,10 @@ class GenreModel:
 
     def with_similarity(self, pairs: DataFrame) -> DataFrame:
         """Add the ``similarity`` of each row's ``seed_id`` and ``movie_id``, both from the catalogue."""
-        both = ["seed_profile_id", "profile_id"]
-        seeds = self.members.selectExpr("movie_id AS seed_id", "profile_id AS seed_profile_id")
-        profiled = materialize(salted_join(salted_join(pairs, seeds, "seed_id"), self.members, "movie_id"))
-        seed_weights = self.weights.selectExpr("profile_id AS seed_profile_id", "term", "weight AS seed_weight")
-        scores = (
-            profiled.select(*both)
-            .distinct()
-            .join(seed_weights, "seed_profile_id")
-            .join(self.weights, ["profile_id", "term"])
-            .groupBy(*both)
-            .agg(F.expr(_COSINE))
-        )
-        return salted_join(profiled, materialize(scores), both, "left").fillna(0.0, "similarity").drop(*both)
+        vectors = materialize(self.movie_vectors.select("movie_id", "terms", "weights"))
+        seeds = vectors.toDF("seed_id", "seed_terms", "seed_weights")
+        both = salted_join(salted_join(pairs, seeds, "seed_id"), vectors, "movie_id")
+        return both.select(*pairs.columns, F.least(tfidf.dot_product("seed_", ""), F.lit(1.0)).alias("similarity"))
 
     def similar_movies(
         self, seeds: DataFrame | None = None, n: int = LIST_LENGTH, skip_first: bool = False
@@ -146,10 +151,10 @@ class GenreModel:
         movie is left out instead, which is another one when a lower id has the same genres.
         """
         chosen = self.seed_profiles(seeds)
-        asked = self.profiles if seeds is None else chosen
-        probes = asked.selectExpr("profile_id AS probe_id", "profile_id", f"{n + 1} AS depth").distinct()
+        asked = self.profiles if seeds is None else self.profiles.join(chosen, "profile_id", "left_semi")
+        probes = asked.selectExpr("profile_id AS probe_id", "terms", "weights")
         padding = probes.select("probe_id", F.explode(self.lowest_ids(n + 1)).alias("movie_id"))
-        candidates = _pad(self._closest(probes.join(self.vectors, "profile_id")), padding, "probe_id")
+        candidates = _pad(self._closest(probes, self.n_profiles, n + 1), padding, "probe_id")
         lists = (
             top_k_per_group(candidates, ["probe_id"], [highest("similarity"), "movie_id"], n + 1)
             .groupBy(F.col("probe_id").alias("profile_id"))
@@ -157,33 +162,32 @@ class GenreModel:
         )
         kept = "entry.rank > 1" if skip_first else "entry.movie_id <> seed_id"
         return (
-            salted_join(chosen, materialize(lists), "profile_id")
+            salted_join(spread(chosen, "seed_id"), materialize(lists), "profile_id")
             .selectExpr("seed_id", f"posexplode(slice(filter(entries, entry -> {kept}), 1, {n}))")
             .selectExpr("seed_id", "pos + 1 AS rank", "col.movie_id", "col.similarity")
         )
 
     def place_new_movies(self, new_movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """The ``n`` closest catalogue movies of each movie outside the model. Unknown terms are ignored."""
-        arrivals = materialize(tfidf.fill_genres(new_movies).selectExpr("movie_id AS new_movie_id", "genres"))
-        strings = arrivals.groupBy("genres").agg(F.min("new_movie_id").alias("probe_id"))
-        weights = _weigh(tfidf.term_counts(strings, ["probe_id"], ()), self.vocabulary, "probe_id")
-        found = self._closest(tfidf.as_vectors(weights, "probe_id").withColumn("depth", F.lit(n)))
+        arrivals = tfidf.fill_genres(new_movies).selectExpr("movie_id AS new_movie_id", "genres")
+        strings = materialize(arrivals.groupBy("genres").agg(F.min("new_movie_id").alias("probe_id")))
+        raw = tfidf.term_counts(strings, ["probe_id"], ()).join(self.vocabulary, "term")
+        probes = tfidf.unit_vectors(raw.selectExpr("probe_id", "term", "tf * idf AS weight"), "probe_id")
+        found = self._closest(probes, strings.count(), n)
         lists = top_k_per_group(found, ["probe_id"], [highest("similarity"), "movie_id"], n)
         placed = salted_join(arrivals, materialize(lists.join(strings, "probe_id")), "genres")
         return placed.select("new_movie_id", "rank", "movie_id", "similarity")
 
     def tastes(self, seen: DataFrame) -> DataFrame:
-        """``(user_id, term, weight)``: the unit-length sum of the vectors in distinct user-movie pairs."""
-        sums = (
-            salted_join(seen, self.movie_weights().drop("tf"), "movie_id")
-            .groupBy("user_id", "term")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        return tfidf.unit_length(sums, "user_id")
+        """``(user_id, terms, weights)``: the unit-length sum of the vectors in distinct user-movie pairs."""
+        profiled = salted_join(seen, self.members, "movie_id")
+        vectors = salted_join(profiled, self.profiles.select("profile_id", "terms", "weights"), "profile_id")
+        sums = tfidf.as_rows(vectors, "user_id").groupBy("user_id", "term").agg(F.sum("weight").alias("weight"))
+        return tfidf.unit_vectors(sums, "user_id").drop("length")
 
     def recommend_for_history(self, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
         """``(user_id, rank, movie_id, similarity)``: the unseen movies closest to each user's taste."""
-        candidates = self._unseen_candidates(tfidf.as_vectors(self.tastes(seen), "user_id"), seen, n)
+        candidates = self._unseen_candidates(self.tastes(seen), seen, n)
         return _rank_for_users(candidates, n)
 
     def recommend_like(
@@ -193,65 +197,66 @@ class GenreModel:
 
         ``seen`` holds distinct pairs. With ``fill``, zero scores complete a short list.
         """
-        vectors = salted_join(salted_join(favourites, self.members, "movie_id"), self.vectors, "profile_id")
+        vectors = salted_join(salted_join(favourites, self.members, "movie_id"), self.profiles, "profile_id")
         candidates = self._unseen_candidates(vectors, seen, n)
         if fill:
             candidates = materialize(candidates)
             served = candidates.groupBy("user_id").count().where(f"count >= {n}")
             short = favourites.select("user_id").join(served, "user_id", "left_anti")
-            by_id = with_position(self.members.select("movie_id"), ["movie_id"])
+            by_id = with_position(self.catalogue.select("movie_id"), ["movie_id"])
             padding = first_unseen(short, by_id, seen.join(short, "user_id", "left_semi"), n)
             candidates = _pad(candidates, padding.drop("rank"), "user_id")
         return _rank_for_users(candidates, n)
 
-    def lowest_ids(self, n: int):
+    def lowest_ids(self, n: int) -> Column:
         """A column that lists the catalogue's ``n`` lowest ids, the only ones that can fill a short list."""
-        return self.members.orderBy("movie_id").limit(n).agg(F.collect_list("movie_id")).scalar()
-
-    @cached_property
-    def vectors(self) -> DataFrame:
-        """``(profile_id, terms, weights, n_movies)`` of the profiles that have terms."""
-        vectors = tfidf.as_vectors(self.weights, "profile_id")
-        return materialize(vectors.join(self.profiles.select("profile_id", "n_movies"), "profile_id"))
+        return self.catalogue.orderBy("movie_id").limit(n).agg(F.collect_list("movie_id")).scalar()
 
     @cached_property
     def _numbered_members(self) -> DataFrame:
         return materialize(with_position(self.members, ["movie_id"], ["profile_id"]))
 
+    def _closest_profiles(self, probes: DataFrame, n_probes: int) -> DataFrame:
+        groups = self.profiles.selectExpr("profile_id AS group_id", "terms", "weights", "n_movies AS size")
+        picks = closest_groups(probes, groups, (n_probes, self.n_profiles))
+        return picks.withColumnRenamed("group_id", "profile_id")
+
+    def _closest(self, probes: DataFrame, n_probes: int, depth: int) -> DataFrame:
+        """``(probe_id, movie_id, similarity)``: at least the ``depth`` best movies that score above zero."""
+        picks = self._closest_profiles(probes.withColumn("depth", F.lit(depth)), n_probes)
+        heads = top_k_per_group(self.members, ["profile_id"], ["movie_id"], depth)
+        return picks.join(heads, "profile_id").where("rank <= take").select("probe_id", "movie_id", "similarity")
+
     def _unseen_candidates(self, vectors: DataFrame, seen: DataFrame, n: int) -> DataFrame:
         """A user who has seen ``s`` movies finds the best ``n`` others among the best ``n + s``."""
-        probes = vectors.join(seen.groupBy("user_id").count(), "user_id", "left").selectExpr(
+        asked = vectors.join(seen.groupBy("user_id").count(), "user_id", "left").selectExpr(
             "user_id AS probe_id", "terms", "weights", f"coalesce(count, 0) + {n} AS depth"
         )
-        found = self._closest(probes).withColumnRenamed("probe_id", "user_id")
-        return found.join(seen, ["user_id", "movie_id"], "left_anti")
-
-    def _closest(self, probes: DataFrame) -> DataFrame:
-        """``(probe_id, movie_id, similarity)``: at least the ``depth`` best movies that score above zero."""
-        profiles = self.vectors.selectExpr("profile_id AS group_id", "terms", "weights", "n_movies AS size")
-        probes, members = run_together(
-            probes.sparkSession,
-            lambda: materialize(probes.select("probe_id", "terms", "weights", "depth")),
-            lambda: self._numbered_members,
-        )
-        picks = closest_groups(probes, profiles).withColumnRenamed("group_id", "profile_id")
+        probes, members = run_together(seen.sparkSession, lambda: materialize(asked), lambda: self._numbered_members)
+        picks = self._closest_profiles(probes, probes.count())
         found = salted_join(expand_positions(picks, "take"), members, ["profile_id", "position"])
-        return found.select("probe_id", "movie_id", "similarity")
+        return found.selectExpr("probe_id AS user_id", "movie_id", "similarity").join(
+            seen, ["user_id", "movie_id"], "left_anti"
+        )
 
 
-def closest_groups(probes: DataFrame, groups: DataFrame) -> DataFrame:
+def closest_groups(probes: DataFrame, groups: DataFrame, sizes: tuple[int, int]) -> DataFrame:
     """For each probe, the groups of equal movies that can supply its ``depth`` best positive dot products.
 
-    Takes stored ``(probe_id, terms, weights, depth)`` and ``(group_id, terms, weights, size)``. Returns
-    ``(probe_id, group_id, similarity, take)``, where ``take`` is how many of the group's movies can matter.
+    Takes ``(probe_id, terms, weights, depth)``, ``(group_id, terms, weights, size)`` and upper bounds on their
+    numbers. Returns ``(probe_id, group_id, similarity, take)``, where ``take`` is how many of the group's
+    movies can matter.
     """
     schema = "probe_id long, group_id long, similarity double, take long"
-    return map_tiles(*tile_grid(probes, groups, BLOCK_ROWS), _pick_groups, schema)
+    return map_tiles(*tile_grid(probes, groups, BLOCK_ROWS, sizes), _pick_groups, schema)
+
+
+def _sizes(profiles: DataFrame) -> tuple[int, int]:
+    return profiles.selectExpr("coalesce(sum(n_movies), 0)", "count(*)").first()
 
 
-def _weigh(counts: DataFrame, vocabulary: DataFrame, key: str) -> DataFrame:
-    raw = counts.join(vocabulary, "term").selectExpr(key, "term", "tf", "tf * idf AS weight")
-    return tfidf.unit_length(raw, key)
+def _vocabulary(counts: DataFrame, n_movies: int) -> DataFrame:
+    return tfidf.with_idf(counts.groupBy("term").agg(F.sum("n_movies").alias("df")), n_movies)
 
 
 def _pad(candidates: DataFrame, padding: DataFrame, key: str) -> DataFrame:

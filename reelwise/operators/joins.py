@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from reelwise.functions.scores import hash_bucket
-from reelwise.session import broadcast_limit, shuffle_partitions, task_slots
+from reelwise.session import broadcast_limit, run_together, shuffle_partitions, task_slots
 from reelwise.sources.files import materialize
 
 MIN_ROWS_PER_SALT = 10_000
@@ -21,10 +21,18 @@ TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` and compare it with the session's broadcast threshold."""
+    """Whether ``frame`` is within the session's broadcast threshold.
+
+    Spark's own estimate, which follows from file sizes, is asked first. It is far too high after a join or
+    an aggregate, so a frame that fails it is measured.
+    """
+    limit = broadcast_limit(frame.sparkSession)
+    if limit < 0:
+        return False
+    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return True
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
-    size = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return size <= broadcast_limit(frame.sparkSession)
+    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
 def _field_bytes(field: StructField) -> str:
@@ -39,7 +47,7 @@ def _field_bytes(field: StructField) -> str:
 def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join where any key may hold a large part of ``large``.
 
-    ``other`` is measured first, so it should be cheap to read twice. If it fits, it is broadcast and
+    ``other`` may have to be measured first, so it should be cheap to read twice. If it fits, it is broadcast and
     ``large`` is not shuffled. Otherwise the rows of each hot key are dealt over as many salts as they need,
     and only the matching rows of ``other`` are repeated. A key is hot above a quarter of an average
     partition, which bounds the broadcast list of hot keys to four per shuffle partition.
@@ -67,14 +75,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def tile_grid(
-    left: DataFrame, right: DataFrame, block_rows: tuple[int, int]
+    left: DataFrame, right: DataFrame, block_rows: tuple[int, int], sizes: tuple[int, int] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Cut both sides into blocks of about ``block_rows``, and send each two blocks to one ``_tile``.
 
-    Rows are dealt by the hash of their first column, which should be unique. Both sides are counted first.
+    Rows are dealt by the hash of their first column, which should be unique. The sides are counted first,
+    unless upper bounds on their ``sizes`` are known.
     """
     slots = task_slots(left.sparkSession)
-    n_left, n_right = left.count(), right.count()
+    n_left, n_right = sizes or run_together(left.sparkSession, left.count, right.count)
     height = max(1, math.ceil(n_left / block_rows[0]))
     width = max(1, math.ceil(n_right / block_rows[1]))
     if n_left >= n_right:

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.functions.scores import hash_bucket
 from reelwise.operators.joins import salted_join
 from reelwise.session import shuffle_partitions
 from reelwise.sources.files import materialize
 
 Order = Sequence[Column | str]
 
+# The length of a recommendation list.
 LIST_LENGTH = 10
+
+MAX_ROWS_PER_GROUP = 1_000_000
 POSITIONS_PER_ROW = 4096
 
 
@@ -26,17 +32,22 @@ def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int)
     """The first ``k`` rows of every group, with their ``rank``.
 
     Spark cuts each group to ``k`` rows in every task before the shuffle, so a hot group is as cheap as any
-    other. It stops doing so above a threshold on ``k``; there a salted first cut takes its place.
+    other. A salted cut comes first where that is not enough: when ``k`` rows from every task are still many,
+    and when ``k`` is above the threshold at which Spark stops cutting early.
     """
 
-    def cut(rows: DataFrame, *group: Column | str) -> DataFrame:
+    def cut(rows: DataFrame, *group: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
     spark = frame.sparkSession
+    n_tasks, salt = shuffle_partitions(spark), None
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*frame.columns), F.lit(shuffle_partitions(spark)))
-        frame = cut(frame, *keys, salt).drop("rank")
+        salt = hash_bucket(n_tasks, *frame.columns)
+    elif k * n_tasks > MAX_ROWS_PER_GROUP:
+        salt = F.spark_partition_id() % math.isqrt(n_tasks)
+    if salt is not None:
+        frame = cut(frame.withColumn("_salt", salt), *keys, "_salt").drop("rank", "_salt")
     return cut(frame, *keys)
 
 
@@ -50,15 +61,18 @@ def with_running_totals(
     """
     ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
+    # Joined as one struct, so that null keys match too.
+    piece_key = F.struct(*piece).alias("_piece")
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*piece)
         .agg(*(F.sum(value).alias(f"_{name}") for name, value in totals.items()))
-        .select(*piece, *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in totals))
+        .select(piece_key, *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in totals))
         .dropna("all", subset=[f"_{name}" for name in totals])
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(F.broadcast(carried), piece, "left").select(
+    continued = ranged.select("*", piece_key).join(F.broadcast(carried), "_piece", "left")
+    return continued.select(
         *frame.columns,
         *(
             (F.sum(value).over(so_far) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
@@ -68,8 +82,16 @@ def with_running_totals(
 
 
 def with_position(frame: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
-    """Number all rows of each group from 1, as ``position``, however large the group."""
-    return with_running_totals(frame, order, {"position": F.lit(1)}, keys)
+    """Number all rows, or those of each group, from 1 as ``position``, however many there are."""
+    if keys:
+        return with_running_totals(frame, order, {"position": F.lit(1)}, keys)
+    # The id holds the number of the range in its upper bits, and the row's place within it in the lower 33.
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()))
+    sizes = dict(ranged.groupBy(F.shiftright("_id", 33)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = f"array({', '.join(f'{first}L' for first in starts)})[int(shiftright(_id, 33))]"
+    return ranged.selectExpr(*frame.columns, f"{start} + (_id & {2**33 - 1}) AS position")
 
 
 def expand_positions(frame: DataFrame, length: str) -> DataFrame:
@@ -88,10 +110,9 @@ def expand_positions(frame: DataFrame, length: str) -> DataFrame:
 def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Give each of the distinct ``users`` the first ``n`` movies of one shared ranking not in ``seen``.
 
-    ``ranking`` has a gapless ``position`` and a ``movie_id``. A user who has seen ``s`` of its movies finds
+    ``ranking`` has a ``movie_id`` and comes from :func:`with_position`. A user who has seen ``s`` of its movies finds
     ``n`` others among the first ``n + s``, so the work grows with the histories, not with users x movies.
     """
-    ranking = materialize(ranking)
     taken = (
         salted_join(seen.select("user_id", "movie_id").distinct(), ranking, "movie_id")
         .where("user_id IS NOT NULL")

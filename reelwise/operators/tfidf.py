@@ -1,10 +1,10 @@
-"""TF-IDF weights as long tables. Spark ML's own IDF lacks the ``+ 1`` that keeps common terms in play."""
+"""Sparse TF-IDF vectors. Spark ML's own IDF lacks the ``+ 1`` that keeps common terms in play."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.text import GENRE_STOP_WORDS, tokens
@@ -16,15 +16,16 @@ def fill_genres(movies: DataFrame) -> DataFrame:
 
 
 def term_counts(
-    documents: DataFrame, keys: Sequence[str], stop_words: Sequence[str] = GENRE_STOP_WORDS
+    documents: DataFrame, keys: Sequence[str], stop_words: Sequence[str] = GENRE_STOP_WORDS, keep_empty: bool = False
 ) -> DataFrame:
-    """How often (``tf``) each term occurs in each row's ``genres``."""
-    return (
-        documents.select(*keys, F.explode(tokens("genres")).alias("term"))
-        .where(~F.col("term").isin(*stop_words))
-        .groupBy(*keys, "term")
-        .agg(F.count("*").cast("int").alias("tf"))
-    )
+    """How often (``tf``) each term occurs in each row's ``genres``. Nothing is shuffled.
+
+    With ``keep_empty``, a row without terms stays, with a null term.
+    """
+    words = F.array_sort(F.filter(tokens("genres"), lambda word: ~word.isin(*stop_words)))
+    counted = "transform(array_distinct(words), w -> struct(w AS term, size(words) - size(array_remove(words, w)) AS tf))"
+    expand = F.inline_outer if keep_empty else F.inline
+    return documents.withColumn("words", words).select(*keys, expand(F.expr(counted)))
 
 
 def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
@@ -32,13 +33,34 @@ def with_idf(frequencies: DataFrame, n_documents: int) -> DataFrame:
     return frequencies.withColumn("idf", F.expr(f"ln({1 + n_documents} / (1 + df)) + 1"))
 
 
-def unit_length(weights: DataFrame, key: str) -> DataFrame:
-    """Scale ``weight`` so that each key's squares add up to 1."""
-    lengths = weights.groupBy(key).agg(F.expr("sqrt(sum(weight * weight)) AS _length"))
-    return weights.join(lengths, key).withColumn("weight", F.expr("weight / _length")).drop("_length")
+def unit_vectors(weights: DataFrame, *keys: str) -> DataFrame:
+    """Gather rows of a ``term``, its ``weight`` and any details into one vector of length 1 per key.
+
+    A vector is a list of ``terms`` and one of ``weights``, neither longer than the vocabulary. A further
+    column such as ``tf`` becomes a list under its own name.
+    """
+    details = [column for column in weights.columns if column not in (*keys, "term", "weight")]
+    entry = F.when(F.isnotnull("term"), F.struct("term", "weight", *details))
+    return (
+        weights.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.expr("sqrt(sum(weight * weight)) AS length"))
+        .selectExpr(
+            *keys,
+            "entries.term AS terms",
+            "transform(entries, entry -> entry.weight / length) AS weights",
+            "coalesce(length, 0) AS length",
+            *(f"entries.{name} AS {name}" for name in details),
+        )
+    )
+
+
+def as_rows(vectors: DataFrame, key: str) -> DataFrame:
+    """Vectors as rows of a key, a ``term`` and its ``weight``."""
+    return vectors.selectExpr(key, "inline(arrays_zip(terms, weights)) AS (term, weight)")
 
 
-def as_vectors(weights: DataFrame, key: str) -> DataFrame:
-    """One row per key, with lists of ``terms`` and ``weights`` that are no longer than the vocabulary."""
-    entries = weights.groupBy(key).agg(F.expr("sort_array(collect_list(struct(term, weight))) AS entries"))
-    return entries.selectExpr(key, "entries.term AS terms", "entries.weight AS weights")
+def dot_product(left: str, right: str) -> Column:
+    """The dot product of two vectors in one row, whose columns have these prefixes."""
+    partner = f"get({right}weights, int(array_position({right}terms, term)) - 1)"
+    products = f"zip_with({left}terms, {left}weights, (term, weight) -> weight * coalesce({partner}, 0))"
+    return F.expr(f"aggregate({products}, 0D, (total, part) -> total + part)")

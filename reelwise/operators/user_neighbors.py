@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +24,27 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import batches, best_columns, columns, levels, runs
 from reelwise.functions.histories import Histories
-from reelwise.functions.scores import DECIMALS, clip_to_scale, hash_bucket, highest
+from reelwise.functions.scores import clip_to_scale, hash_bucket, highest, reaches
 from reelwise.operators import seating
 from reelwise.operators.joins import salted_join, spread
 from reelwise.operators.profiling import stack
 from reelwise.operators.ranking import top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR
-from reelwise.session import run_together
-from reelwise.sources.files import materialize
+from reelwise.sources.files import materialize, materialize_all
 
 # The number of neighbours behind an estimate.
 NEIGHBORS = 40
 
 # Raters in a panel, asking users in a share, and how much deeper each further pass reads.
-PANEL_SIZE = 2048
+PANEL_SIZE = 1000
 ASKERS_PER_SHARE = 1024
-DEEPENING = 8
+DEEPENING = 16
 
 # A joined row costs about as much as reading this many raters in a task.
 RATERS_PER_JOINED_ROW = 32
 
 # Below this many joined rows, joining is cheaper than starting another pass.
-MIN_ROWS_PER_PASS = 2_000_000
+MIN_ROWS_PER_PASS = 3_000_000
 
 _SIMILARITIES_AT_ONCE = 1 << 15
 _NEIGHBOR_COLUMNS = {
@@ -83,48 +83,41 @@ class NeighborModel:
     """Training ratings, laid out once for any number of predictions."""
 
     ratings: DataFrame  # user_id, movie_id, rating
-    movies: DataFrame  # movie_id, n_raters, average_rating
-    users: DataFrame  # user_id, n_rated, reach
-    panels: DataFrame  # user_id, movie_id, rating, panel
+    movies: DataFrame  # movie_id, n_raters, average_rating, lowest_rating
+    first_panels: DataFrame  # user_id, movie_id, rating, panel
     histories: DataFrame  # user_id, movie_ids, ratings
-    outsized: DataFrame | None  # ratings of the users with too many to pack, if there are any
+    outsized: DataFrame | None  # user_id of those with too many ratings to pack, if there are any
     mean: float | None
     entries_per_seat: float
 
     @classmethod
     def fit(cls, train: DataFrame) -> NeighborModel:
         """Prepare current ratings, which are read several times and so should be stored."""
-        spark = train.sparkSession
         train = train.select(*PAIR, "rating")
-        movies = materialize(
-            train.groupBy("movie_id").agg(F.count("*").alias("n_raters"), F.avg("rating").alias("average_rating"))
-        )
-        users = materialize(
-            salted_join(train, movies, "movie_id")
-            .groupBy("user_id")
-            .agg(F.count("*").alias("n_rated"), F.sum("n_raters").alias("reach"), F.sum("rating").alias("total"))
-        )
+        users = train.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         mean, longest, entries_per_seat = users.selectExpr(
-            "sum(total) / sum(n_rated)",
-            "coalesce(max(n_rated), 0)",
-            f"coalesce(sum(n_rated * least(n_rated, {seating.MAX_SEAT_ENTRIES})) / sum(n_rated), 0)",
+            "sum(total) / sum(n)",
+            "coalesce(max(n), 0)",
+            f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)",
         ).first()
-
-        packable, outsized = train, None
+        outsized = None
         if longest > seating.MAX_HISTORY:
-            too_long = users.where(f"n_rated > {seating.MAX_HISTORY}").select("user_id")
-            packable = salted_join(train, too_long, "user_id", "left_anti")
-            outsized = materialize(salted_join(train, too_long, "user_id", "left_semi"))
-
-        def cut_panels() -> DataFrame:
-            numbered = with_position(packable, ["user_id"], ["movie_id"])
-            return materialize(numbered.selectExpr(*PAIR, "rating", f"int((position - 1) div {PANEL_SIZE}) AS panel"))
-
-        panels, histories = run_together(spark, cut_panels, lambda: materialize(seating.pack_histories(packable)))
-        return cls(train, movies, users.drop("total"), panels, histories, outsized, mean, entries_per_seat)
+            outsized = materialize(users.where(f"n > {seating.MAX_HISTORY}").select("user_id"))
+
+        packable = _without(train, outsized)
+        tables = (
+            train.groupBy("movie_id").agg(
+                F.count("*").alias("n_raters"),
+                F.avg("rating").alias("average_rating"),
+                F.min("rating").alias("lowest_rating"),
+            ),
+            top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE).selectExpr(*train.columns, "0 AS panel"),
+            seating.pack_histories(packable),
+        )
+        return cls(train, *materialize_all(*tables), outsized, mean, entries_per_seat)
 
     def predict(self, pairs: DataFrame, k: int = NEIGHBORS, min_k: int = 1) -> DataFrame:
-        """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct user-movie pairs.
+        """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct, stored user-movie pairs.
 
         With fewer than ``min_k`` neighbours the estimate is the training mean, null without training ratings.
         A user who rated the movie in training is one of its raters like any other.
@@ -154,36 +147,52 @@ class NeighborModel:
     def _search(self, pairs: DataFrame, sizes: list[int]) -> DataFrame:
         """Every pair with the sums of :func:`_summarize` over its exact neighbours."""
         k = sizes[-1]
-        known = salted_join(pairs, self.movies.select("movie_id", "n_raters"), "movie_id", "left")
-        known = materialize(salted_join(known, self.users, "user_id", "left"))
-        finished = [known.where("n_raters IS NULL OR reach IS NULL")]
-        waiting = known.where("n_raters IS NOT NULL AND reach IS NOT NULL")
-        to_walk = []
-
-        n_panels = 1
-        while True:
-            depth = n_panels * PANEL_SIZE
-            scannable = F.expr(
-                f"n_rated <= {seating.MAX_HISTORY} AND least(n_raters, {depth}) <= reach * {RATERS_PER_JOINED_ROW}"
-            )
-            to_scan = waiting.where(scannable)
-            if (to_scan.agg(F.expr("sum(double(reach))")).first()[0] or 0) <= MIN_ROWS_PER_PASS:
-                break
-            to_walk.append(waiting.where(~scannable))
+        to_scan = salted_join(pairs, self.movies.select("movie_id", "n_raters"), "movie_id", "left")
+        finished, to_walk = [], []
+        if self.outsized is not None:
+            to_walk.append(salted_join(pairs, self.outsized, "user_id", "left_semi"))
+            to_scan = _without(to_scan, self.outsized)
+
+        for n_panels in (DEEPENING**number for number in count()):
             scanned = materialize(to_scan.join(_summarize(self._scan(to_scan, n_panels, k), sizes), PAIR, "left"))
-            settled = F.expr(f"n_raters <= {depth} OR coalesce(n_perfect, 0) = {k}")
+            settled = F.expr(f"coalesce(n_raters, 0) <= {n_panels * PANEL_SIZE} OR coalesce(n_perfect, 0) = {k}")
             finished.append(scanned.where(settled))
-            waiting = scanned.where(~settled).select(*known.columns)
-            n_panels *= DEEPENING
 
-        rest = stack([waiting, *to_walk])
-        nearest = _nearest(self._walk(rest, self.ratings), k).withColumn("in_panel", F.lit(False))
-        return stack([*finished, rest.join(_summarize(nearest, sizes), PAIR, "left")])
+            waiting = self._with_reach(scanned.where(~settled).select(*pairs.columns, "n_raters"))
+            next_depth = n_panels * DEEPENING * PANEL_SIZE
+            prefers_scan = F.expr(f"least(n_raters, {next_depth}) <= reach * {RATERS_PER_JOINED_ROW}")
+            joined_rows = dict(waiting.groupBy(prefers_scan).agg(F.expr("sum(double(reach))")).collect())
+            if joined_rows.get(True, 0) <= MIN_ROWS_PER_PASS:
+                (to_walk if any(joined_rows.values()) else finished).append(waiting)
+                break
+            to_walk.append(waiting.where(~prefers_scan))
+            to_scan = waiting.where(prefers_scan)
+
+        if to_walk:
+            rest = stack(to_walk)
+            nearest = _nearest(self._walk(rest, self.ratings), k).withColumn("in_panel", F.lit(False))
+            finished.append(rest.join(_summarize(nearest, sizes), PAIR, "left"))
+        return stack(finished)
+
+    def _with_reach(self, pairs: DataFrame) -> DataFrame:
+        """Add each user's ``reach``: the number of ratings that their training movies have."""
+        own = self.ratings.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+        reach = salted_join(own, self.movies, "movie_id").groupBy("user_id").agg(F.sum("n_raters").alias("reach"))
+        return materialize(pairs.join(reach, "user_id", "left").fillna(0, "reach"))
+
+    def _panels(self, movies: DataFrame, n_panels: int) -> DataFrame:
+        """The raters in the first ``n_panels`` panels of at least the given movies."""
+        if n_panels == 1:
+            return self.first_panels
+        raters = salted_join(_without(self.ratings, self.outsized), movies.select("movie_id"), "movie_id", "left_semi")
+        numbered = with_position(raters, ["user_id"], ["movie_id"]).where(f"position <= {n_panels * PANEL_SIZE}")
+        return materialize(numbered.selectExpr(*PAIR, "rating", f"int((position - 1) div {PANEL_SIZE}) AS panel"))
 
     def _scan(self, pairs: DataFrame, n_panels: int, k: int) -> DataFrame:
         """Each pair's ``k`` nearest among the movie's first ``n_panels`` panels and the outsized raters."""
         load = materialize(
-            pairs.groupBy("movie_id", "n_raters")
+            pairs.where("n_raters IS NOT NULL")
+            .groupBy("movie_id", "n_raters")
             .count()
             .selectExpr(
                 "movie_id",
@@ -195,14 +204,14 @@ class NeighborModel:
         )
         seats_at_movie = "n_askers * n_panels + n_read * n_shares"
         entries = f"sum(({seats_at_movie}) * {self.entries_per_seat}D + n_askers * n_panels * least(n_read, {k}))"
-        n_tiles = seating.count_tiles(pairs.sparkSession, load.selectExpr(entries).first()[0])
+        n_tiles = seating.count_tiles(pairs.sparkSession, load.selectExpr(entries).first()[0] or 0)
 
         askers = salted_join(pairs.select(*PAIR), load, "movie_id").select(
             *PAIR,
             F.expr("explode(sequence(0, n_panels - 1)) AS panel"),
             hash_bucket(F.col("n_shares"), "user_id").alias("share"),
         )
-        raters = salted_join(self.panels.where(f"panel < {n_panels}"), load, "movie_id").selectExpr(
+        raters = salted_join(self._panels(load, n_panels), load, "movie_id").selectExpr(
             *PAIR, "panel", "explode(sequence(0, n_shares - 1)) AS share", "rating"
         )
         seats = stack([askers, raters]).withColumn("_tile", hash_bucket(n_tiles, "movie_id", "panel", "share"))
@@ -210,13 +219,13 @@ class NeighborModel:
         found = seating.map_seats(seats, self.histories, n_tiles, partial(_scan_tile, k), schema)
         found = found.withColumn("in_panel", F.lit(True))
         if self.outsized is not None:
-            beyond = self._walk(pairs, self.outsized).withColumn("in_panel", F.lit(False))
+            unpacked = salted_join(self.ratings, self.outsized, "user_id", "left_semi")
+            beyond = self._walk(pairs, unpacked).withColumn("in_panel", F.lit(False))
             return _merge_outsized(_nearest(found, k), beyond, k)
         return found if n_panels == 1 else _nearest(found, k)
 
     def _walk(self, pairs: DataFrame, raters: DataFrame) -> DataFrame:
         """All of ``raters`` who rated a pair's movie and share a movie with its user."""
-        pairs = materialize(pairs.select(*PAIR))
         own = self.ratings.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
         similar = materialize(user_similarity(own, raters).drop("support"))
         offered = salted_join(raters, pairs.select("movie_id").distinct(), "movie_id", "left_semi")
@@ -224,6 +233,10 @@ class NeighborModel:
         return reached.join(pairs, PAIR, "left_semi")
 
 
+def _without(rows: DataFrame, users: DataFrame | None) -> DataFrame:
+    return rows if users is None else salted_join(rows, users, "user_id", "left_anti")
+
+
 def _nearest(neighbors: DataFrame, k: int) -> DataFrame:
     return top_k_per_group(neighbors.drop("rank"), PAIR, [highest("similarity"), "neighbor_id"], k)
 
@@ -239,15 +252,15 @@ def _summarize(neighbors: DataFrame, sizes: list[int]) -> DataFrame:
         f"sum(if(rank <= {k}, similarity * rating, 0)) / sum(if(rank <= {k}, similarity, 0)) AS estimate_{k}"
         for k in sizes
     )
-    perfect = f"count_if(in_panel AND rint(similarity * 1e{DECIMALS}) >= 1e{DECIMALS}) AS n_perfect"
-    return neighbors.groupBy(*PAIR).agg(*map(F.expr, ["count(*) AS n_found", perfect, *estimates]))
+    perfect = F.count_if(F.col("in_panel") & reaches("similarity", 1.0)).alias("n_perfect")
+    return neighbors.groupBy(*PAIR).agg(F.count("*").alias("n_found"), perfect, *map(F.expr, estimates))
 
 
 def _scan_tile(k: int, seats: pa.Table, packed: pa.Table) -> pa.Table:
     """For each asking seat, which has no rating, the ``k`` nearest raters of its panel."""
     histories = Histories(packed)
     order = ["movie_id", "panel", "share", "user_id"]
-    seats = seats.sort_by([(name, "ascending") for name in order])
+    seats = histories.seated(seats, *order)
     movie_ids, panels, shares, user_ids, ratings = columns(seats, *order, "rating")
     users, places = histories.find(user_ids), np.arange(len(user_ids))
     parts = []

@@ -14,7 +14,7 @@ from reelwise.functions.scores import hash_bucket
 from reelwise.operators.joins import map_tiles, salted_join, spread, tile_grid
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.session import run_together
-from reelwise.sources.files import materialize
+from reelwise.sources.files import materialize, materialize_all
 
 # Queries and items in one tile. A search is exhaustive while all items fit one tile.
 BLOCK_ROWS = (32_768, 8192)
@@ -37,26 +37,24 @@ def unit_vector(name: str) -> Column:
 def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
     """``(query_id, item_id, score)``: at least ``depth`` high-scoring items per query, if there are so many.
 
-    Takes ``(query_id, vector, depth)`` and ``(item_id, vector)``. With many items, queries that point the
+    Takes stored ``(query_id, vector, depth)`` and ``(item_id, vector)``. With many items, queries that point the
     same way form a cell and are scored only against the items that suit the cell's centre. Scores are always
     true; that shortcut can only miss an item.
     """
-    queries, items = run_together(queries.sparkSession, lambda: materialize(queries), lambda: materialize(items))
-    n_items = items.count()
-    n_cells = min(math.isqrt(queries.count()) + 1, MAX_CELLS)
+    n_queries, n_items = run_together(queries.sparkSession, queries.count, items.count)
+    n_cells = min(math.isqrt(n_queries) + 1, MAX_CELLS)
     length = max(MIN_SHORTLIST, SHORTLIST_OVERLAP * n_items // n_cells)
     if n_items <= max(BLOCK_ROWS[1], length):
-        return _exhaustive(queries, items)
+        return _exhaustive(queries, items, (n_queries, n_items))
 
     # A query that needs much of a shortlist would get poor items from it.
     is_deep = F.col("depth") > length // 4
-    return _by_cells(queries.where(~is_deep), items, n_cells, length).unionByName(
-        _exhaustive(queries.where(is_deep), items)
-    )
+    found = _by_cells(queries.where(~is_deep), items, n_cells, length)
+    return found.unionByName(_exhaustive(queries.where(is_deep), items))
 
 
-def _exhaustive(queries: DataFrame, items: DataFrame) -> DataFrame:
-    return map_tiles(*tile_grid(queries, items, BLOCK_ROWS), _best_in_tile, _MATCHES)
+def _exhaustive(queries: DataFrame, items: DataFrame, sizes: tuple[int, int] | None = None) -> DataFrame:
+    return map_tiles(*tile_grid(queries, items, BLOCK_ROWS, sizes), _best_in_tile, _MATCHES)
 
 
 def _exact_top(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -68,10 +66,9 @@ def _by_cells(queries: DataFrame, items: DataFrame, n_cells: int, length: int) -
     # Centres drawn from the queries themselves make the cells small where the queries are dense.
     drawn = queries.orderBy(F.xxhash64("query_id")).limit(n_cells)
     centres = materialize(drawn.select("query_id", unit_vector("vector").alias("vector")))
-    homes, shortlists = run_together(
-        queries.sparkSession,
-        lambda: materialize(_exact_top(queries, centres.toDF("item_id", "vector"), 1).toDF("query_id", "cell")),
-        lambda: materialize(_exact_top(centres, items, length).toDF("cell", "item_id")),
+    homes, shortlists = materialize_all(
+        _exact_top(queries, centres.toDF("item_id", "vector"), 1).toDF("query_id", "cell"),
+        _exact_top(centres, items, length).toDF("cell", "item_id"),
     )
     shares = materialize(homes.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS[0]})) AS n_shares")))
     asking = (

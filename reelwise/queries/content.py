@@ -176,7 +176,7 @@ def _model_and_seen(spark: SparkSession, data_dir: str) -> tuple[GenreModel, Dat
 def user_taste_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every viewer's unit-length genre taste."""
     model, seen = _model_and_seen(spark, data_dir)
-    return publish(model.tastes(seen), output_folder(spark, output))
+    return publish(tfidf.as_rows(model.tastes(seen), "user_id"), output_folder(spark, output))
 
 
 USER_TASTE_PROFILES_SQL = f"""WITH {_GENRES}

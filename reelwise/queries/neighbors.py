@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import item_neighbors, like_minded
 from reelwise.operators.ratings import catalogue_pairs, current_ratings, train_and_test
-from reelwise.operators.recommend import find_seeds, stand_ins
+from reelwise.operators.recommend import stand_ins
 from reelwise.operators.titles import valid_predictions
 from reelwise.operators.user_neighbors import NeighborModel, similar_users
 from reelwise.plans import collaborative
 from reelwise.queries.sql_parts import LIKES, SPLIT, STAND_INS, rank, tfidf, unrated, user_neighbors
-from reelwise.sources.files import output_folder
+from reelwise.session import run_together
+from reelwise.sources.files import materialize, output_folder
 from reelwise.sources.inputs import read_table, read_tables
 from reelwise.sources.tables import publish
 
@@ -41,8 +42,12 @@ FROM user_cosines WHERE user_id <> neighbor_id"""
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each target user would rate every catalogue movie, judged by the movie's 40 most similar raters."""
     users, ratings, movies = read_tables(spark, data_dir, "target_users", "ratings", "movies")
-    model = NeighborModel.fit(train_and_test(ratings)[0])
-    return valid_predictions(model.predict(catalogue_pairs(users, movies)))
+    model, pairs = run_together(
+        spark,
+        lambda: NeighborModel.fit(train_and_test(ratings)[0]),
+        lambda: materialize(catalogue_pairs(users, movies)),
+    )
+    return valid_predictions(model.predict(pairs))
 
 
 PREDICT_RATINGS_SQL = f"""WITH {SPLIT}, {_TARGET_PAIRS}, {user_neighbors("pairs")}
@@ -71,8 +76,7 @@ FROM estimates JOIN movies USING (movie_id) WHERE estimate IS NOT NULL QUALIFY r
 
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the neighbour recommender can answer each request, and if not, why."""
-    requests, ratings, movies = read_tables(spark, data_dir, "requests", "ratings", "movies")
-    return stand_ins(find_seeds(requests, movies), ratings, movies).drop("query_text")
+    return stand_ins(*read_tables(spark, data_dir, "requests", "ratings", "movies"))
 
 
 REQUEST_STATUS_SQL = f"""WITH RECURSIVE {STAND_INS}, {unrated("stand_ins")}

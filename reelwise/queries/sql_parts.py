@@ -186,6 +186,6 @@ def unrated(users: str) -> str:
     """candidates: the catalogue movies for which each user of a table has no ratings row."""
     return f"""
 candidates AS (
-    SELECT user_id, movie_id FROM {users}, movies WHERE user_id IS NOT NULL
+    SELECT user_id, movie_id FROM (SELECT DISTINCT user_id FROM {users}), movies WHERE user_id IS NOT NULL
     EXCEPT
     SELECT user_id, movie_id FROM ratings)"""

@@ -26,7 +26,8 @@ _MOVIE_RECORD = rf"\A({_TEXT}),({_TEXT}),({_TEXT})\z"
 
 def with_source(text: DataFrame) -> DataFrame:
     """Rows of Spark's text source, batch or stream, with the file and the split that they come from."""
-    return text.selectExpr("_metadata.file_name", "_metadata.file_block_start AS split", "value AS line_text")
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return text.selectExpr(name, "_metadata.file_block_start AS split", "value AS line_text")
 
 
 def with_read_order(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.session import run_together
+
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
 
@@ -83,5 +86,10 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or frame.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.operators.content import GenreModel
 from reelwise.operators.ranking import LIST_LENGTH
-from reelwise.operators.recommend import NeighborRecommender, find_seeds, similar_to_requests
+from reelwise.operators.recommend import NeighborRecommender, find_seeds, similar_to_requests, stand_ins
 from reelwise.sources.tables import Table
 from reelwise.streaming.runtime import batch_label, start_batches
 
@@ -45,7 +45,8 @@ class CollaborativeAnswers:
         self, requests: DataFrame, recommender: NeighborRecommender, n: int = LIST_LENGTH, interval: str | None = None
     ) -> StreamingQuery:
         def answer(batch: DataFrame, number: int) -> None:
-            self.answers.append(recommender.for_requests(batch, n), batch_label(number))
+            asked = stand_ins(batch, recommender.ratings, recommender.movies)
+            self.answers.append(recommender.for_requests(asked, n), batch_label(number))
 
         return start_batches(requests, self.output, answer, interval)
 

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import inspect
 import math
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count, pairwise
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from reelwise.sources import tables
 from reelwise.sources.inputs import SCHEMAS
 
 
@@ -43,12 +52,13 @@ def _same(got: object, wanted: object) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(frame: DataFrame, expected: Iterable[tuple] | DataFrame) -> None:
     """The frame holds exactly these rows, in any order, with floats equal to nine digits."""
-    got = sorted(map(tuple, frame.collect()), key=_sort_key)
-    wanted = sorted(map(tuple, expected), key=_sort_key)
+    got = sorted(rows_of(frame), key=_sort_key)
+    wanted = sorted(rows_of(expected) if isinstance(expected, DataFrame) else map(tuple, expected), key=_sort_key)
     for got_row, wanted_row in zip(got, wanted):
-        assert len(got_row) == len(wanted_row) and all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+        assert len(got_row) == len(wanted_row), f"{got_row} != {wanted_row}"
+        assert all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
@@ -57,3 +67,81 @@ def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None
     expected = sql_tables(data_dir).sql(sql)
     assert frame.columns == list(expected.columns), f"{frame.columns} != {expected.columns}"
     assert_rows(frame, expected.fetchall())
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in frame.collect()]
+
+
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    return sql_tables(data_dir).sql(sql).fetchall()
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of literal rows. ``schema`` is a column list or the name of an input table."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    literal = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(literal, SCHEMAS.get(schema, schema))
+
+
+def ranked_lists(frame: DataFrame) -> dict[int, list[tuple]]:
+    """Rows of ``(owner, rank, id, score, ...)`` as lists of ``(id, score, ...)``, checked to be well formed."""
+    lists = defaultdict(list)
+    for owner, rank, *entry in sorted(rows_of(frame)):
+        lists[owner].append(tuple(entry))
+        assert rank == len(lists[owner]), f"ranks of {owner} have gaps or repeats"
+    for owner, entries in lists.items():
+        assert len({entry[0] for entry in entries}) == len(entries), f"the list of {owner} has a repeat"
+        assert all(above[1] >= below[1] - 1e-9 for above, below in pairwise(entries)), f"scores of {owner} rise"
+    return dict(lists)
+
+
+def share_of_best(lists: dict[int, list[tuple]], exact: Iterable[tuple], slack: float = 1e-9, n: int = 10) -> float:
+    """How much of the best possible lists was found, given all ``(owner, id, score, ...)`` rows.
+
+    An entry counts if it is at most ``slack`` below the last of the best list. All entries must be true.
+    """
+    truth = defaultdict(dict)
+    for owner, other, *values in exact:
+        truth[owner][other] = values
+    good = 0
+    for owner, entries in lists.items():
+        last = sorted((values[0] for values in truth[owner].values()), reverse=True)[:n][-1]
+        assert len(entries) <= n
+        for other, *values in entries:
+            assert all(abs(got - wanted) < 1e-6 for got, wanted in zip(values, truth[owner][other], strict=True))
+            good += values[0] >= last - slack
+    return good / sum(min(len(others), n) for others in truth.values())
+
+
+class Stopped(Exception):
+    """Stands for a job that was killed."""
+
+
+@contextmanager
+def stopping(monkeypatch: pytest.MonkeyPatch, after_commits: int) -> Iterator[None]:
+    """Let so many table writes finish. Later ones write their files and stop just before they count."""
+    commits, touch = count(), tables.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if next(commits) >= after_commits:
+            raise Stopped(path)
+        touch(spark, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "touch", touch_or_stop)
+        yield
+
+
+def run_selected(request: pytest.FixtureRequest, check: Callable[..., None]) -> dict[tuple, Future]:
+    """Run ``check`` on the parameters of all selected tests of a module, a few at a time.
+
+    Small Spark jobs mostly wait for planning, so this is several times faster than one after another.
+    """
+    cases = [
+        tuple(value for _, value in sorted(item.callspec.params.items()))
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(check, *case) for case in cases}
