@@ -27,10 +27,10 @@ Results = dict[str, DataFrame]
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)`` in :mod:`reelwise.queries`."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "reelwise.queries."))
+    names = (found.name for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -85,7 +85,8 @@ def _for_users(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Recommend unrated movies to given users, judged by similar users."""
     users = _users(spark, args)
     movies, ratings = load_dataset(spark, args.movies, args.ratings)
-    return {"lists": collaborative.recommend_for_users(users, ratings, movies, args.output, args.length, args.neighbors)}
+    lists = collaborative.recommend_for_users(users, ratings, movies, args.output, args.length, args.neighbors)
+    return {"lists": lists}
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Results:

@@ -34,7 +34,8 @@ def cluster_tastes(tastes: DataFrame, k: int = AUDIENCES, seed: int = SEED) -> t
     points = materialize(sparse.select("user_id", dense.alias("taste")).sortWithinPartitions("user_id"))
     if found:
         points = points.withColumn("features", array_to_vector(F.col("taste")))
-        assigned = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id").fit(points).transform(points)
+        k_means = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id")
+        assigned = k_means.fit(points).transform(points)
     else:
         assigned = points.withColumn("cluster_id", F.lit(0))
 

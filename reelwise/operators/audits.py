@@ -52,7 +52,7 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def audit_catalogue(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per movie and reason why a recommender cannot find it or cannot judge it."""
+    """One row per movie and reason why a recommender cannot find it or cannot place it."""
     shared = distinct_titles(movies).where("n_movies > 1").selectExpr("title", "movie_id AS first_movie_id")
     findings = {
         "no_title": ~has_text("title"),

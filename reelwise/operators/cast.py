@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.scores import highest, level
 from reelwise.operators import tfidf
 from reelwise.operators.content import GenreModel, closest_groups
-from reelwise.operators.joins import salted_join, spread
-from reelwise.operators.profiling import stack
+from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
@@ -25,6 +24,7 @@ from reelwise.sources.files import materialize
 MAX_FILMOGRAPHY = 64
 
 _EDGE = ["seed_id", "movie_id"]
+_CAST_EDGE = [*_EDGE, "seed_weight * weight AS cast_part"]
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,8 @@ class CastModel:
             genres.movie_vectors.withColumnRenamed("length", "genre_length")
             .join(cast_squares, "movie_id", "left")
             .withColumn("length", F.expr("sqrt(genre_length * genre_length + coalesce(cast_square, 0))"))
-            .selectExpr(
-                "movie_id", "profile_id", "length", "terms", "transform(weights, w -> w * genre_length / length) AS weights"
-            )
+            .withColumn("weights", F.expr("transform(weights, w -> w * genre_length / length)"))
+            .select("movie_id", "profile_id", "length", "terms", "weights")
         )
         roles = salted_join(roles, vectors.drop("terms", "weights"), "movie_id").selectExpr(
             "movie_id", "profile_id", "actor_id", "df", "idf / length AS weight"
@@ -63,7 +62,7 @@ class CastModel:
         """``(seed_id, rank, movie_id, similarity)``: the exact lists of a batch, filled with zero scores."""
         chosen = materialize(self._seeds().join(seeds, "seed_id", "left_semi"))
         own = _as_seed(self.roles).join(chosen, "seed_id", "left_semi")
-        by_cast = salted_join(self.roles, materialize(own), "actor_id").selectExpr(*_EDGE, "seed_weight * weight AS cast_part")
+        by_cast = salted_join(self.roles, materialize(own), "actor_id").selectExpr(*_CAST_EDGE)
         padding = chosen.select("seed_id", F.explode(self.genres.lowest_ids(n + 1)).alias("movie_id"))
         return self._rank(_add_up([by_cast, self._by_genre(chosen, n), padding]), n)
 
@@ -75,27 +74,24 @@ class CastModel:
         """
         usual = self.roles.where(f"df <= {MAX_FILMOGRAPHY}")
         prolific = self.roles.where(f"df > {MAX_FILMOGRAPHY}")
-        by_cast = spread(usual, "actor_id").join(_as_seed(usual), "actor_id").selectExpr(*_EDGE, "seed_weight * weight AS cast_part")
+        by_cast = spread(usual, "actor_id").join(_as_seed(usual), "actor_id").selectExpr(*_CAST_EDGE)
 
         def leading(keys: list[str], count: int) -> DataFrame:
             leaders = top_k_per_group(prolific, keys, [highest("weight"), "movie_id"], count)
-            askers = prolific.selectExpr("movie_id AS seed_id", *keys)
-            return salted_join(spread(askers, "seed_id"), materialize(leaders.select("movie_id", *keys)), keys).select(*_EDGE)
-
-        edges = materialize(
-            _add_up(
-                [
-                    by_cast,
-                    leading(["actor_id"], MAX_FILMOGRAPHY),
-                    leading(["actor_id", "profile_id"], n + 1),
-                    self._by_genre(self._seeds(), n),
-                ]
-            )
+            askers = spread(prolific.selectExpr("movie_id AS seed_id", *keys), "seed_id", "actor_id")
+            return salted_join(askers, materialize(leaders.select("movie_id", *keys)), keys).select(*_EDGE)
+
+        proposals = run_together(
+            self.roles.sparkSession,
+            lambda: leading(["actor_id"], MAX_FILMOGRAPHY),
+            lambda: leading(["actor_id", "profile_id"], n + 1),
+            lambda: self._by_genre(self._seeds(), n),
         )
+        edges = materialize(_add_up([by_cast, *proposals]))
         shared_stars = (
             salted_join(_as_seed(prolific), edges.select(*_EDGE), "seed_id")
             .join(prolific, ["movie_id", "actor_id"])
-            .selectExpr(*_EDGE, "seed_weight * weight AS cast_part")
+            .selectExpr(*_CAST_EDGE)
         )
         return self._rank(_add_up([edges, shared_stars]), n)
 
@@ -110,7 +106,7 @@ class CastModel:
             "profile_id AS probe_id", "terms", "weights", f"{n + 1} AS depth"
         )
         sizes = (self.genres.n_profiles, min(self.genres.n_profiles * (n + 1), self.genres.n_movies))
-        found = closest_groups(probes, targets, sizes).selectExpr("probe_id AS profile_id", "group_id AS movie_id", "similarity")
+        found = closest_groups(probes, targets, sizes).drop("take").toDF("profile_id", "movie_id", "similarity")
         best = top_k_per_group(found, ["profile_id"], [highest("similarity"), "movie_id"], n + 1)
         return salted_join(seeds, materialize(best.select("profile_id", "movie_id")), "profile_id").select(*_EDGE)
 

@@ -59,7 +59,8 @@ class GenreModel:
         )
         n_movies, n_profiles = _sizes(strings)
         counts = tfidf.term_counts(strings, strings.columns, stop_words, keep_empty=True)
-        raw = counts.join(_vocabulary(counts, n_movies), "term", "left").selectExpr(*counts.columns, "tf * idf AS weight")
+        weighed = counts.join(_vocabulary(counts, n_movies), "term", "left")
+        raw = weighed.selectExpr(*counts.columns, "tf * idf AS weight")
         return cls(catalogue, materialize(tfidf.unit_vectors(raw, *strings.columns)), n_movies, n_profiles)
 
     def save(self, path: str) -> None:
@@ -88,7 +89,7 @@ class GenreModel:
     @cached_property
     def members(self) -> DataFrame:
         """``(movie_id, profile_id)``."""
-        return materialize(self.movie_vectors.select("movie_id", "profile_id"))
+        return materialize(self.movie_vectors.select("movie_id", "profile_id"), lasting=True)
 
     def size(self) -> DataFrame:
         """One row with the numbers of movies and terms."""
@@ -111,12 +112,11 @@ class GenreModel:
 
     def string_similarity(self) -> DataFrame:
         """The whole similarity matrix in compact form: a row per two genres strings that share a term."""
-        first = self.profiles.selectExpr("profile_id AS seed_profile_id", "genres AS genres_a", "n_movies AS n_movies_a")
-        second = self.profiles.selectExpr("profile_id", "genres AS genres_b", "n_movies AS n_movies_b")
+        strings = self.profiles.select("profile_id", "genres", "n_movies")
         return (
             self.profile_similarity(self.profiles)
-            .join(second, "profile_id")
-            .join(first, "seed_profile_id")
+            .join(strings.toDF("profile_id", "genres_b", "n_movies_b"), "profile_id")
+            .join(strings.toDF("seed_profile_id", "genres_a", "n_movies_a"), "seed_profile_id")
             .where("genres_a <= genres_b")
             .select("genres_a", "genres_b", "similarity", "n_movies_a", "n_movies_b")
         )
@@ -214,7 +214,7 @@ class GenreModel:
 
     @cached_property
     def _numbered_members(self) -> DataFrame:
-        return materialize(with_position(self.members, ["movie_id"], ["profile_id"]))
+        return materialize(with_position(self.members, ["movie_id"], ["profile_id"]), lasting=True)
 
     def _closest_profiles(self, probes: DataFrame, n_probes: int) -> DataFrame:
         groups = self.profiles.selectExpr("profile_id AS group_id", "terms", "weights", "n_movies AS size")

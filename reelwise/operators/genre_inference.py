@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import highest, is_held_out, on_scale
 from reelwise.functions.text import genre_labels
-from reelwise.operators.joins import salted_join
-from reelwise.operators.profiling import stack
+from reelwise.operators.joins import salted_join, stack
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
@@ -70,9 +69,8 @@ def _votes(links: DataFrame, known: DataFrame, wanted: DataFrame, shares: DataFr
     leanings = tallies.join(totals, "person").selectExpr("person", "genre", f"count / (n_movies + {DAMPING}) AS part")
 
     asking = salted_join(links, wanted.select("movie_id"), "movie_id", "left_semi")
-    sums = materialize(
-        salted_join(asking, materialize(leanings), "person").groupBy("movie_id", "genre").agg(F.sum("part").alias("part"))
-    )
+    ballots = salted_join(asking, materialize(leanings), "person")
+    sums = materialize(ballots.groupBy("movie_id", "genre").agg(F.sum("part").alias("part")))
     evidence = sums.where("genre IS NULL").selectExpr("movie_id", "part AS evidence")
     return (
         salted_join(sums, shares, "genre")

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import hash_bucket, highest, on_scale
-from reelwise.operators.joins import salted_join
-from reelwise.operators.profiling import stack
+from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR, in_catalogue, likes, most_rated_movie_per_user, rated_pairs
-from reelwise.session import run_together
-from reelwise.sources.files import materialize
+from reelwise.sources.files import materialize, materialize_all
 
 # A node with more links than this has them dealt over several tasks.
 LINKS_PER_SALT = 100_000
@@ -30,42 +27,49 @@ WALK_ON = 0.85
 WALKS_PER_ROW = 32
 
 # How many trips to the other side and back are planned at once before the result is stored.
-TRIPS_PER_PLAN = 2
+TRIPS_PER_PLAN = 3
 
 _OTHER = {"user_id": "movie_id", "movie_id": "user_id"}
 
 
-@dataclass(frozen=True)
 class Graph:
-    """Distinct user-movie links, each with the degrees of its ends, salted once for all iterations."""
+    """Distinct user-movie links, each with the degrees of its ends.
 
-    links: DataFrame
-    has_hot_node: dict[str, bool]
+    Inside a ``with`` block the links stay cached twice, partitioned and salted by either end, so an
+    iteration shuffles only what the nodes hold. A lost partition is read again from the stored links.
+    """
 
-    @classmethod
-    def of(cls, links: DataFrame) -> Graph:
+    def __init__(self, links: DataFrame):
         links = materialize(links)
-        degrees = run_together(
-            links.sparkSession,
-            *(
-                lambda side=side: materialize(links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")))
-                for side in PAIR
-            ),
-        )
+        degrees = materialize_all(*(links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in PAIR))
         for side, table in zip(PAIR, degrees):
             links = salted_join(links, table, side)
-        links = materialize(links)
-        hot = links.selectExpr(*(f"coalesce(max({side}_degree), 0) > {LINKS_PER_SALT} AS {side}" for side in PAIR))
-        return cls(links, hot.first().asDict())
+        self.links = materialize(links)
+        highest_degrees = self.links.selectExpr(*(f"coalesce(max({side}_degree), 0)" for side in PAIR)).first()
+        self._by_side = {side: self._partitioned(side, degree) for side, degree in zip(PAIR, highest_degrees)}
+
+    def __enter__(self) -> Graph:
+        for links in self._by_side.values():
+            links.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for links in self._by_side.values():
+            links.unpersist()
 
     def send(self, nodes: DataFrame, side: str) -> DataFrame:
         """Each row of ``nodes``, which has that side's id and its ``degree``, once per link of the node."""
-        if not self.has_hot_node[side]:
-            return self.links.join(nodes.hint("shuffle_hash"), side)
-        n_salts = F.expr(f"int(ceil({side}_degree / {LINKS_PER_SALT}))")
-        links = self.links.withColumn("_salt", hash_bucket(n_salts, _OTHER[side]))
-        copies = nodes.selectExpr("*", f"explode(sequence(0, int(ceil(degree / {LINKS_PER_SALT})) - 1)) AS _salt")
-        return links.join(copies.hint("shuffle_hash"), [side, "_salt"])
+        links, keys = self._by_side[side], [side]
+        if "_salt" in links.columns:
+            salts = f"explode(sequence(0, int(ceil(degree / {LINKS_PER_SALT})) - 1)) AS _salt"
+            nodes, keys = nodes.selectExpr("*", salts), [side, "_salt"]
+        return links.join(nodes.hint("shuffle_hash"), keys)
+
+    def _partitioned(self, side: str, highest_degree: int) -> DataFrame:
+        if highest_degree <= LINKS_PER_SALT:
+            return spread(self.links, side)
+        salt = hash_bucket(F.expr(f"int(ceil({side}_degree / {LINKS_PER_SALT}))"), _OTHER[side])
+        return spread(self.links.withColumn("_salt", salt), side, "_salt")
 
 
 def rating_biases(ratings: DataFrame, sweeps: int = BIAS_SWEEPS) -> DataFrame:
@@ -73,20 +77,20 @@ def rating_biases(ratings: DataFrame, sweeps: int = BIAS_SWEEPS) -> DataFrame:
 
     Each sweep refits all movies against the users, then all users against the movies.
     """
-    graph = Graph.of(ratings)
-    mean = graph.links.agg(F.avg("rating")).first()[0] or 0.0
-
-    def refit(received: DataFrame, side: str) -> DataFrame:
-        bias = f"sum(rating - {mean}D - bias) / ({BIAS_DAMPING[side]} + count(*)) AS bias"
-        return received.groupBy(side).agg(F.count("*").alias("degree"), F.expr(bias))
-
-    movies = refit(graph.links.withColumn("bias", F.lit(0.0)), "movie_id")
-    for sweep in range(1, sweeps):
-        users = refit(graph.send(movies, "movie_id"), "user_id")
-        movies = refit(graph.send(users, "user_id"), "movie_id")
-        if (sweeps - 1 - sweep) % TRIPS_PER_PLAN == 0:
-            movies = materialize(movies)
-    users = refit(graph.send(movies, "movie_id"), "user_id")
+    with Graph(ratings) as graph:
+        mean = graph.links.agg(F.avg("rating")).first()[0] or 0.0
+
+        def refit(received: DataFrame, side: str) -> DataFrame:
+            bias = f"sum(rating - {mean}D - bias) / ({BIAS_DAMPING[side]} + count(*)) AS bias"
+            return received.groupBy(side).agg(F.count("*").alias("degree"), F.expr(bias))
+
+        movies = refit(graph.links.withColumn("bias", F.lit(0.0)), "movie_id")
+        for remaining in reversed(range(sweeps - 1)):
+            users = refit(graph.send(movies, "movie_id"), "user_id")
+            movies = refit(graph.send(users, "user_id"), "movie_id")
+            if remaining % TRIPS_PER_PLAN == 0:
+                movies = materialize(movies)
+        users = materialize(refit(graph.send(movies, "movie_id"), "user_id"))
     return _as_entities(users, movies, ["degree AS n", "bias"])
 
 
@@ -96,17 +100,32 @@ def random_walk(
     """For a batch of users, the unrated movies on which most mass lies after a walk along shared likes.
 
     In each step a node passes 85% of its mass evenly to its neighbours and the rest back to the starting
-    user. Up to 32 walks travel as columns of one row, so they share every join. Only every other step of
-    each side can reach the movies at the end, and only those are computed.
+    user. Up to 32 walks form a *convoy* and travel as columns of one row, so they share every join.
     """
-    graph = Graph.of(likes(ratings))
-    starters = graph.links.join(users, "user_id", "left_semi").selectExpr("user_id", "user_id_degree AS degree")
-    starters = materialize(
-        with_position(starters.distinct(), ["user_id"]).selectExpr(
-            "user_id", "degree", f"(position - 1) div {WALKS_PER_ROW} AS convoy", f"int((position - 1) % {WALKS_PER_ROW}) AS lane"
+    with Graph(likes(ratings)) as graph:
+        linked = graph.links.join(users, "user_id", "left_semi").selectExpr("user_id", "user_id_degree AS degree")
+        starters = with_position(linked.distinct(), ["user_id"]).selectExpr(
+            "user_id",
+            "degree",
+            f"(position - 1) div {WALKS_PER_ROW} AS convoy",
+            f"int((position - 1) % {WALKS_PER_ROW}) AS lane",
         )
+        lanes = [f"lane_{at}" for at in range(min(max(starters.count(), 1), WALKS_PER_ROW))]
+        on_movies = _walk(graph, starters, lanes, steps)
+
+    scores = (
+        in_catalogue(on_movies, movies)
+        .selectExpr("convoy", "movie_id", f"posexplode(array({', '.join(lanes)})) AS (lane, score)")
+        .where("score > 0")
     )
-    lanes = [f"lane_{at}" for at in range(min(max(starters.count(), 1), WALKS_PER_ROW))]
+    owned = salted_join(scores, starters, ["convoy", "lane"])
+    unrated = owned.join(rated_pairs(ratings, starters), PAIR, "left_anti")
+    ranked = top_k_per_group(unrated, ["user_id"], [highest("score", 12), "movie_id"], n)
+    return ranked.select("user_id", "rank", "movie_id", "score")
+
+
+def _walk(graph: Graph, starters: DataFrame, lanes: list[str], steps: int) -> DataFrame:
+    """The mass on movies at the end. Only every other step of each side leads there, so only those are taken."""
 
     def at_start(mass: float) -> DataFrame:
         masses = (f"if(lane = {at}, {mass}D, 0D) AS {lane}" for at, lane in enumerate(lanes))
@@ -114,26 +133,19 @@ def random_walk(
 
     def step(nodes: DataFrame, side: str, *returning: DataFrame) -> DataFrame:
         target = _OTHER[side]
-        shares = nodes.selectExpr("convoy", side, "degree", *(f"{WALK_ON}D * {lane} / degree AS {lane}" for lane in lanes))
-        moved = graph.send(shares, side).selectExpr("convoy", target, f"{target}_degree AS degree", *lanes)
+        per_link = (f"{WALK_ON}D * {lane} / degree AS {lane}" for lane in lanes)
+        sent = graph.send(nodes.selectExpr("convoy", side, "degree", *per_link), side)
+        moved = sent.selectExpr("convoy", target, f"{target}_degree AS degree", *lanes)
         sums = ["max(degree) AS degree", *(f"sum({lane}) AS {lane}" for lane in lanes)]
         return stack([moved, *returning]).groupBy("convoy", target).agg(*map(F.expr, sums))
 
     restart = at_start(1 - WALK_ON)
     on_movies = step(at_start(1.0) if steps % 2 else restart, "user_id")
-    for trip in range((steps - 1) // 2, 0, -1):
+    for remaining in reversed(range((steps - 1) // 2)):
         on_movies = step(step(on_movies, "movie_id", restart), "user_id")
-        if trip % TRIPS_PER_PLAN == 1:
+        if remaining % TRIPS_PER_PLAN == 0:
             on_movies = materialize(on_movies)
-
-    scores = (
-        in_catalogue(on_movies, movies)
-        .selectExpr("convoy", "movie_id", f"posexplode(array({', '.join(lanes)})) AS (lane, score)")
-        .where("score > 0")
-    )
-    unrated = salted_join(scores, starters, ["convoy", "lane"]).join(rated_pairs(ratings, starters), PAIR, "left_anti")
-    ranked = top_k_per_group(unrated, ["user_id"], [highest("score", 12), "movie_id"], n)
-    return ranked.select("user_id", "rank", "movie_id", "score")
+    return on_movies
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -178,7 +190,7 @@ def _roots(edges: DataFrame) -> DataFrame:
             edges.groupBy("b").agg(F.expr(f"{weight} AS weight")).withColumn("draw", F.xxhash64(F.lit(attempt), "b"))
         )
         offers = salted_join(edges, ranks, "b").unionByName(ranks.withColumn("a", F.col("b")))
-        merge = materialize(offers.groupBy(F.col("a").alias("node")).agg(F.expr("max(struct(weight, draw, b)).b AS root")))
+        merge = materialize(offers.groupBy("a").agg(F.expr("max(struct(weight, draw, b)).b")).toDF("node", "root"))
         merges.append(merge)
         edges = salted_join(edges.where("a < b"), merge.toDF("a", "new_a"), "a")
         edges = salted_join(edges, merge.toDF("b", "new_b"), "b").selectExpr("new_a AS a", "new_b AS b")

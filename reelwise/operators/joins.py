@@ -1,9 +1,10 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Ways to combine tables that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,11 @@ MIN_ROWS_PER_SALT = 10_000
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether ``frame`` is within the session's broadcast threshold.
 

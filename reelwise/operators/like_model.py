@@ -60,7 +60,8 @@ class LikeModel:
         examples = model._with_user(residuals, own=1).select(is_like().cast("double").alias("label"), *FEATURES)
         assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(materialize(examples))
         fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(assembled)
-        return replace(model, weights={"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))})
+        slopes = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
+        return replace(model, weights={"intercept": fitted.intercept, **slopes})
 
     def save(self, path: str) -> None:
         row = self.users.sparkSession.range(1, numPartitions=1).select(
@@ -90,10 +91,14 @@ class LikeModel:
         others = f"(taste_n - {own})"
         affinity = f"(taste_total - residual - {others} * user_bias) / ({others} + {DAMPING})"
         kept = [column for column in biased.columns if column not in (*PAIR, "labels")]
+        by_genre = biased.selectExpr(*PAIR, *kept, "explode_outer(labels) AS genre")
         return (
-            salted_join(biased.selectExpr(*PAIR, *kept, "explode_outer(labels) AS genre"), self.tastes, ["user_id", "genre"], "left")
+            salted_join(by_genre, self.tastes, ["user_id", "genre"], "left")
             .groupBy(*PAIR)
-            .agg(*(F.first(column).alias(column) for column in kept), F.expr(f"avg(coalesce({affinity}, 0)) AS genre_affinity"))
+            .agg(
+                *(F.first(column).alias(column) for column in kept),
+                F.expr(f"avg(coalesce({affinity}, 0)) AS genre_affinity"),
+            )
         )
 
 

@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from reelwise.functions.scores import finite
 from reelwise.operators import popularity
+from reelwise.operators.joins import stack
 from reelwise.operators.ranking import with_position, with_running_totals
+from reelwise.sources.files import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 COLUMN_KEY = ["table_name", "column_name"]
 
+# The sketch errs by at most one rank in this many. A bracket reaches ten times as far on either side.
+BRACKET_ACCURACY = 2000
+BRACKET_MARGIN = 0.005
+
 PREVIEW_ROWS = 5
 REPORT_LIST_LENGTH = 10
 
 Tables = Mapping[str, DataFrame]
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
-
-
 def per_table(tables: Tables, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One profile of several tables, told apart by ``table_name``."""
     return stack(profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
@@ -66,15 +66,16 @@ def column_info(table: DataFrame) -> DataFrame:
 def describe(tables: Tables) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the finite values of numeric columns.
 
-    Spark's own exact percentile gathers every distinct value in one task. Here the values are counted and
-    given a distributed running total, from which the two neighbours of each quartile are picked.
+    Spark's own exact percentile gathers every distinct value in one task. Here a first pass brackets each
+    quartile with a sketch of guaranteed error. A second pass counts the values, telling them apart only
+    inside the brackets, and a distributed running total finds the two neighbours of each quartile.
     """
-    moments = per_table(tables, _moments)
-    histogram = with_running_totals(
-        per_table(tables, _value_counts), ["value"], {"up_to": F.col("count")}, COLUMN_KEY
-    )
+    moments = materialize(per_table(tables, _moments))
+    brackets = {(row.table_name, row.column_name): row.brackets for row in moments.collect()}
+    counts = stack(_value_counts(name, table, brackets) for name, table in tables.items())
+    histogram = with_running_totals(counts, ["value"], {"up_to": F.col("count")}, COLUMN_KEY)
 
-    def quartile(share: float):
+    def quartile(share: float) -> Column:
         place = share * (F.col("n") - 1)
         below = F.min(F.when(F.col("up_to") > F.floor(place), F.col("value")))
         above = F.min(F.when(F.col("up_to") > F.ceil(place), F.col("value")))
@@ -98,23 +99,38 @@ def _finite_values(table: DataFrame) -> DataFrame:
 
 
 def _moments(table: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
+    edges = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
+
+    def column(name: str) -> Column:
+        brackets = F.percentile_approx(name, edges, BRACKET_ACCURACY)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("n"),
             F.avg(name).alias("mean"),
             F.stddev_samp(name).alias("std"),
             F.min(name).alias("min_value"),
             F.max(name).alias("max_value"),
+            F.when(F.count(name) >= BRACKET_ACCURACY, brackets).alias("brackets"),
         )
-        for name in numeric_columns(table)
-    ]
-    return _finite_values(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
+    columns = F.array(*map(column, numeric_columns(table))).alias("columns")
+    return _finite_values(table).agg(columns).select(F.inline("columns"))
+
+
+def _value_counts(name: str, table: DataFrame, brackets: Mapping[tuple[str, str], list[float] | None]) -> DataFrame:
+    def snapped(column: str) -> Column:
+        """Move values outside the brackets to a bracket's edge, which keeps the rank of all inside."""
+        edges = brackets[name, column]
+        if edges is None:
+            return F.col(column)
+        value = F.when(F.isnull(column), F.lit(None))
+        for low, high in zip(edges[::2], edges[1::2]):
+            value = value.when(F.col(column) <= high, F.greatest(column, F.lit(low)))
+        return value.otherwise(edges[-1]).alias(column)
 
-def _value_counts(table: DataFrame) -> DataFrame:
-    values = _finite_values(table).unpivot([], numeric_columns(table), "column_name", "value")
-    return values.where("value IS NOT NULL").groupBy("column_name", "value").count()
+    columns = numeric_columns(table)
+    values = _finite_values(table).select(*map(snapped, columns)).unpivot([], columns, "column_name", "value")
+    return values.dropna().groupBy(F.lit(name).alias("table_name"), "column_name", "value").count()
 
 
 def distinct_count(table: DataFrame, column: str) -> DataFrame:

@@ -71,7 +71,8 @@ def with_running_totals(
         .dropna("all", subset=[f"_{name}" for name in totals])
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    continued = ranged.select("*", piece_key).join(F.broadcast(carried), "_piece", "left")
+    by_range = ranged.repartitionById(shuffle_partitions(frame.sparkSession), "_range")
+    continued = by_range.select("*", piece_key).join(F.broadcast(carried), "_piece", "left")
     return continued.select(
         *frame.columns,
         *(

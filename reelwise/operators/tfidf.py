@@ -23,7 +23,8 @@ def term_counts(
     With ``keep_empty``, a row without terms stays, with a null term.
     """
     words = F.array_sort(F.filter(tokens("genres"), lambda word: ~word.isin(*stop_words)))
-    counted = "transform(array_distinct(words), w -> struct(w AS term, size(words) - size(array_remove(words, w)) AS tf))"
+    occurrences = "size(words) - size(array_remove(words, word))"
+    counted = f"transform(array_distinct(words), word -> struct(word AS term, {occurrences} AS tf))"
     expand = F.inline_outer if keep_empty else F.inline
     return documents.withColumn("words", words).select(*keys, expand(F.expr(counted)))
 

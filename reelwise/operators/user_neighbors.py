@@ -26,8 +26,7 @@ from reelwise.functions.arrays import batches, best_columns, columns, levels, ru
 from reelwise.functions.histories import Histories
 from reelwise.functions.scores import clip_to_scale, hash_bucket, highest, reaches
 from reelwise.operators import seating
-from reelwise.operators.joins import salted_join, spread
-from reelwise.operators.profiling import stack
+from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR
 from reelwise.sources.files import materialize, materialize_all
@@ -63,7 +62,9 @@ def user_similarity(own: DataFrame, others: DataFrame, min_support: int = 1) ->
     Every two who share a movie get a row, a user and themselves too, so ``own`` should hold a batch.
     """
     mine = materialize(own.selectExpr("user_id", "movie_id", "rating AS x"))
-    theirs = spread(others.selectExpr("user_id AS neighbor_id", "movie_id", "rating AS y"), "neighbor_id")
+    shared = salted_join(others, mine.select("movie_id").distinct(), "movie_id", "left_semi")
+    # Partitioned by neighbour, the sums need no shuffle after a broadcast join.
+    theirs = spread(shared.selectExpr("user_id AS neighbor_id", "movie_id", "rating AS y"), "neighbor_id")
     return (
         salted_join(theirs, mine, "movie_id")
         .groupBy("user_id", "neighbor_id")
@@ -87,6 +88,7 @@ class NeighborModel:
     first_panels: DataFrame  # user_id, movie_id, rating, panel
     histories: DataFrame  # user_id, movie_ids, ratings
     outsized: DataFrame | None  # user_id of those with too many ratings to pack, if there are any
+    n_ratings: int
     mean: float | None
     entries_per_seat: float
 
@@ -95,7 +97,8 @@ class NeighborModel:
         """Prepare current ratings, which are read several times and so should be stored."""
         train = train.select(*PAIR, "rating")
         users = train.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        mean, longest, entries_per_seat = users.selectExpr(
+        n_ratings, mean, longest, entries_per_seat = users.selectExpr(
+            "coalesce(sum(n), 0)",
             "sum(total) / sum(n)",
             "coalesce(max(n), 0)",
             f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)",
@@ -114,7 +117,7 @@ class NeighborModel:
             top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE).selectExpr(*train.columns, "0 AS panel"),
             seating.pack_histories(packable),
         )
-        return cls(train, *materialize_all(*tables), outsized, mean, entries_per_seat)
+        return cls(train, *materialize_all(*tables), outsized, n_ratings, mean, entries_per_seat)
 
     def predict(self, pairs: DataFrame, k: int = NEIGHBORS, min_k: int = 1) -> DataFrame:
         """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct, stored user-movie pairs.
@@ -145,8 +148,9 @@ class NeighborModel:
         )
 
     def _search(self, pairs: DataFrame, sizes: list[int]) -> DataFrame:
-        """Every pair with the sums of :func:`_summarize` over its exact neighbours."""
-        k = sizes[-1]
+        """Every pair with the figures of :func:`_summarize` over its exact neighbours."""
+        if self._all_are_remote(pairs):
+            return self._by_walking(pairs, sizes)
         to_scan = salted_join(pairs, self.movies.select("movie_id", "n_raters"), "movie_id", "left")
         finished, to_walk = [], []
         if self.outsized is not None:
@@ -154,13 +158,14 @@ class NeighborModel:
             to_scan = _without(to_scan, self.outsized)
 
         for n_panels in (DEEPENING**number for number in count()):
+            depth, k = n_panels * PANEL_SIZE, sizes[-1]
             scanned = materialize(to_scan.join(_summarize(self._scan(to_scan, n_panels, k), sizes), PAIR, "left"))
-            settled = F.expr(f"coalesce(n_raters, 0) <= {n_panels * PANEL_SIZE} OR coalesce(n_perfect, 0) = {k}")
+            settled = F.expr(f"coalesce(n_raters, 0) <= {depth} OR coalesce(n_perfect, 0) = {k}")
             finished.append(scanned.where(settled))
 
-            waiting = self._with_reach(scanned.where(~settled).select(*pairs.columns, "n_raters"))
-            next_depth = n_panels * DEEPENING * PANEL_SIZE
-            prefers_scan = F.expr(f"least(n_raters, {next_depth}) <= reach * {RATERS_PER_JOINED_ROW}")
+            waiting = scanned.where(~settled).select(*pairs.columns, "n_raters")
+            waiting = materialize(waiting.join(self._reach(waiting), "user_id", "left").fillna(0, "reach"))
+            prefers_scan = F.expr(f"least(n_raters, {depth * DEEPENING}) <= reach * {RATERS_PER_JOINED_ROW}")
             joined_rows = dict(waiting.groupBy(prefers_scan).agg(F.expr("sum(double(reach))")).collect())
             if joined_rows.get(True, 0) <= MIN_ROWS_PER_PASS:
                 (to_walk if any(joined_rows.values()) else finished).append(waiting)
@@ -169,16 +174,26 @@ class NeighborModel:
             to_scan = waiting.where(prefers_scan)
 
         if to_walk:
-            rest = stack(to_walk)
-            nearest = _nearest(self._walk(rest, self.ratings), k).withColumn("in_panel", F.lit(False))
-            finished.append(rest.join(_summarize(nearest, sizes), PAIR, "left"))
+            finished.append(self._by_walking(stack(to_walk), sizes))
         return stack(finished)
 
-    def _with_reach(self, pairs: DataFrame) -> DataFrame:
-        """Add each user's ``reach``: the number of ratings that their training movies have."""
-        own = self.ratings.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
-        reach = salted_join(own, self.movies, "movie_id").groupBy("user_id").agg(F.sum("n_raters").alias("reach"))
-        return materialize(pairs.join(reach, "user_id", "left").fillna(0, "reach"))
+    def _all_are_remote(self, pairs: DataFrame) -> bool:
+        """Whether the users reach so few ratings that a scan, which reads about all, is not worth starting."""
+        if self.n_ratings <= MIN_ROWS_PER_PASS:
+            return False
+        reach = self._reach(pairs).selectExpr("coalesce(sum(double(reach)), 0)").first()[0]
+        return reach * self.entries_per_seat < self.n_ratings
+
+    def _ratings_of(self, pairs: DataFrame) -> DataFrame:
+        return salted_join(self.ratings, pairs.select("user_id").distinct(), "user_id", "left_semi")
+
+    def _reach(self, pairs: DataFrame) -> DataFrame:
+        """For each user in ``pairs``, the number of ratings that their training movies have."""
+        own = salted_join(self._ratings_of(pairs), self.movies.select("movie_id", "n_raters"), "movie_id")
+        return own.groupBy("user_id").agg(F.sum("n_raters").alias("reach"))
+
+    def _by_walking(self, pairs: DataFrame, sizes: list[int]) -> DataFrame:
+        return pairs.join(_summarize(_nearest(self._walk(pairs, self.ratings), sizes[-1]), sizes), PAIR, "left")
 
     def _panels(self, movies: DataFrame, n_panels: int) -> DataFrame:
         """The raters in the first ``n_panels`` panels of at least the given movies."""
@@ -220,17 +235,15 @@ class NeighborModel:
         found = found.withColumn("in_panel", F.lit(True))
         if self.outsized is not None:
             unpacked = salted_join(self.ratings, self.outsized, "user_id", "left_semi")
-            beyond = self._walk(pairs, unpacked).withColumn("in_panel", F.lit(False))
-            return _merge_outsized(_nearest(found, k), beyond, k)
+            return _merge_outsized(_nearest(found, k), self._walk(pairs, unpacked), k)
         return found if n_panels == 1 else _nearest(found, k)
 
     def _walk(self, pairs: DataFrame, raters: DataFrame) -> DataFrame:
         """All of ``raters`` who rated a pair's movie and share a movie with its user."""
-        own = self.ratings.join(pairs.select("user_id").distinct(), "user_id", "left_semi")
-        similar = materialize(user_similarity(own, raters).drop("support"))
+        similar = materialize(user_similarity(self._ratings_of(pairs), raters).drop("support"))
         offered = salted_join(raters, pairs.select("movie_id").distinct(), "movie_id", "left_semi")
-        reached = salted_join(spread(offered.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "movie_id"), similar, "neighbor_id")
-        return reached.join(pairs, PAIR, "left_semi")
+        reached = salted_join(offered.withColumnRenamed("user_id", "neighbor_id"), similar, "neighbor_id")
+        return reached.join(pairs, PAIR, "left_semi").withColumn("in_panel", F.lit(False))
 
 
 def _without(rows: DataFrame, users: DataFrame | None) -> DataFrame:

@@ -56,12 +56,17 @@ def merge_daily_plays(counts: DataFrame) -> DataFrame:
     return counts.groupBy("day", "movie_id").agg(F.sum("n_plays").alias("n_plays"))
 
 
-def with_periods(days: DataFrame) -> DataFrame:
+def _with_periods(days: DataFrame) -> DataFrame:
     """A row for each ``period_start`` whose period holds the row's ``day``."""
     shifted = days.withColumn("_back", F.expr(f"explode(sequence(0, {PERIOD_DAYS - 1}))"))
     return shifted.withColumn("period_start", F.date_sub("day", "_back")).drop("_back")
 
 
+def periods_of(days: DataFrame) -> DataFrame:
+    """The distinct periods that hold any of the given days."""
+    return _with_periods(days.select("day").distinct()).select("period_start").distinct()
+
+
 def days_of(periods: DataFrame) -> DataFrame:
     """The distinct days in the given periods."""
     shifted = periods.selectExpr("period_start", f"explode(sequence(0, {PERIOD_DAYS - 1})) AS ahead")
@@ -71,7 +76,7 @@ def days_of(periods: DataFrame) -> DataFrame:
 def trending(daily_plays: DataFrame, periods: DataFrame, n: int = CHART_LENGTH) -> DataFrame:
     """The most played movies of the given periods. Only the daily counts are repeated per period."""
     totals = (
-        salted_join(with_periods(daily_plays), periods, "period_start", "left_semi")
+        salted_join(_with_periods(daily_plays), periods, "period_start", "left_semi")
         .groupBy("period_start", "movie_id")
         .agg(F.sum("n_plays").alias("n_plays"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.session import run_together
-from reelwise.sources import deliveries
+from reelwise.sources.deliveries import classify_movie_lines, classify_rating_lines, file_accounts, rejected_lines
 from reelwise.sources.tables import Table
 
 Derivations = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -25,16 +25,16 @@ def _loaded(classified: DataFrame) -> DataFrame:
 
 
 def _rating_accounts(classified: DataFrame) -> DataFrame:
-    return deliveries.file_accounts(classified, F.expr("avg(if(status = 'loaded', rating, NULL)) AS average_rating"))
+    return file_accounts(classified, F.expr("avg(if(status = 'loaded', rating, NULL)) AS average_rating"))
 
 
-RATING_TABLES: Derivations = {"ratings": _loaded, "quarantine": deliveries.rejected_lines, "files": _rating_accounts}
-MOVIE_TABLES: Derivations = {"movies": _loaded, "quarantine": deliveries.rejected_lines, "files": deliveries.file_accounts}
+RATING_TABLES: Derivations = {"ratings": _loaded, "quarantine": rejected_lines, "files": _rating_accounts}
+MOVIE_TABLES: Derivations = {"movies": _loaded, "quarantine": rejected_lines, "files": file_accounts}
 
 
 def load_ratings(lines: DataFrame, output: str) -> DataFrame:
     """Load the new files of a ratings delivery, and return the whole ``ratings`` table."""
-    _load(lines, output, deliveries.classify_rating_lines, RATING_TABLES)
+    _load(lines, output, classify_rating_lines, RATING_TABLES)
     ratings = Table(lines.sparkSession, f"{output}/ratings").read()
     return ratings.select("line_id", "user_id", "movie_id", "rating", "rated_at")
 
@@ -44,7 +44,7 @@ def load_movies(lines: DataFrame, output: str) -> DataFrame:
     movies = Table(lines.sparkSession, f"{output}/movies")
 
     def classify(new_lines: DataFrame) -> DataFrame:
-        return deliveries.classify_movie_lines(new_lines, movies.read() if movies.exists() else None)
+        return classify_movie_lines(new_lines, movies.read() if movies.exists() else None)
 
     _load(lines, output, classify, MOVIE_TABLES)
     return movies.read().select("movie_id", "title", "genres", "line_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.operators import popularity
 from reelwise.operators.content import GenreModel
 from reelwise.operators.item_neighbors import also_liked, cosine_neighbors
-from reelwise.operators.profiling import stack
+from reelwise.operators.joins import stack
 from reelwise.operators.ratings import PAIR, watched_pairs
 from reelwise.plans import factorization, loading
 from reelwise.plans.collaborative import recommend_for_everyone
@@ -70,13 +70,16 @@ def rebuild(inputs: NightlyInputs, output: str, version: str) -> DataFrame:
     def factor_lists() -> DataFrame:
         return factorization.rating_model(ratings, f"{home}/work/factors").recommend(ratings.select(*PAIR), movies)
 
+    def neighbor_lists() -> DataFrame:
+        return recommend_for_everyone(ratings, movies, f"{home}/work/neighbors", test_percent=0)
+
     run_together(
         spark,
         from_counts,
         from_genres,
         lambda: step("factor_lists", factor_lists),
         lambda: step("play_lists", lambda: factorization.recommend_by_plays(plays, f"{home}/work/plays")),
-        lambda: step("neighbor_lists", lambda: recommend_for_everyone(ratings, movies, f"{home}/work/neighbors", test_percent=0)),
+        lambda: step("neighbor_lists", neighbor_lists),
     )
     sizes = stack(
         rows.agg(F.lit(version).alias("version"), F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))

@@ -52,7 +52,8 @@ def global_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.most_rated(popularity.movie_stats(read_table(spark, data_dir, "ratings")))
 
 
-GLOBAL_TOP_K_SQL = f"WITH {STATS} SELECT movie_id, num_ratings, rank FROM charts WHERE chart = 'most_rated' AND rank <= 20"
+GLOBAL_TOP_K_SQL = f"""WITH {STATS}
+SELECT movie_id, num_ratings, rank FROM charts WHERE chart = 'most_rated' AND rank <= 20"""
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

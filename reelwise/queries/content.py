@@ -124,7 +124,8 @@ placed AS (
     SELECT movie_id AS new_movie_id, term, tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY movie_id)) AS part
     FROM ({sql_parts.term_counts("arrivals")}) JOIN vocabulary USING (term))
 SELECT new_movie_id, {rank("new_movie_id", "similarity")}, movie_id, similarity
-FROM (SELECT new_movie_id, movie_id, sum(part * weight) AS similarity FROM placed JOIN weights USING (term) GROUP BY ALL)
+FROM (SELECT new_movie_id, movie_id, sum(part * weight) AS similarity
+      FROM placed JOIN weights USING (term) GROUP BY ALL)
 QUALIFY rank <= 10"""
 
 

@@ -17,7 +17,8 @@ def load_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_INTERACTIONS_SQL = """
-SELECT user_id, movie_id, rating FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating)"""
+SELECT user_id, movie_id, rating FROM ratings
+WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND NOT isnan(rating)"""
 
 
 def current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +58,8 @@ def proxy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.proxy_users(read_table(spark, data_dir, "ratings"))
 
 
-PROXY_USERS_SQL = f"WITH {LIKES} SELECT movie_id, min(user_id) AS user_id, count(*) AS n_likers FROM likes GROUP BY movie_id"
+PROXY_USERS_SQL = f"""WITH {LIKES}
+SELECT movie_id, min(user_id) AS user_id, count(*) AS n_likers FROM likes GROUP BY movie_id"""
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ FROM movie_cosines WHERE support >= 5 QUALIFY rank <= 40"""
 def item_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out rating beside its estimate from the user's ratings of the 40 most similar movies."""
     train, test = train_and_test(read_table(spark, data_dir, "ratings"))
-    return item_neighbors.predict_from_similar_movies(test, train)
+    return item_neighbors.predict_from_similar_movies(test, train).drop("was_impossible")
 
 
 ITEM_KNN_PREDICTIONS_SQL = f"""WITH {SPLIT}, {_movie_cosines("train")},

@@ -74,7 +74,10 @@ SELECT m.*, CASE WHEN old.movie_id IS NULL THEN 'inserted'
 FROM merged_movies m LEFT JOIN movies old ON old.movie_id = m.movie_id"""
 
 
-def nightly_rebuild(spark: SparkSession, data_dir: str, output: str | None = None, version: str | None = None) -> DataFrame:
+def nightly_rebuild(
+    spark: SparkSession, data_dir: str, output: str | None = None, version: str | None = None
+) -> DataFrame:
     """Load, merge, refit and release everything as one version, named after the UTC date by default."""
-    inputs = nightly.NightlyInputs(*read_tables(spark, data_dir, *(field.name for field in fields(nightly.NightlyInputs))))
+    names = [field.name for field in fields(nightly.NightlyInputs)]
+    inputs = nightly.NightlyInputs(*read_tables(spark, data_dir, *names))
     return nightly.rebuild(inputs, output_folder(spark, output), version or datetime.now(UTC).date().isoformat())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,5 @@ def broadcast_limit(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps side by side, so that one's stragglers do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

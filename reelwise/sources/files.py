@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from reelwise.session import run_together
 
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -78,14 +82,30 @@ def _scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Drop what is materialized inside the block when it ends, so that a long-running job does not pile it up."""
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    outer = _short_lived_folder.set(path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        file_system.delete(location, True)
+
+
+def materialize(frame: DataFrame, reader: SparkSession | None = None, lasting: bool = False) -> DataFrame:
     """Compute ``frame`` once into the shared folder and read it back, in its own session or in ``reader``.
 
     This cuts the lineage and survives lost executors. Unlike a checkpoint, the copy is columnar and has a
-    known size, so later steps prune columns and Spark chooses joins from real statistics.
+    known size, so later steps prune columns and Spark chooses joins from real statistics. A ``lasting`` copy
+    outlives :func:`short_lived_tables`.
     """
     spark = reader or frame.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    folder = None if lasting else _short_lived_folder.get()
+    path = f"{folder or _scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -21,7 +21,12 @@ class ContentAnswers:
         self.not_found = Table(spark, f"{output}/not_found")
 
     def start(
-        self, requests: DataFrame, model: GenreModel, movies: DataFrame, n: int = LIST_LENGTH, interval: str | None = None
+        self,
+        requests: DataFrame,
+        model: GenreModel,
+        movies: DataFrame,
+        n: int = LIST_LENGTH,
+        interval: str | None = None,
     ) -> StreamingQuery:
         def answer(batch: DataFrame, number: int) -> None:
             seeds = find_seeds(batch, movies)

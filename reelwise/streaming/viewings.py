@@ -71,7 +71,7 @@ class TrendingMovies:
                 lambda: self.daily.append(timely, batch_label(number)),
                 lambda: self.late_plays.append(plays.where(viewing.is_late()).drop("arrival"), batch_label(number)),
             )
-            periods = materialize(viewing.with_periods(added.select("day").distinct()).select("period_start").distinct())
+            periods = materialize(viewing.periods_of(added))
             ranked = viewing.trending(self.daily.lookup(viewing.days_of(periods)), periods, n)
             self.charts.replace(periods, with_titles(ranked, movies), number)
 
@@ -126,7 +126,9 @@ class BecauseYouWatched:
         self.seen = KeyedTable(spark, f"{output}/seen", PAIR, lambda plays: viewing.latest_plays(plays, PAIR))
         self.lists = ListTable(spark, f"{output}/lists", "user_id")
 
-    def start(self, viewings: DataFrame, model: GenreModel, n: int = LIST_LENGTH, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, viewings: DataFrame, model: GenreModel, n: int = LIST_LENGTH, interval: str | None = None
+    ) -> StreamingQuery:
         def refresh(plays: DataFrame, number: int) -> None:
             added = self.seen.append(in_catalogue(plays, model.members), batch_label(number))
             viewers = added.select("user_id").distinct()

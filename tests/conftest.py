@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

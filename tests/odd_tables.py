@@ -159,7 +159,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     def pair() -> tuple:
         return maybe(draw.choice(users)), maybe(1 if draw.random() < 0.2 else draw.choice(rated_ids))
 
-    ratings = [(*pair(), maybe(stars()), maybe(draw.choice([0, *range(10**9, 10**9 + 9_000_000, 10**6)]))) for _ in range(800)]
+    times = [0, *range(10**9, 10**9 + 9_000_000, 10**6)]
+    ratings = [(*pair(), maybe(stars()), maybe(draw.choice(times))) for _ in range(800)]
     ratings += [(5, movie_id, stars(), 10**9) for movie_id in rated_ids]
     ratings += ratings[:20] + [(500, 888, 4.0, 1), (501, 888, 2.0, HUGE), (502, None, None, None)]
 
@@ -180,12 +181,13 @@ def odd_tables() -> dict[str, list[tuple]]:
         )
         for change_id in range(500)
     ]
+    changed_ids = [*rated_ids[:12], *range(200, 210)]
     movie_changes = [
-        (change_id, draw.choice([*rated_ids[:12], *range(200, 210)]), maybe("Changed"), maybe(genres() + "|Unheard"), draw.random() < 0.2, moment())
-        for change_id in range(40)
+        (number, draw.choice(changed_ids), maybe("Changed"), maybe(f"{genres()}|New"), draw.random() < 0.2, moment())
+        for number in range(40)
     ]
-    movie_changes += [(50, 100, *movies[len(_ODD_MOVIES)][1:], False, START), (51, 300, "Novel", "Unheard", False, START)]
-    credits = [(draw.choice(rated_ids), maybe(draw.choice([1, draw.randrange(30)])), "A. Player", 1) for _ in range(150)]
+    movie_changes += [(50, *movies[-1], False, START), (51, 300, "Novel", "New", False, START)]
+    credits = [(draw.choice(rated_ids), maybe(draw.choice([1, draw.randrange(30)])), "Anon", 1) for _ in range(150)]
     searches = [(number, None, text, START) for number, text in enumerate(_TYPED)]
 
     return {

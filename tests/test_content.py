@@ -91,7 +91,8 @@ def test_audiences_are_tight_around_their_means(spark, request, tmp_path, tables
     tastes = np.zeros((len(users), len(terms)))
     tastes[rows, columns] = weights
 
-    members, clusters, distances = map(np.array, zip(*sorted(rows_of(content.taste_clusters(spark, data_dir, str(tmp_path))))))
+    assigned = sorted(rows_of(content.taste_clusters(spark, data_dir, str(tmp_path))))
+    members, clusters, distances = map(np.array, zip(*assigned))
     assert members.tolist() == users.tolist() and set(clusters) == set(range(8))
     centres = np.array([tastes[clusters == number].mean(axis=0) for number in range(8)])
     to_centres = np.linalg.norm(tastes[:, None] - centres, axis=2)
@@ -105,8 +106,9 @@ def test_audiences_are_tight_around_their_means(spark, request, tmp_path, tables
 
 def test_suggested_genres_beat_the_commonest_label(spark, medium_dir):
     labels = set(sql_rows(medium_dir, f"WITH {LABELS} FROM movie_labels"))
-    tested = [(movie, genre) for movie, is_test, genre in rows_of(content.predict_missing_genres(spark, medium_dir)) if is_test]
-    best_constant = max(sum((movie, genre) in labels for movie, _ in tested) for genre in {genre for _, genre in labels})
+    tested = rows_of(content.predict_missing_genres(spark, medium_dir).where("is_test").drop("is_test"))
+    genres = {genre for _, genre in labels}
+    best_constant = max(sum((movie, genre) in labels for movie, _ in tested) for genre in genres)
     assert sum(guess in labels for guess in tested) - best_constant >= 0.15 * len(tested) > 15
 
 

@@ -84,7 +84,8 @@ def test_a_stopped_rebuild_releases_nothing_and_then_resumes(spark, odd_dir, mon
     assert movies.where("movie_id IN (-10, 300)").count() == 2
     for name in ("neighbor_lists", "factor_lists"):
         lists = read_released(spark, output, name)
-        assert lists.join(movies, "movie_id").join(ratings, ["user_id", "movie_id"], "left_anti").count() == lists.count() > 0
+        unrated = lists.join(ratings, ["user_id", "movie_id"], "left_anti")
+        assert unrated.join(movies, "movie_id").count() == lists.count() > 0
 
 
 @pytest.fixture

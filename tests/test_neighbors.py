@@ -11,8 +11,18 @@ from reelwise.queries.sql_parts import SPLIT, unrated
 from reelwise.queries.sql_parts import user_neighbors as neighbors_sql
 from reelwise.sources.inputs import read_tables
 from reelwise.sources.tables import Table
-from tests.support import Stopped, assert_matches_sql, assert_rows, ranked_lists, share_of_best, sql_rows, stopping, table
-
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    ranked_lists,
+    share_of_best,
+    sql_rows,
+    stopping,
+    table,
+)
+
+MOVIE_BASED = ["item_cosine_neighbors", "item_knn_predictions", "also_liked_movies"]
 TRIPLES = "user_id long, movie_id long, rating double"
 GIVEN = {
     1: {1: 4.0, 2: 5.0, 3: 1.0},
@@ -86,11 +96,12 @@ def test_stretches_of_the_catalogue_give_the_exact_lists(spark, odd_dir, monkeyp
 @pytest.mark.parametrize("weight", [0.0, 1.0])
 def test_blends_at_either_extreme_are_exact(spark, odd_dir, tmp_path, weight):
     tables = read_tables(spark, odd_dir, "requests", "ratings", "movies")
-    sql = neighbors.HYBRID_RECOMMENDATIONS_SQL.replace("0.5 * similarity + 0.5", f"{weight} * similarity + {1 - weight}")
+    weights = f"{weight} * similarity + {1 - weight}"
+    sql = neighbors.HYBRID_RECOMMENDATIONS_SQL.replace("0.5 * similarity + 0.5", weights)
     assert_matches_sql(collaborative.recommend_blended(*tables, str(tmp_path), weight), odd_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["item_cosine_neighbors", "item_knn_predictions", "also_liked_movies"])
+@pytest.mark.parametrize("name", MOVIE_BASED)
 def test_shares_and_stripes_give_the_exact_movie_neighbours(spark, small_dir, monkeypatch, no_broadcast, name):
     monkeypatch.setattr(seating, "MAX_HISTORY", 16)
     monkeypatch.setattr(seating, "MIN_ENTRIES_PER_TILE", 10_000)
@@ -99,14 +110,14 @@ def test_shares_and_stripes_give_the_exact_movie_neighbours(spark, small_dir, mo
     assert_matches_sql(query(spark, small_dir), small_dir, sql)
 
 
-@pytest.mark.parametrize("name", ["item_cosine_neighbors", "item_knn_predictions", "also_liked_movies", "knn_estimates"])
+@pytest.mark.parametrize("name", [*MOVIE_BASED, "knn_estimates"])
 def test_a_user_with_a_third_of_all_ratings_counts_in_full(spark, lopsided_dir, name):
     query, sql = getattr(neighbors, name), getattr(neighbors, f"{name.upper()}_SQL")
     assert_matches_sql(query(spark, lopsided_dir), lopsided_dir, sql)
 
 
 @pytest.mark.parametrize(("tables", "max_history", "group_size"), [("odd_dir", 15, 96), ("small_dir", 1000, 32)])
-def test_approximate_nearest_users_are_true_and_nearly_the_best(spark, request, monkeypatch, tables, max_history, group_size):
+def test_nearest_users_are_true_and_nearly_the_best(spark, request, monkeypatch, tables, max_history, group_size):
     monkeypatch.setattr(seating, "MAX_HISTORY", max_history)
     monkeypatch.setattr(like_minded, "GROUP_SIZE", group_size)
     data_dir = request.getfixturevalue(tables)
@@ -135,7 +146,7 @@ def assert_close_to_the_best_lists(lists, data_dir):
     sql = f"""WITH {SPLIT}, {unrated("current")}, {neighbors_sql("candidates")}
         SELECT user_id, map(list(movie_id), list(estimate)) FROM estimates GROUP BY user_id"""
     exact = dict(sql_rows(data_dir, sql))
-    assert {user: len(entries) for user, entries in lists.items()} == {user: min(len(exact[user]), 10) for user in exact}
+    assert {user: len(lists[user]) for user in lists} == {user: min(len(exact[user]), 10) for user in exact}
     losses = []
     for user, entries in lists.items():
         for (movie, estimate), best in zip(entries, sorted(exact[user].values(), reverse=True)):

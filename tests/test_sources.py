@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.plans import loading
 from reelwise.sources import csv_files, deliveries
-from reelwise.sources.files import materialize, shared_folder
+from reelwise.sources.files import materialize, materialize_all, require_inputs, shared_folder, short_lived_tables
 from reelwise.sources.inputs import read_table
 from reelwise.sources.tables import KeyedTable, Table, read_published
 from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stopping, table
@@ -19,7 +19,8 @@ def test_odd_rows_survive_export_and_import(spark, odd_dir, tmp_path):
     csv_files.write_movies(read_table(spark, odd_dir, "movies"), f"{tmp_path}/movies")
     csv_files.write_ratings(read_table(spark, odd_dir, "ratings"), f"{tmp_path}/ratings")
     movies, ratings = csv_files.load_dataset(spark, f"{tmp_path}/movies", f"{tmp_path}/ratings")
-    assert_matches_sql(movies, odd_dir, "SELECT * REPLACE (nullif(title, '') AS title, nullif(genres, '') AS genres) FROM movies")
+    blanks_as_nulls = "SELECT movie_id, nullif(title, '') AS title, nullif(genres, '') AS genres FROM movies"
+    assert_matches_sql(movies, odd_dir, blanks_as_nulls)
     assert_matches_sql(ratings, odd_dir, "FROM ratings")
 
 
@@ -61,7 +62,11 @@ def test_rejected_lines_are_kept_with_their_reasons(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("name", "load", "commits"),
-    [("rating_lines", loading.load_ratings, 0), ("rating_lines", loading.load_ratings, 2), ("movie_lines", loading.load_movies, 1)],
+    [
+        ("rating_lines", loading.load_ratings, 0),
+        ("rating_lines", loading.load_ratings, 2),
+        ("movie_lines", loading.load_movies, 1),
+    ],
 )
 def test_a_stopped_load_is_finished_and_files_load_once(spark, odd_dir, monkeypatch, tmp_path, name, load, commits):
     lines = read_table(spark, odd_dir, name)
@@ -91,7 +96,10 @@ def test_a_label_cannot_leave_the_table(spark, tmp_path):
 
 
 def test_upserts_apply_once_through_compaction(spark, tmp_path):
-    totals = KeyedTable(spark, str(tmp_path), ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), max_deltas=2)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    totals = KeyedTable(spark, str(tmp_path), ["key"], add_up, max_deltas=2)
     for number in (1, 2, 1, 3, 4, 2):
         totals.append(table(spark, "key long, n long", [(0, number), (number, 1)]), f"part-{number}")
     assert [commit.kind for commit in totals.commits()].count("snapshot") == 1
@@ -103,6 +111,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(1)).inputFiles())
 
 
+def test_short_lived_tables_go_and_lasting_ones_stay(spark):
+    with short_lived_tables(spark):
+        (brief,), kept = materialize_all(spark.range(1)), materialize(spark.range(2), lasting=True)
+        files = brief.inputFiles()
+    assert kept.count() == 2
+    with pytest.raises(FileNotFoundError):
+        require_inputs(spark, files[0])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -38,7 +38,7 @@ def test_the_ceiling_never_hides_the_best_title(text, catalogue):
 
 
 def test_ties_go_to_the_greatest_title_and_the_cutoff_is_inclusive(spark):
-    movies = table(spark, "movies", [(1, "Twin A", None), (3, "Twin B", None), (2, "Twin B", None), (4, "xyzwwww", None)])
+    movies = table(spark, "movie_id long, title string", [(1, "Twin A"), (3, "Twin B"), (2, "Twin B"), (4, "xyzwwww")])
     requests = table(spark, "query_text string", [("Twin C",), ("xyz",), ("xy",)])
     matched = titles.match_titles(requests, movies).select("cleaned", "movie_id", "ratio")
     assert_rows(matched, [("Twin C", 2, 5 / 6), ("xyz", 4, 0.6), ("xy", None, None)])
@@ -53,7 +53,8 @@ def test_exact_search_over_many_tiles(spark, odd_dir, monkeypatch, no_broadcast)
 def test_indexed_search_finds_nearly_every_best_title(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     first_ids = dict(sql_rows(data_dir, "SELECT title, min(movie_id) FROM movies WHERE title <> '' GROUP BY title"))
-    texts = {key: (text or "").strip() for key, text in sql_rows(data_dir, "SELECT search_id, query_text FROM searches")}
+    typed = sql_rows(data_dir, "SELECT search_id, coalesce(query_text, '') FROM searches")
+    texts = {key: text.strip() for key, text in typed}
     best = {text: ratio for text, ratio, _ in closest_titles(list(set(texts.values())), list(first_ids), 0.6)}
 
     answers = rows_of(approx_title_match(spark, data_dir))
