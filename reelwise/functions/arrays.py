@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from reelwise.functions.scores import DECIMALS
 
+# The scores that a task should hold at a time.
+SCORES_AT_ONCE = 1 << 20
+
 
 def levels(scores: np.ndarray) -> np.ndarray:
     """Scores as whole numbers that are equal when the scores count as tied."""

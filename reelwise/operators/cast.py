@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import highest, level
 from reelwise.operators import tfidf
-from reelwise.operators.content import GenreModel, closest_groups
+from reelwise.operators.content import GenreModel
 from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
+from reelwise.operators.term_search import closest_groups
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
 

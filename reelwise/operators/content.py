@@ -11,35 +11,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import batches, columns, levels, to_table
 from reelwise.functions.scores import highest
 from reelwise.functions.text import GENRE_STOP_WORDS
 from reelwise.operators import tfidf
-from reelwise.operators.joins import map_tiles, salted_join, spread, tile_grid
-from reelwise.operators.ranking import (
-    LIST_LENGTH,
-    expand_positions,
-    first_unseen,
-    top_k_per_group,
-    with_position,
-)
+from reelwise.operators.joins import salted_join, spread
+from reelwise.operators.ranking import LIST_LENGTH, expand_positions, top_k_per_group, with_position
+from reelwise.operators.term_search import closest_groups
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
 from reelwise.sources.tables import publish_all, read_all
 
-# Probes and profiles in one tile, and the scores that a task holds at a time.
-BLOCK_ROWS = (65_536, 4096)
-SCORES_AT_ONCE = 1 << 20
-
-_TABLES = ("catalogue", "profiles")
-_COSINE = "least(sum(seed_weight * weight), 1D) AS similarity"
-
 
 @dataclass(frozen=True)
 class GenreModel:
@@ -64,7 +48,7 @@ class GenreModel:
         return cls(catalogue, materialize(tfidf.unit_vectors(raw, *strings.columns)), n_movies, n_profiles)
 
     def save(self, path: str) -> None:
-        publish_all({name: getattr(self, name) for name in _TABLES}, path)
+        publish_all({"catalogue": self.catalogue, "profiles": self.profiles}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GenreModel:
@@ -107,7 +91,7 @@ class GenreModel:
         return (
             salted_join(spread(self.weights, "profile_id"), seeds, "term")
             .groupBy("seed_profile_id", "profile_id")
-            .agg(F.expr(_COSINE))
+            .agg(F.expr("least(sum(seed_weight * weight), 1D) AS similarity"))
         )
 
     def string_similarity(self) -> DataFrame:
@@ -154,7 +138,7 @@ class GenreModel:
         asked = self.profiles if seeds is None else self.profiles.join(chosen, "profile_id", "left_semi")
         probes = asked.selectExpr("profile_id AS probe_id", "terms", "weights")
         padding = probes.select("probe_id", F.explode(self.lowest_ids(n + 1)).alias("movie_id"))
-        candidates = _pad(self._closest(probes, self.n_profiles, n + 1), padding, "probe_id")
+        candidates = with_zero_scores(self._closest_few(probes, self.n_profiles, n + 1), padding, "probe_id")
         lists = (
             top_k_per_group(candidates, ["probe_id"], [highest("similarity"), "movie_id"], n + 1)
             .groupBy(F.col("probe_id").alias("profile_id"))
@@ -173,40 +157,20 @@ class GenreModel:
         strings = materialize(arrivals.groupBy("genres").agg(F.min("new_movie_id").alias("probe_id")))
         raw = tfidf.term_counts(strings, ["probe_id"], ()).join(self.vocabulary, "term")
         probes = tfidf.unit_vectors(raw.selectExpr("probe_id", "term", "tf * idf AS weight"), "probe_id")
-        found = self._closest(probes, strings.count(), n)
+        found = self._closest_few(probes, strings.count(), n)
         lists = top_k_per_group(found, ["probe_id"], [highest("similarity"), "movie_id"], n)
         placed = salted_join(arrivals, materialize(lists.join(strings, "probe_id")), "genres")
         return placed.select("new_movie_id", "rank", "movie_id", "similarity")
 
-    def tastes(self, seen: DataFrame) -> DataFrame:
-        """``(user_id, terms, weights)``: the unit-length sum of the vectors in distinct user-movie pairs."""
-        profiled = salted_join(seen, self.members, "movie_id")
-        vectors = salted_join(profiled, self.profiles.select("profile_id", "terms", "weights"), "profile_id")
-        sums = tfidf.as_rows(vectors, "user_id").groupBy("user_id", "term").agg(F.sum("weight").alias("weight"))
-        return tfidf.unit_vectors(sums, "user_id").drop("length")
-
-    def recommend_for_history(self, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-        """``(user_id, rank, movie_id, similarity)``: the unseen movies closest to each user's taste."""
-        candidates = self._unseen_candidates(self.tastes(seen), seen, n)
-        return _rank_for_users(candidates, n)
+    def closest_movies(self, probes: DataFrame) -> DataFrame:
+        """``(probe_id, movie_id, similarity)``: at least each probe's ``depth`` best movies that score above zero.
 
-    def recommend_like(
-        self, favourites: DataFrame, seen: DataFrame, n: int = LIST_LENGTH, fill: bool = False
-    ) -> DataFrame:
-        """``(user_id, rank, movie_id, similarity)``: the unseen movies closest to one movie per user.
-
-        ``seen`` holds distinct pairs. With ``fill``, zero scores complete a short list.
+        Takes ``(probe_id, terms, weights, depth)``, where a depth may be as large as the catalogue.
         """
-        vectors = salted_join(salted_join(favourites, self.members, "movie_id"), self.profiles, "profile_id")
-        candidates = self._unseen_candidates(vectors, seen, n)
-        if fill:
-            candidates = materialize(candidates)
-            served = candidates.groupBy("user_id").count().where(f"count >= {n}")
-            short = favourites.select("user_id").join(served, "user_id", "left_anti")
-            by_id = with_position(self.catalogue.select("movie_id"), ["movie_id"])
-            padding = first_unseen(short, by_id, seen.join(short, "user_id", "left_semi"), n)
-            candidates = _pad(candidates, padding.drop("rank"), "user_id")
-        return _rank_for_users(candidates, n)
+        stored, members = run_together(probes.sparkSession, lambda: materialize(probes), lambda: self._numbered_members)
+        picks = self._closest_profiles(stored, stored.count())
+        found = salted_join(expand_positions(picks, "take"), members, ["profile_id", "position"])
+        return found.select("probe_id", "movie_id", "similarity")
 
     def lowest_ids(self, n: int) -> Column:
         """A column that lists the catalogue's ``n`` lowest ids, the only ones that can fill a short list."""
@@ -216,39 +180,22 @@ class GenreModel:
     def _numbered_members(self) -> DataFrame:
         return materialize(with_position(self.members, ["movie_id"], ["profile_id"]), lasting=True)
 
-    def _closest_profiles(self, probes: DataFrame, n_probes: int) -> DataFrame:
-        groups = self.profiles.selectExpr("profile_id AS group_id", "terms", "weights", "n_movies AS size")
-        picks = closest_groups(probes, groups, (n_probes, self.n_profiles))
-        return picks.withColumnRenamed("group_id", "profile_id")
-
-    def _closest(self, probes: DataFrame, n_probes: int, depth: int) -> DataFrame:
-        """``(probe_id, movie_id, similarity)``: at least the ``depth`` best movies that score above zero."""
+    def _closest_few(self, probes: DataFrame, n_probes: int, depth: int) -> DataFrame:
+        """Like :meth:`closest_movies` for one small depth, which needs only the first movies of each profile."""
         picks = self._closest_profiles(probes.withColumn("depth", F.lit(depth)), n_probes)
         heads = top_k_per_group(self.members, ["profile_id"], ["movie_id"], depth)
         return picks.join(heads, "profile_id").where("rank <= take").select("probe_id", "movie_id", "similarity")
 
-    def _unseen_candidates(self, vectors: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-        """A user who has seen ``s`` movies finds the best ``n`` others among the best ``n + s``."""
-        asked = vectors.join(seen.groupBy("user_id").count(), "user_id", "left").selectExpr(
-            "user_id AS probe_id", "terms", "weights", f"coalesce(count, 0) + {n} AS depth"
-        )
-        probes, members = run_together(seen.sparkSession, lambda: materialize(asked), lambda: self._numbered_members)
-        picks = self._closest_profiles(probes, probes.count())
-        found = salted_join(expand_positions(picks, "take"), members, ["profile_id", "position"])
-        return found.selectExpr("probe_id AS user_id", "movie_id", "similarity").join(
-            seen, ["user_id", "movie_id"], "left_anti"
-        )
-
+    def _closest_profiles(self, probes: DataFrame, n_probes: int) -> DataFrame:
+        groups = self.profiles.selectExpr("profile_id AS group_id", "terms", "weights", "n_movies AS size")
+        picks = closest_groups(probes, groups, (n_probes, self.n_profiles))
+        return picks.withColumnRenamed("group_id", "profile_id")
 
-def closest_groups(probes: DataFrame, groups: DataFrame, sizes: tuple[int, int]) -> DataFrame:
-    """For each probe, the groups of equal movies that can supply its ``depth`` best positive dot products.
 
-    Takes ``(probe_id, terms, weights, depth)``, ``(group_id, terms, weights, size)`` and upper bounds on their
-    numbers. Returns ``(probe_id, group_id, similarity, take)``, where ``take`` is how many of the group's
-    movies can matter.
-    """
-    schema = "probe_id long, group_id long, similarity double, take long"
-    return map_tiles(*tile_grid(probes, groups, BLOCK_ROWS, sizes), _pick_groups, schema)
+def with_zero_scores(candidates: DataFrame, padding: DataFrame, owner: str) -> DataFrame:
+    """Add the movies in ``padding`` at a ``similarity`` of zero, unless they are candidates already."""
+    both = candidates.unionByName(padding.withColumn("similarity", F.lit(0.0)))
+    return both.groupBy(owner, "movie_id").agg(F.max("similarity").alias("similarity"))
 
 
 def _sizes(profiles: DataFrame) -> tuple[int, int]:
@@ -257,43 +204,3 @@ def _sizes(profiles: DataFrame) -> tuple[int, int]:
 
 def _vocabulary(counts: DataFrame, n_movies: int) -> DataFrame:
     return tfidf.with_idf(counts.groupBy("term").agg(F.sum("n_movies").alias("df")), n_movies)
-
-
-def _pad(candidates: DataFrame, padding: DataFrame, key: str) -> DataFrame:
-    """Add ``padding`` at a score of zero wherever it is not a candidate already."""
-    both = candidates.unionByName(padding.withColumn("similarity", F.lit(0.0)))
-    return both.groupBy(key, "movie_id").agg(F.max("similarity").alias("similarity"))
-
-
-def _rank_for_users(candidates: DataFrame, n: int) -> DataFrame:
-    ranked = top_k_per_group(candidates, ["user_id"], [highest("similarity"), "movie_id"], n)
-    return ranked.select("user_id", "rank", "movie_id", "similarity")
-
-
-def _pick_groups(probes: pa.Table, groups: pa.Table) -> pa.Table:
-    terms = pc.unique(pc.list_flatten(groups["terms"]))
-    targets = _dense(groups, terms)
-    group_ids, sizes = columns(groups, "group_id", "size")
-    parts = []
-    for rows in batches(np.arange(probes.num_rows), SCORES_AT_ONCE // max(len(sizes), len(terms))):
-        batch = probes.take(rows)
-        probe_ids, depths = columns(batch, "probe_id", "depth")
-        scores = np.minimum(_dense(batch, terms) @ targets.T, 1.0)
-        order = np.argsort(-scores, axis=1)
-        scores, size = np.take_along_axis(scores, order, axis=1), sizes[order]
-        # Tied groups interleave by movie id, so only strictly better ones count as ahead.
-        falls = np.diff(levels(scores), axis=1, prepend=np.inf) < 0
-        ahead = np.maximum.accumulate(np.where(falls, np.cumsum(size, axis=1) - size, 0), axis=1)
-        take = np.minimum(size, depths[:, None] - ahead)
-        picked = np.nonzero((take > 0) & (scores > 0))
-        parts.append((probe_ids[picked[0]], group_ids[order[picked]], scores[picked], take[picked]))
-    return to_table(["probe_id", "group_id", "similarity", "take"], parts)
-
-
-def _dense(vectors: pa.Table, terms: pa.Array) -> np.ndarray:
-    """Sparse vectors as a matrix over ``terms``; other terms are left out."""
-    places = pc.index_in(pc.list_flatten(vectors["terms"]), terms).fill_null(len(terms)).to_numpy()
-    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["terms"]).to_numpy())
-    dense = np.zeros((vectors.num_rows, len(terms) + 1))
-    dense[rows, places] = pc.list_flatten(vectors["weights"]).to_numpy()
-    return dense[:, :-1]

@@ -108,6 +108,12 @@ def expand_positions(frame: DataFrame, length: str) -> DataFrame:
     )
 
 
+def with_depth(users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """Add the ``depth`` to which any ranking must be read to find ``n`` entries outside a user's ``seen`` rows."""
+    counted = users.join(seen.groupBy("user_id").agg(F.count("*").alias("depth")), "user_id", "left")
+    return counted.withColumn("depth", F.expr(f"coalesce(depth, 0) + {n}"))
+
+
 def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Give each of the distinct ``users`` the first ``n`` movies of one shared ranking not in ``seen``.
 
@@ -119,9 +125,7 @@ def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, n: int =
         .where("user_id IS NOT NULL")
         .select("user_id", "position")
     )
-    depths = users.join(taken.groupBy("user_id").count(), "user_id", "left").selectExpr(
-        "user_id", f"coalesce(count, 0) + {n} AS depth"
-    )
+    depths = with_depth(users.select("user_id"), taken, n)
     free = expand_positions(depths, "depth").join(taken, ["user_id", "position"], "left_anti")
     lists = top_k_per_group(free, ["user_id"], ["position"], n)
     return salted_join(lists, ranking, "position").drop("position")

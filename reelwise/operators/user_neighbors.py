@@ -1,77 +1,24 @@
 """User-based collaborative filtering: a rating is estimated from the most similar users who rated the movie.
 
-Two users' similarity is the cosine of their ratings over the movies both rated. The neighbours are chosen
-anew for each user and movie: the ``k`` most similar raters, the lowest ids among equals.
-
-A hit movie links nearly everyone to everyone, so the similarity matrix is never built. The search is exact
-all the same. Sharing exactly one movie makes two users perfectly similar, so a movie's raters are read in
-id order, a *panel* at a time, until ``k`` perfect ones are found: no later rater can displace those. That
-ends quickly for a user who shares a movie with many. A user who shares with few has a small *reach*, and
-joins outwards from their own movies are cheap. Each pair takes the cheaper of the two ways.
+The neighbours are chosen anew for each user and movie, and their ratings are weighed by their similarity.
+:mod:`reelwise.operators.neighbor_search` finds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import batches, best_columns, columns, levels, runs
-from reelwise.functions.histories import Histories
-from reelwise.functions.scores import clip_to_scale, hash_bucket, highest, reaches
-from reelwise.operators import seating
-from reelwise.operators.joins import salted_join, spread, stack
-from reelwise.operators.ranking import top_k_per_group, with_position
-from reelwise.operators.ratings import PAIR
-from reelwise.sources.files import materialize, materialize_all
+from reelwise.functions.scores import clip_to_scale
+from reelwise.operators.neighbor_search import RaterIndex, user_similarity
+from reelwise.session import run_together
 
 # The number of neighbours behind an estimate.
 NEIGHBORS = 40
 
-# Raters in a panel, asking users in a share, and how much deeper each further pass reads.
-PANEL_SIZE = 1000
-ASKERS_PER_SHARE = 1024
-DEEPENING = 16
-
-# A joined row costs about as much as reading this many raters in a task.
-RATERS_PER_JOINED_ROW = 32
-
-# Below this many joined rows, joining is cheaper than starting another pass.
-MIN_ROWS_PER_PASS = 3_000_000
-
-_SIMILARITIES_AT_ONCE = 1 << 15
-_NEIGHBOR_COLUMNS = {
-    "user_id": "long",
-    "movie_id": "long",
-    "neighbor_id": "long",
-    "similarity": "double",
-    "rating": "double",
-    "rank": "int",
-}
-
-
-def user_similarity(own: DataFrame, others: DataFrame, min_support: int = 1) -> DataFrame:
-    """``(user_id, neighbor_id, similarity, support)`` between the users of two tables of current ratings.
-
-    Every two who share a movie get a row, a user and themselves too, so ``own`` should hold a batch.
-    """
-    mine = materialize(own.selectExpr("user_id", "movie_id", "rating AS x"))
-    shared = salted_join(others, mine.select("movie_id").distinct(), "movie_id", "left_semi")
-    # Partitioned by neighbour, the sums need no shuffle after a broadcast join.
-    theirs = spread(shared.selectExpr("user_id AS neighbor_id", "movie_id", "rating AS y"), "neighbor_id")
-    return (
-        salted_join(theirs, mine, "movie_id")
-        .groupBy("user_id", "neighbor_id")
-        .agg(F.expr("sum(x * y) / sqrt(sum(x * x) * sum(y * y)) AS similarity"), F.count("*").alias("support"))
-        .where(f"support >= {min_support}")
-    )
-
 
 def similar_users(users: DataFrame, train: DataFrame, min_support: int = 1) -> DataFrame:
     """The similarity of each user of a batch to every other user who shares a movie with them."""
@@ -81,43 +28,18 @@ def similar_users(users: DataFrame, train: DataFrame, min_support: int = 1) -> D
 
 @dataclass(frozen=True)
 class NeighborModel:
-    """Training ratings, laid out once for any number of predictions."""
+    """Indexed training ratings, and their mean if there are any."""
 
-    ratings: DataFrame  # user_id, movie_id, rating
-    movies: DataFrame  # movie_id, n_raters, average_rating, lowest_rating
-    first_panels: DataFrame  # user_id, movie_id, rating, panel
-    histories: DataFrame  # user_id, movie_ids, ratings
-    outsized: DataFrame | None  # user_id of those with too many ratings to pack, if there are any
-    n_ratings: int
+    index: RaterIndex
     mean: float | None
-    entries_per_seat: float
 
     @classmethod
     def fit(cls, train: DataFrame) -> NeighborModel:
         """Prepare current ratings, which are read several times and so should be stored."""
-        train = train.select(*PAIR, "rating")
-        users = train.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        n_ratings, mean, longest, entries_per_seat = users.selectExpr(
-            "coalesce(sum(n), 0)",
-            "sum(total) / sum(n)",
-            "coalesce(max(n), 0)",
-            f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)",
-        ).first()
-        outsized = None
-        if longest > seating.MAX_HISTORY:
-            outsized = materialize(users.where(f"n > {seating.MAX_HISTORY}").select("user_id"))
-
-        packable = _without(train, outsized)
-        tables = (
-            train.groupBy("movie_id").agg(
-                F.count("*").alias("n_raters"),
-                F.avg("rating").alias("average_rating"),
-                F.min("rating").alias("lowest_rating"),
-            ),
-            top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE).selectExpr(*train.columns, "0 AS panel"),
-            seating.pack_histories(packable),
+        index, mean = run_together(
+            train.sparkSession, lambda: RaterIndex.of(train), lambda: train.agg(F.avg("rating")).first()[0]
         )
-        return cls(train, *materialize_all(*tables), outsized, n_ratings, mean, entries_per_seat)
+        return cls(index, mean)
 
     def predict(self, pairs: DataFrame, k: int = NEIGHBORS, min_k: int = 1) -> DataFrame:
         """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct, stored user-movie pairs.
@@ -132,167 +54,23 @@ class NeighborModel:
         if min(*sizes, min_k) < 1:
             raise ValueError("Neighbour counts must be at least 1")
         sizes = sorted(set(sizes))
-        by_size = ", ".join(f"named_struct('k', {k}, 'estimate', estimate_{k})" for k in sizes)
+        figures = [F.count("*").alias("n_found"), *map(_weighted_mean, sizes)]
+        by_size = ", ".join(f"struct({k} AS k, mean_of_{k} AS weighted_mean)" for k in sizes)
         found = (
-            self._search(pairs, sizes)
-            .selectExpr(*pairs.columns, "n_found", f"inline(array({by_size}))")
-            .withColumn("was_impossible", F.expr(f"least(coalesce(n_found, 0), k) < {min_k}"))
+            self.index.aggregate_nearest(pairs, sizes[-1], figures)
+            .selectExpr(*pairs.columns, "coalesce(n_found, 0) AS n_found", f"inline(array({by_size}))")
+            .withColumn("was_impossible", F.least("n_found", "k") < min_k)
         )
-        fallback = F.lit(self.mean).cast("double")
+        fallback = F.when(F.col("was_impossible"), F.lit(self.mean).cast("double"))
         return found.select(
             *pairs.columns,
             "k",
-            F.when(F.col("was_impossible"), fallback).otherwise(clip_to_scale(F.col("estimate"))).alias("estimate"),
+            fallback.otherwise(clip_to_scale(F.col("weighted_mean"))).alias("estimate"),
             F.expr("int(if(was_impossible, 0, least(n_found, k))) AS actual_k"),
             "was_impossible",
         )
 
-    def _search(self, pairs: DataFrame, sizes: list[int]) -> DataFrame:
-        """Every pair with the figures of :func:`_summarize` over its exact neighbours."""
-        if self._all_are_remote(pairs):
-            return self._by_walking(pairs, sizes)
-        to_scan = salted_join(pairs, self.movies.select("movie_id", "n_raters"), "movie_id", "left")
-        finished, to_walk = [], []
-        if self.outsized is not None:
-            to_walk.append(salted_join(pairs, self.outsized, "user_id", "left_semi"))
-            to_scan = _without(to_scan, self.outsized)
-
-        for n_panels in (DEEPENING**number for number in count()):
-            depth, k = n_panels * PANEL_SIZE, sizes[-1]
-            scanned = materialize(to_scan.join(_summarize(self._scan(to_scan, n_panels, k), sizes), PAIR, "left"))
-            settled = F.expr(f"coalesce(n_raters, 0) <= {depth} OR coalesce(n_perfect, 0) = {k}")
-            finished.append(scanned.where(settled))
-
-            waiting = scanned.where(~settled).select(*pairs.columns, "n_raters")
-            waiting = materialize(waiting.join(self._reach(waiting), "user_id", "left").fillna(0, "reach"))
-            prefers_scan = F.expr(f"least(n_raters, {depth * DEEPENING}) <= reach * {RATERS_PER_JOINED_ROW}")
-            joined_rows = dict(waiting.groupBy(prefers_scan).agg(F.expr("sum(double(reach))")).collect())
-            if joined_rows.get(True, 0) <= MIN_ROWS_PER_PASS:
-                (to_walk if any(joined_rows.values()) else finished).append(waiting)
-                break
-            to_walk.append(waiting.where(~prefers_scan))
-            to_scan = waiting.where(prefers_scan)
-
-        if to_walk:
-            finished.append(self._by_walking(stack(to_walk), sizes))
-        return stack(finished)
-
-    def _all_are_remote(self, pairs: DataFrame) -> bool:
-        """Whether the users reach so few ratings that a scan, which reads about all, is not worth starting."""
-        if self.n_ratings <= MIN_ROWS_PER_PASS:
-            return False
-        reach = self._reach(pairs).selectExpr("coalesce(sum(double(reach)), 0)").first()[0]
-        return reach * self.entries_per_seat < self.n_ratings
-
-    def _ratings_of(self, pairs: DataFrame) -> DataFrame:
-        return salted_join(self.ratings, pairs.select("user_id").distinct(), "user_id", "left_semi")
-
-    def _reach(self, pairs: DataFrame) -> DataFrame:
-        """For each user in ``pairs``, the number of ratings that their training movies have."""
-        own = salted_join(self._ratings_of(pairs), self.movies.select("movie_id", "n_raters"), "movie_id")
-        return own.groupBy("user_id").agg(F.sum("n_raters").alias("reach"))
-
-    def _by_walking(self, pairs: DataFrame, sizes: list[int]) -> DataFrame:
-        return pairs.join(_summarize(_nearest(self._walk(pairs, self.ratings), sizes[-1]), sizes), PAIR, "left")
-
-    def _panels(self, movies: DataFrame, n_panels: int) -> DataFrame:
-        """The raters in the first ``n_panels`` panels of at least the given movies."""
-        if n_panels == 1:
-            return self.first_panels
-        raters = salted_join(_without(self.ratings, self.outsized), movies.select("movie_id"), "movie_id", "left_semi")
-        numbered = with_position(raters, ["user_id"], ["movie_id"]).where(f"position <= {n_panels * PANEL_SIZE}")
-        return materialize(numbered.selectExpr(*PAIR, "rating", f"int((position - 1) div {PANEL_SIZE}) AS panel"))
-
-    def _scan(self, pairs: DataFrame, n_panels: int, k: int) -> DataFrame:
-        """Each pair's ``k`` nearest among the movie's first ``n_panels`` panels and the outsized raters."""
-        load = materialize(
-            pairs.where("n_raters IS NOT NULL")
-            .groupBy("movie_id", "n_raters")
-            .count()
-            .selectExpr(
-                "movie_id",
-                "count AS n_askers",
-                f"least(n_raters, {n_panels * PANEL_SIZE}) AS n_read",
-                f"int(ceil(n_read / {PANEL_SIZE})) AS n_panels",
-                f"int(ceil(count / {ASKERS_PER_SHARE})) AS n_shares",
-            )
-        )
-        seats_at_movie = "n_askers * n_panels + n_read * n_shares"
-        entries = f"sum(({seats_at_movie}) * {self.entries_per_seat}D + n_askers * n_panels * least(n_read, {k}))"
-        n_tiles = seating.count_tiles(pairs.sparkSession, load.selectExpr(entries).first()[0] or 0)
-
-        askers = salted_join(pairs.select(*PAIR), load, "movie_id").select(
-            *PAIR,
-            F.expr("explode(sequence(0, n_panels - 1)) AS panel"),
-            hash_bucket(F.col("n_shares"), "user_id").alias("share"),
-        )
-        raters = salted_join(self._panels(load, n_panels), load, "movie_id").selectExpr(
-            *PAIR, "panel", "explode(sequence(0, n_shares - 1)) AS share", "rating"
-        )
-        seats = stack([askers, raters]).withColumn("_tile", hash_bucket(n_tiles, "movie_id", "panel", "share"))
-        schema = ", ".join(f"{name} {kind}" for name, kind in _NEIGHBOR_COLUMNS.items())
-        found = seating.map_seats(seats, self.histories, n_tiles, partial(_scan_tile, k), schema)
-        found = found.withColumn("in_panel", F.lit(True))
-        if self.outsized is not None:
-            unpacked = salted_join(self.ratings, self.outsized, "user_id", "left_semi")
-            return _merge_outsized(_nearest(found, k), self._walk(pairs, unpacked), k)
-        return found if n_panels == 1 else _nearest(found, k)
-
-    def _walk(self, pairs: DataFrame, raters: DataFrame) -> DataFrame:
-        """All of ``raters`` who rated a pair's movie and share a movie with its user."""
-        similar = materialize(user_similarity(self._ratings_of(pairs), raters).drop("support"))
-        offered = salted_join(raters, pairs.select("movie_id").distinct(), "movie_id", "left_semi")
-        reached = salted_join(offered.withColumnRenamed("user_id", "neighbor_id"), similar, "neighbor_id")
-        return reached.join(pairs, PAIR, "left_semi").withColumn("in_panel", F.lit(False))
-
-
-def _without(rows: DataFrame, users: DataFrame | None) -> DataFrame:
-    return rows if users is None else salted_join(rows, users, "user_id", "left_anti")
-
-
-def _nearest(neighbors: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(neighbors.drop("rank"), PAIR, [highest("similarity"), "neighbor_id"], k)
-
-
-def _merge_outsized(from_panels: DataFrame, beyond: DataFrame, k: int) -> DataFrame:
-    """Rank both kinds of neighbour together. All panel rows stay, since only they can prove a search complete."""
-    return _nearest(from_panels.unionByName(_nearest(beyond, k)), 2 * k)
-
-
-def _summarize(neighbors: DataFrame, sizes: list[int]) -> DataFrame:
-    """Per pair: its neighbours, the perfect ones found in panels, and the estimate from the nearest ``k``."""
-    estimates = (
-        f"sum(if(rank <= {k}, similarity * rating, 0)) / sum(if(rank <= {k}, similarity, 0)) AS estimate_{k}"
-        for k in sizes
-    )
-    perfect = F.count_if(F.col("in_panel") & reaches("similarity", 1.0)).alias("n_perfect")
-    return neighbors.groupBy(*PAIR).agg(F.count("*").alias("n_found"), perfect, *map(F.expr, estimates))
-
 
-def _scan_tile(k: int, seats: pa.Table, packed: pa.Table) -> pa.Table:
-    """For each asking seat, which has no rating, the ``k`` nearest raters of its panel."""
-    histories = Histories(packed)
-    order = ["movie_id", "panel", "share", "user_id"]
-    seats = histories.seated(seats, *order)
-    movie_ids, panels, shares, user_ids, ratings = columns(seats, *order, "rating")
-    users, places = histories.find(user_ids), np.arange(len(user_ids))
-    parts = []
-    for table in runs(movie_ids, panels, shares):
-        asks = np.isnan(ratings[table])
-        waiting, raters = places[table][asks], places[table][~asks]
-        width = 3 * k
-        while len(waiting) and len(raters):
-            read, unsettled = raters[:width], []
-            for askers in batches(waiting, _SIMILARITIES_AT_ONCE // len(read)):
-                similarity, _ = histories.cosines(users[askers], users[read])
-                done = (len(read) == len(raters)) | ((levels(similarity) >= levels(1.0)).sum(axis=1) >= k)
-                unsettled.append(askers[~done])
-                row, column, rank = best_columns(similarity[done], k)
-                row = np.flatnonzero(done)[row]
-                parts.append((askers[row], read[column], similarity[row, column], rank))
-            waiting, width = np.concatenate(unsettled), 4 * width
-    if not parts:
-        return pa.table({})
-    asker, rater, similarity, rank = map(np.concatenate, zip(*parts))
-    found = (user_ids[asker], movie_ids[asker], user_ids[rater], similarity, ratings[rater], rank)
-    return pa.table(dict(zip(_NEIGHBOR_COLUMNS, found)))
+def _weighted_mean(k: int) -> Column:
+    weight = f"if(rank <= {k}, similarity, 0)"
+    return F.expr(f"sum({weight} * rating) / sum({weight}) AS mean_of_{k}")

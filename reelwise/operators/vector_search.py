@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import batches, columns, matrix, to_table
+from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, matrix, to_table
 from reelwise.functions.scores import hash_bucket
 from reelwise.operators.joins import map_tiles, salted_join, spread, tile_grid
 from reelwise.operators.ranking import top_k_per_group
@@ -18,7 +18,6 @@ from reelwise.sources.files import materialize, materialize_all
 
 # Queries and items in one tile. A search is exhaustive while all items fit one tile.
 BLOCK_ROWS = (32_768, 8192)
-SCORES_AT_ONCE = 1 << 20
 
 # A cell's shortlist covers this many times the cell's fair share of the items, and at least so many items.
 SHORTLIST_OVERLAP = 16
@@ -70,16 +69,22 @@ def _by_cells(queries: DataFrame, items: DataFrame, n_cells: int, length: int) -
         _exact_top(queries, centres.toDF("item_id", "vector"), 1).toDF("query_id", "cell"),
         _exact_top(centres, items, length).toDF("cell", "item_id"),
     )
+    # A crowded cell is cut into shares, and a long shortlist into pieces.
     shares = materialize(homes.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS[0]})) AS n_shares")))
+    n_pieces = math.ceil(length / BLOCK_ROWS[1])
+    tile = F.xxhash64("cell", "share", "piece").alias("_tile")
     asking = (
         salted_join(homes, shares, "cell")
-        .select("query_id", F.xxhash64("cell", hash_bucket(F.col("n_shares"), "query_id")).alias("_tile"))
+        .withColumn("share", hash_bucket(F.col("n_shares"), "query_id"))
+        .withColumn("piece", F.expr(f"explode(sequence(0, {n_pieces - 1}))"))
+        .select("query_id", tile)
         .join(queries, "query_id")
     )
     offered = (
         shortlists.join(shares, "cell")
         .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-        .select("item_id", F.xxhash64("cell", "share").alias("_tile"))
+        .withColumn("piece", hash_bucket(n_pieces, "item_id"))
+        .select("item_id", tile)
         .join(items, "item_id")
     )
     return map_tiles(spread(asking, "_tile"), spread(offered, "_tile"), _best_in_tile, _MATCHES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from reelwise.operators.content import GenreModel
 from reelwise.operators.item_neighbors import also_liked, cosine_neighbors
 from reelwise.operators.joins import stack
 from reelwise.operators.ratings import PAIR, watched_pairs
+from reelwise.operators.tastes import recommend_for_history
 from reelwise.plans import factorization, loading
 from reelwise.plans.collaborative import recommend_for_everyone
 from reelwise.plans.maintenance import CatalogueStore, RatingStore
@@ -41,49 +42,15 @@ def rebuild(inputs: NightlyInputs, output: str, version: str) -> DataFrame:
     Readers who go through :func:`read_released` see the old version until the new one is complete. Returns
     the release: ``(version, table_name, n_rows)``.
     """
-    spark = inputs.movies.sparkSession
-    home = f"{output}/versions/{version}"
-    built: dict[str, DataFrame] = {}
-
-    def step(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        built[name] = publish_once(spark, f"{home}/{name}", compute)
-        return built[name]
-
-    movies, ratings = run_together(
-        spark,
-        lambda: step("movies", lambda: _merged_catalogue(inputs, f"{home}/work")),
-        lambda: step("ratings", lambda: _merged_ratings(inputs, f"{home}/work")),
-    )
-    plays = step("plays", lambda: watched_pairs(inputs.viewings, movies))
-
-    def from_counts() -> None:
-        step("charts", lambda: popularity.charts(popularity.movie_stats(ratings), movies))
-        step("genre_charts", lambda: popularity.top_rated_per_genre(ratings, movies))
-        step("also_liked", lambda: also_liked(ratings, movies))
-        step("item_neighbors", lambda: cosine_neighbors(ratings))
-
-    def from_genres() -> None:
-        genres = cache(lambda: GenreModel.fit(movies))
-        step("similar_movies", lambda: genres().similar_movies())
-        step("history_lists", lambda: genres().recommend_for_history(plays.select(*PAIR)))
-
-    def factor_lists() -> DataFrame:
-        return factorization.rating_model(ratings, f"{home}/work/factors").recommend(ratings.select(*PAIR), movies)
-
-    def neighbor_lists() -> DataFrame:
-        return recommend_for_everyone(ratings, movies, f"{home}/work/neighbors", test_percent=0)
-
-    run_together(
-        spark,
-        from_counts,
-        from_genres,
-        lambda: step("factor_lists", factor_lists),
-        lambda: step("play_lists", lambda: factorization.recommend_by_plays(plays, f"{home}/work/plays")),
-        lambda: step("neighbor_lists", neighbor_lists),
+    build = _Build(inputs.movies.sparkSession, f"{output}/versions/{version}")
+    movies, ratings = build.together(
+        movies=lambda: _merged_catalogue(inputs, build.work), ratings=lambda: _merged_ratings(inputs, build.work)
     )
+    (plays,) = build.together(plays=lambda: watched_pairs(inputs.viewings, movies))
+    _refit(build, movies, ratings, plays)
     sizes = stack(
         rows.agg(F.lit(version).alias("version"), F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, rows in sorted(built.items())
+        for name, rows in sorted(build.tables.items())
     )
     return publish(sizes, f"{output}/release")
 
@@ -94,6 +61,39 @@ def read_released(spark: SparkSession, output: str, name: str) -> DataFrame:
     return read_published(spark, f"{output}/versions/{version}/{name}")
 
 
+class _Build:
+    """The tables of one version, each computed at most once over all runs."""
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.spark = spark
+        self.home = home
+        self.work = f"{home}/work"
+        self.tables: dict[str, DataFrame] = {}
+
+    def together(self, **steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Store the table of each step under the step's name, side by side."""
+        writes = (partial(publish_once, self.spark, f"{self.home}/{name}", step) for name, step in steps.items())
+        stored = run_together(self.spark, *writes)
+        self.tables.update(zip(steps, stored))
+        return stored
+
+
+def _refit(build: _Build, movies: DataFrame, ratings: DataFrame, plays: DataFrame) -> None:
+    """Fit every recommender on all ratings, none held out, and store its charts or lists."""
+    genres, rated = GenreModel.fit(movies), ratings.select(*PAIR)
+    build.together(
+        neighbor_lists=lambda: recommend_for_everyone(ratings, movies, f"{build.work}/neighbors", test_percent=0),
+        factor_lists=lambda: factorization.rating_model(ratings, f"{build.work}/factors").recommend(rated, movies),
+        play_lists=lambda: factorization.recommend_by_plays(plays, f"{build.work}/plays"),
+        item_neighbors=lambda: cosine_neighbors(ratings),
+        also_liked=lambda: also_liked(ratings, movies),
+        similar_movies=genres.similar_movies,
+        history_lists=lambda: recommend_for_history(genres, plays.select(*PAIR)),
+        charts=lambda: popularity.charts(popularity.movie_stats(ratings), movies),
+        genre_charts=lambda: popularity.top_rated_per_genre(ratings, movies),
+    )
+
+
 def _merged_catalogue(inputs: NightlyInputs, work: str) -> DataFrame:
     """Deliveries only add movies; corrections come through the feed."""
     delivered = loading.load_movies(inputs.movie_lines, f"{work}/movie_delivery").drop("line_id")

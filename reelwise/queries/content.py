@@ -14,6 +14,7 @@ from reelwise.operators.genre_inference import suggest_missing_genres
 from reelwise.operators.joins import salted_join
 from reelwise.operators.ratings import in_catalogue, rated_pairs
 from reelwise.operators.recommend import find_seeds
+from reelwise.operators.tastes import recommend_for_history, taste_vectors
 from reelwise.operators.titles import with_titles
 from reelwise.plans.content import publish_similar_lists, refresh_similar_lists
 from reelwise.queries import sql_parts
@@ -177,7 +178,7 @@ def _model_and_seen(spark: SparkSession, data_dir: str) -> tuple[GenreModel, Dat
 def user_taste_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every viewer's unit-length genre taste."""
     model, seen = _model_and_seen(spark, data_dir)
-    return publish(tfidf.as_rows(model.tastes(seen), "user_id"), output_folder(spark, output))
+    return publish(tfidf.as_rows(taste_vectors(model, seen), "user_id"), output_folder(spark, output))
 
 
 USER_TASTE_PROFILES_SQL = f"""WITH {_GENRES}
@@ -189,7 +190,7 @@ GROUP BY user_id, term"""
 def history_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish for every viewer the 10 unseen movies closest to their taste."""
     model, seen = _model_and_seen(spark, data_dir)
-    lists = with_titles(model.recommend_for_history(seen), read_table(spark, data_dir, "movies"))
+    lists = with_titles(recommend_for_history(model, seen), read_table(spark, data_dir, "movies"))
     lists = lists.selectExpr("user_id", "rank", "movie_id", "title", "similarity AS score")
     return publish(lists, output_folder(spark, output))
 
@@ -205,7 +206,7 @@ FROM scores ANTI JOIN viewings USING (user_id, movie_id) JOIN movies USING (movi
 def taste_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assign every viewer to one of eight audiences by genre taste, and publish the audiences' centres and sizes."""
     model, seen = _model_and_seen(spark, data_dir)
-    members, centres = cluster_tastes(model.tastes(seen))
+    members, centres = cluster_tastes(taste_vectors(model, seen))
     publish(centres, output_folder(spark, output))
     return members
 

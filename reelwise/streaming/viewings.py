@@ -14,6 +14,7 @@ from reelwise.operators.joins import salted_join
 from reelwise.operators.popularity import CHART_LENGTH
 from reelwise.operators.ranking import LIST_LENGTH
 from reelwise.operators.ratings import PAIR, in_catalogue
+from reelwise.operators.tastes import recommend_like
 from reelwise.operators.titles import with_titles
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
@@ -134,7 +135,7 @@ class BecauseYouWatched:
             viewers = added.select("user_id").distinct()
             seen = materialize(self.seen.lookup(viewers))
             last = materialize(viewing.latest_plays(seen, ["user_id"]).select(*PAIR))
-            entries = model.recommend_like(last, seen.select(*PAIR), n)
+            entries = recommend_like(model, last, seen.select(*PAIR), n)
             self.lists.replace(last, entries.join(last.withColumnRenamed("movie_id", "seed_id"), "user_id"), number)
 
         plays = viewings.dropna(subset=PAIR).select(*PAIR, "view_id", "viewed_at")

@@ -22,6 +22,12 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # These only cut the fixed cost of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import is_held_out
-from reelwise.operators import cast
-from reelwise.operators import content as genre_model
+from reelwise.operators import cast, term_search
 from reelwise.operators.content import GenreModel
 from reelwise.operators.genre_inference import suggest_missing_genres
 from reelwise.plans.content import publish_similar_lists, refresh_similar_lists
@@ -62,7 +61,7 @@ def test_similarity_of_given_pairs(spark, model):
 
 @pytest.mark.parametrize("name", ["similar_top_k_offset", "history_recommendations", "multi_field_recommendations"])
 def test_many_tiles_give_the_exact_lists(spark, odd_dir, monkeypatch, no_broadcast, name):
-    monkeypatch.setattr(genre_model, "BLOCK_ROWS", (25, 15))
+    monkeypatch.setattr(term_search, "BLOCK_ROWS", (25, 15))
     assert_matches_sql(getattr(content, name)(spark, odd_dir), odd_dir, getattr(content, f"{name.upper()}_SQL"))
 
 

@@ -2,13 +2,12 @@
 
 import pytest
 
-from reelwise.operators import item_neighbors, like_minded, recommend, seating, user_neighbors
+from reelwise.operators import item_neighbors, like_minded, neighbor_search, recommend, seating
 from reelwise.operators.recommend import NeighborRecommender, stand_ins
 from reelwise.operators.user_neighbors import NeighborModel
 from reelwise.plans import collaborative
 from reelwise.queries import neighbors
-from reelwise.queries.sql_parts import SPLIT, unrated
-from reelwise.queries.sql_parts import user_neighbors as neighbors_sql
+from reelwise.queries.sql_parts import SPLIT, unrated, user_neighbors
 from reelwise.sources.inputs import read_tables
 from reelwise.sources.tables import Table
 from tests.support import (
@@ -76,11 +75,11 @@ def test_panels_walks_and_outsized_users_give_the_exact_estimates(
 ):
     monkeypatch.setattr(seating, "MAX_HISTORY", max_history)
     monkeypatch.setattr(seating, "MIN_ENTRIES_PER_TILE", 1000)
-    monkeypatch.setattr(user_neighbors, "PANEL_SIZE", 90)
-    monkeypatch.setattr(user_neighbors, "DEEPENING", 3)
-    monkeypatch.setattr(user_neighbors, "ASKERS_PER_SHARE", 16)
-    monkeypatch.setattr(user_neighbors, "MIN_ROWS_PER_PASS", 0)
-    monkeypatch.setattr(user_neighbors, "RATERS_PER_JOINED_ROW", raters_per_row)
+    monkeypatch.setattr(neighbor_search, "PANEL_SIZE", 90)
+    monkeypatch.setattr(neighbor_search, "DEEPENING", 3)
+    monkeypatch.setattr(neighbor_search, "ASKERS_PER_SHARE", 16)
+    monkeypatch.setattr(neighbor_search, "MIN_ROWS_PER_SCAN", 0)
+    monkeypatch.setattr(neighbor_search, "RATERS_PER_JOINED_ROW", raters_per_row)
     assert_matches_sql(neighbors.knn_estimates(spark, small_dir), small_dir, neighbors.KNN_ESTIMATES_SQL)
 
 
@@ -143,7 +142,7 @@ def test_shortlists_lose_little(spark, small_dir):
 
 
 def assert_close_to_the_best_lists(lists, data_dir):
-    sql = f"""WITH {SPLIT}, {unrated("current")}, {neighbors_sql("candidates")}
+    sql = f"""WITH {SPLIT}, {unrated("current")}, {user_neighbors("candidates")}
         SELECT user_id, map(list(movie_id), list(estimate)) FROM estimates GROUP BY user_id"""
     exact = dict(sql_rows(data_dir, sql))
     assert {user: len(lists[user]) for user in lists} == {user: min(len(exact[user]), 10) for user in exact}
