@@ -17,6 +17,7 @@ from reelwise.session import broadcast_limit, run_together, shuffle_partitions,
 from reelwise.sources.files import materialize
 
 MIN_ROWS_PER_SALT = 10_000
+MIN_BYTES_PER_TASK = 1 << 20
 
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -35,12 +36,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
-    if frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if _estimated_bytes(frame) <= limit:
         return True
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
     return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _field_bytes(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
@@ -76,8 +81,13 @@ def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions before a step that costs far more than their size suggests."""
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+    """Hash rows over all task slots at least, before a step that costs far more than their size suggests.
+
+    Adaptive execution would merge such partitions by their size alone; a fixed number keeps it from that.
+    """
+    spark = frame.sparkSession
+    by_size = min(shuffle_partitions(spark), _estimated_bytes(frame) // MIN_BYTES_PER_TASK)
+    return frame.repartition(max(task_slots(spark), by_size), *keys)
 
 
 def tile_grid(
