@@ -16,11 +16,13 @@ from reelwise.operators.popularity import CHART_LENGTH, MIN_RATINGS
 from reelwise.operators.ranking import LIST_LENGTH
 from reelwise.operators.recommend import CONTENT_WEIGHT
 from reelwise.operators.user_neighbors import NEIGHBORS
-from reelwise.plans import collaborative, content, exploration, popularity
+from reelwise.plans import collaborative, content, exploration, loading, popularity
 from reelwise.session import build_session
 from reelwise.sources.csv_files import load_dataset
+from reelwise.sources.deliveries import read_lines
 from reelwise.sources.files import require_inputs
-from reelwise.sources.tables import publish
+from reelwise.sources.tables import publish, read_published
+from reelwise.streaming import launch
 
 Results = dict[str, DataFrame]
 
@@ -96,6 +98,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {args.name: publish(query(spark, args.data, **stores), f"{args.output}/result")}
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Load the CSV files that are new, setting bad lines aside."""
+    load = loading.load_movies if args.table == "movies" else loading.load_ratings
+    load(read_lines(spark, args.files), args.output)
+    return {name: read_published(spark, f"{args.output}/{name}") for name in ("files", "quarantine")}
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Run a streaming job, resuming from its checkpoint."""
+    return {args.name: launch.run(args.name, launch.Setup(spark, args.feeds, args.data, args.output, args.interval))}
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError("must be at least 1")
@@ -140,6 +154,16 @@ def _parser() -> argparse.ArgumentParser:
     query = job("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+
+    load = job("load", _load)
+    load.add_argument("table", choices=["movies", "ratings"])
+    load.add_argument("--files", required=True, help="delivered CSV file, folder or pattern")
+
+    stream = job("stream", _stream)
+    stream.add_argument("name", choices=list(launch.JOBS), metavar="name", help="one of: %(choices)s")
+    stream.add_argument("--feeds", required=True, help="folder with a landing folder per feed")
+    stream.add_argument("--data", default=".", help="folder of the fixed <table>.parquet inputs")
+    stream.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
     return parser
 
 

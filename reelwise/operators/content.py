@@ -38,9 +38,7 @@ class GenreModel:
     def fit(cls, movies: DataFrame, stop_words: Sequence[str] = GENRE_STOP_WORDS) -> GenreModel:
         """Weigh the catalogue's genres. Frequencies count movies, those without terms included."""
         catalogue = tfidf.fill_genres(movies).select("movie_id", "genres")
-        strings = materialize(
-            catalogue.groupBy("genres").agg(F.min("movie_id").alias("profile_id"), F.count("*").alias("n_movies"))
-        )
+        strings = materialize(_distinct_strings(catalogue))
         n_movies, n_profiles = _sizes(strings)
         counts = tfidf.term_counts(strings, strings.columns, stop_words, keep_empty=True)
         weighed = counts.join(_vocabulary(counts, n_movies), "term", "left")
@@ -192,12 +190,21 @@ class GenreModel:
         return picks.withColumnRenamed("group_id", "profile_id")
 
 
+def fit_vocabulary(movies: DataFrame, stop_words: Sequence[str] = GENRE_STOP_WORDS) -> DataFrame:
+    """``(term, df, idf)`` of a catalogue, without the rest of the model."""
+    return _vocabulary(tfidf.term_counts(_distinct_strings(movies), ["n_movies"], stop_words), movies.count())
+
+
 def with_zero_scores(candidates: DataFrame, padding: DataFrame, owner: str) -> DataFrame:
     """Add the movies in ``padding`` at a ``similarity`` of zero, unless they are candidates already."""
     both = candidates.unionByName(padding.withColumn("similarity", F.lit(0.0)))
     return both.groupBy(owner, "movie_id").agg(F.max("similarity").alias("similarity"))
 
 
+def _distinct_strings(movies: DataFrame) -> DataFrame:
+    return movies.groupBy("genres").agg(F.min("movie_id").alias("profile_id"), F.count("*").alias("n_movies"))
+
+
 def _sizes(profiles: DataFrame) -> tuple[int, int]:
     return profiles.selectExpr("coalesce(sum(n_movies), 0)", "count(*)").first()
 

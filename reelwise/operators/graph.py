@@ -26,9 +26,6 @@ WALK_STEPS = 10
 WALK_ON = 0.85
 WALKS_PER_ROW = 32
 
-# How many trips to the other side and back are planned at once before the result is stored.
-TRIPS_PER_PLAN = 3
-
 _OTHER = {"user_id": "movie_id", "movie_id": "user_id"}
 
 
@@ -44,9 +41,8 @@ class Graph:
         degrees = materialize_all(*(links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in PAIR))
         for side, table in zip(PAIR, degrees):
             links = salted_join(links, table, side)
-        self.links = materialize(links)
-        highest_degrees = self.links.selectExpr(*(f"coalesce(max({side}_degree), 0)" for side in PAIR)).first()
-        self._by_side = {side: self._partitioned(side, degree) for side, degree in zip(PAIR, highest_degrees)}
+        self.links = links
+        self._by_side = {side: self._partitioned(side, table) for side, table in zip(PAIR, degrees)}
 
     def __enter__(self) -> Graph:
         for links in self._by_side.values():
@@ -65,8 +61,8 @@ class Graph:
             nodes, keys = nodes.selectExpr("*", salts), [side, "_salt"]
         return links.join(nodes.hint("shuffle_hash"), keys)
 
-    def _partitioned(self, side: str, highest_degree: int) -> DataFrame:
-        if highest_degree <= LINKS_PER_SALT:
+    def _partitioned(self, side: str, degrees: DataFrame) -> DataFrame:
+        if degrees.where(f"{side}_degree > {LINKS_PER_SALT}").isEmpty():
             return spread(self.links, side)
         salt = hash_bucket(F.expr(f"int(ceil({side}_degree / {LINKS_PER_SALT}))"), _OTHER[side])
         return spread(self.links.withColumn("_salt", salt), side, "_salt")
@@ -84,13 +80,12 @@ def rating_biases(ratings: DataFrame, sweeps: int = BIAS_SWEEPS) -> DataFrame:
             bias = f"sum(rating - {mean}D - bias) / ({BIAS_DAMPING[side]} + count(*)) AS bias"
             return received.groupBy(side).agg(F.count("*").alias("degree"), F.expr(bias))
 
-        movies = refit(graph.links.withColumn("bias", F.lit(0.0)), "movie_id")
-        for remaining in reversed(range(sweeps - 1)):
+        received = graph.links.withColumn("bias", F.lit(0.0))
+        for _ in range(sweeps):
+            movies = materialize(refit(received, "movie_id"))
             users = refit(graph.send(movies, "movie_id"), "user_id")
-            movies = refit(graph.send(users, "user_id"), "movie_id")
-            if remaining % TRIPS_PER_PLAN == 0:
-                movies = materialize(movies)
-        users = materialize(refit(graph.send(movies, "movie_id"), "user_id"))
+            received = graph.send(users, "user_id")
+        users = materialize(users)
     return _as_entities(users, movies, ["degree AS n", "bias"])
 
 
@@ -140,11 +135,9 @@ def _walk(graph: Graph, starters: DataFrame, lanes: list[str], steps: int) -> Da
         return stack([moved, *returning]).groupBy("convoy", target).agg(*map(F.expr, sums))
 
     restart = at_start(1 - WALK_ON)
-    on_movies = step(at_start(1.0) if steps % 2 else restart, "user_id")
-    for remaining in reversed(range((steps - 1) // 2)):
-        on_movies = step(step(on_movies, "movie_id", restart), "user_id")
-        if remaining % TRIPS_PER_PLAN == 0:
-            on_movies = materialize(on_movies)
+    on_movies = materialize(step(at_start(1.0) if steps % 2 else restart, "user_id"))
+    for _ in range((steps - 1) // 2):
+        on_movies = materialize(step(step(on_movies, "movie_id", restart), "user_id"))
     return on_movies
 
 

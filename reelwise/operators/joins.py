@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from reelwise.functions.scores import hash_bucket
-from reelwise.session import broadcast_limit, run_together, shuffle_partitions, task_slots
+from reelwise.session import broadcast_limit, estimated_bytes, run_together, shuffle_partitions, task_slots
 from reelwise.sources.files import materialize
 
 MIN_ROWS_PER_SALT = 10_000
@@ -28,24 +28,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's broadcast threshold.
-
-    Spark's own estimate, which follows from file sizes, is asked first. It is far too high after a join or
-    an aggregate, so a frame that fails it is measured.
-    """
+    """Whether ``frame`` is within the session's broadcast threshold: by Spark's estimate, or else by measuring."""
     limit = broadcast_limit(frame.sparkSession)
     if limit < 0:
         return False
-    if _estimated_bytes(frame) <= limit:
+    if estimated_bytes(frame) <= limit:
         return True
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
     return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def _estimated_bytes(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def _field_bytes(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
@@ -86,7 +78,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution would merge such partitions by their size alone; a fixed number keeps it from that.
     """
     spark = frame.sparkSession
-    by_size = min(shuffle_partitions(spark), _estimated_bytes(frame) // MIN_BYTES_PER_TASK)
+    by_size = min(shuffle_partitions(spark), estimated_bytes(frame) // MIN_BYTES_PER_TASK)
     return frame.repartition(max(task_slots(spark), by_size), *keys)
 
 

@@ -19,8 +19,12 @@ Order = Sequence[Column | str]
 # The length of a recommendation list.
 LIST_LENGTH = 10
 
+# The rows that one group may send to one task when it is ranked.
 MAX_ROWS_PER_GROUP = 1_000_000
+
+# The positions that one row expands to, and those that make up the head of a shared ranking.
 POSITIONS_PER_ROW = 4096
+HEAD_POSITIONS = 500
 
 
 def top_k(frame: DataFrame, order: Order, k: int) -> DataFrame:
@@ -117,15 +121,33 @@ def with_depth(users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
 def first_unseen(users: DataFrame, ranking: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Give each of the distinct ``users`` the first ``n`` movies of one shared ranking not in ``seen``.
 
-    ``ranking`` has a ``movie_id`` and comes from :func:`with_position`. A user who has seen ``s`` of its movies finds
-    ``n`` others among the first ``n + s``, so the work grows with the histories, not with users x movies.
+    ``ranking`` has a ``movie_id`` and comes from :func:`with_position`. Nearly everyone is served from its head,
+    whose fixed length bounds both the broadcast and each user's group. The others are searched in full.
     """
-    taken = (
-        salted_join(seen.select("user_id", "movie_id").distinct(), ranking, "movie_id")
-        .where("user_id IS NOT NULL")
-        .select("user_id", "position")
+    size = HEAD_POSITIONS + n
+    head = F.broadcast(ranking.where(f"position <= {size}"))
+    taken = seen.join(head, "movie_id").groupBy("user_id").agg(F.collect_set("position").alias("taken"))
+    free = f"slice(array_except(sequence(1L, least(size(taken) + {n}, {size})), taken), 1, {n}) AS free"
+    served = materialize(
+        users.join(taken, "user_id", "left")
+        .withColumn("taken", F.expr("coalesce(taken, array())"))
+        .selectExpr("user_id", free)
+    )
+    lists = (
+        served.where(f"size(free) = {n}")
+        .selectExpr("user_id", "posexplode(free) AS (place, position)")
+        .selectExpr("user_id", "place + 1 AS rank", "position")
+        .join(head, "position")
     )
-    depths = with_depth(users.select("user_id"), taken, n)
-    free = expand_positions(depths, "depth").join(taken, ["user_id", "position"], "left_anti")
-    lists = top_k_per_group(free, ["user_id"], ["position"], n)
-    return salted_join(lists, ranking, "position").drop("position")
+    others = served.where(f"size(free) < {n}").select("user_id")
+    if not others.isEmpty():
+        lists = lists.unionByName(_first_unseen_anywhere(others, ranking, seen, n))
+    return lists.drop("position")
+
+
+def _first_unseen_anywhere(users: DataFrame, ranking: DataFrame, seen: DataFrame, n: int) -> DataFrame:
+    """A user who has seen ``s`` movies finds ``n`` others among the first ``n + s``, which are spread over tasks."""
+    theirs = salted_join(seen.select("user_id", "movie_id"), users, "user_id", "left_semi").distinct()
+    taken = salted_join(theirs, ranking, "movie_id").select("user_id", "position")
+    free = expand_positions(with_depth(users, taken, n), "depth").join(taken, ["user_id", "position"], "left_anti")
+    return salted_join(top_k_per_group(free, ["user_id"], ["position"], n), ranking, "position")

@@ -8,12 +8,12 @@ from reelwise.functions.text import similarity_line
 from reelwise.operators.changes import list_changes
 from reelwise.operators.content import GenreModel
 from reelwise.operators.ranking import LIST_LENGTH
-from reelwise.operators.recommend import find_seeds, similar_to_requests
+from reelwise.operators.requests import find_seeds, similar_in_genre
 from reelwise.operators.titles import with_titles
 from reelwise.session import run_together
 from reelwise.sources.csv_files import read_movies
 from reelwise.sources.files import materialize
-from reelwise.sources.tables import publish, publish_all, read_published
+from reelwise.sources.tables import publish, publish_all, publish_once
 
 
 def recommend_by_genre(
@@ -25,7 +25,7 @@ def recommend_by_genre(
     """
     movies = materialize(read_movies(spark, movies_csv))
     model, seeds = run_together(spark, lambda: GenreModel.fit(movies), lambda: find_seeds(requests, movies))
-    lists = similar_to_requests(seeds, model, movies, n)
+    lists = similar_in_genre(seeds, model, movies, n)
     results = {
         "model_size": model.size(),
         "lists": lists.withColumn("label", similarity_line("similarity_score")),
@@ -34,17 +34,27 @@ def recommend_by_genre(
     return publish_all(results, output)
 
 
-def publish_similar_lists(movies: DataFrame, path: str, n: int = LIST_LENGTH) -> DataFrame:
-    """Replace the table at ``path`` with every movie's closest movies by genre, each with a display line."""
+def similar_lists(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """Every movie's closest movies by genre, each with a display line."""
     lists = with_titles(GenreModel.fit(movies).similar_movies(n=n), movies)
-    label = similarity_line("similarity").alias("label")
-    return publish(lists.select("seed_id", "rank", "movie_id", "similarity", label), path)
+    return lists.select("seed_id", "rank", "movie_id", "similarity", similarity_line("similarity").alias("label"))
+
+
+def publish_similar_lists(movies: DataFrame, path: str, n: int = LIST_LENGTH) -> DataFrame:
+    """Replace the table at ``path`` with the catalogue's :func:`similar_lists`."""
+    return publish(similar_lists(movies, n), path)
 
 
-def refresh_similar_lists(movies: DataFrame, path: str, n: int = LIST_LENGTH) -> DataFrame:
-    """Bring the lists at ``path`` up to a changed catalogue, and return the entries that came and went.
+def refresh_similar_lists(before: DataFrame, after: DataFrame, path: str, n: int = LIST_LENGTH) -> DataFrame:
+    """Bring the lists at ``path`` up to the catalogue ``after``, and return the entries that came and went.
 
-    Any change moves the weight of every term, so all lists are computed anew.
+    If nothing is published yet, the lists of the catalogue ``before`` are published first. Any change moves
+    the weight of every term, so all lists are computed anew.
     """
-    old = read_published(movies.sparkSession, path)
-    return list_changes(old, publish_similar_lists(movies, path, n))
+    spark = after.sparkSession
+    old, new = run_together(
+        spark,
+        lambda: publish_once(spark, path, lambda: similar_lists(before, n)),
+        lambda: similar_lists(materialize(after), n),
+    )
+    return list_changes(old, publish(new, path))

@@ -9,11 +9,10 @@ from reelwise.operators import tfidf
 from reelwise.operators.audiences import cluster_tastes
 from reelwise.operators.cast import CastModel
 from reelwise.operators.changes import apply_movie_changes, new_movies
-from reelwise.operators.content import GenreModel
+from reelwise.operators.content import GenreModel, fit_vocabulary
 from reelwise.operators.genre_inference import suggest_missing_genres
-from reelwise.operators.joins import salted_join
 from reelwise.operators.ratings import in_catalogue, rated_pairs
-from reelwise.operators.recommend import find_seeds
+from reelwise.operators.requests import find_seeds, similar_in_genre_and_cast
 from reelwise.operators.tastes import recommend_for_history, taste_vectors
 from reelwise.operators.titles import with_titles
 from reelwise.plans.content import publish_similar_lists, refresh_similar_lists
@@ -22,7 +21,7 @@ from reelwise.queries.sql_parts import MATCHES, MERGED_MOVIES, SIMILAR_LISTS, TO
 from reelwise.session import run_together
 from reelwise.sources.files import materialize, output_folder
 from reelwise.sources.inputs import read_table, read_tables
-from reelwise.sources.tables import Table, publish
+from reelwise.sources.tables import publish
 
 _GENRES = sql_parts.tfidf()
 
@@ -53,7 +52,7 @@ GENRE_TERM_COUNTS_SQL = sql_parts.term_counts()
 
 def genre_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre vocabulary, with document frequencies and their smoothed inverses."""
-    return GenreModel.fit(read_table(spark, data_dir, "movies")).vocabulary
+    return fit_vocabulary(read_table(spark, data_dir, "movies"))
 
 
 GENRE_IDF_SQL = f"WITH {_GENRES} FROM vocabulary"
@@ -133,10 +132,7 @@ QUALIFY rank <= 10"""
 def refresh_similar_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the similar-movie lists, update them after the catalogue's changes, and report the difference."""
     movies, changes = read_tables(spark, data_dir, "movies", "movie_changes")
-    path = output_folder(spark, output)
-    if not Table(spark, path).exists():
-        publish_similar_lists(movies, path)
-    return refresh_similar_lists(materialize(apply_movie_changes(movies, changes)), path)
+    return refresh_similar_lists(movies, apply_movie_changes(movies, changes), output_folder(spark, output))
 
 
 REFRESH_SIMILAR_MOVIES_SQL = f"""WITH {MERGED_MOVIES},
@@ -150,10 +146,7 @@ def multi_field_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     """For each request, the 10 movies closest in genres and cast together."""
     requests, movies, credits = read_tables(spark, data_dir, "requests", "movies", "credits")
     model, seeds = run_together(spark, lambda: CastModel.fit(movies, credits), lambda: find_seeds(requests, movies))
-    lists = materialize(with_titles(model.similar_movies(seeds), movies))
-    return salted_join(seeds, lists, "seed_id").selectExpr(
-        "request_id", "rank", "seed_id", "movie_id", "title", "similarity AS similarity_score"
-    )
+    return similar_in_genre_and_cast(seeds, model, movies)
 
 
 MULTI_FIELD_RECOMMENDATIONS_SQL = f"""WITH RECURSIVE {MATCHES}, {sql_parts.tfidf(with_cast=True)}, {SIMILAR_LISTS}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import item_neighbors, like_minded
 from reelwise.operators.ratings import catalogue_pairs, current_ratings, train_and_test
-from reelwise.operators.recommend import stand_ins
+from reelwise.operators.requests import stand_ins
 from reelwise.operators.titles import valid_predictions
 from reelwise.operators.user_neighbors import NeighborModel, similar_users
 from reelwise.plans import collaborative

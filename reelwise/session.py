@@ -9,7 +9,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -51,6 +51,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a frame's size: close for stored tables, far too high after a join or aggregate."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps side by side, so that one's stragglers do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -16,9 +16,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.session import run_together
+from reelwise.session import estimated_bytes, run_together
 from reelwise.sources.files import list_names, touch
 
+# A keyed table is rewritten once some upserts add up to a share of its size, or when they are very many.
+MIN_DELTAS_TO_COMPACT = 16
+GROWTH_TO_COMPACT = 0.25
+MAX_DELTAS = 1024
+
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
 
@@ -93,6 +98,10 @@ class Table:
         """The content as of now. Later writes do not change the returned frame."""
         return self._scan(self._live_commits())
 
+    def compact(self) -> DataFrame:
+        """Fold everything into one snapshot, and return it. The labels seen so far stay known."""
+        return self.replace(self.read())
+
     def _live_commits(self, before: str | None = None) -> list[Commit]:
         commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
         start = max((at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
@@ -125,34 +134,21 @@ class KeyedTable(Table):
     """A table with one row per key, where an upsert writes only the incoming rows.
 
     ``combine`` reduces any rows to one per key, and must not care how they were grouped or ordered before.
-    Readers apply it to the keys touched since the last snapshot, and ``max_deltas`` upserts are folded into
-    a new snapshot.
+    Readers apply it to the keys touched since the last snapshot.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        max_deltas: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.combine = combine
-        self.max_deltas = max_deltas
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Upsert ``rows`` unless ``label`` was merged before. Returns the rows stored under the label."""
         stored = super().append(self.combine(rows), label)
-        if len(self._live_commits()) > self.max_deltas:
+        if self._is_worth_compacting():
             self.compact()
         return stored
 
-    def compact(self) -> DataFrame:
-        """Fold all upserts into one snapshot, and return it."""
-        return self.replace(self.read())
-
     def read(self) -> DataFrame:
         commits = self._live_commits()
         base = self._scan(commits[:1])
@@ -169,6 +165,13 @@ class KeyedTable(Table):
         rows = self._scan(commits) if commits else super().read().limit(0)
         return self.combine(rows.join(wanted, wanted.columns, "left_semi"))
 
+    def _is_worth_compacting(self) -> bool:
+        base, *deltas = self._live_commits()
+        if len(deltas) < MIN_DELTAS_TO_COMPACT:
+            return False
+        growth = estimated_bytes(self._scan(deltas)) / max(estimated_bytes(self._scan([base])), 1)
+        return growth >= GROWTH_TO_COMPACT or len(deltas) >= MAX_DELTAS
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return them as stored."""

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.operators.content import GenreModel
 from reelwise.operators.ranking import LIST_LENGTH
-from reelwise.operators.recommend import NeighborRecommender, find_seeds, similar_to_requests, stand_ins
+from reelwise.operators.recommend import NeighborRecommender
+from reelwise.operators.requests import find_seeds, similar_in_genre, stand_ins
 from reelwise.sources.tables import Table
 from reelwise.streaming.runtime import batch_label, start_batches
 
@@ -31,7 +32,7 @@ class ContentAnswers:
         def answer(batch: DataFrame, number: int) -> None:
             seeds = find_seeds(batch, movies)
             self.not_found.append(seeds.where("seed_id IS NULL").drop("seed_id"), batch_label(number))
-            self.answers.append(similar_to_requests(seeds, model, movies, n), batch_label(number))
+            self.answers.append(similar_in_genre(seeds, model, movies, n), batch_label(number))
 
         return start_batches(requests, self.output, answer, interval)
 

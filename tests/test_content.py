@@ -8,7 +8,7 @@ from reelwise.functions.scores import is_held_out
 from reelwise.operators import cast, term_search
 from reelwise.operators.content import GenreModel
 from reelwise.operators.genre_inference import suggest_missing_genres
-from reelwise.plans.content import publish_similar_lists, refresh_similar_lists
+from reelwise.plans.content import refresh_similar_lists
 from reelwise.queries import content
 from reelwise.queries.sql_parts import LABELS, tfidf
 from reelwise.sources.inputs import read_tables
@@ -66,11 +66,10 @@ def test_many_tiles_give_the_exact_lists(spark, odd_dir, monkeypatch, no_broadca
 
 
 def test_a_second_refresh_alters_nothing(spark, tmp_path):
-    path, changed = str(tmp_path), table(spark, "movies", CATALOGUE[1:])
-    publish_similar_lists(table(spark, "movies", CATALOGUE), path, n=1)
-    assert (2, 4, "added", 1) in rows_of(refresh_similar_lists(changed, path, n=1))
+    path, before, after = str(tmp_path), table(spark, "movies", CATALOGUE), table(spark, "movies", CATALOGUE[1:])
+    assert (2, 4, "added", 1) in rows_of(refresh_similar_lists(before, after, path, n=1))
     refreshed = rows_of(read_published(spark, path))
-    assert_rows(refresh_similar_lists(changed, path, n=1), [])
+    assert_rows(refresh_similar_lists(before, after, path, n=1), [])
     assert_rows(read_published(spark, path), refreshed)
 
 

@@ -126,6 +126,18 @@ def test_a_named_query_runs(spark, odd_dir, tmp_path, capsys):
     assert "drama" in capsys.readouterr().out
 
 
+def test_delivered_files_are_loaded(spark, files):
+    assert cli.main(["load", "movies", *files[:2], "--files", files[3]]) == 0
+    assert (3, "Harbor, The (2001)") in rows_of(Table(spark, f"{files[1]}/movies").read().select("movie_id", "title"))
+
+
+def test_a_stream_works_off_what_has_landed(spark, odd_dir, tmp_path, capsys):
+    read_tables(spark, odd_dir, "ratings")[0].write.parquet(f"{tmp_path}/ratings")
+    folders = ["--feeds", str(tmp_path), "--data", odd_dir, "--output", f"{tmp_path}/out"]
+    assert cli.main(["stream", "popularity_charts", *folders]) == 0
+    assert "Paper Moonrise (1995)" in capsys.readouterr().out
+
+
 def test_a_missing_file_ends_the_command_with_a_message(spark, files, capsys):
     assert cli.main(["popular", *files[:5], "absent.csv"]) == 1
     assert "Input not found: absent.csv" in capsys.readouterr().err

@@ -67,8 +67,10 @@ def test_positions_run_without_gaps_over_many_ranges(spark, many_partitions):
     assert_rows(numbered, [(number, 500 - number) for number in range(500)])
 
 
-def test_first_unseen_reaches_past_a_long_history(spark, monkeypatch, no_broadcast):
+@pytest.mark.parametrize("head", [20, 97, 500])
+def test_first_unseen_reaches_past_a_long_history(spark, monkeypatch, no_broadcast, head):
     monkeypatch.setattr(ranking, "POSITIONS_PER_ROW", 8)
+    monkeypatch.setattr(ranking, "HEAD_POSITIONS", head)
     movies = list(range(100, 200))
     histories = {1: movies[:95], 2: movies[:-2], 3: movies, 4: [], 5: random.Random(1).sample(movies, 50) + [7]}
     seen = [(user, movie) for user, history in histories.items() for movie in history]

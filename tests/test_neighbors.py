@@ -3,7 +3,8 @@
 import pytest
 
 from reelwise.operators import item_neighbors, like_minded, neighbor_search, recommend, seating
-from reelwise.operators.recommend import NeighborRecommender, stand_ins
+from reelwise.operators.recommend import NeighborRecommender
+from reelwise.operators.requests import stand_ins
 from reelwise.operators.user_neighbors import NeighborModel
 from reelwise.plans import collaborative
 from reelwise.queries import neighbors

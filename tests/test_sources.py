@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.plans import loading
-from reelwise.sources import csv_files, deliveries
+from reelwise.sources import csv_files, deliveries, tables
 from reelwise.sources.files import materialize, materialize_all, require_inputs, shared_folder, short_lived_tables
 from reelwise.sources.inputs import read_table
 from reelwise.sources.tables import KeyedTable, Table, read_published
@@ -95,11 +95,13 @@ def test_a_label_cannot_leave_the_table(spark, tmp_path):
         Table(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")
 
 
-def test_upserts_apply_once_through_compaction(spark, tmp_path):
+def test_upserts_apply_once_through_compaction(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "MIN_DELTAS_TO_COMPACT", 2)
+
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    totals = KeyedTable(spark, str(tmp_path), ["key"], add_up, max_deltas=2)
+    totals = KeyedTable(spark, str(tmp_path), ["key"], add_up)
     for number in (1, 2, 1, 3, 4, 2):
         totals.append(table(spark, "key long, n long", [(0, number), (number, 1)]), f"part-{number}")
     assert [commit.kind for commit in totals.commits()].count("snapshot") == 1
