@@ -17,6 +17,7 @@ from reelwise.operators import tfidf
 from reelwise.operators.content import GenreModel
 from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
+from reelwise.operators.ratings import in_catalogue
 from reelwise.operators.term_search import closest_groups
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
@@ -38,11 +39,12 @@ class CastModel:
 
     @classmethod
     def fit(cls, movies: DataFrame, credits: DataFrame) -> CastModel:
+        """Weigh genres and cast. An actor counts once per movie, and credits outside the catalogue not at all."""
         listed = credits.select("movie_id", "actor_id").dropna().distinct()
         genres, roles = run_together(
             movies.sparkSession,
             lambda: GenreModel.fit(movies),
-            lambda: materialize(salted_join(listed, movies.select("movie_id"), "movie_id", "left_semi")),
+            lambda: materialize(in_catalogue(listed, movies)),
         )
         actors = tfidf.with_idf(roles.groupBy("actor_id").agg(F.count("*").alias("df")), genres.n_movies)
         roles = salted_join(roles, materialize(actors), "actor_id")
@@ -89,12 +91,7 @@ class CastModel:
             lambda: self._by_genre(self._seeds(), n),
         )
         edges = materialize(_add_up([by_cast, *proposals]))
-        shared_stars = (
-            salted_join(_as_seed(prolific), edges.select(*_EDGE), "seed_id")
-            .join(prolific, ["movie_id", "actor_id"])
-            .selectExpr(*_CAST_EDGE)
-        )
-        return self._rank(_add_up([edges, shared_stars]), n)
+        return self._rank(_add_up([edges, _cast_parts(edges, prolific)]), n)
 
     def _seeds(self) -> DataFrame:
         return self.movies.selectExpr("movie_id AS seed_id", "profile_id")
@@ -125,6 +122,21 @@ def _as_seed(roles: DataFrame) -> DataFrame:
     return roles.selectExpr("movie_id AS seed_id", "actor_id", "weight AS seed_weight")
 
 
+def _cast_parts(edges: DataFrame, roles: DataFrame) -> DataFrame:
+    """What ``roles`` add to the given edges. Each is probed from the end with fewer, as one cast may be huge."""
+    sizes = materialize(roles.groupBy("movie_id").count())
+    sized = salted_join(edges.select(*_EDGE), sizes.toDF("seed_id", "seed_size"), "seed_id")
+    ends = salted_join(sized, sizes.toDF("movie_id", "size"), "movie_id").selectExpr(
+        *_EDGE,
+        "if(seed_size <= size, seed_id, movie_id) AS smaller",
+        "if(seed_size <= size, movie_id, seed_id) AS larger",
+    )
+    weights = roles.select("movie_id", "actor_id", "weight")
+    probes = salted_join(ends, weights.toDF("smaller", "actor_id", "seed_weight"), "smaller")
+    shared = salted_join(probes, weights.toDF("larger", "actor_id", "weight"), ["larger", "actor_id"])
+    return shared.selectExpr(*_CAST_EDGE)
+
+
 def _add_up(candidates: list[DataFrame]) -> DataFrame:
     """One row per seed and other movie, with the sum of their ``cast_part``."""
     edges = stack(candidates).where("seed_id <> movie_id")

@@ -15,6 +15,9 @@ from reelwise.sources.files import materialize
 # A person's leaning is shrunk as if they had this many more movies that say nothing.
 DAMPING = 2
 
+# Likewise, a movie's vote is shrunk as if this many more people had no leaning.
+EVIDENCE_DAMPING = 0.5
+
 # Raters stray from their genres more than actors do, so their leanings are fainter and are scaled up.
 AUDIENCE_WEIGHT = 3.0
 
@@ -26,7 +29,7 @@ def suggest_genres(known: DataFrame, wanted: DataFrame, credits: DataFrame, rati
     genre with the best sum of its overall share and the mean leanings of its cast and its audience, and so
     the commonest one when nobody is linked to it.
     """
-    known, wanted = materialize(known), materialize(wanted)
+    known = materialize(known)
     n_known = known.agg(F.count_distinct("movie_id")).scalar()
     shares = materialize(known.groupBy("genre").count().select("genre", (F.col("count") / n_known).alias("share")))
 
@@ -72,8 +75,5 @@ def _votes(links: DataFrame, known: DataFrame, wanted: DataFrame, shares: DataFr
     ballots = salted_join(asking, materialize(leanings), "person")
     sums = materialize(ballots.groupBy("movie_id", "genre").agg(F.sum("part").alias("part")))
     evidence = sums.where("genre IS NULL").selectExpr("movie_id", "part AS evidence")
-    return (
-        salted_join(sums, shares, "genre")
-        .join(evidence, "movie_id")
-        .selectExpr("movie_id", "genre", f"{weight}D * (part - share * evidence) / (evidence + 0.5D) AS vote")
-    )
+    vote = f"{weight}D * (part - share * evidence) / (evidence + {EVIDENCE_DAMPING}D) AS vote"
+    return salted_join(sums, shares, "genre").join(evidence, "movie_id").selectExpr("movie_id", "genre", vote)

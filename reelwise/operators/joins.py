@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
 
 from reelwise.functions.scores import hash_bucket
 from reelwise.session import broadcast_limit, estimated_bytes, run_together, shuffle_partitions, task_slots
@@ -42,7 +42,7 @@ def _field_bytes(field: StructField) -> str:
     kind = field.dataType
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"16L + coalesce(8L * array_size(`{field.name}`), 0)"
-    if isinstance(kind, (ArrayType, StringType)):
+    if isinstance(kind, (ArrayType, MapType, StringType, StructType)):
         return f"8L + coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
     return "8L"
 

@@ -6,112 +6,77 @@ features, so the regression sees them as it will see those of pairs it has never
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import is_like
 from reelwise.functions.text import genre_labels
 from reelwise.operators.joins import salted_join
-from reelwise.operators.ratings import PAIR
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
-from reelwise.sources.tables import publish_all, read_all
+from reelwise.sources.tables import publish_all, read_all, single_row
 
 # Every mean is shrunk as if it had this many more values of zero.
 DAMPING = 3
 
 FEATURES = ["movie_bias", "user_bias", "genre_affinity", "genre_bias", "cast_bias"]
 
-_TABLES = ("movies", "users", "tastes")
-
 
 @dataclass(frozen=True)
 class LikeModel:
     """The sums behind the features, and the weights learned for them."""
 
     movies: DataFrame  # movie_id, movie_total, movie_n, labels, genre_bias, cast_bias
-    users: DataFrame  # user_id, user_total, user_n
-    tastes: DataFrame  # user_id, genre, taste_total, taste_n
+    users: DataFrame  # user_id, user_total, user_n, tastes: a map from genre to (taste_total, taste_n)
     mean: float
     weights: dict[str, float]
 
     @classmethod
     def fit(cls, train: DataFrame, catalogue: DataFrame, credits: DataFrame) -> LikeModel:
-        """Learn from stored current ratings."""
-        spark = train.sparkSession
-        mean, liked_share = train.select(F.avg("rating"), F.avg(is_like().cast("int"))).first()
-        mean = mean or 0.0
+        """Learn from stored current ratings. Without any, every chance is even."""
+        size, mean = train.selectExpr("count(*)", "coalesce(avg(rating), 0)").first()
         movies = _movie_features(train, catalogue, credits, mean)
-        residuals = materialize(_with_movie(train, movies, mean, own=1))
-        by_genre = residuals.selectExpr("user_id", "explode(labels) AS genre", "residual")
-        users, tastes = run_together(
-            spark,
-            lambda: materialize(residuals.groupBy("user_id").agg(*_total_and_count("residual", "user"))),
-            lambda: materialize(by_genre.groupBy("user_id", "genre").agg(*_total_and_count("residual", "taste"))),
-        )
-        model = cls(movies, users, tastes, mean, dict.fromkeys(["intercept", *FEATURES], 0.0))
-        if liked_share is None:
-            return model
-
-        examples = model._with_user(residuals, own=1).select(is_like().cast("double").alias("label"), *FEATURES)
-        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(materialize(examples))
-        fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(assembled)
-        slopes = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
-        return replace(model, weights={"intercept": fitted.intercept, **slopes})
+        residuals = _with_movie(train, movies, mean, leave_out=True)
+        users = _user_features(residuals)
+        weights = dict.fromkeys(["intercept", *FEATURES], 0.0)
+        if size:
+            label = is_like().cast("double").alias("label")
+            examples = materialize(_with_user(residuals, users, leave_out=True).select(label, *FEATURES))
+            assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+            fitted = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(assembled)
+            weights = dict(zip(weights, [fitted.intercept, *fitted.coefficients.toArray().tolist()]))
+        return cls(movies, users, mean, weights)
 
     def save(self, path: str) -> None:
-        row = self.users.sparkSession.range(1, numPartitions=1).select(
-            *(F.lit(value).alias(name) for name, value in {"mean": self.mean, **self.weights}.items())
-        )
-        publish_all({**{name: getattr(self, name) for name in _TABLES}, "weights": row}, path)
+        weights = single_row(self.users.sparkSession, {"mean": self.mean, **self.weights})
+        publish_all({"movies": self.movies, "users": self.users, "weights": weights}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LikeModel:
         tables = read_all(spark, path)
-        weights = tables.pop("weights").first().asDict()
-        return cls(**tables, mean=weights.pop("mean"), weights=weights)
+        weights = tables["weights"].first().asDict()
+        return cls(tables["movies"], tables["users"], weights.pop("mean"), weights)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``probability`` to distinct pairs. Unknown users and movies get neutral features."""
-        features = self._with_user(_with_movie(pairs, self.movies, self.mean, own=0), own=0)
+        """Add ``probability`` to user-movie pairs. Unknown users and movies get neutral features."""
+        features = _with_user(_with_movie(pairs, self.movies, self.mean), self.users)
         margin = sum((F.col(name) * self.weights[name] for name in FEATURES), F.lit(self.weights["intercept"]))
         return features.select(*pairs.columns, (1 / (1 + F.exp(-margin))).alias("probability"))
 
-    def _with_user(self, rows: DataFrame, own: int) -> DataFrame:
-        """Add ``user_bias`` and ``genre_affinity``: how much more the user gives this movie's genres."""
-        biased = materialize(
-            salted_join(rows, self.users, "user_id", "left").selectExpr(
-                *rows.columns, f"coalesce((user_total - residual) / (user_n - {own} + {DAMPING}), 0) AS user_bias"
-            )
-        )
-        others = f"(taste_n - {own})"
-        affinity = f"(taste_total - residual - {others} * user_bias) / ({others} + {DAMPING})"
-        kept = [column for column in biased.columns if column not in (*PAIR, "labels")]
-        by_genre = biased.selectExpr(*PAIR, *kept, "explode_outer(labels) AS genre")
-        return (
-            salted_join(by_genre, self.tastes, ["user_id", "genre"], "left")
-            .groupBy(*PAIR)
-            .agg(
-                *(F.first(column).alias(column) for column in kept),
-                F.expr(f"avg(coalesce({affinity}, 0)) AS genre_affinity"),
-            )
-        )
-
-
-def _total_and_count(value: str, prefix: str) -> list:
-    return [F.expr(f"sum({value}) AS {prefix}_total"), F.expr(f"count(*) AS {prefix}_n")]
 
+def _with_movie(rows: DataFrame, movies: DataFrame, mean: float, leave_out: bool = False) -> DataFrame:
+    """Add the movie's features. With ``leave_out``, each row's rating is part of the sums and is taken out.
 
-def _with_movie(rows: DataFrame, movies: DataFrame, mean: float, own: int) -> DataFrame:
-    """Add the movie's features. With ``own`` 1, each row's rating is part of the sums and is taken out."""
-    deviation = f"(rating - {mean}D)" if own else "0D"
+    The ``residual`` is then what the rating adds to its user's sums; otherwise it is zero.
+    """
+    own, deviation = (1, f"(rating - {mean}D)") if leave_out else (0, "0D")
     return salted_join(rows, movies, "movie_id", "left").selectExpr(
         *rows.columns,
-        "labels",
+        "coalesce(labels, array()) AS labels",
         "coalesce(genre_bias, 0) AS genre_bias",
         "coalesce(cast_bias, 0) AS cast_bias",
         f"coalesce((movie_total - {deviation}) / (movie_n - {own} + {DAMPING}), 0) AS movie_bias",
@@ -119,6 +84,36 @@ def _with_movie(rows: DataFrame, movies: DataFrame, mean: float, own: int) -> Da
     )
 
 
+def _with_user(rows: DataFrame, users: DataFrame, leave_out: bool = False) -> DataFrame:
+    """Add ``user_bias`` and ``genre_affinity``: how much more than usual the user gives this movie's genres."""
+    own = int(leave_out)
+    bias = f"coalesce((user_total - residual) / (user_n - {own} + {DAMPING}), 0)"
+    others = f"(tastes[genre].taste_n - {own})"
+    affinity = f"(tastes[genre].taste_total - residual - {others} * user_bias) / ({others} + {DAMPING})"
+    total = f"aggregate(labels, 0D, (so_far, genre) -> so_far + coalesce({affinity}, 0))"
+    return (
+        salted_join(rows, users, "user_id", "left")
+        .withColumn("user_bias", F.expr(bias))
+        .withColumn("genre_affinity", F.expr(f"{total} / greatest(size(labels), 1)"))
+    )
+
+
+def _total_and_count(value: str, prefix: str) -> list[Column]:
+    return [F.expr(f"sum({value}) AS {prefix}_total"), F.expr(f"count(*) AS {prefix}_n")]
+
+
+def _user_features(residuals: DataFrame) -> DataFrame:
+    # No label is empty, so the empty one can stand for all of a user's ratings.
+    by_genre = residuals.selectExpr("user_id", "explode(array_append(labels, '')) AS genre", "residual")
+    return materialize(
+        by_genre.groupBy("user_id", "genre")
+        .agg(F.struct(*_total_and_count("residual", "taste")).alias("sums"))
+        .groupBy("user_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(genre, sums))) AS tastes"))
+        .selectExpr("user_id", "tastes[''].taste_total AS user_total", "tastes[''].taste_n AS user_n", "tastes")
+    )
+
+
 def _movie_features(train: DataFrame, catalogue: DataFrame, credits: DataFrame, mean: float) -> DataFrame:
     sums = materialize(train.groupBy("movie_id").agg(*_total_and_count(f"rating - {mean}D", "movie")))
     labels = catalogue.select("movie_id", genre_labels().alias("labels"))

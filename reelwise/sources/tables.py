@@ -15,6 +15,7 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.session import estimated_bytes, run_together
 from reelwise.sources.files import list_names, touch
@@ -204,3 +205,8 @@ def read_all(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The tables of the latest :func:`publish_all` to ``path``, by name."""
     folder = Table(spark, path).folder()
     return {name: spark.read.parquet(f"{folder}/{name}") for name in list_names(spark, folder)}
+
+
+def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    """A table of one row, for publishing a model's settings beside its tables."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
