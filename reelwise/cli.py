@@ -26,6 +26,12 @@ from reelwise.streaming import launch
 
 Results = dict[str, DataFrame]
 
+# Results are printed in the order of those of these columns that they have: first whose list, then the place.
+DISPLAY_ORDER = (
+    *("table_name", "file_name", "section", "chart", "genre", "month_start", "period_start"),
+    *("request_id", "user_id", "seed_id", "rank", "position", "line_no"),
+)
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)`` in :mod:`reelwise.queries`."""
@@ -176,5 +182,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     for name, rows in results.items():
         print(name)
-        rows.orderBy(*rows.columns[:2]).show(args.show, truncate=False)
+        order = [column for column in DISPLAY_ORDER if column in rows.columns] or rows.columns[:1]
+        rows.orderBy(*order).show(args.show, truncate=False)
     return 0

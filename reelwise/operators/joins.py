@@ -7,17 +7,19 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType, StringType, StructField, StructType
 
 from reelwise.functions.scores import hash_bucket
 from reelwise.session import broadcast_limit, estimated_bytes, run_together, shuffle_partitions, task_slots
 from reelwise.sources.files import materialize
 
+# Work is cut no finer than this.
 MIN_ROWS_PER_SALT = 10_000
 MIN_BYTES_PER_TASK = 1 << 20
+MAX_TASKS_PER_SLOT = 16
 
 TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -47,6 +49,16 @@ def _field_bytes(field: StructField) -> str:
     return "8L"
 
 
+def salt(frame: DataFrame, n_salts: int | Column) -> Column:
+    """A number below ``n_salts`` that deals out the rows of ``frame``, the same way when a task is retried.
+
+    The partition is hashed in, so that even exact copies of a row are parted. Floats are left out, because a
+    recomputed sum can differ in its last bits.
+    """
+    stable = [field.name for field in frame.schema if isinstance(field.dataType, (IntegralType, StringType))]
+    return hash_bucket(n_salts, F.spark_partition_id(), *stable)
+
+
 def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join where any key may hold a large part of ``large``.
 
@@ -54,8 +66,6 @@ def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how
     ``large`` is not shuffled. Otherwise the rows of each hot key are dealt over as many salts as they need,
     and only the matching rows of ``other`` are repeated. A key is hot above a quarter of an average
     partition, which bounds the broadcast list of hot keys to four per shuffle partition.
-
-    Exact copies of a row share a salt; reduce them before the join, or leave them to adaptive execution.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(other):
@@ -67,7 +77,7 @@ def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how
     hot = F.broadcast(materialize(counts.select(*keys, n_salts.alias("_salts")).where("_salts > 1")))
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = large.join(hot, keys, "left").withColumn("_salt", hash_bucket(salts, *large.columns))
+    dealt = large.join(hot, keys, "left").withColumn("_salt", salt(large, salts))
     repeated = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
@@ -103,11 +113,18 @@ def tile_grid(
     along_row = F.sequence(first, first + (width - 1))
     down_column = F.sequence(hash_bucket(width, right.columns[0]), F.lit(height * width - 1), F.lit(width))
     return (
-        left.withColumn("_tile", F.explode(along_row)).repartitionById(height * width, "_tile"),
-        right.withColumn("_tile", F.explode(down_column)).repartitionById(height * width, "_tile"),
+        by_tile(left.withColumn("_tile", F.explode(along_row)), height * width),
+        by_tile(right.withColumn("_tile", F.explode(down_column)), height * width),
     )
 
 
+def by_tile(frame: DataFrame, n_tiles: int) -> DataFrame:
+    """Deal the tiles, numbered from 0 in ``_tile``, evenly over tasks; hashing them would let some collide."""
+    spark = frame.sparkSession
+    n_tasks = max(shuffle_partitions(spark), MAX_TASKS_PER_SLOT * task_slots(spark))
+    return frame.repartitionById(min(n_tiles, n_tasks), "_tile")
+
+
 def map_tiles(left: DataFrame, right: DataFrame, search: TileFunction, schema: str) -> DataFrame:
     """Run ``search`` on the two sides of every ``_tile`` that has rows on both."""
     empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()

@@ -9,8 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import hash_bucket
-from reelwise.operators.joins import salted_join
+from reelwise.operators.joins import salt, salted_join
 from reelwise.session import shuffle_partitions
 from reelwise.sources.files import materialize
 
@@ -45,13 +44,13 @@ def top_k_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int)
         return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
     spark = frame.sparkSession
-    n_tasks, salt = shuffle_partitions(spark), None
+    n_tasks, part = shuffle_partitions(spark), None
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = hash_bucket(n_tasks, *frame.columns)
+        part = salt(frame, n_tasks)
     elif k * n_tasks > MAX_ROWS_PER_GROUP:
-        salt = F.spark_partition_id() % math.isqrt(n_tasks)
-    if salt is not None:
-        frame = cut(frame.withColumn("_salt", salt), *keys, "_salt").drop("rank", "_salt")
+        part = F.spark_partition_id() % math.isqrt(n_tasks)
+    if part is not None:
+        frame = cut(frame.withColumn("_part", part), *keys, "_part").drop("rank", "_part")
     return cut(frame, *keys)
 
 

@@ -78,7 +78,7 @@ def rated_pairs(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame
     """The distinct pairs with any row at all, valid or not, for everyone or for the given users."""
     pairs = ratings.select(*PAIR).dropna()
     if users is not None:
-        pairs = pairs.join(users.select("user_id"), "user_id", "left_semi")
+        pairs = salted_join(pairs, users.select("user_id"), "user_id", "left_semi")
     return pairs.distinct()
 
 

@@ -47,7 +47,7 @@ def stand_ins(
     """
     seeds = find_seeds(requests, movies).drop("query_text")
     wanted = seeds.selectExpr("seed_id AS movie_id").dropna().distinct()
-    fans = materialize(proxy_users(ratings.join(wanted, "movie_id", "left_semi"), min_rating))
+    fans = materialize(proxy_users(salted_join(ratings, wanted, "movie_id", "left_semi"), min_rating))
     n_rated = in_catalogue(rated_pairs(ratings, fans), movies).groupBy("user_id").count()
     chosen = materialize(fans.join(n_rated, "user_id").selectExpr("movie_id AS seed_id", "user_id", "count"))
     status = (

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import TileFunction, map_tiles, spread
+from reelwise.operators.joins import TileFunction, by_tile, map_tiles, spread
 from reelwise.session import task_slots
 
 # No packed history is longer than this. Each model has an exact way for the users beyond it.
@@ -49,4 +49,4 @@ def map_seats(
     keys = [column for column in histories.columns if column not in ("movie_ids", "ratings")]
     guests = spread(seats.select("_tile", *keys), *keys).distinct()
     sent = histories.join(guests.hint("shuffle_hash"), keys)
-    return map_tiles(seats.repartitionById(n_tiles, "_tile"), sent.repartitionById(n_tiles, "_tile"), search, schema)
+    return map_tiles(by_tile(seats, n_tiles), by_tile(sent, n_tiles), search, schema)

@@ -6,7 +6,7 @@ These readers stop at a wrong header or a malformed value. For deliveries that m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.session import run_together
@@ -21,6 +21,9 @@ RATING_FIELDS = {
     "timestamp": ("rated_at", "long"),
 }
 
+# What exporters write in place of a missing number.
+MISSING_NUMBERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+
 Fields = dict[str, tuple[str, str]]
 
 # Quotes are doubled rather than backslashed, and white space belongs to the value.
@@ -28,7 +31,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalogue file or folder. Only empty fields are null, so a title ``NA`` stays text."""
+    """Read a catalogue file or folder. Text is null only where it is empty, so a title ``NA`` stays text."""
     require_inputs(spark, path)
     return _read(spark, path, MOVIE_FIELDS, multi_line=_has_quoted_line_break(spark, path))
 
@@ -66,9 +69,19 @@ def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
 
 
 def _read(spark: SparkSession, path: str, fields: Fields, multi_line: bool) -> DataFrame:
-    schema = ", ".join(f"`{header}` {kind}" for header, (_, kind) in fields.items())
+    schema = ", ".join(f"`{header}` string" for header in fields)
     rows = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
-    return rows.toDF(*(column for column, _ in fields.values()))
+    return rows.select(*(_typed(header, kind).alias(column) for header, (column, kind) in fields.items()))
+
+
+def _typed(header: str, kind: str) -> Column:
+    """A field as its type. Tools that hold nulls as floats write whole numbers as ``7.0``, so that passes too."""
+    text = F.col(header)
+    if kind == "string":
+        return text
+    complaint = F.raise_error(F.concat(F.lit(f"Not a number in column {header}: "), text))
+    unusual = F.coalesce(F.regexp_replace(text, r"\.0+\z", "").try_cast(kind), complaint)
+    return F.coalesce(text.try_cast(kind), F.when(~F.trim(text).isin(*MISSING_NUMBERS), unusual))
 
 
 def _write(frame: DataFrame, path: str, fields: Fields) -> None:

@@ -23,8 +23,10 @@ def test_salted_join_equals_a_plain_join(spark, no_broadcast, how):
     assert_rows(salted_join(large, other, "key", how), large.join(other, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key(spark, no_broadcast, many_partitions):
-    joined = salted_join(table(spark, "key long, value long", SKEWED), table(spark, "key long", [(0,)]), "key")
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "exact copies"])
+def test_salted_join_spreads_a_hot_key(spark, no_broadcast, many_partitions, value):
+    large = spark.range(600, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key", f"{value} AS value")
+    joined = salted_join(large, table(spark, "key long", [(0,)]), "key")
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < per_task.total() / 2
 

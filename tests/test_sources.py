@@ -24,16 +24,30 @@ def test_odd_rows_survive_export_and_import(spark, odd_dir, tmp_path):
     assert_matches_sql(ratings, odd_dir, "FROM ratings")
 
 
+def test_numbers_as_other_tools_write_them(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text(f"\ufeff{HEADER}\r\n7.0,NA,nan,null\r\n\r\n 8,9,N/A,nan\r\n", newline="")
+    expected = [(7, None, float("nan"), None), (8, 9, None, None)]
+    assert_rows(csv_files.read_ratings(spark, f"{tmp_path}/ratings.csv"), expected)
+
+
 def test_all_missing_files_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="movies.csv, .*ratings.csv"):
         csv_files.load_dataset(spark, f"{tmp_path}/movies.csv", f"{tmp_path}/ratings.csv")
 
 
-# Both files are corrupted on purpose.
-@pytest.mark.parametrize("text", ["movieId,userId,rating,timestamp\n1,2,3,4", f"{HEADER}\n1,2,great,4"])
-def test_the_strict_reader_stops_at_a_bad_file(spark, tmp_path, text):
+# These files are corrupted on purpose.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("movieId,userId,rating,timestamp\n1,2,3,4", "FAILED_READ_FILE"),
+        (f"{HEADER}\n1,2,3,4,5", "FAILED_READ_FILE"),
+        (f"{HEADER}\n1,2,great,4", "Not a number in column rating: great"),
+        (f"{HEADER}\n1.5,2,3,4", "Not a number in column userId: 1.5"),
+    ],
+)
+def test_the_strict_reader_stops_at_a_bad_file(spark, tmp_path, text, complaint):
     (tmp_path / "ratings.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=complaint):
         csv_files.read_ratings(spark, f"{tmp_path}/ratings.csv").collect()
 
 
