@@ -13,7 +13,8 @@ NO_GENRES = "(no genres listed)"
 # A term is a run of two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# The only English stop word that occurs in genre labels. Pass a full list to model free text.
+# The only English stop word that occurs in genre labels. To model free text, pass a full list instead, such
+# as Spark ML's StopWordsRemover.loadDefaultStopWords("english").
 GENRE_STOP_WORDS = ("no",)
 
 

@@ -12,6 +12,7 @@ from reelwise.functions.scores import hash_bucket, highest, on_scale
 from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR, in_catalogue, likes, most_rated_movie_per_user, rated_pairs
+from reelwise.session import run_together
 from reelwise.sources.files import materialize, materialize_all
 
 # A node with more links than this has them dealt over several tasks.
@@ -45,8 +46,8 @@ class Graph:
         self._by_side = {side: self._partitioned(side, table) for side, table in zip(PAIR, degrees)}
 
     def __enter__(self) -> Graph:
-        for links in self._by_side.values():
-            links.persist()
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        run_together(self.links.sparkSession, *(links.persist().count for links in self._by_side.values()))
         return self
 
     def __exit__(self, *_: object) -> None:

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType, StringType, StructField, StructType
 
 from reelwise.functions.scores import hash_bucket
-from reelwise.session import broadcast_limit, estimated_bytes, run_together, shuffle_partitions, task_slots
+from reelwise.session import broadcast_limit, estimated_bytes, shuffle_partitions, task_slots
 from reelwise.sources.files import materialize
 
 # Work is cut no finer than this.
 MIN_ROWS_PER_SALT = 10_000
 MIN_BYTES_PER_TASK = 1 << 20
-MAX_TASKS_PER_SLOT = 16
-
-TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -90,51 +84,3 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     spark = frame.sparkSession
     by_size = min(shuffle_partitions(spark), estimated_bytes(frame) // MIN_BYTES_PER_TASK)
     return frame.repartition(max(task_slots(spark), by_size), *keys)
-
-
-def tile_grid(
-    left: DataFrame, right: DataFrame, block_rows: tuple[int, int], sizes: tuple[int, int] | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Cut both sides into blocks of about ``block_rows``, and send each two blocks to one ``_tile``.
-
-    Rows are dealt by the hash of their first column, which should be unique. The sides are counted first,
-    unless upper bounds on their ``sizes`` are known.
-    """
-    slots = task_slots(left.sparkSession)
-    n_left, n_right = sizes or run_together(left.sparkSession, left.count, right.count)
-    height = max(1, math.ceil(n_left / block_rows[0]))
-    width = max(1, math.ceil(n_right / block_rows[1]))
-    if n_left >= n_right:
-        height = max(height, math.ceil(slots / width))
-    else:
-        width = max(width, math.ceil(slots / height))
-
-    first = hash_bucket(height, left.columns[0]) * width
-    along_row = F.sequence(first, first + (width - 1))
-    down_column = F.sequence(hash_bucket(width, right.columns[0]), F.lit(height * width - 1), F.lit(width))
-    return (
-        by_tile(left.withColumn("_tile", F.explode(along_row)), height * width),
-        by_tile(right.withColumn("_tile", F.explode(down_column)), height * width),
-    )
-
-
-def by_tile(frame: DataFrame, n_tiles: int) -> DataFrame:
-    """Deal the tiles, numbered from 0 in ``_tile``, evenly over tasks; hashing them would let some collide."""
-    spark = frame.sparkSession
-    n_tasks = max(shuffle_partitions(spark), MAX_TASKS_PER_SLOT * task_slots(spark))
-    return frame.repartitionById(min(n_tiles, n_tasks), "_tile")
-
-
-def map_tiles(left: DataFrame, right: DataFrame, search: TileFunction, schema: str) -> DataFrame:
-    """Run ``search`` on the two sides of every ``_tile`` that has rows on both."""
-    empty = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
-
-    def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        if not (left_rows.num_rows and right_rows.num_rows):
-            return empty
-        found = search(left_rows, right_rows)
-        return found.select(empty.column_names).cast(empty.schema) if found.num_rows else empty
-
-    # Fresh column names keep the sides apart when both derive from one table.
-    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
-    return left.groupBy("_tile").cogroup(right.groupBy("_tile")).applyInArrow(run, schema)

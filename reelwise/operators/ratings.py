@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import LIKE_RATING, SEED, TEST_PERCENT, finite, is_held_out, is_like, on_scale
-from reelwise.operators.joins import salted_join, tile_grid
+from reelwise.operators.joins import salted_join
 from reelwise.operators.ranking import with_position
+from reelwise.operators.tiles import tile_grid
 from reelwise.sources.files import materialize
 
 PAIR = ["user_id", "movie_id"]

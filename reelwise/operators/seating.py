@@ -13,7 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import TileFunction, by_tile, map_tiles, spread
+from reelwise.operators.joins import spread
+from reelwise.operators.tiles import TileFunction, by_tile, map_tiles
 from reelwise.session import task_slots
 
 # No packed history is longer than this. Each model has an exact way for the users beyond it.

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, levels, to_table
-from reelwise.operators.joins import map_tiles, tile_grid
+from reelwise.operators.tiles import map_tiles, tile_grid
 
 # Probes and groups in one tile.
 BLOCK_ROWS = (65_536, 4096)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from reelwise.functions.matching import closest_titles, match_ratio
 from reelwise.functions.scores import highest
 from reelwise.functions.text import character_grams, has_text, strip_space
-from reelwise.operators.joins import map_tiles, salted_join, spread, tile_grid
+from reelwise.operators.joins import salted_join, spread
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
-from reelwise.sources.files import materialize
+from reelwise.operators.tiles import map_tiles, tile_grid
+from reelwise.sources.files import materialize, materialize_all
 
 # The lowest ratio at which a title counts as the one meant.
 MATCH_CUTOFF = 0.6
@@ -89,9 +90,7 @@ def approx_match_titles(requests: DataFrame, movies: DataFrame, cutoff: float =
     return _resolve(requests, movies, lambda texts, titles: _probe_index(texts, titles, cutoff))
 
 
-def _resolve(
-    requests: DataFrame, movies: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+def _resolve(requests: DataFrame, movies: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Match each distinct text once: by equality if possible, and otherwise by ``search``."""
     titles = materialize(distinct_titles(movies).drop("n_movies"))
     cleaned = clean_requests(requests)
@@ -106,6 +105,8 @@ def _resolve(
 
 
 def _screen(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
+    """``(cleaned, ratio, title)`` of each text's best title in every tile, where one reaches ``cutoff``."""
+
     def search(text_rows: pa.Table, title_rows: pa.Table) -> pa.Table:
         found = closest_titles(text_rows["cleaned"].to_pylist(), title_rows["title"].to_pylist(), cutoff)
         return pa.table(dict(zip(["cleaned", "ratio", "title"], zip(*found))))
@@ -114,37 +115,45 @@ def _screen(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
 
 
 def _probe_index(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
-    def grams(frame: DataFrame, text: str, key: str) -> DataFrame:
-        padded = F.concat(F.lit(" "), text, F.lit(" "))
-        return (
-            spread(frame, text)
-            .select(F.xxhash64(text).alias(key), F.length(text).alias(f"{text}_length"), padded.alias("padded"))
-            .withColumn("gram", F.explode(character_grams(F.col("padded"), GRAM_SIZES)))
-            .select(key, f"{text}_length", F.xxhash64("gram").alias("gram"))
-        )
-
-    # A common substring says little, so it lists only its shortest titles, which it makes up most of.
-    postings = materialize(grams(titles, "title", "title_key"))
-    index = top_k_per_group(postings, ["gram"], ["title_length", "title_key"], TITLES_PER_GRAM).drop("rank")
-    known = salted_join(grams(texts, "cleaned", "text_key"), postings.groupBy("gram").count(), "gram")
-    probes = top_k_per_group(known, ["text_key"], ["count", "gram"], GRAMS_PER_TEXT).drop("rank")
-    evidence = (
-        salted_join(probes, materialize(index), "gram")
-        .groupBy("text_key", "title_key")
-        .agg(F.expr("sum(1 / ln(2 + count) / (title_length + cleaned_length)) AS evidence"))
-    )
-    candidates = top_k_per_group(evidence, ["text_key"], [highest("evidence"), "title_key"], TITLES_PER_TEXT)
+    """``(cleaned, title, ratio)`` of the proposed pairs that reach ``cutoff``."""
 
     @F.arrow_udf("double")
     def ratios(title: pa.Array, text: pa.Array) -> pa.Array:
         return pa.array(map(match_ratio, title.to_pylist(), text.to_pylist()), pa.float64())
 
-    pairs = candidates.join(texts.withColumn("text_key", F.xxhash64("cleaned")), "text_key").join(
-        titles.withColumn("title_key", F.xxhash64("title")), "title_key"
-    )
     reachable = f"2 * least(length(title), length(cleaned)) / (length(title) + length(cleaned)) >= {cutoff}D"
+    pairs = spread(_propose(texts, titles).where(reachable), "cleaned")
+    # Declared non-deterministic only so that the filter does not make Spark compute each ratio twice.
+    return pairs.withColumn("ratio", ratios.asNondeterministic()("title", "cleaned")).where(F.col("ratio") >= cutoff)
+
+
+def _propose(texts: DataFrame, titles: DataFrame) -> DataFrame:
+    """``(cleaned, title)``: for each text, the titles that share most of its rarest substrings for their length."""
+    texts = texts.withColumn("text_key", F.xxhash64("cleaned"))
+    titles = titles.withColumn("title_key", F.xxhash64("title"))
+    postings = materialize(_grams(titles, "title", "title_key"))
+    # A common substring says little, so it lists only its shortest titles, of which it makes up the most.
+    index, frequencies = materialize_all(
+        top_k_per_group(postings, ["gram"], ["title_length", "title_key"], TITLES_PER_GRAM).drop("rank"),
+        postings.groupBy("gram").agg(F.count("*").alias("n_titles")),
+    )
+    known = salted_join(_grams(texts, "cleaned", "text_key"), frequencies, "gram")
+    probes = top_k_per_group(known, ["text_key"], ["n_titles", "gram"], GRAMS_PER_TEXT).drop("rank")
+    evidence = (
+        salted_join(probes, index, "gram")
+        .groupBy("text_key", "title_key")
+        .agg(F.expr("sum(1 / ln(2 + n_titles) / (title_length + cleaned_length)) AS evidence"))
+    )
+    best = top_k_per_group(evidence, ["text_key"], [highest("evidence"), "title_key"], TITLES_PER_TEXT)
+    return best.join(texts, "text_key").join(titles, "title_key").select("cleaned", "title")
+
+
+def _grams(frame: DataFrame, text: str, key: str) -> DataFrame:
+    """A row for each distinct substring of each whole text, hashed, with the text's key and length."""
+    substrings = F.explode(character_grams(F.concat(F.lit(" "), text, F.lit(" ")), GRAM_SIZES))
     return (
-        spread(pairs.select("cleaned", "title").where(reachable), "cleaned")
-        .withColumn("ratio", ratios.asNondeterministic()("title", "cleaned"))
-        .where(F.col("ratio") >= cutoff)
+        spread(frame, key)
+        .withColumn(f"{text}_length", F.length(text))
+        .select(key, f"{text}_length", substrings.alias("gram"))
+        .withColumn("gram", F.xxhash64("gram"))
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, matrix, to_table
 from reelwise.functions.scores import hash_bucket
-from reelwise.operators.joins import map_tiles, salted_join, spread, tile_grid
+from reelwise.operators.joins import salted_join, spread
 from reelwise.operators.ranking import top_k_per_group
+from reelwise.operators.tiles import map_tiles, tile_grid
 from reelwise.session import run_together
 from reelwise.sources.files import materialize, materialize_all
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators import profiling
 from reelwise.session import run_together
 from reelwise.sources.csv_files import load_dataset
+from reelwise.sources.files import materialize
 from reelwise.sources.tables import publish_all
 
 
@@ -14,7 +15,9 @@ def explore(spark: SparkSession, movies_csv: str, ratings_csv: str, output: str)
     """Publish and return two previews, the ``columns`` and ``numeric`` profiles, and the ``report``."""
     movies, ratings = load_dataset(spark, movies_csv, ratings_csv)
     tables = {"movies": movies, "ratings": ratings}
-    numeric, report = run_together(spark, lambda: profiling.describe(tables), lambda: profiling.report(ratings, movies))
+    numeric, report = run_together(
+        spark, lambda: profiling.describe(tables), lambda: materialize(profiling.report(ratings, movies))
+    )
     results = {
         "movies_preview": profiling.preview(movies),
         "ratings_preview": profiling.preview(ratings),

@@ -166,11 +166,12 @@ similar_lists AS (
 def user_neighbors(pairs: str) -> str:
     """user_cosines, neighbors (ranked) and estimates for a table of user-movie pairs. Follows ``SPLIT``."""
     return f"""
+asking AS MATERIALIZED (FROM train WHERE user_id IN (SELECT user_id FROM {pairs})),
 user_cosines AS (
     SELECT a.user_id, b.user_id AS neighbor_id,
            sum(a.rating * b.rating) / sqrt(sum(a.rating * a.rating) * sum(b.rating * b.rating)) AS similarity,
            count(*) AS support
-    FROM train a JOIN train b USING (movie_id) WHERE a.user_id IN (SELECT user_id FROM {pairs}) GROUP BY ALL),
+    FROM asking a JOIN train b USING (movie_id) GROUP BY ALL),
 neighbors AS (
     SELECT p.user_id, p.movie_id, similarity, t.rating, {rank("p.user_id, p.movie_id", "similarity", "neighbor_id")}
     FROM {pairs} p JOIN train t USING (movie_id)

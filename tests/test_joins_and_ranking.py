@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.operators import ranking
-from reelwise.operators.joins import fits_broadcast, salted_join, tile_grid
+from reelwise.operators.joins import fits_broadcast, salted_join
+from reelwise.operators.tiles import tile_grid
 from reelwise.session import broadcast_limit
 from tests.support import assert_rows, rows_of, table
 
