@@ -55,6 +55,11 @@ def lopsided_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("lopsided"), **lopsided_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(), []))
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make every table count as too large to broadcast, and small keys as hot."""
