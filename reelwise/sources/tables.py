@@ -54,6 +54,7 @@ class Table:
         return [Commit(*name.split("-", 2)) for name in list_names(self.spark, f"{self.path}/_commits")]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.commits())
 
     def has(self, label: str) -> bool:

@@ -29,6 +29,8 @@ class ContentAnswers:
         n: int = LIST_LENGTH,
         interval: str | None = None,
     ) -> StreamingQuery:
+        """Answer a stream of requests from a model fitted on ``movies``."""
+
         def answer(batch: DataFrame, number: int) -> None:
             seeds = find_seeds(batch, movies)
             self.not_found.append(seeds.where("seed_id IS NULL").drop("seed_id"), batch_label(number))
@@ -37,6 +39,7 @@ class ContentAnswers:
         return start_batches(requests, self.output, answer, interval)
 
     def read(self) -> DataFrame:
+        """``(request_id, rank, seed_id, movie_id, title, similarity_score)`` of all requests so far."""
         return self.answers.read()
 
 
@@ -50,6 +53,8 @@ class CollaborativeAnswers:
     def start(
         self, requests: DataFrame, recommender: NeighborRecommender, n: int = LIST_LENGTH, interval: str | None = None
     ) -> StreamingQuery:
+        """Answer a stream of requests from a trained recommender."""
+
         def answer(batch: DataFrame, number: int) -> None:
             asked = stand_ins(batch, recommender.ratings, recommender.movies)
             self.answers.append(recommender.for_requests(asked, n), batch_label(number))
@@ -57,4 +62,5 @@ class CollaborativeAnswers:
         return start_batches(requests, self.output, answer, interval)
 
     def read(self) -> DataFrame:
+        """``(request_id, rank, status, user_id, movie_id, title, estimate)`` of all requests so far."""
         return self.answers.read()

@@ -30,6 +30,8 @@ class ViewingHistory:
         self.history = KeyedTable(spark, f"{output}/history", PAIR, viewing.merge_histories)
 
     def start(self, viewings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of plays, counting each ``view_id`` once."""
+
         def merge(plays: DataFrame, number: int) -> None:
             self.history.append(viewing.as_history(plays), batch_label(number))
 
@@ -37,6 +39,7 @@ class ViewingHistory:
         return start_batches(viewings.dropna(subset=PAIR).dropDuplicates(["view_id"]), self.output, merge, interval)
 
     def read(self) -> DataFrame:
+        """One row per user and movie played so far."""
         return self.history.read()
 
 
@@ -85,6 +88,7 @@ class TrendingMovies:
         return start_batches(distinct_plays, self.output, chart, interval)
 
     def read(self) -> DataFrame:
+        """The chart of every week with plays."""
         return self.charts.read().select("period_start", "rank", "movie_id", "title", "n_plays")
 
 
@@ -102,6 +106,7 @@ class PlayVerdicts:
         self.links = newest_rows_table(spark, f"{output}/links", "view_id")
 
     def start(self, viewings: DataFrame, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of plays and a stream of rating changes."""
         plays = viewings.select("view_id", *PAIR, "viewed_at").dropna()
         verdicts = live_ratings(valid_rating_changes(changes)).dropna()
 
@@ -116,6 +121,7 @@ class PlayVerdicts:
         return start_batches(plays.unionByName(verdicts, allowMissingColumns=True), self.output, link, interval)
 
     def read(self) -> DataFrame:
+        """Every play so far with its rating, or with nulls while it has none."""
         return self.links.read().select("view_id", *PAIR, "change_id", "rating")
 
 
@@ -130,6 +136,8 @@ class BecauseYouWatched:
     def start(
         self, viewings: DataFrame, model: GenreModel, n: int = LIST_LENGTH, interval: str | None = None
     ) -> StreamingQuery:
+        """Follow a stream of plays. Only those of the model's movies count."""
+
         def refresh(plays: DataFrame, number: int) -> None:
             added = self.seen.append(in_catalogue(plays, model.members), batch_label(number))
             viewers = added.select("user_id").distinct()
@@ -142,4 +150,5 @@ class BecauseYouWatched:
         return start_batches(plays, self.output, refresh, interval)
 
     def read(self) -> DataFrame:
+        """Every viewer's current list."""
         return self.lists.read().select("user_id", "rank", "seed_id", "movie_id", "similarity")
