@@ -2,34 +2,48 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType, StringType, StructField, StructType
 
 from reelwise.functions.scores import hash_bucket
-from reelwise.session import broadcast_limit, estimated_bytes, shuffle_partitions, task_slots
+from reelwise.session import broadcast_limit, estimated_bytes, plan_steps, shuffle_partitions, task_slots
 from reelwise.sources.files import materialize
 
 # Work is cut no finer than this.
 MIN_ROWS_PER_SALT = 10_000
 MIN_BYTES_PER_TASK = 1 << 20
 
+# A frame made of these steps has a known size, and one with the further ones is still cheap to read twice.
+_SIZED_STEPS = {"Relation", "LocalRelation", "Range", "Project", "Union"}
+_CHEAP_STEPS = _SIZED_STEPS | {"Filter", "Generate"}
+
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame itself if it only reads stored tables row by row, and otherwise a stored copy."""
+    return frame if plan_steps(frame) <= _CHEAP_STEPS else materialize(frame)
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's broadcast threshold: by Spark's estimate, or else by measuring."""
+    """Whether ``frame`` is within the session's broadcast threshold. It is measured only if its size is unknown."""
     limit = broadcast_limit(frame.sparkSession)
-    if limit < 0:
-        return False
     if estimated_bytes(frame) <= limit:
         return True
+    if limit < 0 or plan_steps(frame) <= _SIZED_STEPS:
+        return False
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
     return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
@@ -49,31 +63,56 @@ def salt(frame: DataFrame, n_salts: int | Column) -> Column:
     The partition is hashed in, so that even exact copies of a row are parted. Floats are left out, because a
     recomputed sum can differ in its last bits.
     """
-    stable = [field.name for field in frame.schema if isinstance(field.dataType, (IntegralType, StringType))]
+    stable = [f"`{field.name}`" for field in frame.schema if _is_stable(field)]
     return hash_bucket(n_salts, F.spark_partition_id(), *stable)
 
 
+def _is_stable(field: StructField) -> bool:
+    kind = field.dataType
+    return all(map(_is_stable, kind)) if isinstance(kind, StructType) else isinstance(kind, (IntegralType, StringType))
+
+
 def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join where any key may hold a large part of ``large``.
 
     ``other`` may have to be measured first, so it should be cheap to read twice. If it fits, it is broadcast and
-    ``large`` is not shuffled. Otherwise the rows of each hot key are dealt over as many salts as they need,
-    and only the matching rows of ``other`` are repeated. A key is hot above a quarter of an average
-    partition, which bounds the broadcast list of hot keys to four per shuffle partition.
+    ``large`` is not shuffled. Otherwise the rows of each hot key are dealt over as many salts as they need, and
+    only the matching rows of ``other`` are repeated. Either way ``large`` is computed once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(other):
         return large.join(F.broadcast(other), keys, how)
 
-    counts = large.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    fair_share = counts.agg(F.sum("_rows")).scalar() / (4 * shuffle_partitions(large.sparkSession))
-    n_salts = F.ceil(F.col("_rows") / F.greatest(fair_share, F.lit(MIN_ROWS_PER_SALT))).cast("int")
-    hot = F.broadcast(materialize(counts.select(*keys, n_salts.alias("_salts")).where("_salts > 1")))
+    large = stored(large)
+    known = _known_hot_keys.setdefault(large, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _hot_keys(large, keys)
+    if not known[tuple(keys)]:
+        return large.join(other, keys, how)
+
+    listed = F.from_json(F.lit(json.dumps([*known[tuple(keys)].items()])), "array<array<long>>")
+    hot = large.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("_hot"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(large.schema[key].dataType) for key in keys))
+    salts = F.expr("int(coalesce(_hot[1], 1))")
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key_hash == F.col("_hot")[0], "left").withColumn("_salt", value).drop("_hot")
+
+    dealt, repeated = salted(large, salt(large, salts)), salted(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = large.join(hot, keys, "left").withColumn("_salt", salt(large, salts))
-    repeated = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+def _hot_keys(table: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hashes of a stored table's keys that need several salts, and how many.
+
+    Four keys per shuffle partition are listed at most, so no other key holds over a quarter of an average one.
+    """
+    if estimated_bytes(table) <= 8 * MIN_ROWS_PER_SALT:
+        return {}
+    n_listed = 4 * shuffle_partitions(table.sparkSession)
+    counts = table.groupBy(F.xxhash64(*keys)).count().where(f"count > {MIN_ROWS_PER_SALT}")
+    hottest = counts.orderBy(F.desc("count")).limit(n_listed).collect()
+    return {key_hash: min(math.ceil(n_rows / MIN_ROWS_PER_SALT), n_listed) for key_hash, n_rows in hottest}
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -56,6 +56,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def plan_steps(frame: DataFrame) -> set[str]:
+    """The kinds of step that Spark would take to compute a frame, such as ``Filter`` or ``Join``."""
+    return set(re.findall(r"^[ :+-]*(\w+)", frame._jdf.queryExecution().optimizedPlan().treeString(), re.MULTILINE))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps side by side, so that one's stragglers do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

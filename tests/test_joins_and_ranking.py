@@ -32,6 +32,20 @@ def test_salted_join_spreads_a_hot_key(spark, no_broadcast, many_partitions, val
     assert max(per_task.values()) < per_task.total() / 2
 
 
+def test_chained_salted_joins_compute_their_input_once(spark, no_broadcast):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    large = table(spark, "key long, value long", SKEWED).mapInArrow(counted, "key long, value long")
+    joined = salted_join(large, spark.range(17).toDF("key"), "key")
+    joined = salted_join(joined, spark.range(600).toDF("value"), "value")
+    assert joined.count() == 600 and evaluated.value == len(SKEWED)
+
+
 def test_a_broadcast_is_held_to_the_session_threshold(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64kb")
     try:
