@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import hash_bucket, highest, on_scale
+from reelwise.operators.components import connected_roots
 from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR, in_catalogue, likes, most_rated_movie_per_user, rated_pairs
 from reelwise.session import run_together
-from reelwise.sources.files import materialize, materialize_all
+from reelwise.sources.files import discard, materialize, materialize_all
 
 # A node with more links than this has them dealt over several tasks.
 LINKS_PER_SALT = 100_000
@@ -81,9 +81,11 @@ def rating_biases(ratings: DataFrame, sweeps: int = BIAS_SWEEPS) -> DataFrame:
             bias = f"sum(rating - {mean}D - bias) / ({BIAS_DAMPING[side]} + count(*)) AS bias"
             return received.groupBy(side).agg(F.count("*").alias("degree"), F.expr(bias))
 
-        received = graph.links.withColumn("bias", F.lit(0.0))
+        received, stale = graph.links.withColumn("bias", F.lit(0.0)), []
         for _ in range(sweeps):
             movies = materialize(refit(received, "movie_id"))
+            discard(*stale)
+            stale = [movies]
             users = refit(graph.send(movies, "movie_id"), "user_id")
             received = graph.send(users, "user_id")
         users = materialize(users)
@@ -138,7 +140,8 @@ def _walk(graph: Graph, starters: DataFrame, lanes: list[str], steps: int) -> Da
     restart = at_start(1 - WALK_ON)
     on_movies = materialize(step(at_start(1.0) if steps % 2 else restart, "user_id"))
     for _ in range((steps - 1) // 2):
-        on_movies = materialize(step(step(on_movies, "movie_id", restart), "user_id"))
+        previous, on_movies = on_movies, materialize(step(step(on_movies, "movie_id", restart), "user_id"))
+        discard(previous)
     return on_movies
 
 
@@ -149,7 +152,7 @@ def components(ratings: DataFrame) -> DataFrame:
     """
     links = materialize(rated_pairs(ratings.where(on_scale())))
     anchors = materialize(most_rated_movie_per_user(links))
-    roots = _roots(salted_join(links, anchors, "user_id").selectExpr("anchor_id AS a", "movie_id AS b"))
+    roots = connected_roots(salted_join(links, anchors, "user_id").selectExpr("anchor_id AS a", "movie_id AS b"))
     movies = materialize(
         links.select("movie_id")
         .distinct()
@@ -166,36 +169,6 @@ def components(ratings: DataFrame) -> DataFrame:
     return salted_join(nodes, materialize(islands), "root").drop("root")
 
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for the nodes of edges ``(a, b)``, where connected nodes share a root.
-
-    In every pass each node merges into the highest-ranking of itself and its neighbours. A random ranking
-    removes a constant share of the nodes on average, so even a long chain takes a logarithmic number of
-    passes (Bögeholz, Brand and Todor, 2020). Every other pass ranks by degree, which removes a star at once.
-    """
-    merges = []
-    for attempt in count():
-        both_ways = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
-        edges = materialize(edges.where("a <> b").selectExpr(both_ways).distinct())
-        if edges.isEmpty():
-            break
-        weight = "0L" if attempt % 2 else "count(*)"
-        ranks = materialize(
-            edges.groupBy("b").agg(F.expr(f"{weight} AS weight")).withColumn("draw", F.xxhash64(F.lit(attempt), "b"))
-        )
-        offers = salted_join(edges, ranks, "b").unionByName(ranks.withColumn("a", F.col("b")))
-        merge = materialize(offers.groupBy("a").agg(F.expr("max(struct(weight, draw, b)).b")).toDF("node", "root"))
-        merges.append(merge)
-        edges = salted_join(edges.where("a < b"), merge.toDF("a", "new_a"), "a")
-        edges = salted_join(edges, merge.toDF("b", "new_b"), "b").selectExpr("new_a AS a", "new_b AS b")
-
-    roots = merges.pop() if merges else edges.toDF("node", "root")
-    for merge in reversed(merges):
-        followed = salted_join(merge, roots.toDF("root", "final"), "root", "left")
-        roots = materialize(followed.selectExpr("node", "coalesce(final, root) AS root"))
-    return roots
-
-
 def _as_entities(users: DataFrame, movies: DataFrame, values: Sequence[str]) -> DataFrame:
     return users.selectExpr("'user' AS kind", "user_id AS entity_id", *values).unionByName(
         movies.selectExpr("'movie' AS kind", "movie_id AS entity_id", *values)

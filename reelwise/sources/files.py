@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from reelwise.session import run_together
 
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -110,7 +112,17 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None, lasting: b
     folder = None if lasting else _short_lived_folder.get()
     path = f"{folder or _scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    _copies[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again. Any other frame is left alone."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            file_system, location = _locate(copy.sparkSession, path)
+            file_system.delete(location, True)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

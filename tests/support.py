@@ -15,7 +15,7 @@ from types import ModuleType
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -114,6 +114,20 @@ def share_of_best(lists: dict[int, list[tuple]], exact: Iterable[tuple], slack:
     return good / sum(min(len(others), n) for others in truth.values())
 
 
+def executed_plans(monkeypatch: pytest.MonkeyPatch, query: Callable[[], DataFrame]) -> list[str]:
+    """The physical plan of everything that a query stores on its way, and last that of its result."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        frames.append(query())
+    return [frame._jdf.queryExecution().executedPlan().toString() for frame in frames]
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from reelwise.operators import graph
+from reelwise.operators import components, graph
 from reelwise.queries import graph as queries
 from reelwise.sources.inputs import read_table
 from tests.support import assert_matches_sql, assert_rows, rows_of, table
@@ -26,7 +26,9 @@ def islands(ratings):
         yield from ((*node, min(users), len(users), len(island) - len(users)) for node in island)
 
 
-def test_islands_of_odd_rows_and_a_long_chain(spark, odd_dir):
+@pytest.mark.parametrize("links_per_task", [10, 10_000])
+def test_islands_of_odd_rows_and_a_long_chain(spark, odd_dir, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     ids = random.Random(3).sample(range(10_000, 20_000), 150)
     chain = [(user, movie, 3.0, 1) for user, following in zip(ids, ids[1:]) for movie in (user, following)]
     ratings = read_table(spark, odd_dir, "ratings").union(table(spark, "ratings", chain + [(ids[0], 1, 9.0, 1)]))
