@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,10 +37,9 @@ def genre_labels(name: str = "genres") -> Column:
     return F.array_except(pieces, F.lit(["", NO_GENRES]))
 
 
-def character_grams(text: Column, sizes: Sequence[int]) -> Column:
-    """The distinct substrings of the given sizes, found in one pass over the text for each size."""
-    runs = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1) for size in sizes]
-    return F.array_distinct(F.concat(*runs))
+def character_grams(text: Column, size: int) -> Column:
+    """The substring of this size at every place in the text, found in one pass."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
 
 
 def display_line(title: str, score: str, caption: str, decimals: int) -> Column:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.matching import closest_titles, match_ratio
-from reelwise.functions.scores import highest
+from reelwise.functions.matching import closest_titles, rules_out_unread
 from reelwise.functions.text import character_grams, has_text, strip_space
 from reelwise.operators.joins import salted_join, spread
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
 from reelwise.operators.tiles import map_tiles, tile_grid
-from reelwise.sources.files import materialize, materialize_all
+from reelwise.sources.files import materialize
 
 # The lowest ratio at which a title counts as the one meant.
 MATCH_CUTOFF = 0.6
@@ -22,11 +22,9 @@ MATCH_CUTOFF = 0.6
 # Texts and titles in one tile of the exact search.
 BLOCK_ROWS = (512, 32_768)
 
-# The indexed search: substring sizes, substrings tried per text, titles kept per substring and per text.
-GRAM_SIZES = (3, 6)
-GRAMS_PER_TEXT = 24
-TITLES_PER_GRAM = 16
-TITLES_PER_TEXT = 12
+# The sizes of indexed substrings. One that more titles share is crowded, and is split by the longer ones around it.
+GRAM_SIZES = (3, 6, 12)
+CROWDED_TITLES = 48
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
@@ -71,28 +69,32 @@ def lookup_titles(requests: DataFrame, movies: DataFrame) -> DataFrame:
     return salted_join(clean_requests(requests), titles, "cleaned", "left").fillna(0, "n_movies")
 
 
-def match_titles(requests: DataFrame, movies: DataFrame, cutoff: float = MATCH_CUTOFF) -> DataFrame:
+def match_titles(
+    requests: DataFrame, movies: DataFrame, cutoff: float = MATCH_CUTOFF, titles: DataFrame | None = None
+) -> DataFrame:
     """Add ``cleaned``, and the ``movie_id``, ``title`` and ``ratio`` of the closest title, or nulls.
 
     The search is exact. Among equal ratios the greatest title wins, and then its lowest id. A ratio of 0.6
     needs no common substring longer than a character, so no index can be trusted to find it: misspelled
     texts are screened against the catalogue tile by tile. For whole logs use :func:`approx_match_titles`.
+    A caller with many batches can pass the catalogue's stored :func:`distinct_titles` as ``titles``.
     """
-    return _resolve(requests, movies, lambda texts, titles: _screen(texts, titles, cutoff))
+    titles = materialize(distinct_titles(movies)) if titles is None else titles
+    return _resolve(requests, titles, partial(_screen, cutoff=cutoff))
 
 
 def approx_match_titles(requests: DataFrame, movies: DataFrame, cutoff: float = MATCH_CUTOFF) -> DataFrame:
-    """Like :func:`match_titles`, with work that grows as texts plus titles instead of their product.
+    """Like :func:`match_titles`, but a text is first compared with the titles that share a rare substring with it.
 
-    Only titles that share rare substrings with a text are compared with it. Every ratio returned is true,
-    but a weak best match can be missed.
+    Where that finds a match which the other titles cannot be expected to beat, the text is done. Only the rest is
+    screened against the whole catalogue. Every ratio returned is true; a best match made of scraps can be missed.
     """
-    return _resolve(requests, movies, lambda texts, titles: _probe_index(texts, titles, cutoff))
+    return _resolve(requests, materialize(distinct_titles(movies)), partial(_probe_index, cutoff=cutoff))
 
 
-def _resolve(requests: DataFrame, movies: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _resolve(requests: DataFrame, titles: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Match each distinct text once: by equality if possible, and otherwise by ``search``."""
-    titles = materialize(distinct_titles(movies).drop("n_movies"))
+    titles = titles.select("title", "movie_id")
     cleaned = clean_requests(requests)
     texts = cleaned.where(has_text("cleaned")).select("cleaned").distinct()
     texts = materialize(texts.join(titles.select("title"), F.expr("cleaned = title"), "left"))
@@ -115,45 +117,44 @@ def _screen(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
 
 
 def _probe_index(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
-    """``(cleaned, title, ratio)`` of the proposed pairs that reach ``cutoff``."""
-
-    @F.arrow_udf("double")
-    def ratios(title: pa.Array, text: pa.Array) -> pa.Array:
-        return pa.array(map(match_ratio, title.to_pylist(), text.to_pylist()), pa.float64())
-
-    reachable = f"2 * least(length(title), length(cleaned)) / (length(title) + length(cleaned)) >= {cutoff}D"
-    pairs = spread(_propose(texts, titles).where(reachable), "cleaned")
-    # Declared non-deterministic only so that the filter does not make Spark compute each ratio twice.
-    return pairs.withColumn("ratio", ratios.asNondeterministic()("title", "cleaned")).where(F.col("ratio") >= cutoff)
-
-
-def _propose(texts: DataFrame, titles: DataFrame) -> DataFrame:
-    """``(cleaned, title)``: for each text, the titles that share most of its rarest substrings for their length."""
-    texts = texts.withColumn("text_key", F.xxhash64("cleaned"))
+    """Like :func:`_screen`, which gets only the texts that the index does not settle."""
     titles = titles.withColumn("title_key", F.xxhash64("title"))
-    postings = materialize(_grams(titles, "title", "title_key"))
-    # A common substring says little, so it lists only its shortest titles, of which it makes up the most.
-    index, frequencies = materialize_all(
-        top_k_per_group(postings, ["gram"], ["title_length", "title_key"], TITLES_PER_GRAM).drop("rank"),
-        postings.groupBy("gram").agg(F.count("*").alias("n_titles")),
-    )
-    known = salted_join(_grams(texts, "cleaned", "text_key"), frequencies, "gram")
-    probes = top_k_per_group(known, ["text_key"], ["n_titles", "gram"], GRAMS_PER_TEXT).drop("rank")
-    evidence = (
-        salted_join(probes, index, "gram")
-        .groupBy("text_key", "title_key")
-        .agg(F.expr("sum(1 / ln(2 + n_titles) / (title_length + cleaned_length)) AS evidence"))
-    )
-    best = top_k_per_group(evidence, ["text_key"], [highest("evidence"), "title_key"], TITLES_PER_TEXT)
-    return best.join(texts, "text_key").join(titles, "title_key").select("cleaned", "title")
+    postings = materialize(_grams(titles, "title", "title_key").select("gram", "title_key").distinct())
+    crowded = materialize(postings.groupBy("gram").count().where(f"count > {CROWDED_TITLES}"))
+
+    keyed = texts.withColumn("text_key", F.xxhash64("cleaned"))
+    probes = materialize(salted_join(_grams(keyed, "cleaned", "text_key"), crowded, "gram", "left"))
+    index = materialize(salted_join(postings, crowded, "gram", "left_anti"))
+    pairs = salted_join(probes.where("count IS NULL"), index, "gram").select("text_key", "title_key").distinct()
+    rivals = salted_join(pairs, titles, "title_key").groupBy("text_key").agg(F.collect_list("title").alias("titles"))
+    spans = probes.groupBy("text_key").agg(F.expr("collect_list(array(place, size, int(isnull(count)))) AS spans"))
+
+    compared = spread(keyed, "text_key").join(rivals, "text_key").join(spans, "text_key")
+    settled = materialize(compared.mapInArrow(partial(_settle, cutoff), "cleaned string, ratio double, title string"))
+    return settled.unionByName(_screen(materialize(texts.join(settled, "cleaned", "left_anti")), titles, cutoff))
+
+
+def _settle(cutoff: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best of each text's ``titles``, where it is good enough to stand for the whole catalogue."""
+    for batch in batches:
+        settled = []
+        for text, titles, spans in zip(batch["cleaned"].to_pylist(), batch["titles"], batch["spans"]):
+            grams = [(range(place, place + size), is_read) for place, size, is_read in spans.as_py()]
+            read = [span for span, is_read in grams if is_read]
+            unread = [span for span, is_read in grams if not is_read and len(span) > GRAM_SIZES[0]]
+            best = closest_titles([text], titles.as_py(), cutoff)
+            settled += [match for match in best if rules_out_unread(len(text), match[1], read, unread)]
+        if settled:
+            yield pa.record_batch(dict(zip(["cleaned", "ratio", "title"], zip(*settled))))
 
 
 def _grams(frame: DataFrame, text: str, key: str) -> DataFrame:
-    """A row for each distinct substring of each whole text, hashed, with the text's key and length."""
-    substrings = F.explode(character_grams(F.concat(F.lit(" "), text, F.lit(" ")), GRAM_SIZES))
+    """The hashed ``gram`` of each ``size`` at each ``place`` in each whole text, which gets a space at either end."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    by_size = (F.struct(F.lit(size).alias("size"), character_grams(padded, size).alias("grams")) for size in GRAM_SIZES)
     return (
         spread(frame, key)
-        .withColumn(f"{text}_length", F.length(text))
-        .select(key, f"{text}_length", substrings.alias("gram"))
+        .select(key, F.inline(F.array(*by_size)))
+        .select(key, "size", F.posexplode("grams").alias("place", "gram"))
         .withColumn("gram", F.xxhash64("gram"))
     )

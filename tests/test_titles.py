@@ -1,5 +1,6 @@
 """Title matching against the standard library's implementation of the same ratio."""
 
+import random
 from difflib import SequenceMatcher
 
 import pytest
@@ -49,6 +50,22 @@ def test_exact_search_over_many_tiles(spark, odd_dir, monkeypatch, no_broadcast)
     assert_matches_sql(fuzzy_title_match(spark, odd_dir), odd_dir, FUZZY_TITLE_MATCH_SQL)
 
 
+@pytest.mark.parametrize(("n_titles", "n_words"), [(80_000, 500), (40_000, 30)])
+def test_indexed_search_holds_where_all_words_are_common(spark, n_titles, n_words):
+    draw, catalogue = random.Random(1), {}
+    words = ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(3, 8))).title() for _ in range(n_words)]
+    while len(catalogue) < n_titles:
+        catalogue[f"{' '.join(draw.choices(words, k=draw.randint(2, 4)))} ({draw.randint(1950, 2024)})"] = None
+    meant = draw.sample(list(catalogue), 120)
+    texts = {title[: (at := draw.randrange(len(title)))] + title[at + 1 :] for title in meant[:100]}
+    texts |= {title[1:-7] for title in meant[100:]}
+    best = {text: ratio for text, ratio, _ in closest_titles(list(texts), list(catalogue), 0.6)}
+
+    movies = table(spark, "movie_id long, title string", enumerate(catalogue))
+    found = titles.approx_match_titles(table(spark, "query_text string", zip(texts)), movies).collect()
+    assert sum(row.ratio == best.get(row.query_text) for row in found) >= 0.98 * len(texts)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_indexed_search_finds_nearly_every_best_title(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
