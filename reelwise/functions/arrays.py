@@ -29,7 +29,8 @@ def best_columns(similarities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarr
 
 def ranks_in_runs(keys: np.ndarray) -> np.ndarray:
     """Each element's place, from 1, among the equal elements of a sorted array."""
-    return np.arange(len(keys)) - np.searchsorted(keys, keys) + 1
+    places = np.arange(len(keys))
+    return places - np.maximum.accumulate(places * (keys != np.roll(keys, 1))) + 1
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +52,28 @@ def runs(*keys: np.ndarray) -> Iterator[slice]:
     return map(slice, bounds[:-1], bounds[1:])
 
 
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where pieces of these lengths start when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths)])
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits mixed by the SplitMix64 finaliser."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The elements of all lists, end to end."""
+    return pc.list_flatten(lists).to_numpy()
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
+    """Values cut into consecutive lists of these lengths."""
+    return pa.ListArray.from_arrays(offsets_of(lengths), values)
+
+
 def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 

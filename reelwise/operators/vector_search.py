@@ -1,108 +1,95 @@
-"""The highest dot products between two tables of dense vectors."""
+"""The highest dot products between two tables of dense vectors, exactly.
+
+Items are read longest first, in stretches that grow. A dot product is at most the product of the two lengths, so a
+query drops out once the items that are left are too short to beat its last score.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, matrix, to_table
-from reelwise.functions.scores import hash_bucket
-from reelwise.operators.joins import salted_join, spread
-from reelwise.operators.ranking import top_k_per_group
+from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, levels, matrix, ranks_in_runs, to_table
+from reelwise.functions.scores import DECIMALS, highest
+from reelwise.operators.joins import stack
+from reelwise.operators.ranking import with_position
 from reelwise.operators.tiles import map_tiles, tile_grid
-from reelwise.session import run_together
-from reelwise.sources.files import materialize, materialize_all
+from reelwise.sources.files import materialize
 
-# Queries and items in one tile. A search is exhaustive while all items fit one tile.
+# Queries and items in one tile. The first stretch is one tile wide, and each reaches this many times further.
 BLOCK_ROWS = (32_768, 8192)
+STRETCH_GROWTH = 8
 
-# A cell's shortlist covers this many times the cell's fair share of the items, and at least so many items.
-SHORTLIST_OVERLAP = 16
-MIN_SHORTLIST = 1024
-MAX_CELLS = 65_536
+# Scores this close may count as tied.
+_SLACK = 2 * 10.0**-DECIMALS
 
 _MATCHES = "query_id long, item_id long, score double"
 
 
+def vector_length(name: str) -> Column:
+    """The Euclidean length of a vector."""
+    return F.expr(f"sqrt(aggregate(`{name}`, 0D, (total, x) -> total + x * x))")
+
+
 def unit_vector(name: str) -> Column:
     """A vector scaled to length 1; a zero vector stays as it is."""
-    length = f"sqrt(aggregate(`{name}`, 0D, (total, x) -> total + x * x))"
-    return F.expr(f"transform(`{name}`, x -> coalesce(try_divide(x, {length}), 0D))")
+    return F.transform(name, lambda x: F.coalesce(F.try_divide(x, vector_length(name)), F.lit(0.0)))
 
 
 def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
-    """``(query_id, item_id, score)``: at least ``depth`` high-scoring items per query, if there are so many.
+    """``(query_id, item_id, score)``: at least each query's ``depth`` best items; the lowest ids among equals.
 
-    Takes stored ``(query_id, vector, depth)`` and ``(item_id, vector)``. With many items, queries that point the
-    same way form a cell and are scored only against the items that suit the cell's centre. Scores are always
-    true; that shortcut can only miss an item.
+    Takes stored ``(query_id, vector, depth)`` and ``(item_id, vector)``. No query's best depend on the other queries.
     """
-    n_queries, n_items = run_together(queries.sparkSession, queries.count, items.count)
-    n_cells = min(math.isqrt(n_queries) + 1, MAX_CELLS)
-    length = max(MIN_SHORTLIST, SHORTLIST_OVERLAP * n_items // n_cells)
-    if n_items <= max(BLOCK_ROWS[1], length):
-        return _exhaustive(queries, items, (n_queries, n_items))
-
-    # A query that needs much of a shortlist would get poor items from it.
-    is_deep = F.col("depth") > length // 4
-    found = _by_cells(queries.where(~is_deep), items, n_cells, length)
-    return found.unionByName(_exhaustive(queries.where(is_deep), items))
-
-
-def _exhaustive(queries: DataFrame, items: DataFrame, sizes: tuple[int, int] | None = None) -> DataFrame:
-    return map_tiles(*tile_grid(queries, items, BLOCK_ROWS, sizes), _best_in_tile, _MATCHES)
-
-
-def _exact_top(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    found = _exhaustive(queries.withColumn("depth", F.lit(k)), items)
-    return top_k_per_group(found, ["query_id"], [F.desc("score"), "item_id"], k).select("query_id", "item_id")
-
-
-def _by_cells(queries: DataFrame, items: DataFrame, n_cells: int, length: int) -> DataFrame:
-    # Centres drawn from the queries themselves make the cells small where the queries are dense.
-    drawn = queries.orderBy(F.xxhash64("query_id")).limit(n_cells)
-    centres = materialize(drawn.select("query_id", unit_vector("vector").alias("vector")))
-    homes, shortlists = materialize_all(
-        _exact_top(queries, centres.toDF("item_id", "vector"), 1).toDF("query_id", "cell"),
-        _exact_top(centres, items, length).toDF("cell", "item_id"),
-    )
-    # A crowded cell is cut into shares, and a long shortlist into pieces.
-    shares = materialize(homes.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS[0]})) AS n_shares")))
-    n_pieces = math.ceil(length / BLOCK_ROWS[1])
-    tile = F.xxhash64("cell", "share", "piece").alias("_tile")
-    asking = (
-        salted_join(homes, shares, "cell")
-        .withColumn("share", hash_bucket(F.col("n_shares"), "query_id"))
-        .withColumn("piece", F.expr(f"explode(sequence(0, {n_pieces - 1}))"))
-        .select("query_id", tile)
-        .join(queries, "query_id")
-    )
-    offered = (
-        shortlists.join(shares, "cell")
-        .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-        .withColumn("piece", hash_bucket(n_pieces, "item_id"))
-        .select("item_id", tile)
-        .join(items, "item_id")
-    )
-    return map_tiles(spread(asking, "_tile"), spread(offered, "_tile"), _best_in_tile, _MATCHES)
+    waiting, found = queries.withColumn("floor", F.lit(-np.inf)), []
+    for stretch in _stretches(items):
+        if found:
+            found[-1] = materialize(found[-1])
+            longest = stretch.agg(F.max(vector_length("vector"))).scalar()
+            hopeful = vector_length("vector") * longest + _SLACK >= F.col("floor")
+            waiting = materialize(_with_floors(waiting, stack(found)).where(hopeful))
+            if waiting.isEmpty():
+                break
+        found.append(map_tiles(*tile_grid(waiting, stretch, BLOCK_ROWS), _best_in_tile, _MATCHES))
+    return stack(found)
+
+
+def _stretches(items: DataFrame) -> Iterator[DataFrame]:
+    size, start, end = items.count(), 0, BLOCK_ROWS[1]
+    if size <= end:
+        yield items
+        return
+    numbered = with_position(items.withColumn("length", vector_length("vector")), [F.desc("length"), "item_id"])
+    while start < size:
+        yield numbered.where(f"position > {start} AND position <= {end}").select(*items.columns)
+        start, end = end, end * STRETCH_GROWTH
+
+
+def _with_floors(queries: DataFrame, found: DataFrame) -> DataFrame:
+    """Set each query's ``floor`` to its score at ``depth`` so far. One deeper than a tile reads all items instead."""
+    depths = queries.where(f"depth <= {BLOCK_ROWS[1]}").select("query_id", "depth")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(highest("score")))
+    last = found.join(depths, "query_id").withColumn("place", place).where("place = depth")
+    raised = queries.join(last.select("query_id", "score"), "query_id", "left")
+    return raised.withColumn("floor", F.greatest("floor", "score")).drop("score")
 
 
 def _best_in_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
-    queries, items = queries.sort_by([("depth", "ascending"), ("query_id", "ascending")]), items.sort_by("item_id")
-    query_ids, depths = columns(queries, "query_id", "depth")
+    queries, items = queries.sort_by("depth"), items.sort_by("item_id")
+    query_ids, depths, floors = columns(queries, "query_id", "depth", "floor")
     (item_ids,) = columns(items, "item_id")
     left, right = matrix(queries["vector"]), matrix(items["vector"]).T.copy()
     parts = []
     for rows in batches(np.arange(len(query_ids)), SCORES_AT_ONCE // len(item_ids)):
         scores = left[rows] @ right
         deepest = min(depths[rows[-1]], len(item_ids))
-        best = np.argpartition(scores, -deepest, axis=1)[:, -deepest:]
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)
-        row, place = np.nonzero(np.arange(deepest) < depths[rows, None])
-        column = best[row, place]
-        parts.append((query_ids[rows[row]], item_ids[column], scores[row, column]))
+        bars = np.maximum(np.partition(scores, -deepest, axis=1)[:, -deepest], floors[rows])
+        row, column = np.nonzero(scores >= bars[:, None] - _SLACK)
+        best = np.lexsort((-levels(scores[row, column]), row))
+        best = best[ranks_in_runs(row[best]) <= depths[rows[row[best]]]]
+        parts.append((query_ids[rows[row[best]]], item_ids[column[best]], scores[row[best], column[best]]))
     return to_table(["query_id", "item_id", "score"], parts)
