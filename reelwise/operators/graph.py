@@ -101,8 +101,8 @@ def random_walk(
     user. Up to 32 walks form a *convoy* and travel as columns of one row, so they share every join.
     """
     with Graph(likes(ratings)) as graph:
-        linked = graph.links.join(users, "user_id", "left_semi").selectExpr("user_id", "user_id_degree AS degree")
-        starters = with_position(linked.distinct(), ["user_id"]).selectExpr(
+        linked = graph.links.selectExpr("user_id", "user_id_degree AS degree").distinct()
+        starters = with_position(linked.join(users.select("user_id").distinct(), "user_id"), ["user_id"]).selectExpr(
             "user_id",
             "degree",
             f"(position - 1) div {WALKS_PER_ROW} AS convoy",

@@ -2,21 +2,24 @@
 
 Two users' similarity is the cosine of their ratings over the movies both rated, and among equals the lowest
 ids win. A hit movie links nearly everyone to everyone, so the similarity matrix is never built. There are
-two exact ways instead, and each pair takes the cheaper.
+three exact ways instead, and each pair takes the cheapest.
 
 *Scanning.* Sharing exactly one movie makes two users perfectly similar. So a movie's raters are read in id
 order, a *panel* at a time, until ``k`` perfect ones have turned up: no later rater can displace those. This
-ends quickly for a user who shares a movie with many.
+ends quickly for a user who shares a movie with many. The best so far are carried on, so no panel is read twice.
 
 *Walking.* A user who shares with few has a small *reach*, the number of ratings that their own movies have.
 Joins from those movies to their raters, and on to what these rated, are then cheap.
 
+*Sweeping.* Users who ask about many movies, as those with long histories do, would meet the same raters again
+and again. They are compared with each rater once instead; see :mod:`reelwise.operators.sweeps`.
+
 Users with too many ratings to pack into a row are *outsized*. They walk, and as raters they are joined in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.arrays import batches, best_columns, columns, levels, runs
 from reelwise.functions.histories import Histories
 from reelwise.functions.scores import hash_bucket, highest, reaches
-from reelwise.operators import seating
+from reelwise.operators import seating, sweeps
 from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR
@@ -46,7 +49,6 @@ RATERS_PER_JOINED_ROW = 32
 MIN_ROWS_PER_SCAN = 3_000_000
 
 _SIMILARITIES_AT_ONCE = 1 << 15
-_NEIGHBORS = "user_id long, movie_id long, neighbor_id long, similarity double, rating double, rank int"
 
 
 def user_similarity(own: DataFrame, others: DataFrame, min_support: int = 1) -> DataFrame:
@@ -76,6 +78,7 @@ class RaterIndex:
     first_panels: DataFrame  # user_id, movie_id, rating, panel
     histories: DataFrame  # user_id, movie_ids, ratings
     outsized: DataFrame | None  # user_id; None if nobody is
+    n_users: int
     n_ratings: int
     entries_per_seat: float
 
@@ -84,7 +87,8 @@ class RaterIndex:
         """Index stored current ratings."""
         ratings = ratings.select(*PAIR, "rating")
         users = ratings.groupBy("user_id").agg(F.count("*").alias("n"))
-        n_ratings, longest, entries_per_seat = users.selectExpr(
+        n_users, n_ratings, longest, entries_per_seat = users.selectExpr(
+            "count(*)",
             "coalesce(sum(n), 0)",
             "coalesce(max(n), 0)",
             f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)",
@@ -99,15 +103,15 @@ class RaterIndex:
             top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE).selectExpr(*PAIR, "rating", "0 AS panel"),
             seating.pack_histories(packable),
         )
-        return cls(ratings, movies, first_panels, histories, outsized, n_ratings, entries_per_seat)
+        return cls(ratings, movies, first_panels, histories, outsized, n_users, n_ratings, entries_per_seat)
 
     def aggregate_nearest(self, pairs: DataFrame, k: int, figures: Sequence[Column]) -> DataFrame:
         """Every one of the distinct, stored ``pairs`` with ``figures`` aggregated over its neighbours.
 
-        The figures see each neighbour's ``similarity``, ``rating`` and ``rank``, and must ignore ranks above
-        ``k``. They are null for a pair without neighbours.
+        The figures see each neighbour's ``similarity``, ``rating`` and ``rank``. They are null for a pair without any.
         """
-        return _Search(self, k, figures).run(pairs)
+        neighbors = _Search(self, k).run(pairs.select(*PAIR))
+        return pairs.join(neighbors.groupBy(*PAIR).agg(*figures), PAIR, "left")
 
     def ratings_of(self, pairs: DataFrame) -> DataFrame:
         """All ratings by the users in ``pairs``."""
@@ -118,43 +122,57 @@ class RaterIndex:
         own = salted_join(self.ratings_of(pairs), self.movies.select("movie_id", "n_raters"), "movie_id")
         return own.groupBy("user_id").agg(F.expr("sum(double(n_raters)) AS reach"))
 
-    def panels(self, movies: DataFrame, n_panels: int) -> DataFrame:
-        """The raters in the first ``n_panels`` panels of at least the given movies."""
-        if n_panels == 1:
+    def panels(self, movies: DataFrame, numbers: range) -> DataFrame:
+        """The raters in the panels with these numbers, of at least the given movies."""
+        if numbers == range(1):
             return self.first_panels
         raters = salted_join(_without(self.ratings, self.outsized), movies.select("movie_id"), "movie_id", "left_semi")
-        numbered = with_position(raters, ["user_id"], ["movie_id"]).where(f"position <= {n_panels * PANEL_SIZE}")
-        return materialize(numbered.selectExpr(*PAIR, "rating", f"int((position - 1) div {PANEL_SIZE}) AS panel"))
+        numbered = with_position(raters, ["user_id"], ["movie_id"])
+        panels = numbered.selectExpr(*PAIR, "rating", f"int((position - 1) div {PANEL_SIZE}) AS panel")
+        return materialize(panels.where(f"panel >= {numbers.start} AND panel < {numbers.stop}"))
 
 
 @dataclass(frozen=True)
 class _Search:
     index: RaterIndex
     k: int
-    figures: Sequence[Column]
 
     def run(self, pairs: DataFrame) -> DataFrame:
+        """The ``k`` nearest raters of each pair."""
+        outsized = self.index.outsized
         if self._all_reach_little(pairs):
-            return self._walk(pairs)
-        finished, to_walk = [], []
-        if self.index.outsized is not None:
-            to_walk.append(salted_join(pairs, self.index.outsized, "user_id", "left_semi"))
-        audiences = self.index.movies.select("movie_id", "n_raters")
-        to_scan = salted_join(_without(pairs, self.index.outsized), audiences, "movie_id", "left")
-
-        n_panels = 1
-        while to_scan is not None:
-            scanned = materialize(self._scan(to_scan, n_panels))
-            settled = F.expr(f"coalesce(n_raters, 0) <= {n_panels * PANEL_SIZE} OR coalesce(n_perfect, 0) = {self.k}")
-            finished.append(scanned.where(settled))
-            n_panels *= DEEPENING
-            to_scan, walkers, friendless = self._route(scanned.where(~settled).select(*to_scan.columns), n_panels)
-            finished.append(friendless)
-            if walkers is not None:
-                to_walk.append(walkers)
-        if to_walk:
-            finished.append(self._walk(stack(to_walk)))
-        return stack(finished)
+            found = [self._walk(pairs)]
+        else:
+            audiences = self.index.movies.select("movie_id", "n_raters")
+            found = [*self._in_rounds(salted_join(_without(pairs, outsized), audiences, "movie_id"))]
+            if outsized is not None:
+                found.append(self._walk(salted_join(pairs, outsized, "user_id", "left_semi")))
+        return stack(found) if outsized is None else _nearest(stack([*found, self._outsized_raters(pairs)]), self.k)
+
+    def _in_rounds(self, waiting: DataFrame) -> Iterator[DataFrame]:
+        """The nearest packed raters of disjoint sets of pairs. Each round reads on, or hands pairs to another way."""
+        panels, carried = range(1), []
+        while True:
+            if (swept := self._sweep_if_cheaper(waiting, panels)) is not None:
+                yield swept
+                return
+            fresh = self._scan(waiting, panels)
+            best = materialize(_nearest(stack([fresh, *carried]), self.k) if carried else fresh)
+            perfect = best.where((F.col("rank") == self.k) & reaches("similarity", 1.0))
+            unsettled = waiting.where(f"n_raters > {panels.stop * PANEL_SIZE}").join(perfect, PAIR, "left_anti")
+            # A user without ratings has no reach, and no neighbours to look for.
+            unsettled = materialize(unsettled.join(self.index.reach(unsettled), "user_id"))
+            yield best.join(unsettled, PAIR, "left_anti")
+
+            panels = range(panels.stop, panels.stop * DEEPENING)
+            prefers_scan = F.expr(f"{_n_read(panels)} <= reach * {RATERS_PER_JOINED_ROW}")
+            n_left, rows_saved = unsettled.agg(F.count("*"), F.sum(F.when(prefers_scan, F.col("reach")))).first()
+            if (rows_saved or 0) <= MIN_ROWS_PER_SCAN:
+                yield from [self._walk(unsettled)] if n_left else []
+                return
+            yield self._walk(unsettled.where(~prefers_scan))
+            waiting = unsettled.where(prefers_scan).drop("reach")
+            carried = [best.join(waiting, PAIR, "left_semi")]
 
     def _all_reach_little(self, pairs: DataFrame) -> bool:
         """Whether walking every pair reads fewer ratings than a scan would. Not worth asking for a small index."""
@@ -163,23 +181,25 @@ class _Search:
         reach = self.index.reach(pairs).agg(F.sum("reach")).first()[0] or 0
         return reach * self.index.entries_per_seat < self.index.n_ratings
 
-    def _route(self, unsettled: DataFrame, n_panels: int) -> tuple[DataFrame | None, DataFrame | None, DataFrame]:
-        """Split pairs into those to scan to ``n_panels``, those to walk, and those whose user has no ratings."""
-        pairs = materialize(unsettled.join(self.index.reach(unsettled), "user_id", "left"))
-        linked, friendless = pairs.where("reach IS NOT NULL"), pairs.where("reach IS NULL")
-        prefers_scan = F.expr(f"least(n_raters, {n_panels * PANEL_SIZE}) <= reach * {RATERS_PER_JOINED_ROW}")
-        n_linked, rows_saved = linked.agg(F.count("*"), F.sum(F.when(prefers_scan, F.col("reach")))).first()
-        if (rows_saved or 0) <= MIN_ROWS_PER_SCAN:
-            return None, linked if n_linked else None, friendless
-        return linked.where(prefers_scan).drop("reach"), linked.where(~prefers_scan), friendless
-
-    def _scan(self, pairs: DataFrame, n_panels: int) -> DataFrame:
-        """The pairs with their figures over the raters in the first ``n_panels`` panels."""
+    def _sweep_if_cheaper(self, pairs: DataFrame, panels: range) -> DataFrame | None:
+        """The nearest of all packed raters, if that takes fewer cosines than to scan just these panels."""
+        is_one_block = self.index.n_ratings <= sweeps.RATINGS_PER_BLOCK
+        # Merging the results of several blocks is a shuffle that the first panel does without.
+        if not (is_one_block or panels.start):
+            return None
+        figures = F.count("*").alias("n_pairs"), F.expr(f"sum({_n_read(panels)}) AS n_read")
+        askers = materialize(pairs.groupBy("user_id").agg(*figures))
+        if (askers.agg(F.avg("n_read")).first()[0] or 0) <= self.index.n_users:
+            return None
+        found = sweeps.sweep(pairs, askers, self.index.histories, self.index.n_ratings, self.k)
+        return found if is_one_block else _nearest(found, self.k)
+
+    def _scan(self, pairs: DataFrame, panels: range) -> DataFrame:
+        """The nearest raters in each of these panels."""
         demand = materialize(
-            pairs.where("n_raters IS NOT NULL")
-            .groupBy("movie_id", "n_raters")
+            pairs.groupBy("movie_id", "n_raters")
             .agg(F.count("*").alias("n_askers"))
-            .withColumn("n_read", F.expr(f"least(n_raters, {n_panels * PANEL_SIZE})"))
+            .withColumn("n_read", F.expr(_n_read(panels)))
             .withColumn("n_panels", F.expr(f"int(ceil(n_read / {PANEL_SIZE}))"))
             .withColumn("n_shares", F.expr(f"int(ceil(n_askers / {ASKERS_PER_SHARE}))"))
         )
@@ -191,33 +211,22 @@ class _Search:
 
         askers = salted_join(pairs.select(*PAIR), demand, "movie_id").select(
             *PAIR,
-            F.expr("explode(sequence(0, n_panels - 1)) AS panel"),
+            F.expr(f"explode(sequence({panels.start}, {panels.start} + n_panels - 1)) AS panel"),
             hash_bucket(F.col("n_shares"), "user_id").alias("share"),
         )
-        raters = salted_join(self.index.panels(demand, n_panels), demand, "movie_id").selectExpr(
+        raters = salted_join(self.index.panels(demand, panels), demand, "movie_id").selectExpr(
             *PAIR, "panel", "explode(sequence(0, n_shares - 1)) AS share", "rating"
         )
         seats = stack([askers, raters]).withColumn("_tile", hash_bucket(n_tiles, "movie_id", "panel", "share"))
-        found = seating.map_seats(seats, self.index.histories, n_tiles, partial(_scan_tile, self.k), _NEIGHBORS)
-        return self._with_figures(pairs, found if n_panels == 1 else _nearest(found, self.k))
+        return seating.map_seats(seats, self.index.histories, n_tiles, partial(_scan_tile, self.k), sweeps.NEIGHBORS)
 
     def _walk(self, pairs: DataFrame) -> DataFrame:
-        """The pairs with their figures over all raters."""
+        """The nearest of all packed raters."""
         raters = _without(self.index.ratings, self.index.outsized)
         similar = materialize(user_similarity(self.index.ratings_of(pairs), raters).drop("support"))
         offered = salted_join(raters, pairs.select("movie_id").distinct(), "movie_id", "left_semi")
         reached = salted_join(offered.withColumnRenamed("user_id", "neighbor_id"), similar, "neighbor_id")
-        wanted = reached.join(pairs.select(*PAIR), PAIR, "left_semi")
-        return self._with_figures(pairs, _nearest(wanted, self.k))
-
-    def _with_figures(self, pairs: DataFrame, nearest: DataFrame) -> DataFrame:
-        """Let the outsized raters compete with the ``nearest`` others, and aggregate per pair."""
-        neighbors = nearest.withColumn("is_packed", F.lit(True))
-        if self.index.outsized is not None:
-            # All the others stay, since only they can show that a scan has gone far enough.
-            neighbors = _nearest(stack([neighbors, _nearest(self._outsized_raters(pairs), self.k)]), 2 * self.k)
-        n_perfect = F.count_if(F.col("is_packed") & reaches("similarity", 1.0)).alias("n_perfect")
-        return pairs.join(neighbors.groupBy(*PAIR).agg(n_perfect, *self.figures), PAIR, "left")
+        return _nearest(reached.join(pairs.select(*PAIR), PAIR, "left_semi"), self.k)
 
     def _outsized_raters(self, pairs: DataFrame) -> DataFrame:
         theirs = salted_join(self.index.ratings, self.index.outsized, "user_id", "left_semi")
@@ -228,6 +237,11 @@ class _Search:
         return salted_join(offered, materialize(similar), ["user_id", "neighbor_id"])
 
 
+def _n_read(panels: range) -> str:
+    """How many of a movie's ``n_raters`` stand in these panels."""
+    return f"least(n_raters, {panels.stop * PANEL_SIZE}) - {panels.start * PANEL_SIZE}"
+
+
 def _without(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     return rows if users is None else salted_join(rows, users, "user_id", "left_anti")
 

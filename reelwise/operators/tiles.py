@@ -25,12 +25,17 @@ TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def tile_grid(
-    left: DataFrame, right: DataFrame, block_rows: tuple[int, int], sizes: tuple[int, int] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    block_rows: tuple[int, int],
+    sizes: tuple[int, int] | None = None,
+    widen: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut both sides into blocks of about ``block_rows``, and send each two blocks to one ``_tile``.
 
     Rows are dealt by the hash of their first column, which should be unique. The sides are counted first,
-    unless upper bounds on their ``sizes`` are known.
+    unless upper bounds on their ``sizes`` are known. If there would be fewer tiles than task slots, the larger side
+    is cut finer, or without ``widen`` the left one.
     """
     slots = task_slots(left.sparkSession)
     n_left, n_right = sizes or run_together(left.sparkSession, left.count, right.count)
@@ -38,7 +43,7 @@ def tile_grid(
         return left.limit(0).withColumn("_tile", F.lit(0)), right.limit(0).withColumn("_tile", F.lit(0))
     height = math.ceil(n_left / block_rows[0])
     width = math.ceil(n_right / block_rows[1])
-    if n_left >= n_right:
+    if n_left >= n_right or not widen:
         height = max(height, math.ceil(slots / width))
     else:
         width = max(width, math.ceil(slots / height))

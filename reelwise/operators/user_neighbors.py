@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import clip_to_scale
+from reelwise.operators.joins import salted_join
 from reelwise.operators.neighbor_search import RaterIndex, user_similarity
 from reelwise.session import run_together
 
@@ -22,7 +23,7 @@ NEIGHBORS = 40
 
 def similar_users(users: DataFrame, train: DataFrame, min_support: int = 1) -> DataFrame:
     """The similarity of each user of a batch to every other user who shares a movie with them."""
-    own = train.join(users.select("user_id"), "user_id", "left_semi")
+    own = salted_join(train, users.select("user_id"), "user_id", "left_semi")
     return user_similarity(own, train, min_support).where("user_id <> neighbor_id")
 
 
