@@ -3,49 +3,60 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.functions.scores import SEED
+from reelwise.operators import tfidf
+from reelwise.operators.joins import salted_join
+from reelwise.operators.ranking import with_position
 from reelwise.sources.files import materialize
 
 AUDIENCES = 8
 
-# Tastes become dense vectors, which is meant for a vocabulary of genres and not of free text.
-MAX_TERMS = 10_000
-
 
 def cluster_tastes(tastes: DataFrame, k: int = AUDIENCES, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Cluster ``(user_id, terms, weights)`` vectors.
+    """Cluster ``(user_id, terms, weights)`` vectors, which stay sparse however many terms there are.
 
     Returns ``(user_id, cluster_id, distance)`` and ``(cluster_id, n_users, centre)``, where a centre maps each
-    term to the mean weight among the cluster's members.
+    term of its members to their mean weight.
     """
-    sparse = materialize(tastes)
-    found = sparse.selectExpr("explode(terms) AS term").distinct().limit(MAX_TERMS + 1).collect()
-    if len(found) > MAX_TERMS:
-        raise ValueError(f"Cannot cluster tastes over more than {MAX_TERMS} terms")
-    terms = F.lit(sorted(row.term for row in found)).cast("array<string>")
-
-    weights = F.map_from_arrays("terms", "weights")
-    dense = F.transform(terms, lambda term: F.coalesce(F.try_element_at(weights, term), F.lit(0.0)))
-    # K-means draws its first centres by row position, so the rows are given a fixed order.
-    points = materialize(sparse.select("user_id", dense.alias("taste")).sortWithinPartitions("user_id"))
-    if found:
-        points = points.withColumn("features", array_to_vector(F.col("taste")))
-        k_means = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id")
-        assigned = k_means.fit(points).transform(points)
-    else:
-        assigned = points.withColumn("cluster_id", F.lit(0))
-
-    centres = materialize(
-        assigned.selectExpr("cluster_id", "posexplode(taste)")
-        .groupBy("cluster_id", "pos")
-        .agg(F.avg("col").alias("mean"), F.count("*").alias("n_users"))
-        .groupBy("cluster_id", "n_users")
-        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"))
+    weights = tfidf.as_rows(materialize(tastes), "user_id")
+    assigned = _assign(weights, k, seed)
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_users"))
+    members = materialize(weights.join(assigned, "user_id"))
+    sums = members.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
+    means = materialize(sums.join(F.broadcast(sizes), "cluster_id").withColumn("mean", F.expr("total / n_users")))
+
+    squares = ("sum(mean * mean) AS {}_square", "count(*) AS {}_terms")
+    whole = means.groupBy("cluster_id").agg(*(F.expr(figure.format("centre")) for figure in squares))
+    # The centre's terms that a user lacks add their whole square. Without any, rounding must not leave a rest.
+    lacking = "if(own_terms = centre_terms, 0, greatest(centre_square - own_square, 0))"
+    distances = (
+        salted_join(members, means, ["cluster_id", "term"])
+        .groupBy("user_id", "cluster_id")
+        .agg(F.expr("sum(pow(weight - mean, 2)) AS gap"), *(F.expr(figure.format("own")) for figure in squares))
+        .join(F.broadcast(whole), "cluster_id")
+        .selectExpr("user_id", "cluster_id", f"sqrt(gap + {lacking}) AS distance")
     )
-    distance = "sqrt(aggregate(zip_with(taste, centre, (x, y) -> pow(x - y, 2)), 0D, (a, b) -> a + b)) AS distance"
-    members = assigned.join(F.broadcast(centres), "cluster_id").selectExpr("user_id", "cluster_id", distance)
-    return members, centres.withColumn("centre", F.map_from_arrays(terms, "centre"))
+    centre = F.expr("map_from_entries(sort_array(collect_list(struct(term, mean)))) AS centre")
+    return distances, means.groupBy("cluster_id", "n_users").agg(centre)
+
+
+def _assign(weights: DataFrame, k: int, seed: int) -> DataFrame:
+    """``(user_id, cluster_id)``."""
+    terms = with_position(weights.select("term").distinct(), ["term"])
+    n_terms = terms.count()
+    if not n_terms:
+        return weights.selectExpr("user_id", "0 AS cluster_id")
+    entries = F.expr("sort_array(collect_list(struct(position - 1 AS place, weight))) AS entries")
+    # No built-in function makes a sparse vector, but Spark reads one from the JSON of its fields.
+    fields = f"struct(0 AS type, {n_terms} AS size, entries.place AS indices, entries.weight AS values) AS features"
+    parsed = F.from_json(F.to_json(F.struct(F.expr(fields))), StructType().add("features", VectorUDT()))
+    vectors = salted_join(weights, terms, "term").groupBy("user_id").agg(entries)
+    # K-means draws its first centres by row position, so the rows are given a fixed order.
+    points = materialize(vectors.select("user_id", parsed.features.alias("features")).sortWithinPartitions("user_id"))
+    k_means = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_id")
+    return materialize(k_means.fit(points).transform(points).drop("features"))

@@ -7,12 +7,14 @@ the shortest vectors. So a few movies per profile stand in for the rest of the c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import highest, level
+from reelwise.functions.scores import DECIMALS, highest, level
+from reelwise.functions.text import GENRE_STOP_WORDS
 from reelwise.operators import tfidf
 from reelwise.operators.content import GenreModel
 from reelwise.operators.joins import salted_join, spread, stack
@@ -22,8 +24,9 @@ from reelwise.operators.term_search import closest_groups
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
 
-# In the approximate search, an actor with more movies than this links only to that many leading ones.
-MAX_FILMOGRAPHY = 64
+# The search for all movies first reads so many of an actor's movies, and goes on in bands of this ratio of lengths.
+FIRST_READ = 64
+BAND_RATIO = 1.25
 
 _EDGE = ["seed_id", "movie_id"]
 _CAST_EDGE = [*_EDGE, "seed_weight * weight AS cast_part"]
@@ -34,16 +37,16 @@ class CastModel:
     """A catalogue fitted on genres and cast."""
 
     genres: GenreModel
-    movies: DataFrame  # movie_id, profile_id, length, and the genre part of the unit vector: terms, weights
-    roles: DataFrame  # movie_id, profile_id, actor_id, df, weight
+    movies: DataFrame  # movie_id, profile_id, genre_length, length, and the unit vector's genre part: terms, weights
+    roles: DataFrame  # movie_id, profile_id, genre_length, length, actor_id, df, weight
 
     @classmethod
-    def fit(cls, movies: DataFrame, credits: DataFrame) -> CastModel:
+    def fit(cls, movies: DataFrame, credits: DataFrame, stop_words: Sequence[str] = GENRE_STOP_WORDS) -> CastModel:
         """Weigh genres and cast. An actor counts once per movie, and credits outside the catalogue not at all."""
         listed = credits.select("movie_id", "actor_id").dropna().distinct()
         genres, roles = run_together(
             movies.sparkSession,
-            lambda: GenreModel.fit(movies),
+            lambda: GenreModel.fit(movies, stop_words),
             lambda: materialize(in_catalogue(listed, movies)),
         )
         actors = tfidf.with_idf(roles.groupBy("actor_id").agg(F.count("*").alias("df")), genres.n_movies)
@@ -54,10 +57,10 @@ class CastModel:
             .join(cast_squares, "movie_id", "left")
             .withColumn("length", F.expr("sqrt(genre_length * genre_length + coalesce(cast_square, 0))"))
             .withColumn("weights", F.expr("transform(weights, w -> w * genre_length / length)"))
-            .select("movie_id", "profile_id", "length", "terms", "weights")
+            .select("movie_id", "profile_id", "genre_length", "length", "terms", "weights")
         )
         roles = salted_join(roles, vectors.drop("terms", "weights"), "movie_id").selectExpr(
-            "movie_id", "profile_id", "actor_id", "df", "idf / length AS weight"
+            "movie_id", "profile_id", "genre_length", "length", "actor_id", "df", "idf / length AS weight"
         )
         return cls(genres, vectors, materialize(roles))
 
@@ -69,14 +72,15 @@ class CastModel:
         padding = chosen.select("seed_id", F.explode(self.genres.lowest_ids(n + 1)).alias("movie_id"))
         return self._rank(_add_up([by_cast, self._by_genre(chosen, n), padding]), n)
 
-    def approx_neighbors(self, n: int = LIST_LENGTH) -> DataFrame:
+    def all_neighbors(self, n: int = LIST_LENGTH) -> DataFrame:
         """``(seed_id, rank, movie_id, similarity)`` for every movie, with positive scores only.
 
-        A prolific actor would link their movies pairwise, so such an actor proposes only the movies in which
-        they weigh most, overall and within the seed's genre profile. Every score is true all the same.
+        A prolific actor would link their movies pairwise, so such an actor first proposes the movies in which they
+        weigh most, overall and within the seed's genre profile. That puts a floor under each list, and further movies
+        are read only as long as they could still reach it. The lists are exact.
         """
-        usual = self.roles.where(f"df <= {MAX_FILMOGRAPHY}")
-        prolific = self.roles.where(f"df > {MAX_FILMOGRAPHY}")
+        usual = self.roles.where(f"df <= {FIRST_READ}")
+        prolific = self.roles.where(f"df > {FIRST_READ}")
         by_cast = spread(usual, "actor_id").join(_as_seed(usual), "actor_id").selectExpr(*_CAST_EDGE)
 
         def leading(keys: list[str], count: int) -> DataFrame:
@@ -86,12 +90,14 @@ class CastModel:
 
         proposals = run_together(
             self.roles.sparkSession,
-            lambda: leading(["actor_id"], MAX_FILMOGRAPHY),
+            lambda: leading(["actor_id"], FIRST_READ),
             lambda: leading(["actor_id", "profile_id"], n + 1),
             lambda: self._by_genre(self._seeds(), n),
         )
         edges = materialize(_add_up([by_cast, *proposals]))
-        return self._rank(_add_up([edges, _cast_parts(edges, prolific)]), n)
+        first = materialize(self._rank(_add_up([edges, _cast_parts(edges, prolific)]), n))
+        further = materialize(_above_floor(prolific, first, n).join(edges, _EDGE, "left_anti"))
+        return _best(first.unionByName(self._rank(_add_up([_cast_parts(further, prolific)]), n)), n)
 
     def _seeds(self) -> DataFrame:
         return self.movies.selectExpr("movie_id AS seed_id", "profile_id")
@@ -114,8 +120,54 @@ class CastModel:
         both = salted_join(edges, vectors.toDF("seed_id", "seed_terms", "seed_weights"), "seed_id")
         similarity = F.least(tfidf.dot_product("seed_", "") + F.col("cast_part"), F.lit(1.0))
         scored = salted_join(both, vectors, "movie_id").select(*_EDGE, similarity.alias("similarity"))
-        ranked = top_k_per_group(scored, ["seed_id"], [highest("similarity"), "movie_id"], n)
-        return ranked.select("seed_id", "rank", "movie_id", "similarity")
+        return _best(scored, n)
+
+
+def _best(scored: DataFrame, n: int) -> DataFrame:
+    ranked = top_k_per_group(scored, ["seed_id"], [highest("similarity"), "movie_id"], n)
+    return ranked.select("seed_id", "rank", "movie_id", "similarity")
+
+
+def _above_floor(roles: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """The pairs that share only actors of ``roles`` and might still enter the seed's list, with some that cannot.
+
+    Take the rarest actor that two movies share. At best they share every commoner one of the seed's too, and all its
+    genres, and that ceiling falls with the other movie's length. If the seed has no commoner actor, the shortest
+    movies of each genre profile stand in for the rest.
+    """
+    commoner = Window.partitionBy("movie_id").orderBy(F.desc("df"), "actor_id")
+    floors = lists.where(f"rank = {n}").selectExpr("seed_id", f"similarity - 2e-{DECIMALS} AS floor")
+    probes = roles.select(
+        F.col("movie_id").alias("seed_id"),
+        "actor_id",
+        (F.row_number().over(commoner) == 1).alias("is_commonest"),
+        F.sum(F.expr("weight * weight * length")).over(commoner).alias("cast_ceiling"),
+        F.expr("genre_length / length AS genre_share"),
+    ).join(floors, "seed_id", "left")
+
+    shortest = top_k_per_group(roles, ["actor_id", "profile_id"], [level("length"), "movie_id"], n + 1)
+    offers = materialize(
+        stack([roles, shortest]).selectExpr(
+            "movie_id",
+            "actor_id",
+            "genre_length",
+            "length",
+            "isnotnull(rank) AS is_commonest",
+            f"floor(log({BAND_RATIO}, length)) AS band",
+        )
+    )
+    extents = offers.groupBy("actor_id").agg(
+        F.min("band").alias("first"), F.max("band").alias("last"), F.max("genre_length").alias("genre_length")
+    )
+    longest = "try_divide(cast_ceiling + genre_share * genre_length, greatest(floor, 0))"
+    banded = (
+        salted_join(probes, materialize(extents), "actor_id")
+        .withColumn("last", F.expr(f"least(last, floor(log({BAND_RATIO}, {longest})))"))
+        .where("first <= last")
+        .select(*probes.columns, F.explode(F.sequence("first", "last")).alias("band"))
+    )
+    met = salted_join(banded, offers, ["actor_id", "is_commonest", "band"])
+    return met.where(f"seed_id <> movie_id AND coalesce(length <= {longest}, true)").select(*_EDGE).distinct()
 
 
 def _as_seed(roles: DataFrame) -> DataFrame:

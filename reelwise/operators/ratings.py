@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,24 @@ def exact_size_split(pairs: DataFrame, test_percent: int = TEST_PERCENT, seed: i
     return clear.unionByName(border.selectExpr(*pairs.columns, f"position <= {wanted} AS is_test"))
 
 
+@dataclass(frozen=True)
+class Split:
+    """Which current ratings are held out: each pair by its own hash, or a share of ``exact_size``."""
+
+    test_percent: int = TEST_PERCENT
+    seed: int = SEED
+    exact_size: bool = False
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.test_percent <= 100:
+            raise ValueError("The test share must lie between 0 and 100 percent")
+
+    def apply(self, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The training and the test side of the current ratings in raw rating rows."""
+        mark = exact_size_split if self.exact_size else hash_split
+        return sides(mark(current_ratings(ratings), self.test_percent, self.seed))
+
+
 def rated_pairs(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """The distinct pairs with any row at all, valid or not, for everyone or for the given users."""
     pairs = ratings.select(*PAIR).dropna()

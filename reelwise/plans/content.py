@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.functions.text import similarity_line
+from reelwise.functions.text import GENRE_STOP_WORDS, similarity_line
 from reelwise.operators.changes import list_changes
 from reelwise.operators.content import GenreModel
 from reelwise.operators.ranking import LIST_LENGTH
@@ -17,14 +19,19 @@ from reelwise.sources.tables import publish, publish_all, publish_once
 
 
 def recommend_by_genre(
-    spark: SparkSession, movies_csv: str, requests: DataFrame, output: str, n: int = LIST_LENGTH
+    spark: SparkSession,
+    movies_csv: str,
+    requests: DataFrame,
+    output: str,
+    n: int = LIST_LENGTH,
+    stop_words: Sequence[str] = GENRE_STOP_WORDS,
 ) -> dict[str, DataFrame]:
     """Answer typed titles from a catalogue file.
 
     Publishes and returns the ``model_size``, the ``lists`` and the requests whose title was ``not_found``.
     """
     movies = materialize(read_movies(spark, movies_csv))
-    model, seeds = run_together(spark, lambda: GenreModel.fit(movies), lambda: find_seeds(requests, movies))
+    model, seeds = run_together(spark, lambda: GenreModel.fit(movies, stop_words), lambda: find_seeds(requests, movies))
     lists = similar_in_genre(seeds, model, movies, n)
     results = {
         "model_size": model.size(),

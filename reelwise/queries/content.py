@@ -155,9 +155,9 @@ FROM similar_lists s JOIN movies USING (movie_id) JOIN matches ON matches.movie_
 
 
 def approx_multi_field_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every movie, about the 10 closest in genres and cast together."""
+    """For every movie, the 10 closest in genres and cast together, without comparing all pairs."""
     model = CastModel.fit(*read_tables(spark, data_dir, "movies", "credits"))
-    return model.approx_neighbors().toDF("movie_id", "rank", "neighbor_id", "similarity")
+    return model.all_neighbors().toDF("movie_id", "rank", "neighbor_id", "similarity")
 
 
 def _model_and_seen(spark: SparkSession, data_dir: str) -> tuple[GenreModel, DataFrame]:

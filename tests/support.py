@@ -114,17 +114,37 @@ def share_of_best(lists: dict[int, list[tuple]], exact: Iterable[tuple], slack:
     return good / sum(min(len(others), n) for others in truth.values())
 
 
-def executed_plans(monkeypatch: pytest.MonkeyPatch, query: Callable[[], DataFrame]) -> list[str]:
-    """The physical plan of everything that a query stores on its way, and last that of its result."""
-    frames, write = [], DataFrameWriter.parquet
+def calls_of(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list[tuple]:
+    """A list that receives the arguments of every later call of a function."""
+    calls, function = [], getattr(owner, name)
 
-    def record(writer: DataFrameWriter, path: str) -> None:
-        frames.append(writer._df)
-        write(writer, path)
+    def record(*arguments: object) -> object:
+        calls.append(arguments)
+        return function(*arguments)
 
-    with monkeypatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", record)
-        frames.append(query())
+    monkeypatch.setattr(owner, name, record)
+    return calls
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans hand on while a frame is computed."""
+    spark = frame.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fresh = frame.select("*")
+        fresh.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def executed_plans(monkeypatch: pytest.MonkeyPatch, query: Callable[[], DataFrame]) -> list[str]:
+    """The physical plan of everything that a query stores on its way, and last that of its result."""
+    writes = calls_of(monkeypatch, DataFrameWriter, "parquet")
+    result = query()
+    frames = [*(writer._df for writer, _ in writes), result]
     return [frame._jdf.queryExecution().executedPlan().toString() for frame in frames]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import is_held_out
 from reelwise.operators import cast, term_search
+from reelwise.operators.audiences import cluster_tastes
 from reelwise.operators.content import GenreModel
 from reelwise.operators.genre_inference import suggest_missing_genres
 from reelwise.plans.content import refresh_similar_lists
@@ -73,12 +74,12 @@ def test_a_second_refresh_alters_nothing(spark, tmp_path):
     assert_rows(read_published(spark, path), refreshed)
 
 
-@pytest.mark.parametrize(("tables", "max_filmography"), [("odd_dir", 8), ("medium_dir", 12)])
-def test_approximate_cast_neighbours_are_true_and_nearly_the_best(spark, request, monkeypatch, tables, max_filmography):
-    monkeypatch.setattr(cast, "MAX_FILMOGRAPHY", max_filmography)
+@pytest.mark.parametrize(("tables", "first_read"), [("odd_dir", 1), ("medium_dir", 3)])
+def test_cast_neighbours_are_exact_however_little_is_read_first(spark, request, monkeypatch, tables, first_read):
+    monkeypatch.setattr(cast, "FIRST_READ", first_read)
     data_dir = request.getfixturevalue(tables)
     exact = sql_rows(data_dir, f"WITH {tfidf(with_cast=True)} FROM cosines WHERE seed_id <> movie_id")
-    assert share_of_best(ranked_lists(content.approx_multi_field_neighbors(spark, data_dir)), exact) >= 0.9
+    assert share_of_best(ranked_lists(content.approx_multi_field_neighbors(spark, data_dir)), exact) == 1
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
@@ -99,7 +100,15 @@ def test_audiences_are_tight_around_their_means(spark, request, tmp_path, tables
     assert (distances**2).sum() <= 0.65 * ((tastes - tastes.mean(axis=0)) ** 2).sum()
     for number, size, centre in rows_of(read_published(spark, str(tmp_path))):
         assert size == (clusters == number).sum()
-        assert [centre[term] for term in terms] == pytest.approx(centres[number])
+        assert [centre.get(term, 0) for term in terms] == pytest.approx(centres[number])
+
+
+def test_tastes_over_a_large_vocabulary_are_clustered(spark):
+    terms = "array(string(id % 2), 'own ' || id) AS terms"
+    tastes = spark.range(12_000).selectExpr("id AS user_id", terms, "array(0.96D, 0.28D) AS weights")
+    members, _ = cluster_tastes(tastes, k=2)
+    assert_rows(members.groupBy(F.col("user_id") % 2, "cluster_id").count().select("count"), [(6000,)] * 2)
+    assert members.select("cluster_id").distinct().count() == 2
 
 
 def test_suggested_genres_beat_the_commonest_label(spark, medium_dir):

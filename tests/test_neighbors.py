@@ -1,20 +1,24 @@
 """The neighbour models: worked examples, and every way they have of coping with size."""
 
+import random
+
 import pytest
 
-from reelwise.operators import item_neighbors, like_minded, neighbor_search, recommend, seating
+from reelwise.operators import item_neighbors, like_minded, neighbor_search, recommend, seating, shortlists, sweeps
 from reelwise.operators.recommend import NeighborRecommender
 from reelwise.operators.requests import stand_ins
 from reelwise.operators.user_neighbors import NeighborModel
 from reelwise.plans import collaborative
 from reelwise.queries import neighbors
 from reelwise.queries.sql_parts import SPLIT, unrated, user_neighbors
-from reelwise.sources.inputs import read_tables
+from reelwise.sources.inputs import SCHEMAS, read_tables
 from reelwise.sources.tables import Table
+from tests.odd_tables import write_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
     assert_rows,
+    calls_of,
     ranked_lists,
     share_of_best,
     sql_rows,
@@ -81,7 +85,24 @@ def test_panels_walks_and_outsized_users_give_the_exact_estimates(
     monkeypatch.setattr(neighbor_search, "ASKERS_PER_SHARE", 16)
     monkeypatch.setattr(neighbor_search, "MIN_ROWS_PER_SCAN", 0)
     monkeypatch.setattr(neighbor_search, "RATERS_PER_JOINED_ROW", raters_per_row)
+    scans = calls_of(monkeypatch, neighbor_search.RaterIndex, "panels")
     assert_matches_sql(neighbors.knn_estimates(spark, small_dir), small_dir, neighbors.KNN_ESTIMATES_SQL)
+    read = [panel for *_, panels in scans for panel in panels]
+    assert len(scans) > 1 and read == list(range(len(read)))
+
+
+@pytest.mark.parametrize("ratings_per_block", [1000, 10**6])
+def test_long_histories_share_their_cosines_across_movies(spark, tmp_path, monkeypatch, ratings_per_block):
+    monkeypatch.setattr(sweeps, "RATINGS_PER_BLOCK", ratings_per_block)
+    monkeypatch.setattr(sweeps, "PAIRS_PER_BLOCK", 200)
+    monkeypatch.setattr(neighbor_search, "PANEL_SIZE", 20)
+    monkeypatch.setattr(neighbor_search, "MIN_ROWS_PER_SCAN", 0)
+    draw, swept = random.Random(1), calls_of(monkeypatch, sweeps, "sweep")
+    histories = [range(200), *(draw.sample(range(80), 50) for _ in range(90))]
+    ratings = [(user, movie, draw.randint(1, 10) / 2, 1) for user, own in enumerate(histories) for movie in own]
+    data_dir = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []) | {"ratings": ratings})
+    assert_matches_sql(neighbors.knn_estimates(spark, data_dir), data_dir, neighbors.KNN_ESTIMATES_SQL)
+    assert len(swept) == 1
 
 
 def test_stretches_of_the_catalogue_give_the_exact_lists(spark, odd_dir, monkeypatch, tmp_path):
@@ -98,7 +119,7 @@ def test_blends_at_either_extreme_are_exact(spark, odd_dir, tmp_path, weight):
     tables = read_tables(spark, odd_dir, "requests", "ratings", "movies")
     weights = f"{weight} * similarity + {1 - weight}"
     sql = neighbors.HYBRID_RECOMMENDATIONS_SQL.replace("0.5 * similarity + 0.5", weights)
-    assert_matches_sql(collaborative.recommend_blended(*tables, str(tmp_path), weight), odd_dir, sql)
+    assert_matches_sql(collaborative.recommend_blended(*tables, str(tmp_path), weight)["lists"], odd_dir, sql)
 
 
 @pytest.mark.parametrize("name", MOVIE_BASED)
@@ -116,7 +137,7 @@ def test_a_user_with_a_third_of_all_ratings_counts_in_full(spark, lopsided_dir,
     assert_matches_sql(query(spark, lopsided_dir), lopsided_dir, sql)
 
 
-@pytest.mark.parametrize(("tables", "max_history", "group_size"), [("odd_dir", 15, 96), ("small_dir", 1000, 32)])
+@pytest.mark.parametrize(("tables", "max_history", "group_size"), [("odd_dir", 15, 96), ("small_dir", 1000, 4)])
 def test_nearest_users_are_true_and_nearly_the_best(spark, request, monkeypatch, tables, max_history, group_size):
     monkeypatch.setattr(seating, "MAX_HISTORY", max_history)
     monkeypatch.setattr(like_minded, "GROUP_SIZE", group_size)
@@ -125,7 +146,7 @@ def test_nearest_users_are_true_and_nearly_the_best(spark, request, monkeypatch,
         SELECT a.user_id, b.user_id, sum(a.rating * b.rating) / sqrt(sum(a.rating ^ 2) * sum(b.rating ^ 2)), count(*)
         FROM current a JOIN current b USING (movie_id) WHERE a.user_id <> b.user_id GROUP BY ALL HAVING count(*) >= 3"""
     lists = ranked_lists(neighbors.approx_nearest_users(spark, data_dir))
-    assert share_of_best(lists, sql_rows(data_dir, sql), slack=0.01) >= 0.8
+    assert share_of_best(lists, sql_rows(data_dir, sql), slack=0.01) == 1
 
 
 def test_everyone_is_served_once_across_a_stop(spark, odd_dir, monkeypatch, tmp_path):
@@ -142,14 +163,26 @@ def test_shortlists_lose_little(spark, small_dir):
     assert_close_to_the_best_lists(ranked_lists(neighbors.approx_all_user_recommendations(spark, small_dir)), small_dir)
 
 
+def test_lists_widen_to_movies_that_no_shortlist_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shortlists, "FIRST_STRETCH", 100)
+    # Users 1 and 2 each have a twin who loves ten movies that others loathe, but whom they do not meet at their anchor.
+    rows = [(user, 0, 3.0) for user in (1, *range(100, 200))] + [(user, 1, 3.0) for user in (2, 3, 4)]
+    rows += [(user, movie, 3.0) for user, movie in ((1, 2), (11, 2), (2, 3), (12, 3))]
+    rows += [(user, movie, 5.0 if user < 13 else 0.5) for user in range(11, 19) for movie in range(10, 20)]
+    ratings = table(spark, "ratings", [(*row, 1) for row in rows])
+    movies = table(spark, "movies", [(movie, None, None) for movie in range(200)])
+    lists = ranked_lists(collaborative.recommend_for_everyone(ratings, movies, str(tmp_path), test_percent=0))
+    assert lists[1] == lists[2] == [(movie, 5.0) for movie in range(10, 20)]
+
+
 def assert_close_to_the_best_lists(lists, data_dir):
     sql = f"""WITH {SPLIT}, {unrated("current")}, {user_neighbors("candidates")}
         SELECT user_id, map(list(movie_id), list(estimate)) FROM estimates GROUP BY user_id"""
     exact = dict(sql_rows(data_dir, sql))
     assert {user: len(lists[user]) for user in lists} == {user: min(len(exact[user]), 10) for user in exact}
-    losses = []
     for user, entries in lists.items():
+        losses = []
         for (movie, estimate), best in zip(entries, sorted(exact[user].values(), reverse=True)):
             assert estimate == pytest.approx(exact[user][movie])
             losses.append(best - estimate)
-    assert sum(losses) / len(losses) <= 0.15
+        assert sum(losses) / len(losses) <= 0.15
