@@ -8,15 +8,20 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import queries
+from reelwise.functions.scores import SEED, TEST_PERCENT
+from reelwise.functions.text import GENRE_STOP_WORDS
 from reelwise.operators.popularity import CHART_LENGTH, MIN_RATINGS
 from reelwise.operators.ranking import LIST_LENGTH
+from reelwise.operators.ratings import Split
 from reelwise.operators.recommend import CONTENT_WEIGHT
 from reelwise.operators.user_neighbors import NEIGHBORS
-from reelwise.plans import collaborative, content, exploration, loading, popularity
+from reelwise.plans import answers, collaborative, content, exploration, loading, personal, popularity
 from reelwise.session import build_session
 from reelwise.sources.csv_files import load_dataset
 from reelwise.sources.deliveries import read_lines
@@ -60,6 +65,15 @@ def _users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.users)
 
 
+def _stop_words(args: argparse.Namespace) -> list[str]:
+    listed = StopWordsRemover.loadDefaultStopWords("english") if args.english_stop_words else []
+    return [*args.stop_words, *listed]
+
+
+def _split(args: argparse.Namespace) -> Split:
+    return Split(args.test_percent, args.seed, args.exact_split)
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Profile a catalogue and its ratings."""
     return exploration.explore(spark, args.movies, args.ratings, args.output)
@@ -72,29 +86,43 @@ def _popular(spark: SparkSession, args: argparse.Namespace) -> Results:
 
 def _similar(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Recommend the movies closest in genre to typed titles."""
-    return content.recommend_by_genre(spark, args.movies, _requests(spark, args), args.output, args.length)
+    requests = _requests(spark, args)
+    return content.recommend_by_genre(spark, args.movies, requests, args.output, args.length, _stop_words(args))
 
 
 def _collaborative(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Recommend for a user who liked each typed title, judged by similar users."""
+    inputs = args.movies, args.ratings, _requests(spark, args)
+    return collaborative.recommend_by_neighbors(spark, *inputs, args.output, args.length, _split(args))
+
+
+def _blend(job: Callable[..., Results], spark: SparkSession, args: argparse.Namespace) -> Results:
     requests = _requests(spark, args)
-    return collaborative.recommend_by_neighbors(spark, args.movies, args.ratings, requests, args.output, args.length)
+    movies, ratings = load_dataset(spark, args.movies, args.ratings)
+    options = args.content_weight, args.length, _stop_words(args), _split(args)
+    return job(requests, ratings, movies, args.output, *options)
 
 
 def _hybrid(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Recommend for typed titles by a blend of genres and similar users."""
-    requests = _requests(spark, args)
-    movies, ratings = load_dataset(spark, args.movies, args.ratings)
-    lists = collaborative.recommend_blended(requests, ratings, movies, args.output, args.content_weight, args.length)
-    return {"lists": lists}
+    return _blend(collaborative.recommend_blended, spark, args)
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Answer every typed title: by the blend if possible, else by genre, else by popularity."""
+    return _blend(answers.answer_requests, spark, args)
 
 
 def _for_users(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Recommend unrated movies to given users, judged by similar users."""
-    users = _users(spark, args)
+    users, options = _users(spark, args), (args.length, args.neighbors, _split(args))
     movies, ratings = load_dataset(spark, args.movies, args.ratings)
-    lists = collaborative.recommend_for_users(users, ratings, movies, args.output, args.length, args.neighbors)
-    return {"lists": lists}
+    return {"lists": collaborative.recommend_for_users(users, ratings, movies, args.output, *options)}
+
+
+def _personal(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Recommend new movies to every user, from ratings, plays, genres and cast together."""
+    return {"lists": personal.recommend_personally(spark, args.data, args.output, args.cut_off, args.length)}
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> Results:
@@ -143,17 +171,33 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--requests", help="Parquet table of request_id and query_text")
         return options
 
+    def with_stop_words(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--stop-words", nargs="*", default=GENRE_STOP_WORDS, help="words that genres ignore")
+        options.add_argument("--english-stop-words", action="store_true", help="ignore a full English list too")
+        return options
+
+    def with_split(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--test-percent", type=int, default=TEST_PERCENT, help="share of ratings held out")
+        options.add_argument("--seed", type=int, default=SEED, help="seed of the split")
+        options.add_argument("--exact-split", action="store_true", help="hold out exactly that share")
+        return options
+
     job("explore", _explore, "movies", "ratings")
     charts = job("popular", _popular, "movies", "ratings", length=CHART_LENGTH)
     charts.add_argument("--min-ratings", type=_positive, default=MIN_RATINGS, help="ratings a mean must rest on")
-    with_titles(job("similar", _similar, "movies", length=LIST_LENGTH))
-    with_titles(job("collaborative", _collaborative, "movies", "ratings", length=LIST_LENGTH))
-    hybrid = with_titles(job("hybrid", _hybrid, "movies", "ratings", length=LIST_LENGTH))
-    hybrid.add_argument("--content-weight", type=float, default=CONTENT_WEIGHT, help="weight of genres, 0 to 1")
-
-    personal = job("for-users", _for_users, "movies", "ratings", length=LIST_LENGTH)
-    personal.add_argument("--neighbors", type=_positive, default=NEIGHBORS, help="raters behind an estimate")
-    source = personal.add_mutually_exclusive_group(required=True)
+    with_stop_words(with_titles(job("similar", _similar, "movies", length=LIST_LENGTH)))
+    with_split(with_titles(job("collaborative", _collaborative, "movies", "ratings", length=LIST_LENGTH)))
+    for name, run in ("hybrid", _hybrid), ("answer", _answer):
+        blended = with_stop_words(with_split(with_titles(job(name, run, "movies", "ratings", length=LIST_LENGTH))))
+        blended.add_argument("--content-weight", type=float, default=CONTENT_WEIGHT, help="weight of genres, 0 to 1")
+
+    everyone = job("personal", _personal, length=LIST_LENGTH)
+    everyone.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
+    everyone.add_argument("--cut-off", type=datetime.fromisoformat, help="UTC time from which plays are left out")
+
+    batch = with_split(job("for-users", _for_users, "movies", "ratings", length=LIST_LENGTH))
+    batch.add_argument("--neighbors", type=_positive, default=NEIGHBORS, help="raters behind an estimate")
+    source = batch.add_mutually_exclusive_group(required=True)
     source.add_argument("--user", type=int, action="append", help="a user id; may be repeated")
     source.add_argument("--users", help="Parquet table with a user_id column")
 

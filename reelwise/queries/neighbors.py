@@ -9,8 +9,8 @@ from reelwise.operators.ratings import catalogue_pairs, current_ratings, train_a
 from reelwise.operators.requests import stand_ins
 from reelwise.operators.titles import valid_predictions
 from reelwise.operators.user_neighbors import NeighborModel, similar_users
-from reelwise.plans import collaborative
-from reelwise.queries.sql_parts import LIKES, SPLIT, STAND_INS, rank, tfidf, unrated, user_neighbors
+from reelwise.plans import answers, collaborative
+from reelwise.queries.sql_parts import LIKES, SIMILAR_LISTS, SPLIT, STAND_INS, rank, tfidf, unrated, user_neighbors
 from reelwise.session import run_together
 from reelwise.sources.files import materialize, output_folder
 from reelwise.sources.inputs import read_table, read_tables
@@ -88,7 +88,7 @@ FROM stand_ins"""
 def hybrid_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish 10 movies per request by an even blend of genre similarity and the neighbour estimate."""
     tables = read_tables(spark, data_dir, "requests", "ratings", "movies")
-    return collaborative.recommend_blended(*tables, output_folder(spark, output))
+    return collaborative.recommend_blended(*tables, output_folder(spark, output))["lists"]
 
 
 HYBRID_RECOMMENDATIONS_SQL = f"""
@@ -100,6 +100,30 @@ SELECT request_id, {rank("request_id", "score")}, movie_id, title, similarity, e
 FROM scores JOIN movies USING (movie_id) WHERE score IS NOT NULL QUALIFY rank <= 10"""
 
 
+def answer_all_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a list for every request: blended if possible, else by genre, else the most rated movies."""
+    tables = read_tables(spark, data_dir, "requests", "ratings", "movies")
+    return answers.answer_requests(*tables, output_folder(spark, output))["lists"]
+
+
+ANSWER_ALL_REQUESTS_SQL = f"""WITH {tfidf()}, {SIMILAR_LISTS},
+asked AS ({REQUEST_STATUS_SQL}),
+row_counts AS (
+    SELECT m.movie_id, title, count(r.movie_id)::DOUBLE AS score
+    FROM movies m LEFT JOIN ratings r ON r.movie_id = m.movie_id GROUP BY ALL),
+offers AS (
+    SELECT request_id, rank, 1 AS choice, movie_id, title, score FROM ({HYBRID_RECOMMENDATIONS_SQL})
+    UNION ALL
+    SELECT request_id, rank, 2, movie_id, title, similarity
+    FROM asked JOIN similar_lists USING (seed_id) JOIN movies USING (movie_id) WHERE title <> ''
+    UNION ALL
+    SELECT request_id, {rank("request_id", "score")}, 3, movie_id, title, score
+    FROM asked JOIN row_counts ON movie_id IS DISTINCT FROM seed_id QUALIFY rank <= 10)
+SELECT request_id, rank, if(status = 'ok' AND choice > 1, 'no_predictions', status) AS status,
+       ['hybrid', 'content', 'popularity'][choice] AS source, seed_id, movie_id, title, score
+FROM offers JOIN asked USING (request_id) QUALIFY choice = min(choice) OVER (PARTITION BY request_id)"""
+
+
 def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, about the 10 most similar users among those who share at least three movies."""
     return like_minded.approx_nearest_users(current_ratings(read_table(spark, data_dir, "ratings")))
