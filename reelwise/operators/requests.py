@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from reelwise.operators.titles import match_titles, titled_only, with_titles
 from reelwise.sources.files import materialize
 
 
-def find_seeds(requests: DataFrame, movies: DataFrame) -> DataFrame:
+def find_seeds(requests: DataFrame, movies: DataFrame, titles: DataFrame | None = None) -> DataFrame:
     """``(request_id, query_text, seed_id)``: the movie each request means, or null."""
-    matched = match_titles(requests.select("request_id", "query_text"), movies)
+    matched = match_titles(requests.select("request_id", "query_text"), movies, titles=titles)
     return materialize(matched.selectExpr("request_id", "query_text", "movie_id AS seed_id"))
 
 
@@ -37,6 +39,37 @@ def _per_request(seeds: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Fans:
+    """Who stands in for the fans of each movie, and what those users have rated."""
+
+    stand_ins: DataFrame  # seed_id, user_id, has_rated_all
+    rated: DataFrame  # user_id, movie_id
+
+    @classmethod
+    def of(
+        cls, ratings: DataFrame, movies: DataFrame, seeds: DataFrame | None = None, min_rating: float = LIKE_RATING
+    ) -> Fans:
+        """Store the stand-ins of the given seeds, or of the whole catalogue."""
+        wanted = movies if seeds is None else seeds.selectExpr("seed_id AS movie_id").dropna().distinct()
+        fans = materialize(proxy_users(in_catalogue(ratings, wanted), min_rating))
+        rated = materialize(rated_pairs(ratings, fans))
+        n_rated = in_catalogue(rated, movies).groupBy("user_id").count()
+        columns = "movie_id AS seed_id", "user_id", f"count = {movies.count()} AS has_rated_all"
+        return cls(materialize(salted_join(fans, n_rated, "user_id").selectExpr(*columns)), rated)
+
+    def for_seeds(self, seeds: DataFrame) -> DataFrame:
+        """The result of :func:`stand_ins` for that of :func:`find_seeds`."""
+        status = (
+            F.when(F.isnull("seed_id"), "title_not_found")
+            .when(F.isnull("user_id"), "no_high_rater")
+            .when(F.col("has_rated_all"), "no_predictions")
+            .otherwise("ok")
+        )
+        asked = salted_join(seeds, self.stand_ins, "seed_id", "left")
+        return materialize(asked.select("request_id", "seed_id", "user_id", status.alias("status")))
+
+
 def stand_ins(
     requests: DataFrame, ratings: DataFrame, movies: DataFrame, min_rating: float = LIKE_RATING
 ) -> DataFrame:
@@ -45,16 +78,5 @@ def stand_ins(
     The status is ``title_not_found``, ``no_high_rater``, ``no_predictions`` (that user has rated the whole
     catalogue) or ``ok``.
     """
-    seeds = find_seeds(requests, movies).drop("query_text")
-    wanted = seeds.selectExpr("seed_id AS movie_id").dropna().distinct()
-    fans = materialize(proxy_users(salted_join(ratings, wanted, "movie_id", "left_semi"), min_rating))
-    n_rated = in_catalogue(rated_pairs(ratings, fans), movies).groupBy("user_id").count()
-    chosen = materialize(fans.join(n_rated, "user_id").selectExpr("movie_id AS seed_id", "user_id", "count"))
-    status = (
-        F.when(F.isnull("seed_id"), "title_not_found")
-        .when(F.isnull("user_id"), "no_high_rater")
-        .when(F.col("count") == movies.count(), "no_predictions")
-        .otherwise("ok")
-    )
-    asked = salted_join(seeds, chosen, "seed_id", "left")
-    return materialize(asked.select(*seeds.columns, "user_id", status.alias("status")))
+    seeds = find_seeds(requests, movies)
+    return Fans.of(ratings, movies, seeds, min_rating).for_seeds(seeds)

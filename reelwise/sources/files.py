@@ -39,6 +39,12 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Input not found: {', '.join(missing)}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones aside; none if it does not exist."""
     file_system, location = _locate(spark, folder)

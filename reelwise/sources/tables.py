@@ -11,20 +11,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.operators.joins import salted_join
 from reelwise.session import estimated_bytes, run_together
-from reelwise.sources.files import list_names, touch
+from reelwise.sources.files import exists, list_names, touch
 
 # A keyed table is rewritten once some upserts add up to a share of its size, or when they are very many.
 MIN_DELTAS_TO_COMPACT = 16
 GROWTH_TO_COMPACT = 0.25
 MAX_DELTAS = 1024
 
+# Markers lie in pages of this many. A page that a later one follows is closed, and is listed only once.
+COMMITS_PER_PAGE = 100
+
+# A lookup names up to this many values of its first key to the scan, and beyond that their range.
+MAX_LISTED_KEYS = 1000
+
+# Days this far apart share a folder of a log, which bounds the folders whatever times the data claims.
+DAY_FOLDERS = 4096
+
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
 
@@ -48,10 +58,14 @@ class Table:
         self.spark = spark
         self.path = path
         self._schema = None
+        self._closed_pages: dict[str, list[Commit]] = {}
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        return [Commit(*name.split("-", 2)) for name in list_names(self.spark, f"{self.path}/_commits")]
+        pages = list_names(self.spark, f"{self.path}/_commits")
+        listed = [self._closed_pages.get(page) or self._read_page(page) for page in pages]
+        self._closed_pages.update(zip(pages[:-1], listed))
+        return [commit for page in listed for commit in page]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -104,6 +118,9 @@ class Table:
         """Fold everything into one snapshot, and return it. The labels seen so far stay known."""
         return self.replace(self.read())
 
+    def _read_page(self, page: str) -> list[Commit]:
+        return [Commit(*name.split("-", 2)) for name in list_names(self.spark, f"{self.path}/_commits/{page}")]
+
     def _live_commits(self, before: str | None = None) -> list[Commit]:
         commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
         start = max((at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
@@ -124,11 +141,12 @@ class Table:
         return commit
 
     def _commit(self, write: Callable[[str], object], kind: str, label: str) -> Commit:
-        # Unfinished writes keep their numbers, so a retry never meets their leftovers.
-        taken = [int(name[:10]) for name in list_names(self.spark, self.path) if name[:10].isdigit()]
-        commit = Commit(f"{max(taken, default=0) + 1:010d}", kind, label)
+        number = max((int(commit.number) for commit in self.commits()[-1:]), default=0) + 1
+        # A retry steps over the leftovers of an unfinished write.
+        attempts = (Commit(f"{later:010d}", kind, label) for later in count(number))
+        commit = next(attempt for attempt in attempts if not exists(self.spark, f"{self.path}/{attempt.name}"))
         write(f"{self.path}/{commit.name}")
-        touch(self.spark, f"{self.path}/_commits/{commit.name}")
+        touch(self.spark, f"{self.path}/_commits/page-{int(commit.number) // COMMITS_PER_PAGE:010d}/{commit.name}")
         return commit
 
 
@@ -136,7 +154,8 @@ class KeyedTable(Table):
     """A table with one row per key, where an upsert writes only the incoming rows.
 
     ``combine`` reduces any rows to one per key, and must not care how they were grouped or ordered before.
-    Readers apply it to the keys touched since the last snapshot.
+    Readers apply it to the keys touched since the last snapshot. Files are sorted by key, so that a lookup skips
+    the parts that cannot match.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
@@ -162,10 +181,13 @@ class KeyedTable(Table):
         return base.join(touched, self.keys, "left_anti").unionByName(merged)
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that match ``wanted``, whose columns are some of the keys: now, or just ``before`` a label."""
+        """The rows that match ``wanted``, whose columns are the leading keys: now, or just ``before`` a label."""
         commits = self._live_commits(before)
         rows = self._scan(commits) if commits else super().read().limit(0)
-        return self.combine(rows.join(wanted, wanted.columns, "left_semi"))
+        return self.combine(salted_join(rows.where(_among(wanted, self.keys[0])), wanted, wanted.columns, "left_semi"))
+
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        return super()._write(rows.sortWithinPartitions(*self.keys), kind, label)
 
     def _is_worth_compacting(self) -> bool:
         base, *deltas = self._live_commits()
@@ -175,6 +197,40 @@ class KeyedTable(Table):
         return growth >= GROWTH_TO_COMPACT or len(deltas) >= MAX_DELTAS
 
 
+def _among(wanted: DataFrame, key: str) -> Column:
+    """A filter that Parquet statistics can decide, and that keeps at least the values of ``key`` in ``wanted``."""
+    values = [value for (value,) in wanted.select(key).distinct().head(MAX_LISTED_KEYS + 1)]
+    if len(values) <= MAX_LISTED_KEYS:
+        return F.col(key).isin(values)
+    return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+
+
+class DayLog:
+    """Rows filed by the number of their ``day``, so that reading some days does not depend on how many there are.
+
+    A batch that is retried may file its rows twice. Readers have to allow for such repeats.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """File the rows of a batch."""
+        filed = rows.withColumns({"_batch": F.lit(batch).cast("long"), "slot": F.pmod("day", F.lit(DAY_FOLDERS))})
+        filed.hint("rebalance", "slot").write.mode("append").partitionBy("slot").parquet(self.path)
+
+    def around(self, rows: DataFrame, before: int, reach: int = 0) -> DataFrame:
+        """At least what the batches ``before`` one filed within ``reach`` days of any of ``rows``, in their columns."""
+        days = rows.selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+        slots = days.select(F.pmod("day", F.lit(DAY_FOLDERS))).distinct().collect()
+        folders = [folder for (slot,) in slots if exists(self.spark, folder := f"{self.path}/slot={slot}")]
+        if not folders:
+            return rows.limit(0)
+        schema = rows.selectExpr("*", "0L AS _batch").schema
+        return self.spark.read.schema(schema).parquet(*folders).where(f"_batch < {before}").drop("_batch")
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return them as stored."""
     return Table(rows.sparkSession, path).replace(rows)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.operators.content import GenreModel
 from reelwise.operators.ranking import LIST_LENGTH
 from reelwise.operators.recommend import NeighborRecommender
-from reelwise.operators.requests import find_seeds, similar_in_genre, stand_ins
+from reelwise.operators.requests import Fans, find_seeds, similar_in_genre
+from reelwise.operators.titles import distinct_titles
+from reelwise.sources.files import materialize
 from reelwise.sources.tables import Table
 from reelwise.streaming.runtime import batch_label, start_batches
 
@@ -30,9 +34,10 @@ class ContentAnswers:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Answer a stream of requests from a model fitted on ``movies``."""
+        titles = materialize(distinct_titles(movies))
 
         def answer(batch: DataFrame, number: int) -> None:
-            seeds = find_seeds(batch, movies)
+            seeds = find_seeds(batch, movies, titles)
             self.not_found.append(seeds.where("seed_id IS NULL").drop("seed_id"), batch_label(number))
             self.answers.append(similar_in_genre(seeds, model, movies, n), batch_label(number))
 
@@ -53,10 +58,13 @@ class CollaborativeAnswers:
     def start(
         self, requests: DataFrame, recommender: NeighborRecommender, n: int = LIST_LENGTH, interval: str | None = None
     ) -> StreamingQuery:
-        """Answer a stream of requests from a trained recommender."""
+        """Answer a stream of requests from a trained recommender. No batch reads the raw ratings again."""
+        movies = recommender.movies
+        titles, fans = materialize(distinct_titles(movies)), Fans.of(recommender.ratings, movies)
+        recommender = replace(recommender, ratings=fans.rated)
 
         def answer(batch: DataFrame, number: int) -> None:
-            asked = stand_ins(batch, recommender.ratings, recommender.movies)
+            asked = fans.for_seeds(find_seeds(batch, movies, titles))
             self.answers.append(recommender.for_requests(asked, n), batch_label(number))
 
         return start_batches(requests, self.output, answer, interval)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelwise.functions.times import epoch_micros
+from reelwise.functions.times import MICROS_PER_SECOND, epoch_micros, floor_divide
 from reelwise.operators import viewing
 from reelwise.operators.changes import live_ratings, valid_rating_changes
 from reelwise.operators.content import GenreModel
@@ -18,25 +18,37 @@ from reelwise.operators.tastes import recommend_like
 from reelwise.operators.titles import with_titles
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
-from reelwise.sources.tables import KeyedTable, Table
+from reelwise.sources.tables import DayLog, KeyedTable, Table
 from reelwise.streaming.runtime import ListTable, batch_label, newest_rows_table, start_batches
 
 
+def first_deliveries(plays: DataFrame, seen: DayLog, number: int) -> DataFrame:
+    """The plays of a batch that no earlier one brought, each once.
+
+    A copy may come at any time, but it repeats ``received_at``. So only the ids of the batch's own days are read.
+    """
+    ids = plays.selectExpr("view_id", "bigint(unix_date(date(received_at))) AS day")
+    new = plays.dropDuplicates(["view_id"]).join(seen.around(ids, number).distinct(), "view_id", "left_anti")
+    new = materialize(new)
+    seen.add(ids.distinct(), number)
+    return new
+
+
 class ViewingHistory:
     """Upserts plays, seconds and first and last times per user and movie into ``history``."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
+        self.seen = DayLog(spark, f"{output}/view_ids")
         self.history = KeyedTable(spark, f"{output}/history", PAIR, viewing.merge_histories)
 
     def start(self, viewings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of plays, counting each ``view_id`` once."""
 
         def merge(plays: DataFrame, number: int) -> None:
-            self.history.append(viewing.as_history(plays), batch_label(number))
+            self.history.append(viewing.as_history(first_deliveries(plays, self.seen, number)), batch_label(number))
 
-        # A copy may come at any time, so every view id stays in the state store; use RocksDB for it.
-        return start_batches(viewings.dropna(subset=PAIR).dropDuplicates(["view_id"]), self.output, merge, interval)
+        return start_batches(viewings.dropna(subset=PAIR), self.output, merge, interval)
 
     def read(self) -> DataFrame:
         """One row per user and movie played so far."""
@@ -52,40 +64,31 @@ class TrendingMovies:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self.seen = DayLog(spark, f"{output}/view_ids")
         self.late_plays = Table(spark, f"{output}/late_plays")
         self.daily = KeyedTable(spark, f"{output}/daily_plays", ["day", "movie_id"], viewing.merge_daily_plays)
         self.charts = ListTable(spark, f"{output}/charts", "period_start")
 
     def start(
-        self,
-        viewings: DataFrame,
-        movies: DataFrame,
-        n: int = CHART_LENGTH,
-        max_disorder: str = "1 day",
-        interval: str | None = None,
+        self, viewings: DataFrame, movies: DataFrame, n: int = CHART_LENGTH, interval: str | None = None
     ) -> StreamingQuery:
-        """The feed must come in ``received_at`` order, give or take ``max_disorder``; that bounds the state."""
+        """Follow a stream of plays, which may land in any order."""
 
-        def chart(plays: DataFrame, number: int) -> None:
+        def chart(batch: DataFrame, number: int) -> None:
+            plays = first_deliveries(batch, self.seen, number)
             if number and plays.isEmpty():
                 return
             timely = plays.where(~viewing.is_late()).selectExpr("date(viewed_at) AS day", "movie_id", "1 AS n_plays")
             added, _ = run_together(
                 self.spark,
                 lambda: self.daily.append(timely, batch_label(number)),
-                lambda: self.late_plays.append(plays.where(viewing.is_late()).drop("arrival"), batch_label(number)),
+                lambda: self.late_plays.append(plays.where(viewing.is_late()), batch_label(number)),
             )
             periods = materialize(viewing.periods_of(added))
             ranked = viewing.trending(self.daily.lookup(viewing.days_of(periods)), periods, n)
             self.charts.replace(periods, with_titles(ranked, movies), number)
 
-        distinct_plays = (
-            viewings.dropna(subset=["movie_id", "viewed_at"])
-            .withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
-            .withWatermark("arrival", max_disorder)
-            .dropDuplicates(["view_id", "arrival"])
-        )
-        return start_batches(distinct_plays, self.output, chart, interval)
+        return start_batches(viewings.dropna(subset=["movie_id", "viewed_at"]), self.output, chart, interval)
 
     def read(self) -> DataFrame:
         """The chart of every week with plays."""
@@ -97,12 +100,12 @@ class PlayVerdicts:
 
     Ratings can arrive years late, and a join of two streams would drop those at its watermark and hold back
     the last unmatched plays. So both feeds go into one log of ``events``, and a batch links anew the plays of
-    the pairs it touches.
+    the pairs it touches. For that it reads only the days next to its own.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.events = Table(spark, f"{output}/events")
+        self.events = DayLog(spark, f"{output}/events")
         self.links = newest_rows_table(spark, f"{output}/links", "view_id")
 
     def start(self, viewings: DataFrame, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -111,11 +114,16 @@ class PlayVerdicts:
         verdicts = live_ratings(valid_rating_changes(changes)).dropna()
 
         def link(batch: DataFrame, number: int) -> None:
-            self.events.append(batch.distinct(), batch_label(number))
-            related = materialize(salted_join(self.events.read(), batch.select(*PAIR).distinct(), PAIR, "left_semi"))
-            linked = viewing.link_verdicts(
-                related.where("view_id IS NOT NULL").select(*plays.columns), related.where("view_id IS NULL")
-            )
+            second = F.coalesce("rated_at", floor_divide(epoch_micros("viewed_at"), MICROS_PER_SECOND))
+            arrived = batch.withColumn("day", floor_divide(second, viewing.VERDICT_SECONDS))
+            # A rating bears on the plays of its own day and the one before, whose other ratings lie within a day.
+            nearby = self.events.around(arrived, number, reach=1).unionByName(arrived)
+            related = materialize(salted_join(nearby, batch.select(*PAIR).distinct(), PAIR, "left_semi").distinct())
+            self.events.add(arrived.distinct(), number)
+
+            touched = arrived.selectExpr(*PAIR, "explode(sequence(day - int(isnull(view_id)), day)) AS day").distinct()
+            due = salted_join(related.where("view_id IS NOT NULL"), touched, touched.columns, "left_semi")
+            linked = viewing.link_verdicts(due.select(*plays.columns), related.where("view_id IS NULL"))
             self.links.append(linked.withColumn("version", F.lit(number).cast("long")), batch_label(number))
 
         return start_batches(plays.unionByName(verdicts, allowMissingColumns=True), self.output, link, interval)
