@@ -33,13 +33,17 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalogue file or folder. Text is null only where it is empty, so a title ``NA`` stays text."""
     require_inputs(spark, path)
-    return _read(spark, path, MOVIE_FIELDS, multi_line=_has_quoted_line_break(spark, path))
+    unsplittable = _files_with_quoted_line_breaks(spark, path)
+    if not unsplittable:
+        return _read(spark, path, MOVIE_FIELDS)
+    is_listed = F.col("_metadata.file_name").isin(unsplittable)
+    return _read(spark, path, MOVIE_FIELDS, ~is_listed).union(_read(spark, path, MOVIE_FIELDS, is_listed, True))
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read a ratings file or folder."""
     require_inputs(spark, path)
-    return _read(spark, path, RATING_FIELDS, multi_line=False)
+    return _read(spark, path, RATING_FIELDS)
 
 
 def load_dataset(spark: SparkSession, movies_csv: str, ratings_csv: str) -> list[DataFrame]:
@@ -62,16 +66,18 @@ def write_ratings(ratings: DataFrame, path: str) -> None:
     _write(ratings, path, RATING_FIELDS)
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Whether a record spans lines. Such a file cannot be split over tasks, so it is worth finding out."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(quotes.bitwiseAND(1) == 1).count() > 0
+def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files in which a record spans lines. Only those cannot be split over tasks."""
+    broken = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+    return [name for (name,) in broken.select("_metadata.file_name").distinct().collect()]
 
 
-def _read(spark: SparkSession, path: str, fields: Fields, multi_line: bool) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, fields: Fields, files: Column | str = "true", multi_line: bool = False
+) -> DataFrame:
     schema = ", ".join(f"`{header}` string" for header in fields)
     rows = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
-    return rows.select(*(_typed(header, kind).alias(column) for header, (column, kind) in fields.items()))
+    return rows.where(files).select(*(_typed(header, kind).alias(column) for header, (column, kind) in fields.items()))
 
 
 def _typed(header: str, kind: str) -> Column:

@@ -24,9 +24,10 @@ _RATING_RECORD = rf"\A{','.join(_RATING_FIELD_PATTERNS)}\z"
 _MOVIE_RECORD = rf"\A({_TEXT}),({_TEXT}),({_TEXT})\z"
 
 
-def with_source(text: DataFrame) -> DataFrame:
-    """Rows of Spark's text source, batch or stream, with the file and the split that they come from."""
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+def with_source(text: DataFrame, full_path: bool = False) -> DataFrame:
+    """Rows of Spark's text source, batch or stream, with the split and the file's name or path that they come from."""
+    source = "_metadata.file_path" if full_path else "_metadata.file_name"
+    name = f"url_decode(replace({source}, '+', '%2B')) AS file_name"
     return text.selectExpr(name, "_metadata.file_block_start AS split", "value AS line_text")
 
 
@@ -48,9 +49,9 @@ def number_lines(rows: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files at ``path`` as a delivery, with a ``line_id`` in order of file name and line."""
+    """The files at ``path`` as a delivery, each named by its full path, with a ``line_id`` by file and line."""
     require_inputs(spark, path)
-    lines = number_lines(materialize(with_read_order(with_source(spark.read.text(path)))))
+    lines = number_lines(materialize(with_read_order(with_source(spark.read.text(path), full_path=True))))
     return with_position(lines, ["file_name", "line_no"]).withColumnRenamed("position", "line_id")
 
 

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from reelwise.plans import loading
 from reelwise.sources import csv_files, deliveries, tables
-from reelwise.sources.files import materialize, materialize_all, require_inputs, shared_folder, short_lived_tables
+from reelwise.sources.files import (
+    discard,
+    exists,
+    materialize,
+    materialize_all,
+    require_inputs,
+    shared_folder,
+    short_lived_tables,
+)
 from reelwise.sources.inputs import read_table
-from reelwise.sources.tables import KeyedTable, Table, read_published
-from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, stopping, table
+from reelwise.sources.tables import DayLog, KeyedTable, Table, read_published
+from tests.support import Stopped, assert_matches_sql, assert_rows, calls_of, rows_of, rows_scanned, stopping, table
 
 HEADER = "userId,movieId,rating,timestamp"
 
@@ -60,10 +68,29 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         numbered = deliveries.read_lines(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
+    expected = [(f"file:{tmp_path}/{name}", *line) for name in files for line in enumerate(files[name], start=1)]
     assert_rows(numbered, [(*line, line_id) for line_id, line in enumerate(expected, start=1)])
 
 
+def test_files_of_one_name_in_two_folders_both_load(spark, tmp_path):
+    for user in (1, 2, 1):
+        (tmp_path / f"day{user}").mkdir(exist_ok=True)
+        (tmp_path / f"day{user}/ratings.csv").write_text(f"{HEADER}\n{user},2,3,4\n")
+        loaded = loading.load_ratings(deliveries.read_lines(spark, f"{tmp_path}/day{user}"), f"{tmp_path}/out")
+    assert_rows(loaded.select("user_id"), [(1,), (2,)])
+
+
+def test_only_the_file_with_a_line_break_in_a_title_is_read_whole(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('movieId,title,genres\n0,"Two\nlines",Drama\n')
+    (tmp_path / "c.csv").write_text("movieId,title,genres\n" + "".join(f"{n},Plain,War\n" for n in range(1, 200)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        rows = csv_files.read_movies(spark, str(tmp_path)).select("title", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(title for title, _ in rows) == ["Plain"] * 199 + ["Two\nlines"] and len(set(rows)) > 4
+
+
 def test_rejected_lines_are_kept_with_their_reasons(spark, tmp_path):
     # The lines are corrupted on purpose.
     texts = [HEADER, "1,2,3,4", "", HEADER, "1,2,3", "1,x,3,4", f"{2**63},2,3,4"]
@@ -123,6 +150,38 @@ def test_upserts_apply_once_through_compaction(spark, monkeypatch, tmp_path):
     assert_rows(totals.lookup(table(spark, "key long", [(0,)]), before="part-3"), [(0, 3)])
 
 
+def test_closed_pages_of_commits_are_listed_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "COMMITS_PER_PAGE", 4)
+    stored = Table(spark, str(tmp_path))
+    for _ in range(18):
+        stored.replace_folder(lambda folder: None)
+    listings = calls_of(monkeypatch, tables, "list_names")
+    assert [int(commit.number) for commit in stored.commits()] == list(range(1, 19)) and len(listings) == 2
+    assert Table(spark, str(tmp_path)).commits() == stored.commits()
+
+
+def test_a_small_batch_reads_no_more_when_unrelated_history_is_ten_times_larger(spark, tmp_path):
+    scanned = []
+    for size in (100_000, 1_000_000):
+        history = spark.range(size, numPartitions=1).selectExpr("id AS key", "id div 25000 AS day")
+        keyed = KeyedTable(spark, f"{tmp_path}/keyed{size}", ["key"], lambda rows: rows.distinct())
+        log = DayLog(spark, f"{tmp_path}/log{size}")
+        keyed.replace(history.sortWithinPartitions(F.hash("key")))
+        log.add(history, 0)
+        batch = table(spark, "key long, day long", [(30_000, 1)])
+        found, nearby = keyed.lookup(batch.select("key")), log.around(batch, before=1)
+        assert rows_of(found) == [(30_000, 1)] and nearby.count() == 25_000 and log.around(batch, before=0).isEmpty()
+        scanned.append((rows_scanned(found), rows_scanned(nearby)))
+    assert scanned[0] == scanned[1] and 0 < scanned[0][0] < 50_000
+
+
+def test_a_discarded_copy_goes_and_other_tables_stay(spark, odd_dir):
+    copy, given = materialize(spark.range(1)), read_table(spark, odd_dir, "movies")
+    files = copy.inputFiles()
+    discard(copy, given)
+    assert given.count() > 0 and not exists(spark, files[0])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(1)).inputFiles())
 
