@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators import popularity
+from reelwise.operators import changes, popularity
 from reelwise.operators.content import GenreModel
 from reelwise.operators.item_neighbors import also_liked, cosine_neighbors
 from reelwise.operators.joins import stack
@@ -17,14 +17,14 @@ from reelwise.operators.ratings import PAIR, watched_pairs
 from reelwise.operators.tastes import recommend_for_history
 from reelwise.plans import factorization, loading
 from reelwise.plans.collaborative import recommend_for_everyone
-from reelwise.plans.maintenance import CatalogueStore, RatingStore
+from reelwise.plans.maintenance import CatalogueStore, RatingStore, delivery_name
 from reelwise.session import run_together
 from reelwise.sources.tables import Table, publish, publish_once, read_published
 
 
 @dataclass(frozen=True)
 class NightlyInputs:
-    """Yesterday's tables, and what has arrived since."""
+    """The catalogue and ratings that the first night starts from, and what has arrived since the last one."""
 
     movies: DataFrame
     ratings: DataFrame
@@ -38,13 +38,17 @@ class NightlyInputs:
 def rebuild(inputs: NightlyInputs, output: str, version: str) -> DataFrame:
     """Build everything under ``<output>/versions/<version>``, then point ``<output>/release`` at it.
 
+    The stores and file ledgers under ``<output>/stores`` outlive the versions. They remember withdrawals and times,
+    so a late, older change undoes nothing, and a file or a change that comes again counts once.
+
     Every step ends in a stored table and is skipped if that exists, so running a version again resumes it.
     Readers who go through :func:`read_released` see the old version until the new one is complete. Returns
     the release: ``(version, table_name, n_rows)``.
     """
     build = _Build(inputs.movies.sparkSession, f"{output}/versions/{version}")
+    stores = f"{output}/stores"
     movies, ratings = build.together(
-        movies=lambda: _merged_catalogue(inputs, build.work), ratings=lambda: _merged_ratings(inputs, build.work)
+        movies=lambda: merged_catalogue(inputs, stores), ratings=lambda: merged_ratings(inputs, stores)
     )
     (plays,) = build.together(plays=lambda: watched_pairs(inputs.viewings, movies))
     _refit(build, movies, ratings, plays)
@@ -94,18 +98,27 @@ def _refit(build: _Build, movies: DataFrame, ratings: DataFrame, plays: DataFram
     )
 
 
-def _merged_catalogue(inputs: NightlyInputs, work: str) -> DataFrame:
-    """Deliveries only add movies; corrections come through the feed."""
-    delivered = loading.load_movies(inputs.movie_lines, f"{work}/movie_delivery").drop("line_id")
-    store = CatalogueStore(delivered.sparkSession, f"{work}/catalogue")
-    store.start_from(inputs.movies.unionByName(delivered.join(inputs.movies, "movie_id", "left_anti")))
-    store.merge(inputs.movie_changes, "feed")
+def merged_catalogue(inputs: NightlyInputs, stores: str) -> DataFrame:
+    """The stored catalogue after a night's arrivals. Deliveries only add movies; corrections come through the feed."""
+    spark = inputs.movies.sparkSession
+    store = CatalogueStore(spark, f"{stores}/catalogue")
+    store.start_from(inputs.movies)
+    loading.load_movies(inputs.movie_lines, f"{stores}/movie_delivery")
+
+    def unheard_of(delivered: DataFrame) -> DataFrame:
+        return changes.movies_as_state(delivered.join(store.state.read(), "movie_id", "left_anti"))
+
+    store.state.follow(Table(spark, f"{stores}/movie_delivery/movies"), unheard_of)
+    store.merge(inputs.movie_changes, delivery_name(inputs.movie_changes))
     return store.movies()
 
 
-def _merged_ratings(inputs: NightlyInputs, work: str) -> DataFrame:
-    delivered = loading.load_ratings(inputs.rating_lines, f"{work}/rating_delivery").drop("line_id")
-    store = RatingStore(delivered.sparkSession, f"{work}/rating_store")
-    store.start_from(inputs.ratings.unionByName(delivered))
-    store.merge(inputs.rating_changes, "feed")
+def merged_ratings(inputs: NightlyInputs, stores: str) -> DataFrame:
+    """The stored ratings after a night's arrivals."""
+    spark = inputs.ratings.sparkSession
+    store = RatingStore(spark, f"{stores}/rating_store")
+    store.start_from(inputs.ratings)
+    loading.load_ratings(inputs.rating_lines, f"{stores}/rating_delivery")
+    store.state.follow(Table(spark, f"{stores}/rating_delivery/ratings"), changes.ratings_as_state)
+    store.merge(inputs.rating_changes, delivery_name(inputs.rating_changes))
     return store.ratings().drop("change_id")

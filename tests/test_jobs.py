@@ -1,16 +1,19 @@
 """The stores, the comparison, the nightly rebuild and the command line."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise import cli
 from reelwise.plans.maintenance import CatalogueStore, MovieStatsStore
-from reelwise.plans.nightly import read_released
+from reelwise.plans.nightly import NightlyInputs, merged_catalogue, merged_ratings, read_released
 from reelwise.queries import evaluation, upkeep
 from reelwise.queries.sql_parts import MERGED_MOVIES
 from reelwise.sources.inputs import read_tables
 from reelwise.sources.tables import Table, read_all
-from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, sql_rows, stopping
+from tests.odd_tables import START
+from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, sql_rows, stopping, table
 
 # A made-up catalogue with its ratings.
 MOVIES_CSV = """movieId,title,genres
@@ -88,6 +91,35 @@ def test_a_stopped_rebuild_releases_nothing_and_then_resumes(spark, odd_dir, mon
         assert unrated.join(movies, "movie_id").count() == lists.count() > 0
 
 
+def test_the_second_night_remembers_the_first(spark, tmp_path):
+    def night(movies, ratings, movie_changes, rating_changes):
+        movie_lines = ["movieId,title,genres", "2,Delivered again,War", "3,New,War"]
+        rating_lines = ["userId,movieId,rating,timestamp", "5,1,2,1"]
+        inputs = NightlyInputs(
+            movies,
+            ratings,
+            table(spark, "movie_lines", [(at, "m.csv", at, line) for at, line in enumerate(movie_lines, 1)]),
+            table(spark, "rating_lines", [(at, "r.csv", at, line) for at, line in enumerate(rating_lines, 1)]),
+            table(spark, "movie_changes", movie_changes),
+            table(spark, "rating_changes", rating_changes),
+            table(spark, "viewings", []),
+        )
+        return merged_catalogue(inputs, str(tmp_path)), merged_ratings(inputs, str(tmp_path))
+
+    first = night(
+        table(spark, "movies", [(1, "Old", None), (2, "Doomed", None)]),
+        table(spark, "ratings", [(1, 1, 4.0, 10)]),
+        [(1, 1, "Corrected", None, False, START), (2, 2, None, None, True, START)],
+        [(1, 1, 1, None, 30, True, START)],
+    )
+    stale_movies = [(3 + movie, movie, "Stale", None, False, START - timedelta(days=1)) for movie in (1, 2)]
+    movies, ratings = night(*first, stale_movies, [(2, 1, 1, 5.0, 20, False, START), (3, 2, 1, 3.0, 20, False, START)])
+    assert_rows(movies, [(1, "Corrected", None), (3, "New", "War")])
+    assert_rows(ratings, [(2, 1, 3.0, 20), (5, 1, 2.0, 1)])
+    for kind in "movie", "rating":
+        assert len(Table(spark, f"{tmp_path}/{kind}_delivery/journal").commits()) == 1
+
+
 @pytest.fixture
 def files(tmp_path):
     (tmp_path / "movies.csv").write_text(MOVIES_CSV)
@@ -121,6 +153,14 @@ def test_collaborative_lists_are_printed(spark, files, capsys):
     assert_rows(read_all(spark, files[1])["unanswered"], [(2, "no_high_rater")])
 
 
+def test_the_blend_reports_what_it_cannot_answer(spark, files):
+    options = ["--english-stop-words", "--test-percent", "0", "--seed", "1"]
+    assert cli.main(["hybrid", *files, *options, "--title", "Paper Moonrise", "--title", "zzz"]) == 0
+    tables = read_all(spark, files[1])
+    assert_rows(tables["lists"].select("request_id", "rank", "movie_id"), [(1, 1, 2), (1, 2, 3)])
+    assert_rows(tables["unanswered"], [(2, "title_not_found")])
+
+
 def test_a_named_query_runs(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["query", "genre_tfidf", "--data", odd_dir, "--output", str(tmp_path)]) == 0
     assert "drama" in capsys.readouterr().out
