@@ -8,8 +8,10 @@ pieces in any batch, task or retry.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +40,9 @@ _NO_PIECE = -1
 # The log-weight of a missing piece. It is finite, so that sums stay defined inside a character, where no path ends.
 _IMPOSSIBLE = -1e30
 
+# A path this far behind has a chance of exactly 0 in single precision. Clipping there spares a slow underflow.
+_NEGLIGIBLE = -200.0
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model with byte fallback, as the bytes they stand for.
@@ -167,16 +172,22 @@ class _Lattice:
         return pieces
 
     def _forward(self, log_weights: np.ndarray) -> np.ndarray:
-        log_sums, chances = np.zeros(len(self.data) + 1), np.ones(self.pieces.shape, np.float32)
-        starts, lengths = self.offsets[:-1], np.diff(self.offsets)
-        for depth in range(1, lengths.max() + 1):
-            starts, lengths = starts[lengths >= depth], lengths[lengths >= depth]
-            ends, back = starts + depth, np.arange(1, min(depth, len(self.pieces)) + 1)[:, None]
-            paths = log_weights[self.pieces[: len(back), ends]] + np.where(back < depth, log_sums[ends - back], 0)
+        chances = np.ones(self.pieces.shape, np.float32)
+        # With the longest strings first, those that reach a depth are the leading columns of the sums before it.
+        lengths = np.diff(self.offsets)
+        starts = self.offsets[np.argsort(-lengths, kind="stable")]
+        recent_sums = deque([np.zeros(len(starts))], len(self.pieces))
+        for depth, n_reaching in enumerate(len(starts) - np.cumsum(np.bincount(lengths))[:-1], start=1):
+            ends = starts[:n_reaching] + depth
+            paths = log_weights.take(self.pieces[: len(recent_sums)].take(ends, axis=1))
+            paths += [log_sums[:n_reaching] for log_sums in recent_sums]
             best = paths.max(axis=0)
-            sums = np.cumsum(np.exp(paths - best), axis=0)
-            log_sums[ends] = best + np.log(sums[-1])
-            chances[: len(back), ends] = sums / sums[-1]
+            sums = np.exp(np.maximum(paths - best, _NEGLIGIBLE))
+            for shorter, longer in pairwise(sums):
+                longer += shorter
+            recent_sums.appendleft(best + np.log(sums[-1]))
+            for row, so_far in zip(chances, sums[:-1]):
+                row[ends] = so_far / sums[-1]
         return chances
 
 
