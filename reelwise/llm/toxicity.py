@@ -41,7 +41,7 @@ class Training:
     max_cues: int = 2048
     min_lift: float = 2.0
     min_evidence: float = 12.0
-    penalty: float = 1e-4
+    penalty: float = 3e-4
     steps: int = 400
     learning_rate: float = 0.1
     seed: int = 42
@@ -104,7 +104,7 @@ class ToxicityModel:
 
 
 def minimize_risk(toxic: Features, unlabelled: Features, prior: float, n_cues: int, training: Training) -> np.ndarray:
-    """Weights and bias that minimise the non-negative risk, by full-batch Adam. No cue may speak for a text."""
+    """Weights and bias that minimise the non-negative risk, by full-batch Adam. Cues can only raise a score."""
     weights, mean, variance = np.zeros((3, n_cues + 1))
     weights[-1] = np.log((prior + 1e-9) / (1 - prior + 1e-9))
     if not (toxic.n_texts and unlabelled.n_texts and n_cues):
