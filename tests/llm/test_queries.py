@@ -9,8 +9,10 @@ import pytest
 
 import corpus_pipeline
 from reelwise.llm import pieces, queries
+from reelwise.llm.__main__ import main
 from reelwise.llm.inputs import PIECE_MODEL, read_documents, read_input, tokenizer_path
 from reelwise.sources.files import materialize
+from reelwise.sources.tables import read_published
 from tests.llm.corpora import bag
 from tests.support import assert_rows, executed_plans
 
@@ -61,6 +63,13 @@ def test_quality_verdicts_agree_with_the_labels(spark, medium_dir):
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
+def test_the_command_line_publishes_a_result_or_names_what_is_missing(spark, small_dir, tmp_path, capsys):
+    assert main(["token_counts", "--data", small_dir, "--output", str(tmp_path)]) == 0
+    assert read_published(spark, f"{tmp_path}/result").count() == read_documents(spark, small_dir).count()
+    assert main(["token_counts", "--data", "absent", "--output", str(tmp_path)]) == 1
+    assert (tmp_path / "cache").is_dir() and "absent/documents.parquet" in capsys.readouterr().err
+
+
 def test_every_stage_takes_effect_and_the_tokens_spell_the_mix(spark, small_dir):
     tables = [read_documents(spark, small_dir)]
     for _, stage in corpus_pipeline.STAGES[:-1]:
