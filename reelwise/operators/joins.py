@@ -75,11 +75,13 @@ def _is_stable(field: StructField) -> bool:
 def salted_join(large: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join where any key may hold a large part of ``large``.
 
-    ``other`` may have to be measured first, so it should be cheap to read twice. If it fits, it is broadcast and
-    ``large`` is not shuffled. Otherwise the rows of each hot key are dealt over as many salts as they need, and
-    only the matching rows of ``other`` are repeated. Either way ``large`` is computed once.
+    If ``other`` fits, it is broadcast and ``large`` is not shuffled. Otherwise the rows of each hot key are dealt
+    over as many salts as they need, and only the matching rows of ``other`` are repeated. A side that has to be
+    measured or counted is stored first, so each is computed once.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if 0 <= broadcast_limit(other.sparkSession) < estimated_bytes(other):
+        other = stored(other)
     if fits_broadcast(other):
         return large.join(F.broadcast(other), keys, how)
 

@@ -144,13 +144,13 @@ class _Search:
             found = [self._walk(pairs)]
         else:
             audiences = self.index.movies.select("movie_id", "n_raters")
-            found = [*self._in_rounds(salted_join(_without(pairs, outsized), audiences, "movie_id"))]
+            found = [*self._in_passes(materialize(salted_join(_without(pairs, outsized), audiences, "movie_id")))]
             if outsized is not None:
                 found.append(self._walk(salted_join(pairs, outsized, "user_id", "left_semi")))
         return stack(found) if outsized is None else _nearest(stack([*found, self._outsized_raters(pairs)]), self.k)
 
-    def _in_rounds(self, waiting: DataFrame) -> Iterator[DataFrame]:
-        """The nearest packed raters of disjoint sets of pairs. Each round reads on, or hands pairs to another way."""
+    def _in_passes(self, waiting: DataFrame) -> Iterator[DataFrame]:
+        """The nearest packed raters of disjoint sets of pairs. Each pass reads on, or hands pairs to another way."""
         panels, carried = range(1), []
         while True:
             if (swept := self._sweep_if_cheaper(waiting, panels)) is not None:

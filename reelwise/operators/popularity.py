@@ -6,7 +6,7 @@ and the catalogue is joined to the reduced rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.scores import finite, highest
@@ -30,15 +30,17 @@ MIN_RATINGS = 500
 
 def movie_stats(ratings: DataFrame) -> DataFrame:
     """Per movie: all its rows (``n_rows``), and the number and mean of its finite ratings. Streams work too."""
+    return stats_by_id(ratings.where("movie_id IS NOT NULL"))
+
+
+def stats_by_id(ratings: DataFrame, *figures: Column) -> DataFrame:
+    """:func:`movie_stats` with further ``figures``, and with a row for the null id too."""
     rating = finite("rating")
-    return (
-        ratings.where("movie_id IS NOT NULL")
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count(rating).alias("num_ratings"),
-            F.avg(rating).alias("average_rating"),
-        )
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count(rating).alias("num_ratings"),
+        F.avg(rating).alias("average_rating"),
+        *figures,
     )
 
 

@@ -37,7 +37,7 @@ def answer_requests(
     """
     hybrid, asked, genres = blended_answers(requests, ratings, movies, content_weight, n, stop_words, split)
     unanswered = asked.where("status <> 'ok'")
-    content = materialize(similar_in_genre(unanswered, genres, movies, n).withColumnRenamed("similarity_score", "score"))
+    content = similar_in_genre(unanswered, genres, movies, n).withColumnRenamed("similarity_score", "score")
     popular = _most_rated(unanswered.join(content, "request_id", "left_anti"), ratings, movies, n)
 
     entries = stack(

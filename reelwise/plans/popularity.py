@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators import profiling
-from reelwise.operators.popularity import CHART_LENGTH, MIN_RATINGS, charts, movie_stats
+from reelwise.operators.popularity import CHART_LENGTH, MIN_RATINGS, charts, stats_by_id
 from reelwise.session import run_together
 from reelwise.sources.csv_files import read_movies, read_ratings
 from reelwise.sources.files import materialize, require_inputs
@@ -24,17 +24,14 @@ def publish_charts(
     """Publish and return the ``shapes`` of the inputs and the most rated and best rated ``charts``."""
     require_inputs(spark, movies_csv, ratings_csv)
     ratings = read_ratings(spark, ratings_csv)
-    # The ratings are parsed once and never stored. Counting every column makes the reader check every field.
-    counted = Observation()
-    checked = ratings.observe(counted, F.count("*").alias("n_rows"), *map(F.count, ratings.columns))
+    # The ratings are parsed once and never stored. Counting the other columns makes the reader check them too.
+    totals = stats_by_id(ratings, F.count("user_id").alias("n_users"), F.count("rated_at").alias("n_times"))
     movies, stats = run_together(
-        spark, lambda: materialize(read_movies(spark, movies_csv)), lambda: materialize(movie_stats(checked))
-    )
-    ratings_shape = spark.range(1, numPartitions=1).selectExpr(
-        "'ratings'", f"{counted.get['n_rows']}L", str(len(ratings.columns))
+        spark, lambda: materialize(read_movies(spark, movies_csv)), lambda: materialize(totals)
     )
+    ratings_shape = stats.selectExpr("'ratings'", "coalesce(sum(n_rows), 0)", str(len(ratings.columns)))
     results = {
         "shapes": profiling.per_table({"movies": movies}, profiling.shape).union(ratings_shape),
-        "charts": charts(stats, movies, n, min_ratings),
+        "charts": charts(stats.where("movie_id IS NOT NULL"), movies, n, min_ratings),
     }
     return publish_all(results, output)
