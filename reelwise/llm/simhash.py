@@ -34,7 +34,9 @@ from reelwise.sources.files import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 
-# A cell with more fingerprints is split, until it fixes all ``8 - d`` positions and so holds ``256^d`` at most.
+# A cell fixes at least so many positions. One with more fingerprints than this size is split, until it fixes all
+# ``8 - d`` and so holds ``256^d`` at most.
+MIN_POSITIONS = 2
 CELL_SIZE = 1024
 
 # The index entries that one task holds, and the shared bytes that it tallies at a time.
@@ -83,7 +85,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     n_entries = 0
     for depth in range(min_shared):
         # Cells that would be crowded even by evenly spread fingerprints are split without counting them.
-        if 2 * n_fingerprints <= CELL_SIZE * 256**depth:
+        if depth >= MIN_POSITIONS and 2 * n_fingerprints <= CELL_SIZE * 256**depth:
             entries = materialize(entries)
             n_entries += entries.count()
             crowded = materialize(entries.groupBy("mask", "fixed").count().where(f"count > {CELL_SIZE}").drop("count"))
