@@ -133,8 +133,11 @@ def _sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFr
     """The stored ``(is_toxic, text)`` of the ids that hash lowest on either side. Their number bounds the broadcast."""
 
     def lowest(table: DataFrame, size: int, is_toxic: bool) -> DataFrame:
-        ids = table.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(training.seed), "doc_id"))
-        return ids.limit(size).withColumn("is_toxic", F.lit(is_toxic))
+        ids = table.select("doc_id").distinct()
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id"), 11) / 2.0**53
+        # Only about twice the ids that are wanted get as far as the sort.
+        likely = ids.where(draw * ids.count() < 2 * size + 100)
+        return likely.orderBy(draw).limit(size).withColumn("is_toxic", F.lit(is_toxic))
 
     ids = lowest(confirmed, training.max_toxic, True).union(lowest(docs, training.max_unlabelled, False))
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(ids), "doc_id")
