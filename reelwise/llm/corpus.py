@@ -11,12 +11,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# ASCII white space, and a word as any run of other characters.
+# ASCII white space, which is what ``\s`` matches in Spark.
 WHITESPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 # What running prose mostly consists of: lower-case and caseless letters, their marks, and white space.
-_PLAIN_RUN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# The commonest are also spelled out, because Java matches a plain list several times faster than ranges or classes.
+_PLAIN_RUN = r"[\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_PLAIN_ASCII_RUN = f"[{ascii_lowercase} ]+"
 
 
 def whole_text() -> Column:
@@ -24,9 +25,9 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    """All words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def words_of(text: Column, separator: str = r"\s") -> Column:
+    """All non-empty runs between the separators of a text, in order."""
+    return F.array_remove(F.split(text, separator), "")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -36,7 +37,7 @@ def ascii_lower(text: Column) -> Column:
 
 def conspicuous_characters(text: Column) -> Column:
     """The capitals, digits, punctuation and symbols of a text. In prose they are few, and so cheap to go through."""
-    return F.regexp_replace(text, _PLAIN_RUN, "")
+    return F.regexp_replace(F.regexp_replace(text, _PLAIN_ASCII_RUN, ""), _PLAIN_RUN, "")
 
 
 def row_key(*others: str | Column) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from reelwise.llm.corpus import ascii_lower, row_key, whole_text, with_evaluated, words_of
 from reelwise.llm.license_templates import TEMPLATES, Template
 
-# A word is a run of ASCII letters, digits and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are parted by any ASCII character but letters and digits. Java matches such a list faster than its ranges.
+SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 
 GRAM_WORDS = 3
 
@@ -49,7 +49,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
     Other columns are ignored, and an empty table gives an empty result.
     """
     found = _spans(docs, templates, k).groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    sizes = docs.select(row_key(), F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words"))
+    sizes = docs.select(row_key(), F.size(words_of(whole_text(), SEPARATOR)).cast("long").alias("n_words"))
     return (
         sizes.join(found, "key", "left")
         .selectExpr("key.doc_id", "n_words", "coalesce(spans, array()) AS spans")
@@ -59,7 +59,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, k:
 
 
 def _spans(docs: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
-    lengths = [len(re.findall(WORD, template.text)) for template in templates]
+    lengths = [len(_template_words(template)) for template in templates]
     if k < 1 or min(lengths, default=0) < 1 or len({template.name for template in templates}) < len(templates):
         raise ValueError("Give templates with distinct names and at least one word each, and a k of at least 1")
     widths = sorted({min(length, k) for length in lengths})
@@ -86,12 +86,16 @@ def _spans(docs: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return words_of(ascii_lower(text), WORD)
+    return words_of(ascii_lower(text), SEPARATOR)
+
+
+def _template_words(template: Template) -> list[bytes]:
+    return [word.encode().lower() for word in re.split(SEPARATOR, template.text) if word]
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
     def described(template: Template) -> Column:
-        words = [word.encode().lower() for word in re.findall(WORD, template.text)]
+        words = _template_words(template)
         letters = {word: chr(_FIRST_LETTER + number) for number, word in enumerate(dict.fromkeys(words))}
         values = {
             "template": template.name,

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.corpus import WORD, conspicuous_characters, packed_row, row_key, whole_text
+from reelwise.llm.corpus import conspicuous_characters, packed_row, row_key, whole_text, words_of
 from reelwise.operators.joins import salted_join
 from reelwise.operators.ranking import with_position, with_running_totals
 from reelwise.sources.files import materialize
@@ -23,7 +23,7 @@ MIN_QUALITY = 1e-9
 
 def word_count() -> Column:
     """The number of words in ``text``."""
-    return F.regexp_count(whole_text(), F.lit(WORD))
+    return F.size(words_of(whole_text()))
 
 
 def prose_share() -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.corpus import WORD, conspicuous_characters, packed_row, whole_text, with_evaluated, words_of
+from reelwise.llm.corpus import conspicuous_characters, packed_row, whole_text, with_evaluated, words_of
 from reelwise.operators.joins import salted_join
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.sources.files import materialize
@@ -21,7 +21,7 @@ from reelwise.sources.files import materialize
 # The symbols that are counted on their own.
 SYMBOLS = r"[#*$%&|<>]"
 
-# Capitals, digits and the punctuation of sentences. With letters, white space and all the rest they make six classes.
+# Capitals, digits and the punctuation of sentences. With letters, spaces and all the rest they make six classes.
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¡¿…。、，]""")
 N_CLASSES = len(MARKED_CLASSES) + 3
 
@@ -37,9 +37,10 @@ class Rules:
     """The limits of the rules.
 
     A text diverges if its two distances, combined as the root of their squares, exceed ``max_distance`` by more than
-    chance explains at its length. Under ``min_histogram_words`` only its character classes count. A language needs
-    ``min_reference_documents`` for a reference. A text far from its own language is also held against the
-    ``second_opinions`` largest ones, so that a wrong language label alone does not reject it.
+    chance explains at its length. Under ``min_histogram_words`` only its character classes count. Common words are
+    function words, and so have at most ``max_common_length`` letters. A language needs ``min_reference_documents``
+    for a reference. A text far from its own language is also held against the ``second_opinions`` largest ones, so
+    that a wrong language label alone does not reject it.
     """
 
     min_words: int = 20
@@ -48,6 +49,7 @@ class Rules:
     max_distance: float = 0.25
     min_histogram_words: int = 50
     n_common_words: int = 16
+    max_common_length: int = 5
     min_reference_documents: int = 10
     second_opinions: int = 8
 
@@ -58,8 +60,8 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The corpus need not be clean. Class shares are medians over the documents, and every document weighs the same in
     the word shares, however long it is.
     """
-    split = with_evaluated(docs.select(_language(), whole_text().alias("text")), words=words_of(F.col("text")))
-    long_enough = split.where(F.size("words") >= max(rules.min_words, 1))
+    texts = docs.select(_language(), whole_text().alias("text"))
+    long_enough = texts.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(rules.min_words, 1)}}}"))
     # Shares in thousandths have few distinct values, which keeps an exact median small.
     medians = (f"median(1000L * classes[{at}] div n_chars)" for at in range(N_CLASSES))
     classes = (
@@ -69,8 +71,10 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .where(F.col("n_documents") >= rules.min_reference_documents)
     )
     shares = (
-        long_enough.selectExpr("language.lang", f"{_SHARE_UNITS} div size(words) AS share", "words")
+        with_evaluated(long_enough, words=words_of(F.col("text")))
+        .selectExpr("language.lang", f"{_SHARE_UNITS} div size(words) AS share", "words")
         .selectExpr("lang", "share", "explode(words) AS word")
+        .where(F.length("word") <= rules.max_common_length)
         .groupBy("lang", "word")
         .agg(F.sum("share").alias("share"))
     )
@@ -135,18 +139,21 @@ def _language() -> Column:
     return F.struct(F.col("lang").cast("string").alias("lang")).alias("language")
 
 
-def _with_classes(split: DataFrame) -> DataFrame:
-    """Add ``n_chars``, ``word_chars``, the ``conspicuous`` characters and the histogram ``classes``."""
+def _with_classes(texts: DataFrame) -> DataFrame:
+    """Add ``n_chars``, the ``conspicuous`` characters and the histogram ``classes``."""
     sized = with_evaluated(
-        split,
+        texts,
         n_chars=F.length("text"),
-        word_chars=F.length(F.concat_ws("", "words")).cast("long"),
+        n_spaces=F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
         conspicuous=conspicuous_characters(F.col("text")),
     )
-    marked = {f"class_{at}": F.regexp_count("conspicuous", F.lit(pattern)) for at, pattern in enumerate(MARKED_CLASSES)}
+    marked = {
+        f"class_{at}": F.length("conspicuous") - F.length(F.regexp_replace("conspicuous", f"{pattern}+", ""))
+        for at, pattern in enumerate(MARKED_CLASSES)
+    }
     histogram = F.array(
-        F.col("word_chars") - F.length("conspicuous"),
-        F.col("n_chars") - F.col("word_chars"),
+        F.col("n_chars") - F.col("n_spaces") - F.length("conspicuous"),
+        "n_spaces",
         *marked,
         F.length("conspicuous") - sum(map(F.col, marked)),
     )
@@ -154,28 +161,37 @@ def _with_classes(split: DataFrame) -> DataFrame:
 
 
 def _with_repeats(split: DataFrame, window: int) -> DataFrame:
-    """Add ``n_repeat_words``. Hashes clear most texts; in the others, sorting brings equal windows together."""
-    starts = f"if(size(words) > {window}, sequence(1, size(words) - {window - 1}), array())"
-    hashes = f"transform({starts}, at -> xxhash64({', '.join(f'hashed[at + {n - 1}]' for n in range(window))}))"
-    spelled = f"transform({starts}, at -> struct(concat_ws(' ', slice(words, at, {window})) AS run, at AS at))"
-    has_repeats = f"size(array_distinct({hashes})) < size(words) - {window - 1}"
+    """Add ``n_repeat_words``, by sorting equal windows together.
+
+    Most texts are cleared without that. A repeated window repeats all the runs of four words in it, and hashes show
+    cheaply that there are not so many.
+    """
+
+    def paired(frame: DataFrame, name: str, values: str, distance: int, combined: str) -> DataFrame:
+        shifted = with_evaluated(frame, ahead=F.slice(values, 1 + distance, F.size(values)))
+        pairs = F.expr(f"zip_with({values}, ahead, (a, b) -> {combined})")
+        return with_evaluated(shifted, **{name: pairs}).drop("ahead")
+
+    hashed = paired(paired(split, "twos", "words", 1, "xxhash64(a, b)"), "fours", "twos", 2, "shiftleft(a, 1) ^ b")
+    has_repeats = f"size(words) > {window} AND size(fours) - size(array_distinct(fours)) >= {window - 3}"
+    run = f"struct(concat_ws(' ', slice(words, at, {window})) AS run, at AS at)"
+    spelled = f"transform(sequence(1, size(words) - {window - 1}), at -> {run})"
     repeated = "filter(windows, (own, n) -> own.run = get(windows, n - 1).run OR own.run = get(windows, n + 1).run)"
     covered = f"transform(repeats, (at, n) -> least({window}, get(repeats, n + 1) - at))"
-
-    hashed = with_evaluated(split, hashed=F.expr("transform(words, word -> xxhash64(word))"))
     windows = with_evaluated(hashed, windows=F.expr(f"if({has_repeats}, sort_array({spelled}), array())"))
     repeats = with_evaluated(windows, repeats=F.expr(f"sort_array({repeated}.at)"))
     return with_evaluated(repeats, n_repeat_words=F.expr(f"aggregate({covered}, 0L, (a, b) -> a + b)"))
 
 
 def _measured(texts: DataFrame, rules: Rules) -> DataFrame:
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    split = with_evaluated(texts, words=words_of(F.col("text")), lines=lines)
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    split = with_evaluated(with_evaluated(texts, words=words_of(F.col("text"))), lines=lines)
     n_words = F.size("words").cast("long")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return _with_repeats(_with_classes(split), rules.repeat_window).withColumns(
         {
             "n_words": n_words,
+            "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
             "n_symbols": F.regexp_count("conspicuous", F.lit(SYMBOLS)).cast("long"),
             "n_dup_lines": F.expr("bigint(size(lines) - size(array_distinct(lines)))"),
             "base_failed": (n_words < rules.min_words) | is_repetitive,
@@ -187,7 +203,8 @@ def _compared(references: Column, rules: Rules) -> Column:
     """The distances of a measured text from each of an array of references, led by their combined ``divergence``."""
 
     def with_hits(reference: Column) -> Column:
-        bins = F.transform("words", lambda word: F.array_position(reference.common_words, word))
+        listed = F.array(F.array_join(reference.common_words, ","))
+        bins = F.transform(listed, lambda common: F.transform("words", lambda word: F.find_in_set(word, common)))[0]
         return reference.withField("hits", F.array_remove(bins, 0))
 
     def distances(reference: Column) -> Column:
@@ -222,7 +239,11 @@ def _judged(docs: DataFrame, carried: Column, references: DataFrame | None, rule
 
     has_words, has_reference = F.col("n_words") > 0, F.col("reference").isNotNull()
     own = with_evaluated(measured, own=F.when(has_words & has_reference, _compared(F.array("reference"), rules)[0]))
-    in_doubt = F.coalesce(F.col("own.divergence") > limit, has_words & F.col("language.lang").isNull())
-    second = F.when(in_doubt, F.array_min(_compared(second_opinions, rules)))
+    in_doubt = ~F.col("base_failed") & F.coalesce(F.col("own.divergence") > limit, F.isnull("language.lang"))
+
+    def may_help(other: Column) -> Column:
+        return F.isnull("own") | (jensen_shannon(F.col("classes"), other.classes) ** 2 <= limit)
+
+    second = F.when(in_doubt, F.array_min(_compared(F.filter(second_opinions, may_help), rules)))
     is_near = F.coalesce(F.col("nearest.divergence") <= limit, F.lit(True))
     return with_evaluated(own, nearest=F.least("own", second)).withColumn("kept", ~F.col("base_failed") & is_near)
