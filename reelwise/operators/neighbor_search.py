@@ -159,9 +159,10 @@ class _Search:
             fresh = self._scan(waiting, panels)
             best = materialize(_nearest(stack([fresh, *carried]), self.k) if carried else fresh)
             perfect = best.where((F.col("rank") == self.k) & reaches("similarity", 1.0))
-            unsettled = waiting.where(f"n_raters > {panels.stop * PANEL_SIZE}").join(perfect, PAIR, "left_anti")
+            unread = waiting.where(f"n_raters > {panels.stop * PANEL_SIZE}")
+            unsettled = materialize(unread.join(perfect, PAIR, "left_anti"))
             # A user without ratings has no reach, and no neighbours to look for.
-            unsettled = materialize(unsettled.join(self.index.reach(unsettled), "user_id"))
+            unsettled = materialize(salted_join(unsettled, self.index.reach(unsettled), "user_id"))
             yield best.join(unsettled, PAIR, "left_anti")
 
             panels = range(panels.stop, panels.stop * DEEPENING)
