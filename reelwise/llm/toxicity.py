@@ -33,7 +33,8 @@ class Training:
     """Settings of a fit. It reads a sample of at most ``max_toxic`` confirmed and ``max_unlabelled`` other ids.
 
     The model weighs at most ``max_cues`` terms: those found in toxic texts ``min_lift`` times as often as in
-    unlabelled ones, with a log-likelihood ratio statistic of at least ``min_evidence``.
+    unlabelled ones, with a log-likelihood ratio statistic of at least ``min_evidence``. The ``penalty`` on their
+    weights fades with the root of the number of confirmed cases.
     """
 
     max_toxic: int = 20_000
@@ -41,7 +42,7 @@ class Training:
     max_cues: int = 2048
     min_lift: float = 2.0
     min_evidence: float = 12.0
-    penalty: float = 3e-4
+    penalty: float = 0.005
     steps: int = 400
     learning_rate: float = 0.1
     seed: int = 42
@@ -116,7 +117,7 @@ def minimize_risk(toxic: Features, unlabelled: Features, prior: float, n_cues: i
         clean_gradient = mixed_gradient - prior * excess_gradient
         overfitted = mixed_risk < prior * excess_risk
         gradient = -clean_gradient if overfitted else prior * toxic_gradient + clean_gradient
-        gradient[:-1] += training.penalty * weights[:-1]
+        gradient[:-1] += training.penalty / np.sqrt(toxic.n_texts) * weights[:-1]
 
         mean, variance = 0.9 * mean + 0.1 * gradient, 0.999 * variance + 0.001 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
