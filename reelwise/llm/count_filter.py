@@ -17,7 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelwise.llm.text_batches import from_bytes, scramble, to_bytes
+from reelwise.functions.arrays import batches, offsets_of, scramble
+from reelwise.llm.text_batches import from_bytes, to_bytes
 from reelwise.operators.tiles import by_tile
 
 # The events, repeats included, that a shard is planned for; and those that a task adds up before it sends them.
@@ -28,6 +29,9 @@ EVENTS_AT_ONCE = 4_000_000
 BITS_SET = 5
 BITS_PER_INSERTION = 12
 
+# So many probes stay within the processor's cache.
+PROBES_AT_ONCE = 1 << 15
+
 PARCELS = "_tile int, tags binary, counts binary"
 
 
@@ -73,9 +77,9 @@ def parcels(events: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
 def build_shards(sent: DataFrame, n_shards: int, quantiser: Quantiser) -> DataFrame:
     """``(shard, bits)`` from the :func:`parcels` of all tasks. A shard without events has no row."""
 
-    def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(key: tuple[pa.Scalar, ...], received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, counts = np.empty(0, np.uint32), np.empty(0)
-        for batch in batches:
+        for batch in received:
             more_tags, more_counts = (to_bytes(batch[name])[0].view(np.uint32) for name in ("tags", "counts"))
             tags, numbers = np.unique(np.r_[tags, more_tags], return_inverse=True)
             counts = np.bincount(numbers, np.r_[counts, more_counts])
@@ -85,25 +89,33 @@ def build_shards(sent: DataFrame, n_shards: int, quantiser: Quantiser) -> DataFr
     return by_tile(sent, n_shards).groupBy("_tile").applyInArrow(build, "shard int, bits binary")
 
 
-def probe_levels(bits: bytes, tags: np.ndarray) -> np.ndarray:
-    """The level of each tag in one shard: how many probes in a row find it."""
-    words, tags = np.frombuffer(bits, np.uint64), tags.astype(np.uint32)
-    levels, present = np.zeros(len(tags), np.int8), np.arange(len(tags))
-    for level in range(1, 65):
-        places, masks = _locate(tags[present], level, len(words))
-        present = present[words[places] & masks == masks]
-        if not len(present):
-            break
-        levels[present] = level
+def probe_levels(words: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The level of each address: how many probes in a row find it. The shards lie at ``offsets`` in ``words``."""
+    levels, sizes = np.zeros(len(wanted), np.int8), np.diff(offsets).astype(np.uint64)
+    for present in batches(np.flatnonzero(sizes[wanted >> 32]), PROBES_AT_ONCE):
+        for level in range(1, 65):
+            shards = wanted[present] >> 32
+            places, masks = _locate(wanted[present].astype(np.uint32), level, sizes[shards])
+            present = present[words[offsets[shards] + places] & masks == masks]
+            if not len(present):
+                break
+            levels[present] = level
     return levels
 
 
-def _locate(tags: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def side_by_side(shards: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all shards and their offsets. The caller has to check that they fit in memory."""
+    found = dict(shards.collect())
+    parts = [np.frombuffer(found.get(shard, b""), np.uint64) for shard in range(n_shards)]
+    return np.concatenate(parts), offsets_of([len(part) for part in parts])
+
+
+def _locate(tags: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     hashes = scramble(tags | np.uint64(level << 32))
     masks = np.zeros(len(tags), np.uint64)
     for number in range(BITS_SET):
         masks |= np.uint64(1) << (hashes >> np.uint64(6 * number) & np.uint64(63))
-    return ((hashes >> 32) * np.uint64(n_words) >> 32).view(np.int64), masks
+    return ((hashes >> 32) * n_words >> 32).view(np.int64), masks
 
 
 def _insert(tags: np.ndarray, levels: np.ndarray) -> np.ndarray:

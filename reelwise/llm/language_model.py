@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import ranges, runs
+from reelwise.functions.arrays import offsets_of, ranges, scramble, to_lists
 from reelwise.llm import count_filter
 from reelwise.llm.corpus import row_key, whole_text
 from reelwise.llm.count_filter import Quantiser
-from reelwise.llm.text_batches import hash_strings, map_keyed, offsets_of, scramble, text_slices
+from reelwise.llm.text_batches import hash_strings, map_keyed, text_slices
 from reelwise.llm.unigrams import ADDED_COUNT, BEGUN_SCORES, Tokens, UnigramModel, begin_scores, tokenize
 from reelwise.operators.joins import salted_join
 from reelwise.operators.tiles import by_tile, map_tiles
@@ -88,7 +88,7 @@ class BloomLanguageModel:
         """
         texts = docs.select(row_key(), whole_text().alias("text"))
         if self.shards.selectExpr("coalesce(sum(length(bits)), 0)").first()[0] <= BROADCAST_BYTES:
-            bits = {shard: bytes(bits) for shard, bits in self.shards.collect()}
+            bits = count_filter.side_by_side(self.shards, self.settings.n_shards)
             look_up = partial(_probe_broadcast, docs.sparkSession.sparkContext.broadcast(bits))
         else:
             texts, look_up = self._with_answers(texts), _read_answers
@@ -128,21 +128,18 @@ def _list_addresses(settings: Settings, batches: Iterator[pa.RecordBatch]) -> It
     for batch in text_slices(batches):
         tokens = tokenize(batch["text"])
         addresses = _Grams(tokens, settings).addresses.T.ravel()
-        lists = pa.ListArray.from_arrays(offsets_of(settings.order * tokens.n_tokens), addresses)
+        lists = to_lists(addresses, settings.order * tokens.n_tokens)
         yield pa.record_batch({"key": batch["key"], "addresses": lists})
 
 
 def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
-    levels = count_filter.probe_levels(shard["bits"][0].as_py(), probes["address"].to_numpy())
+    words = np.frombuffer(shard["bits"][0].as_py(), np.uint64)
+    levels = count_filter.probe_levels(words, offsets_of([len(words)]), probes["address"].to_numpy() % (1 << 32))
     return pa.table({"address": probes["address"], "level": levels})
 
 
 def _probe_broadcast(shards: Broadcast, batch: pa.RecordBatch, addresses: np.ndarray) -> np.ndarray:
-    levels = np.zeros(len(addresses), np.int8)
-    for run in runs(addresses >> 32):
-        if bits := shards.value.get(addresses[run.start] >> 32):
-            levels[run] = count_filter.probe_levels(bits, addresses[run])
-    return levels
+    return count_filter.probe_levels(*shards.value, addresses)
 
 
 def _read_answers(batch: pa.RecordBatch, addresses: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import accumulate, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.arrays import to_lists
 from reelwise.llm.corpus import whole_text
-from reelwise.llm.text_batches import offsets_of, split_words, text_slices
+from reelwise.llm.text_batches import split_words, text_slices
 from reelwise.operators.joins import salted_join
 from reelwise.sources.files import materialize
 
@@ -25,8 +26,8 @@ ADDED_COUNT = 0.1
 # The end of a text. No word is empty, so it clashes with none.
 END = b""
 
-# So many of the commonest tokens, each of at most so many bytes, are broadcast. All others are looked up by a join.
-BROADCAST_TOKENS = 200_000
+# At most so many of the commonest tokens, of at most so many bytes, are broadcast. A join looks up all others.
+BROADCAST_TOKENS = 500_000
 BROADCAST_TOKEN_BYTES = 32
 
 # The counted tokens that a task holds before it sends their sums.
@@ -57,7 +58,12 @@ class UnigramModel:
     def broadcast_common(self) -> Broadcast:
         """The counts of the commonest tokens, for :func:`begin_scores`."""
         short = self.counts.where(F.length("token") <= BROADCAST_TOKEN_BYTES)
-        common = short.orderBy(F.desc("n"), "token").limit(BROADCAST_TOKENS).toArrow().to_pydict()
+        # A histogram over a few hundred bands of counts finds the cut without sorting the vocabulary.
+        band = F.floor(4 * F.log2("n"))
+        bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+        reached = accumulate(size for _, size in bands)
+        fitting = [number for (number, _), n_tokens in zip(bands, reached) if n_tokens <= BROADCAST_TOKENS]
+        common = short.where(band.isin(fitting)).toArrow().to_pydict()
         return self.counts.sparkSession.sparkContext.broadcast(dict(zip(common["token"], common["n"])))
 
     def finish_scores(self, begun: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def begin_scores(tokens: Tokens, common: dict[bytes, int]) -> dict[str, np.ndarr
         "n_tokens": n_tokens,
         "n_common": n_tokens - n_others,
         "common_sum": np.bincount(owners, np.log10(1 + counts / ADDED_COUNT)[numbers]),
-        "others": pa.ListArray.from_arrays(offsets_of(n_others), distinct.cast(pa.binary()).take(numbers[is_other])),
+        "others": to_lists(distinct.cast(pa.binary()).take(numbers[is_other]), n_others),
     }
 
 

@@ -74,7 +74,8 @@ def test_word_order_counts(spark, model):
 def test_the_filter_never_underestimates_and_seldom_overestimates():
     counts = np.random.default_rng(1).zipf(1.5, 50_000)
     levels, tags = Quantiser().levels(counts), np.arange(50_000, dtype=np.uint32)
-    found = count_filter.probe_levels(count_filter._insert(tags, levels).tobytes(), tags)
+    bits = count_filter._insert(tags, levels)
+    found = count_filter.probe_levels(bits, np.array([0, len(bits)]), tags.astype(int))
     assert (found >= levels).all() and (found > levels).mean() < 0.015
     assert Quantiser(1, 3).levels(np.array([0, 1, 2, 3, 8, 9])).tolist() == [0, 1, 1, 2, 2, 3]
 
