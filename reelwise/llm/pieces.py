@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelwise.functions.arrays import runs
-from reelwise.llm.text_batches import from_bytes, map_keyed, offsets_of, scramble, text_slices, to_bytes
+from reelwise.functions.arrays import offsets_of, runs, scramble
+from reelwise.llm.text_batches import from_bytes, map_keyed, text_slices, to_bytes
 
 # A path is drawn in proportion to its probability raised to this power: 0 is uniform, more is closer to the best.
 SHARPNESS = 0.5

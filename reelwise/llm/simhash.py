@@ -21,10 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import columns, ranges, runs
+from reelwise.functions.arrays import columns, offsets_of, ranges, runs
 from reelwise.functions.scores import hash_bucket
 from reelwise.llm.corpus import packed_row, row_key, whole_text
-from reelwise.llm.text_batches import hash_strings, map_keyed, offsets_of, split_words, text_slices
+from reelwise.llm.text_batches import hash_strings, map_keyed, split_words, text_slices
 from reelwise.operators.components import connected_roots, local_roots
 from reelwise.operators.joins import salted_join, stack
 from reelwise.operators.tiles import by_tile

@@ -49,18 +49,6 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(digests, np.uint64, len(strings))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit values with their bits mixed by the SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where pieces of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths)])
-
-
 def to_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Non-null strings as their bytes end to end, and their offsets."""
     strings = strings.cast(pa.large_binary())

@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.arrays import offsets_of
 from reelwise.llm.corpus import whole_text
-from reelwise.llm.text_batches import offsets_of, text_slices
+from reelwise.llm.text_batches import text_slices
 from reelwise.sources.files import discard, materialize
 
 # A text's terms are its words, and their beginnings of these lengths, which catch inflected forms.
