@@ -5,20 +5,23 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, partial
 from importlib.metadata import version
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from reelwise.functions.arrays import offsets_of
 from reelwise.llm.corpus import whole_text
-from reelwise.llm.text_batches import text_slices
+from reelwise.llm.text_batches import from_bytes, text_slices, to_bytes
 from reelwise.operators.joins import fits_broadcast, salted_join
 from reelwise.sources.files import discard, materialize
 from reelwise.sources.tables import Table
@@ -26,6 +29,9 @@ from reelwise.sources.tables import Table
 # The library that reads each kind of tokenizer file.
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
+# The words whose counts a task remembers.
+REMEMBERED_WORDS = 500_000
+
 
 class TokenizerFile(NamedTuple):
     """A tokenizer's content, which travels with the job; only the submitting machine needs the file."""
@@ -43,17 +49,23 @@ class TokenizerFile(NamedTuple):
         """Changes with the file's content and with the library's version, as the counts might."""
         return hashlib.sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
-    def counter(self) -> Callable[[str], int]:
-        """Counts a text's tokens, with nothing added, cut off or padded."""
+    def counter(self) -> Callable[[pa.Array], Sequence[int]]:
+        """Counts the tokens of each of some texts, with nothing added, cut off or padded."""
         if self.library == "sentencepiece":
             processor = SentencePieceProcessor(model_proto=self.content)
-            return lambda text: len(processor.encode(text))
+            return lambda texts: [len(processor.encode(text)) for text in texts.to_pylist()]
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda text: len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+        def count(text: str) -> int:
+            return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+
+        if _works_word_by_word(tokenizer):
+            return partial(_count_by_words, lru_cache(REMEMBERED_WORDS)(count))
+        return lambda texts: [count(text) for text in texts.to_pylist()]
 
 
 def count_tokens(
@@ -95,9 +107,29 @@ def _distinct_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["content_digest"]).join(digests.hint("shuffle_hash"), "content_digest")
 
 
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether it always starts afresh at a space that follows a visible ASCII character, as byte-level BPE does."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    reach_further = any(token.lstrip or token.rstrip or " " in token.content for token in added)
+    return is_byte_level and tokenizer.normalizer is None and not reach_further
+
+
+def _count_by_words(count: Callable[[str], int], texts: pa.Array) -> np.ndarray:
+    """The counts of whole texts as sums over their words, of which each distinct one is encoded once."""
+    data, offsets = to_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = from_bytes(data, cuts).dictionary_encode()
+    counts = np.fromiter(map(count, words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)), int)
+    return np.diff(offsets_of(counts[words.indices.to_numpy()])[np.searchsorted(cuts, offsets)])
+
+
 def _encode(tokenizer: TokenizerFile, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     count = None
     for batch in text_slices(batches):
         count = count or tokenizer.counter()
-        n_tokens = pa.array(map(count, batch["text"].to_pylist()), pa.int64())
+        n_tokens = pa.array(count(batch["text"]), pa.int64())
         yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": n_tokens})

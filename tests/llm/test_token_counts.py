@@ -1,5 +1,9 @@
 """Token counts against the tokenizer libraries, and what the cache spares."""
 
+import random
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -23,6 +27,16 @@ def test_two_tokenizers_share_a_cache_without_mixing_their_counts(odd_docs, tmp_
     assert bag(count_tokens(odd_docs, by_pieces, str(tmp_path))) == expected(lambda text: len(processor.encode(text)))
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, "word_bpe_49k.json"])
+def test_any_mix_of_spaces_and_special_strings_counts_as_in_the_library(name):
+    parts = [*"   \n\t\r\xa0\u2003\x85\x1c\x7f", "a", "é", "7", "!", "'", "'s", "the", "🎬", "<|endoftext|>"]
+    draw, path = random.Random(1), tokenizer_path(name)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(20_000)]
+    tokenizer, count = Tokenizer.from_file(path), TokenizerFile.read(path).counter()
+    assert list(count(pa.array(texts))) == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    assert list(count(pa.array([""]))) == [0]
+
+
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     path = tokenizer_path(BYTE_TOKENIZER)
 
