@@ -73,7 +73,9 @@ def without_near_duplicates(
     """One row of each group of :func:`near_duplicates` with all its columns: that with the smallest id, once."""
     _, groups = _grouped(docs, shingle_words, max_distance)
     leaders = groups.where("fingerprint = leader.fingerprint").select("leader.key")
-    return docs.select(row_key(), packed_row()).dropDuplicates(["key"]).join(leaders, "key").select("row.*")
+    # Given the very type of the stored keys, the join needs no shuffle beyond the one that drops repeated rows.
+    key = row_key().cast(leaders.schema["key"].dataType).alias("key")
+    return docs.select(key, packed_row()).dropDuplicates(["key"]).join(leaders, "key").select("row.*")
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
