@@ -12,10 +12,12 @@ from reelwise.functions.scores import finite
 from reelwise.operators import popularity
 from reelwise.operators.joins import stack
 from reelwise.operators.ranking import with_position, with_running_totals
+from reelwise.session import run_together
 from reelwise.sources.files import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 COLUMN_KEY = ["table_name", "column_name"]
+COLUMN_INFO = [*COLUMN_KEY, "position", "data_type", "non_null", "n_rows", "n_columns"]
 
 # The sketch errs by at most one rank in this many. A bracket reaches ten times as far on either side.
 BRACKET_ACCURACY = 2000
@@ -48,29 +50,25 @@ def shape(table: DataFrame) -> DataFrame:
 
 def column_info(table: DataFrame) -> DataFrame:
     """Position, type and number of present values of each column, in one pass. NaN is not present."""
-    columns = []
-    for position, field in enumerate(table.schema, start=1):
-        is_float = isinstance(field.dataType, (FloatType, DoubleType))
-        columns.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count(F.nanvl(field.name, F.lit(None)) if is_float else field.name).alias("non_null"),
-            )
-        )
-    counted = table.agg(F.array(*columns).alias("columns"), F.count("*").alias("n_rows"))
-    return counted.select(F.inline("columns"), "n_rows", F.lit(len(columns)).alias("n_columns"))
+    return _per_column(table, _presence(table))
+
+
+def column_profiles(tables: Tables) -> DataFrame:
+    """Every column's :func:`column_info` and the moments of its finite numbers, stored after one pass over each table."""
+    return materialize(per_table(tables, _profile))
 
 
-def describe(tables: Tables) -> DataFrame:
+def describe(tables: Tables, profiles: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the finite values of numeric columns.
 
     Spark's own exact percentile gathers every distinct value in one task. Here a first pass brackets each
     quartile with a sketch of guaranteed error. A second pass counts the values, telling them apart only
     inside the brackets, and a distributed running total finds the two neighbours of each quartile.
+    Given the tables' :func:`column_profiles`, the first pass is spared.
     """
-    moments = materialize(per_table(tables, _moments))
+    if profiles is None:
+        profiles = column_profiles({name: table.select(numeric_columns(table)) for name, table in tables.items()})
+    moments = profiles.where("is_numeric")
     brackets = {(row.table_name, row.column_name): row.brackets for row in moments.collect()}
     counts = stack(_value_counts(name, table, brackets) for name, table in tables.items())
     histogram = with_running_totals(counts, ["value"], {"up_to": F.col("count")}, COLUMN_KEY)
@@ -98,23 +96,50 @@ def _finite_values(table: DataFrame) -> DataFrame:
     return doubles.select(*(finite(name).alias(name) for name in names))
 
 
-def _moments(table: DataFrame) -> DataFrame:
-    edges = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
-
-    def column(name: str) -> Column:
-        brackets = F.percentile_approx(name, edges, BRACKET_ACCURACY)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-            F.when(F.count(name) >= BRACKET_ACCURACY, brackets).alias("brackets"),
+def _presence(table: DataFrame) -> list[list[Column]]:
+    """For each column, its name, position, type and the count of its present values."""
+    columns = []
+    for position, field in enumerate(table.schema, start=1):
+        is_float = isinstance(field.dataType, (FloatType, DoubleType))
+        columns.append(
+            [
+                F.lit(field.name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count(F.nanvl(field.name, F.lit(None)) if is_float else field.name).alias("non_null"),
+            ]
         )
+    return columns
 
-    columns = F.array(*map(column, numeric_columns(table))).alias("columns")
-    return _finite_values(table).agg(columns).select(F.inline("columns"))
+
+def _moments(name: str) -> list[Column]:
+    edges = [share + side * BRACKET_MARGIN for share in QUARTILES.values() for side in (-1, 1)]
+    brackets = F.percentile_approx(name, edges, BRACKET_ACCURACY)
+    return [
+        F.count(name).alias("n"),
+        F.avg(name).alias("mean"),
+        F.stddev_samp(name).alias("std"),
+        F.min(name).alias("min_value"),
+        F.max(name).alias("max_value"),
+        F.when(F.count(name) >= BRACKET_ACCURACY, brackets).alias("brackets"),
+    ]
+
+
+def _per_column(table: DataFrame, figures: list[list[Column]]) -> DataFrame:
+    """One aggregate over the table, turned into a row for each column's ``figures``."""
+    counted = table.agg(F.array(*map(F.struct, figures)).alias("columns"), F.count("*").alias("n_rows"))
+    return counted.select(F.inline("columns"), "n_rows", F.lit(len(figures)).alias("n_columns"))
+
+
+def _profile(table: DataFrame) -> DataFrame:
+    numeric = numeric_columns(table)
+    doubles = table.withColumns({name: F.col(name).cast("double") for name in numeric})
+    values = {f"_finite_{name}": finite(name) if name in numeric else F.expr("double(NULL)") for name in table.columns}
+    figures = [
+        [*presence, F.lit(name in numeric).alias("is_numeric"), *_moments(value)]
+        for name, presence, value in zip(table.columns, _presence(table), values)
+    ]
+    return _per_column(doubles.withColumns(values), figures)
 
 
 def _value_counts(name: str, table: DataFrame, brackets: Mapping[tuple[str, str], list[float] | None]) -> DataFrame:
@@ -160,19 +185,36 @@ def summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def _summary_of_profiles(ratings: DataFrame, profiles: DataFrame) -> DataFrame:
+    return profiles.agg(
+        F.expr("max(n_rows) FILTER (WHERE table_name = 'movies') AS num_movies"),
+        F.expr("max(n_rows) FILTER (WHERE table_name = 'ratings') AS total_ratings"),
+        F.expr("max(mean) FILTER (WHERE table_name = 'ratings' AND column_name = 'rating') AS average_rating"),
+    ).select(ratings.agg(F.count_distinct("user_id")).scalar().alias("num_users"), "*")
+
+
 def report(
     ratings: DataFrame,
     movies: DataFrame,
     n: int = REPORT_LIST_LENGTH,
     min_ratings: int = popularity.MIN_RATINGS,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
-    """Headline figures, the rating distribution and two top lists as sections of one table."""
-    figures = summary(ratings, movies)
-    headline = figures.unpivot([], figures.columns, "section", "value").withColumn("position", F.lit(1))
-    distribution = with_position(rating_distribution(ratings), ["rating"]).selectExpr(
+    """Headline figures, the rating distribution and two top lists as sections of one table.
+
+    Given the :func:`column_profiles` of ``ratings`` and ``movies``, of the headline figures only the users are counted.
+    """
+    figures = summary(ratings, movies) if profiles is None else _summary_of_profiles(ratings, profiles)
+    headline, histogram, stats = run_together(
+        ratings.sparkSession,
+        lambda: materialize(figures.unpivot([], figures.columns, "section", "value").withColumn("position", F.lit(1))),
+        lambda: with_position(rating_distribution(ratings), ["rating"]),
+        lambda: materialize(popularity.movie_stats(ratings)),
+    )
+    distribution = histogram.selectExpr(
         "'distribution' AS section", "int(position)", "rating", "double(num_ratings) AS value"
     )
-    lists = popularity.charts(popularity.movie_stats(ratings), movies, n, min_ratings).selectExpr(
+    lists = popularity.charts(stats, movies, n, min_ratings).selectExpr(
         "chart AS section",
         "rank AS position",
         "movie_id",

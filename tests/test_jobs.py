@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise import cli
+from reelwise.operators import profiling
+from reelwise.plans.exploration import explore
 from reelwise.plans.maintenance import CatalogueStore, MovieStatsStore
 from reelwise.plans.nightly import NightlyInputs, merged_catalogue, merged_ratings, read_released
 from reelwise.queries import evaluation, upkeep
 from reelwise.queries.sql_parts import MERGED_MOVIES
+from reelwise.sources.csv_files import load_dataset
 from reelwise.sources.inputs import read_tables
 from reelwise.sources.tables import Table, read_all
 from tests.odd_tables import START
@@ -134,6 +137,15 @@ def test_explore_publishes_every_table(spark, files):
     assert tables["report"].where("section = 'average_rating'").first().value == 3.625
 
 
+def test_explore_agrees_with_the_separate_profiles(spark, files):
+    published = explore(spark, files[3], files[5], files[1])
+    movies, ratings = load_dataset(spark, files[3], files[5])
+    tables = {"movies": movies, "ratings": ratings}
+    assert_rows(published["columns"], profiling.per_table(tables, profiling.column_info))
+    assert_rows(published["numeric"], profiling.describe(tables))
+    assert_rows(published["report"], profiling.report(ratings, movies))
+
+
 def test_charts_follow_their_options(spark, files):
     assert cli.main(["popular", *files, "--length", "1", "--min-ratings", "2"]) == 0
     tables = read_all(spark, files[1])
