@@ -16,9 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import batches, offsets_of, scramble
+from reelwise.functions.arrays import batches, offsets_of, runs, scramble
 from reelwise.llm.text_batches import from_bytes, to_bytes
+from reelwise.operators.joins import stack
 from reelwise.operators.tiles import by_tile
 
 # The events, repeats included, that a shard is planned for; and those that a task adds up before it sends them.
@@ -33,6 +35,7 @@ BITS_PER_INSERTION = 12
 PROBES_AT_ONCE = 1 << 15
 
 PARCELS = "_tile int, tags binary, counts binary"
+PROBES = "asker int, shard int, tags binary"
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,27 @@ def probe_levels(words: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) ->
     return levels
 
 
+def probe_parcels(asker: int, wanted: np.ndarray) -> pa.Table:
+    """Sorted addresses as one row of ``PROBES`` per shard, at four bytes each."""
+    shards, bounds = _shard_bounds(wanted)
+    return pa.table({"asker": np.full_like(shards, asker), "shard": shards, "tags": _packed(wanted, bounds)})
+
+
+def answer_probes(probes: DataFrame, shards: DataFrame, n_shards: int) -> DataFrame:
+    """``(asker, shard, levels)`` for all :func:`probe_parcels`, with a byte for each tag in the same order.
+
+    A task holds one shard at a time and streams its parcels past it, however many there are.
+    """
+    both = by_tile(stack([shards, probes]).withColumn("_tile", F.col("shard")), n_shards).drop("_tile")
+    bits_first = both.sortWithinPartitions("shard", F.isnull("bits"))
+    return bits_first.mapInArrow(_answer, "asker int, shard int, levels binary")
+
+
+def answered_levels(answers: pa.Table) -> np.ndarray:
+    """The levels in all of one asker's answers, in the order of the addresses that it sent."""
+    return to_bytes(answers.sort_by("shard")["levels"].combine_chunks())[0].view(np.int8)
+
+
 def side_by_side(shards: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The words of all shards and their offsets. The caller has to check that they fit in memory."""
     found = dict(shards.collect())
@@ -126,9 +150,31 @@ def _insert(tags: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return words
 
 
+def _shard_bounds(in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shards among sorted addresses, where each of them starts, and where the last one ends."""
+    shards = (in_order >> 32).astype(np.int32)
+    bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+    return shards[bounds[:-1]], bounds
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return from_bytes(values.astype(np.uint32), 4 * bounds).cast(pa.binary())
+
+
 def _pack(events: list[np.ndarray]) -> pa.RecordBatch:
     distinct, counts = np.unique(np.concatenate(events), return_counts=True)
-    shards = (distinct >> 32).astype(np.int32)
-    bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-    packed = (from_bytes(values.astype(np.uint32), 4 * bounds).cast(pa.binary()) for values in (distinct, counts))
-    return pa.record_batch([shards[bounds[:-1]], *packed], ["_tile", "tags", "counts"])
+    shards, bounds = _shard_bounds(distinct)
+    return pa.record_batch({"_tile": shards, "tags": _packed(distinct, bounds), "counts": _packed(counts, bounds)})
+
+
+def _answer(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard = words = None
+    for some in (batch[rows] for batch in received if batch.num_rows for rows in runs(batch["shard"].to_numpy())):
+        if some["shard"][0].as_py() != shard:
+            shard, words = some["shard"][0].as_py(), np.frombuffer(some["bits"][0].as_py() or b"", np.uint64)
+        probes = some.drop_columns("bits").drop_null()
+        if probes.num_rows:
+            tags, offsets = to_bytes(probes["tags"])
+            levels = probe_levels(words, offsets_of([len(words)]), tags.view(np.uint32).astype(np.int64))
+            answers = from_bytes(levels, offsets // 4).cast(pa.binary())
+            yield probes.select(["asker", "shard"]).append_column("levels", answers)

@@ -7,26 +7,26 @@ the first word. Each order's relative frequency is interpolated with the order b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import offsets_of, ranges, scramble, to_lists
+from reelwise.functions.arrays import ranges, scramble
+from reelwise.functions.scores import hash_bucket
 from reelwise.llm import count_filter
 from reelwise.llm.corpus import row_key, whole_text
 from reelwise.llm.count_filter import Quantiser
-from reelwise.llm.text_batches import hash_strings, map_keyed, text_slices
+from reelwise.llm.text_batches import hash_strings, keyed_schema, map_keyed, text_slices
 from reelwise.llm.unigrams import ADDED_COUNT, BEGUN_SCORES, Tokens, UnigramModel, begin_scores, tokenize
-from reelwise.operators.joins import salted_join
-from reelwise.operators.tiles import by_tile, map_tiles
-from reelwise.sources.files import materialize
+from reelwise.operators.tiles import by_tile
+from reelwise.session import task_slots
+from reelwise.sources.files import discard, materialize
 
 ORDER = 3
 
@@ -36,6 +36,11 @@ INTERPOLATION = 0.3
 # A filter up to this size is broadcast. A larger one stays in its shards and the probes go there, with equal results.
 BROADCAST_BYTES = 256 << 20
 
+# Texts send their probes to the shards in blocks of about this size, each of which asks for an n-gram only once.
+BLOCK_BYTES = 16 << 20
+
+_SCORES = f"score double, {BEGUN_SCORES}"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -87,24 +92,38 @@ class BloomLanguageModel:
         columns are ignored, and an empty table gives an empty result.
         """
         texts = docs.select(row_key(), whole_text().alias("text"))
+        common = self.unigrams.broadcast_common()
         if self.shards.selectExpr("coalesce(sum(length(bits)), 0)").first()[0] <= BROADCAST_BYTES:
             bits = count_filter.side_by_side(self.shards, self.settings.n_shards)
             look_up = partial(_probe_broadcast, docs.sparkSession.sparkContext.broadcast(bits))
+            begun = materialize(map_keyed(texts, partial(_score, self.settings, look_up, common), _SCORES))
         else:
-            texts, look_up = self._with_answers(texts), _read_answers
-        score = partial(_score, self.settings, look_up, self.unigrams.broadcast_common())
-        scored = self.unigrams.finish_scores(materialize(map_keyed(texts, score, f"score double, {BEGUN_SCORES}")))
-        return scored.select("key.doc_id", "n_tokens", "n_known", "unigram_score", "score")
-
-    def _with_answers(self, texts: DataFrame) -> DataFrame:
-        """Add to each text the ``answers`` for its n-grams that are present. Each is probed once, at its shard."""
-        lists = materialize(map_keyed(texts, partial(_list_addresses, self.settings), "addresses array<long>"))
-        asked = lists.selectExpr("key", "explode(array_distinct(addresses)) AS address")
-        probes = asked.select("address").distinct().withColumn("_tile", F.shiftright("address", 32).cast("int"))
-        sides = (by_tile(side, self.settings.n_shards) for side in (probes, self.shards.toDF("_tile", "bits")))
-        present = materialize(map_tiles(*sides, _probe_shard, "address long, level byte").where("level > 0"))
-        answer = F.collect_set(F.struct("address", "level")).alias("answers")
-        return texts.join(salted_join(asked, present, "address").groupBy("key").agg(answer), "key", "left")
+            begun = self._score_in_blocks(texts, common)
+        return self.unigrams.finish_scores(begun).select("key.doc_id", "n_tokens", "n_known", "unigram_score", "score")
+
+    def _score_in_blocks(self, texts: DataFrame, common: Broadcast) -> DataFrame:
+        """The stored scores of texts that ask the shards. No row is made for a single n-gram, only packed parcels."""
+        settings = self.settings
+        # Stored numbers part even exact copies, and put a row in the same block when it asks and when it is scored.
+        numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+        size = numbered.selectExpr("coalesce(sum(24 + octet_length(text)), 0)").first()[0]
+        n_blocks = max(math.ceil(size / BLOCK_BYTES), task_slots(texts.sparkSession))
+        blocks = by_tile(numbered.select("key", "text", hash_bucket(n_blocks, "number").alias("_tile")), n_blocks)
+
+        def ask(block: pa.Table) -> pa.Table:
+            return count_filter.probe_parcels(block["_tile"][0].as_py(), _distinct_addresses(settings, block))
+
+        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+            asked, levels = _distinct_addresses(settings, block), count_filter.answered_levels(answers)
+            scores = _score(settings, lambda wanted: levels[np.searchsorted(asked, wanted)], common, block.to_batches())
+            return pa.Table.from_batches(scores)
+
+        probes = blocks.groupBy("_tile").applyInArrow(ask, count_filter.PROBES)
+        answers = count_filter.answer_probes(probes, self.shards, settings.n_shards).withColumnRenamed("asker", "_tile")
+        both = blocks.groupBy("_tile").cogroup(by_tile(answers, n_blocks).groupBy("_tile"))
+        scored = materialize(both.applyInArrow(score, keyed_schema(texts, _SCORES)))
+        discard(numbered)
+        return scored
 
 
 class _Grams:
@@ -119,34 +138,26 @@ class _Grams:
         self.fits = places >= np.arange(settings.order)[:, None] - 1
 
 
-def _count(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _events(settings: Settings, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The addresses of all n-grams, repeats included, for some texts at a time."""
     grams = (_Grams(tokenize(batch["text"]), settings) for batch in text_slices(batches))
-    return count_filter.parcels(some.addresses[some.fits] for some in grams)
+    return (some.addresses[some.fits] for some in grams)
 
 
-def _list_addresses(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        tokens = tokenize(batch["text"])
-        addresses = _Grams(tokens, settings).addresses.T.ravel()
-        lists = to_lists(addresses, settings.order * tokens.n_tokens)
-        yield pa.record_batch({"key": batch["key"], "addresses": lists})
+def _count(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return count_filter.parcels(_events(settings, batches))
 
 
-def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
-    words = np.frombuffer(shard["bits"][0].as_py(), np.uint64)
-    levels = count_filter.probe_levels(words, offsets_of([len(words)]), probes["address"].to_numpy() % (1 << 32))
-    return pa.table({"address": probes["address"], "level": levels})
+def _distinct_addresses(settings: Settings, block: pa.Table) -> np.ndarray:
+    addresses = np.concatenate([*_events(settings, block.to_batches())])
+    addresses.sort()
+    return addresses[np.r_[True, addresses[1:] != addresses[:-1]]]
 
 
-def _probe_broadcast(shards: Broadcast, batch: pa.RecordBatch, addresses: np.ndarray) -> np.ndarray:
+def _probe_broadcast(shards: Broadcast, addresses: np.ndarray) -> np.ndarray:
     return count_filter.probe_levels(*shards.value, addresses)
 
 
-def _read_answers(batch: pa.RecordBatch, addresses: np.ndarray) -> np.ndarray:
-    present, levels = batch["answers"].flatten().flatten()
-    return levels.take(pc.index_in(addresses, present)).fill_null(0).to_numpy()
-
-
 def _log_probabilities(grams: _Grams, settings: Settings, look_up: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The score of each text, given a way to look up the levels of sorted, distinct addresses."""
 
@@ -167,9 +178,9 @@ def _log_probabilities(grams: _Grams, settings: Settings, look_up: Callable[[np.
 
 
 def _score(
-    settings: Settings, look_up: Callable, common: Broadcast, batches: Iterator[pa.RecordBatch]
+    settings: Settings, look_up: Callable, common: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         tokens = tokenize(batch["text"])
-        scores = _log_probabilities(_Grams(tokens, settings), settings, partial(look_up, batch))
+        scores = _log_probabilities(_Grams(tokens, settings), settings, look_up)
         yield pa.record_batch({"key": batch["key"], "score": scores, **begin_scores(tokens, common.value)})

@@ -21,9 +21,14 @@ BYTES_AT_ONCE = 2 << 20
 XXH64_SEED = 42
 
 
+def keyed_schema(frame: DataFrame, columns: str) -> StructType:
+    """The frame's column ``key``, followed by ``columns``."""
+    return StructType([frame.schema["key"], *StructType.fromDDL(columns)]).toNullable()
+
+
 def map_keyed(frame: DataFrame, function: Callable, columns: str) -> DataFrame:
     """Map Arrow batches to batches that hand on the column ``key`` and add ``columns``."""
-    return frame.mapInArrow(function, StructType([frame.schema["key"], *StructType.fromDDL(columns)]).toNullable())
+    return frame.mapInArrow(function, keyed_schema(frame, columns))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,10 +61,26 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, model, scored_row
     docs = documents(spark, scored_rows)
     expected = model.score(docs)
     monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(unigrams, "BROADCAST_TOKENS", 5)
     assert_rows(model.score(docs), expected)
 
 
+def test_probes_are_answered_by_shards_without_events_and_across_batches(spark, no_docs, monkeypatch):
+    monkeypatch.setattr(count_filter, "EVENTS_PER_SHARD", 2)
+    sparse = BloomLanguageModel.fit(documents(spark, enumerate(["to be", "to be", "to be"])))
+    assert sparse.shards.count() < sparse.settings.n_shards
+    docs = documents(spark, [*[(None, "to be")] * 30, (1, None), (2, "or not to be " + prose(2))])
+    expected = sparse.score(docs)
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        assert_rows(sparse.score(docs), expected)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sparse.score(no_docs).isEmpty()
+
+
 def test_word_order_counts(spark, model):
     texts = ["this is line number 17 of many", "many line of is 17 this number"]
     fluent, jumbled = model.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
