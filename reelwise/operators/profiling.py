@@ -54,7 +54,7 @@ def column_info(table: DataFrame) -> DataFrame:
 
 
 def column_profiles(tables: Tables) -> DataFrame:
-    """Every column's :func:`column_info` and the moments of its finite numbers, stored after one pass over each table."""
+    """Every column's :func:`column_info` and the moments of its finite numbers, stored after one pass per table."""
     return materialize(per_table(tables, _profile))
 
 

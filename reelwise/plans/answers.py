@@ -16,10 +16,11 @@ from reelwise.operators.recommend import CONTENT_WEIGHT
 from reelwise.operators.requests import similar_in_genre
 from reelwise.operators.titles import with_titles
 from reelwise.plans.collaborative import blended_answers
-from reelwise.sources.files import materialize
+from reelwise.sources.files import frees_working_tables, materialize
 from reelwise.sources.tables import publish_all
 
 
+@frees_working_tables
 def answer_requests(
     requests: DataFrame,
     ratings: DataFrame,

@@ -14,10 +14,11 @@ from reelwise.operators.requests import find_seeds, similar_in_genre
 from reelwise.operators.titles import with_titles
 from reelwise.session import run_together
 from reelwise.sources.csv_files import read_movies
-from reelwise.sources.files import materialize
+from reelwise.sources.files import frees_working_tables, materialize
 from reelwise.sources.tables import publish, publish_all, publish_once
 
 
+@frees_working_tables
 def recommend_by_genre(
     spark: SparkSession,
     movies_csv: str,
@@ -47,11 +48,13 @@ def similar_lists(movies: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     return lists.select("seed_id", "rank", "movie_id", "similarity", similarity_line("similarity").alias("label"))
 
 
+@frees_working_tables
 def publish_similar_lists(movies: DataFrame, path: str, n: int = LIST_LENGTH) -> DataFrame:
     """Replace the table at ``path`` with the catalogue's :func:`similar_lists`."""
     return publish(similar_lists(movies, n), path)
 
 
+@frees_working_tables
 def refresh_similar_lists(before: DataFrame, after: DataFrame, path: str, n: int = LIST_LENGTH) -> DataFrame:
     """Bring the lists at ``path`` up to the catalogue ``after``, and return the entries that came and went.
 

@@ -7,29 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators import profiling
 from reelwise.session import run_together
 from reelwise.sources.csv_files import load_dataset
-from reelwise.sources.files import materialize, short_lived_tables
+from reelwise.sources.files import frees_working_tables, materialize
 from reelwise.sources.tables import publish_all
 
 
+@frees_working_tables
 def explore(spark: SparkSession, movies_csv: str, ratings_csv: str, output: str) -> dict[str, DataFrame]:
     """Publish and return two previews, the ``columns`` and ``numeric`` profiles, and the ``report``.
 
-    One pass over each table gives its counts, moments and headline figures. Working tables are freed at the end.
+    One pass over each table gives its counts, moments and headline figures.
     """
-    with short_lived_tables(spark):
-        movies, ratings = load_dataset(spark, movies_csv, ratings_csv)
-        tables = {"movies": movies, "ratings": ratings}
-        profiles = profiling.column_profiles(tables)
-        numeric, report = run_together(
-            spark,
-            lambda: profiling.describe(tables, profiles),
-            lambda: materialize(profiling.report(ratings, movies, profiles=profiles)),
-        )
-        results = {
-            "movies_preview": profiling.preview(movies),
-            "ratings_preview": profiling.preview(ratings),
-            "columns": profiles.select(profiling.COLUMN_INFO),
-            "numeric": numeric,
-            "report": report,
-        }
-        return publish_all(results, output)
+    movies, ratings = load_dataset(spark, movies_csv, ratings_csv)
+    tables = {"movies": movies, "ratings": ratings}
+    profiles = profiling.column_profiles(tables)
+    numeric, report = run_together(
+        spark,
+        lambda: profiling.describe(tables, profiles),
+        lambda: materialize(profiling.report(ratings, movies, profiles=profiles)),
+    )
+    results = {
+        "movies_preview": profiling.preview(movies),
+        "ratings_preview": profiling.preview(ratings),
+        "columns": profiles.select(profiling.COLUMN_INFO),
+        "numeric": numeric,
+        "report": report,
+    }
+    return publish_all(results, output)

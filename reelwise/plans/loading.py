@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelwise.session import run_together
 from reelwise.sources.deliveries import classify_movie_lines, classify_rating_lines, file_accounts, rejected_lines
+from reelwise.sources.files import frees_working_tables
 from reelwise.sources.tables import Table
 
 Derivations = Mapping[str, Callable[[DataFrame], DataFrame]]
@@ -50,6 +51,7 @@ def load_movies(lines: DataFrame, output: str) -> DataFrame:
     return movies.read().select("movie_id", "title", "genres", "line_id")
 
 
+@frees_working_tables
 def _load(lines: DataFrame, output: str, classify: Callable[[DataFrame], DataFrame], derived: Derivations) -> None:
     spark = lines.sparkSession
     journal = Table(spark, f"{output}/journal")

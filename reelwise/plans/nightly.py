@@ -19,6 +19,7 @@ from reelwise.plans import factorization, loading
 from reelwise.plans.collaborative import recommend_for_everyone
 from reelwise.plans.maintenance import CatalogueStore, RatingStore, delivery_name
 from reelwise.session import run_together
+from reelwise.sources.files import short_lived_tables
 from reelwise.sources.tables import Table, publish, publish_once, read_published
 
 
@@ -47,11 +48,13 @@ def rebuild(inputs: NightlyInputs, output: str, version: str) -> DataFrame:
     """
     build = _Build(inputs.movies.sparkSession, f"{output}/versions/{version}")
     stores = f"{output}/stores"
-    movies, ratings = build.together(
-        movies=lambda: merged_catalogue(inputs, stores), ratings=lambda: merged_ratings(inputs, stores)
-    )
-    (plays,) = build.together(plays=lambda: watched_pairs(inputs.viewings, movies))
-    _refit(build, movies, ratings, plays)
+    with short_lived_tables(build.spark):
+        movies, ratings = build.together(
+            movies=lambda: merged_catalogue(inputs, stores), ratings=lambda: merged_ratings(inputs, stores)
+        )
+    with short_lived_tables(build.spark):
+        (plays,) = build.together(plays=lambda: watched_pairs(inputs.viewings, movies))
+        _refit(build, movies, ratings, plays)
     sizes = stack(
         rows.agg(F.lit(version).alias("version"), F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
         for name, rows in sorted(build.tables.items())

@@ -9,10 +9,11 @@ from reelwise.operators import profiling
 from reelwise.operators.popularity import CHART_LENGTH, MIN_RATINGS, charts, stats_by_id
 from reelwise.session import run_together
 from reelwise.sources.csv_files import read_movies, read_ratings
-from reelwise.sources.files import materialize, require_inputs
+from reelwise.sources.files import frees_working_tables, materialize, require_inputs
 from reelwise.sources.tables import publish_all
 
 
+@frees_working_tables
 def publish_charts(
     spark: SparkSession,
     movies_csv: str,

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.session import run_together
 
+P = ParamSpec("P")
+T = TypeVar("T")
+
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -107,6 +111,18 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def frees_working_tables(job: Callable[P, T]) -> Callable[P, T]:
+    """Run a job in :func:`short_lived_tables`. It must take a session or a frame, and return only published tables."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> T:
+        given = next(value for value in (*args, *kwargs.values()) if isinstance(value, (SparkSession, DataFrame)))
+        with short_lived_tables(given if isinstance(given, SparkSession) else given.sparkSession):
+            return job(*args, **kwargs)
+
+    return run
+
+
 def materialize(frame: DataFrame, reader: SparkSession | None = None, lasting: bool = False) -> DataFrame:
     """Compute ``frame`` once into the shared folder and read it back, in its own session or in ``reader``.
 

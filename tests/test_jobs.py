@@ -1,6 +1,8 @@
 """The stores, the comparison, the nightly rebuild and the command line."""
 
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from reelwise.plans.nightly import NightlyInputs, merged_catalogue, merged_ratin
 from reelwise.queries import evaluation, upkeep
 from reelwise.queries.sql_parts import MERGED_MOVIES
 from reelwise.sources.csv_files import load_dataset
+from reelwise.sources.files import materialize, shared_folder
 from reelwise.sources.inputs import read_tables
 from reelwise.sources.tables import Table, read_all
 from tests.odd_tables import START
@@ -146,6 +149,15 @@ def test_explore_agrees_with_the_separate_profiles(spark, files):
     assert_rows(published["report"], profiling.report(ratings, movies))
 
 
+def test_a_job_frees_its_own_working_tables_and_no_others(spark, files):
+    earlier = materialize(spark.range(3))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("scratch-*/*"))
+    published = explore(spark, files[3], files[5], files[1])
+    assert set(shared.glob("scratch-*/*")) == before
+    assert earlier.count() == 3 and published["columns"].count() == 7
+
+
 def test_charts_follow_their_options(spark, files):
     assert cli.main(["popular", *files, "--length", "1", "--min-ratings", "2"]) == 0
     tables = read_all(spark, files[1])
