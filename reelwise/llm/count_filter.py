@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,9 @@ BITS_PER_INSERTION = 12
 # So many probes stay within the processor's cache.
 PROBES_AT_ONCE = 1 << 15
 
+# A filter is collected and broadcast in parts of about this size, since collecting holds several copies at once.
+BYTES_PER_PART = 32 << 20
+
 PARCELS = "_tile int, tags binary, counts binary"
 PROBES = "asker int, shard int, tags binary"
 
@@ -42,7 +46,7 @@ PROBES = "asker int, shard int, tags binary"
 class Quantiser:
     """Counts below ``min_count`` have level 0, and each further level spans counts ``base`` times as large."""
 
-    min_count: int = 2
+    min_count: int = 1
     base: int = 2
 
     def __post_init__(self) -> None:
@@ -127,10 +131,23 @@ def answered_levels(answers: pa.Table) -> np.ndarray:
     return to_bytes(answers.sort_by("shard")["levels"].combine_chunks())[0].view(np.int8)
 
 
-def side_by_side(shards: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all shards and their offsets. The caller has to check that they fit in memory."""
-    found = dict(shards.collect())
-    parts = [np.frombuffer(found.get(shard, b""), np.uint64) for shard in range(n_shards)]
+def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> dict[int, Broadcast]:
+    """A filter of ``n_bytes`` in parts, by their lowest address. The caller has to check that it fits in memory."""
+    context, step = shards.sparkSession.sparkContext, max(n_shards * BYTES_PER_PART // max(n_bytes, 1), 1)
+    parts = (range(first, min(first + step, n_shards)) for first in range(0, n_shards, step))
+    return {numbers[0] << 32: context.broadcast(_side_by_side(shards, numbers)) for numbers in parts}
+
+
+def probe_parts(parts: dict[int, Broadcast], wanted: np.ndarray) -> np.ndarray:
+    """The levels of sorted addresses in :func:`broadcast_parts`."""
+    shares = zip(parts.items(), np.split(wanted, np.searchsorted(wanted, list(parts))[1:]))
+    return np.concatenate([probe_levels(*part.value, share - lowest) for (lowest, part), share in shares])
+
+
+def _side_by_side(shards: DataFrame, numbers: range) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some consecutive shards and their offsets."""
+    found = dict(shards.where(F.col("shard").between(numbers[0], numbers[-1])).collect())
+    parts = [np.frombuffer(found.get(shard, b""), np.uint64) for shard in numbers]
     return np.concatenate(parts), offsets_of([len(part) for part in parts])
 
 

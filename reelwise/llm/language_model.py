@@ -51,6 +51,7 @@ class Settings:
     quantiser: Quantiser
     n_shards: int
     unigram_total: float
+    n_texts: int
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,13 @@ class BloomLanguageModel:
     ) -> BloomLanguageModel:
         """Count every n-gram of every row, repeated rows included; a null text is empty.
 
-        By default a count of 1 quantises to 0, at any corpus size. Such n-grams would fill most of the filter and only
-        let a training text recognise itself.
+        By default every n-gram enters the filter, and one that was seen once has a count of 1.
         """
         if order < 1 or not 0 <= interpolation < 1:
             raise ValueError("The order must be at least 1, and the interpolation weight at least 0 and below 1")
         unigrams = UnigramModel.fit(docs)
         n_shards = max(math.ceil(order * unigrams.n_tokens / count_filter.EVENTS_PER_SHARD), 1)
-        settings = Settings(order, interpolation, quantiser, n_shards, unigrams.smoothed_total)
+        settings = Settings(order, interpolation, quantiser, n_shards, unigrams.smoothed_total, docs.count())
         sent = docs.select(whole_text().alias("text")).mapInArrow(partial(_count, settings), count_filter.PARCELS)
         return cls(settings, materialize(count_filter.build_shards(sent, n_shards, quantiser)), unigrams)
 
@@ -93,9 +93,10 @@ class BloomLanguageModel:
         """
         texts = docs.select(row_key(), whole_text().alias("text"))
         common = self.unigrams.broadcast_common()
-        if self.shards.selectExpr("coalesce(sum(length(bits)), 0)").first()[0] <= BROADCAST_BYTES:
-            bits = count_filter.side_by_side(self.shards, self.settings.n_shards)
-            look_up = partial(_probe_broadcast, docs.sparkSession.sparkContext.broadcast(bits))
+        n_bytes = self.shards.selectExpr("coalesce(sum(length(bits)), 0)").first()[0]
+        if n_bytes <= BROADCAST_BYTES:
+            parts = count_filter.broadcast_parts(self.shards, self.settings.n_shards, n_bytes)
+            look_up = partial(count_filter.probe_parts, parts)
             begun = materialize(map_keyed(texts, partial(_score, self.settings, look_up, common), _SCORES))
         else:
             begun = self._score_in_blocks(texts, common)
@@ -131,6 +132,7 @@ class _Grams:
 
     def __init__(self, tokens: Tokens, settings: Settings):
         self.owners, places = ranges(np.zeros_like(tokens.n_tokens), tokens.n_tokens)
+        self.ends = np.cumsum(tokens.n_tokens) - 1
         hashes = [hash_strings(tokens.distinct)[tokens.numbers]]
         while len(hashes) < settings.order:
             hashes.append(scramble(np.roll(hashes[-1], 1)) + hashes[0])
@@ -154,10 +156,6 @@ def _distinct_addresses(settings: Settings, block: pa.Table) -> np.ndarray:
     return addresses[np.r_[True, addresses[1:] != addresses[:-1]]]
 
 
-def _probe_broadcast(shards: Broadcast, addresses: np.ndarray) -> np.ndarray:
-    return count_filter.probe_levels(*shards.value, addresses)
-
-
 def _log_probabilities(grams: _Grams, settings: Settings, look_up: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The score of each text, given a way to look up the levels of sorted, distinct addresses."""
 
@@ -166,6 +164,8 @@ def _log_probabilities(grams: _Grams, settings: Settings, look_up: Callable[[np.
         return settings.quantiser.counts(look_up(distinct))[numbers] if len(distinct) else np.empty(0)
 
     counts = counts_of(grams.addresses[0])
+    # An overestimate of the end token would shift every score, and its true level is known: each text has one.
+    counts[grams.ends] = settings.quantiser.counts(settings.quantiser.levels(settings.n_texts))
     probabilities = np.minimum((counts + ADDED_COUNT) / settings.unigram_total, 1)
     for addresses, fits in zip(grams.addresses[1:], grams.fits[1:]):
         contexts = np.roll(counts, 1) * fits

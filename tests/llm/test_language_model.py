@@ -36,7 +36,7 @@ def test_scores_match_exact_counts(spark, model, scored_rows):
     total = sum(n + 0.1 for gram, n in counts.items() if len(gram) == 1) + 0.1
 
     def rounded(gram):
-        return (3 * 2 ** (counts[gram].bit_length() - 1) - 1) / 2 if counts[gram] > 1 else 0
+        return (3 * 2 ** (counts[gram].bit_length() - 1) - 1) / 2 if counts[gram] else 0
 
     def probability(unigram, *longer):
         chance = (rounded(unigram) + 0.1) / total
@@ -57,6 +57,16 @@ def test_scores_match_exact_counts(spark, model, scored_rows):
         assert found[doc_id, len(exact)] == pytest.approx(sum(exact), rel=0.02)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [language_model.BROADCAST_BYTES, 0])
+def test_words_pairs_and_triples_seen_once_count(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(language_model, "BROADCAST_BYTES", broadcast_bytes)
+    docs = documents(spark, [(1, "seen only once")])
+    unigram = 1.1 / 4.5
+    bigram = unigram + INTERPOLATION * (1 - unigram)
+    trigram = bigram + INTERPOLATION * (1 - bigram)
+    assert BloomLanguageModel.fit(docs).score(docs).first().score == pytest.approx(math.log10(bigram * trigram**3))
+
+
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, model, scored_rows, monkeypatch, no_broadcast):
     docs = documents(spark, scored_rows)
     expected = model.score(docs)
@@ -66,6 +76,15 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, model, scored_row
     assert_rows(model.score(docs), expected)
 
 
+def test_a_model_broadcast_in_parts_scores_the_same(spark, model, scored_rows, monkeypatch):
+    docs = documents(spark, scored_rows)
+    expected = model.score(docs)
+    n_bytes = sum(len(row.bits) for row in model.shards.collect())
+    monkeypatch.setattr(count_filter, "BYTES_PER_PART", n_bytes * 3 // 5)
+    assert len(count_filter.broadcast_parts(model.shards, model.settings.n_shards, n_bytes)) > 1
+    assert_rows(model.score(docs), expected)
+
+
 def test_probes_are_answered_by_shards_without_events_and_across_batches(spark, no_docs, monkeypatch):
     monkeypatch.setattr(count_filter, "EVENTS_PER_SHARD", 2)
     sparse = BloomLanguageModel.fit(documents(spark, enumerate(["to be", "to be", "to be"])))
