@@ -53,6 +53,11 @@ def test_junk_goes_and_prose_stays_even_if_a_third_of_the_corpus_is_one_junk_tex
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_common_words_may_have_any_length(spark):
+    docs = documents(spark, [(seed, prose(seed) + " nevertheless" * 20) for seed in range(10)])
+    assert quality.language_references(docs).first().reference.common_words[0] == "nevertheless"
+
+
 def test_distances_by_hand(spark):
     pairs = [([2, 6], [1, 3]), ([5, 0], [0, 1]), ([1, 0], [3, 3])]
     distances = spark.range(1).select(*(quality.jensen_shannon(F.lit(a), F.lit(b)) for a, b in pairs)).first()
