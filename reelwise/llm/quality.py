@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.scores import hash_bucket
 from reelwise.llm.corpus import conspicuous_characters, packed_row, whole_text, with_evaluated, words_of
-from reelwise.operators.joins import salted_join
+from reelwise.operators.joins import salted_join, stack
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.sources.files import materialize
 
@@ -38,8 +39,8 @@ class Rules:
 
     A text diverges if its two distances, combined as the root of their squares, exceed ``max_distance`` by more than
     chance explains at its length. Under ``min_histogram_words`` only its character classes count. A language needs
-    ``min_reference_documents`` for a reference. A text far from its own language is also held against the
-    ``second_opinions`` largest ones, so that a wrong language label alone does not reject it.
+    ``min_reference_documents`` for a reference. A text far from its own language is also held against all the
+    others, about ``second_opinions`` at a time, so that a wrong language label alone does not reject it.
     """
 
     min_words: int = 20
@@ -100,7 +101,7 @@ def assess_quality(docs: DataFrame, references: DataFrame | None = None, rules:
     :func:`language_references`, the corpus itself provides them.
 
     Null and empty texts have no words and fail the base rules; long ones are measured whole. A text without ``lang``
-    is held against the largest languages. One whose language has no reference has null distances, and only the base
+    is held against all languages. One whose language has no reference has null distances, and only the base
     rules judge it. Equally near references go by name. Every row gets a result, also a repeated one or one without an
     id. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -222,25 +223,55 @@ def _compared(references: Column, rules: Rules) -> Column:
     return F.transform(F.transform(F.transform(references, with_hits), distances), ranked)
 
 
+def _limit(rules: Rules) -> Column:
+    """The greatest divergence at which a measured text is near a reference."""
+    # The divergence, in bits, that a sample of n words is expected to have from its own distribution.
+    chance = F.try_divide(F.lit((N_CLASSES + rules.n_common_words - 1) / (8 * math.log(2))), "n_words")
+    return rules.max_distance**2 + chance
+
+
+def _second_opinion(others: Column, rules: Rules) -> Column:
+    """The distances of a measured text from the nearest of an array of references that could change its verdict."""
+
+    def may_help(other: Column) -> Column:
+        return F.isnull("own") | (jensen_shannon(F.col("classes"), other.classes) ** 2 <= _limit(rules))
+
+    return F.array_min(_compared(F.filter(others, may_help), rules))
+
+
+def _with_second_opinions(texts: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``second`` opinion of all references on the texts ``in_doubt``.
+
+    One block of references travels with the plan. Several are joined to those texts, and the nearest of all is kept.
+    """
+    n_blocks = math.ceil(references.count() / max(rules.second_opinions, 1))
+    if n_blocks <= 1:
+        as_json = ", ".join(text for (text,) in references.select(F.to_json("reference")).collect())
+        others = F.from_json(F.lit(f"[{as_json}]"), f"array<{_REFERENCE}>")
+        return texts.withColumn("second", F.when(F.col("in_doubt"), _second_opinion(others, rules)))
+
+    by_block = references.groupBy(hash_bucket(n_blocks, "lang").alias("block"))
+    blocks = materialize(by_block.agg(F.collect_list("reference").alias("others")))
+    # Stored numbers lead the opinions back to their rows, even to repeated ones and those without an id.
+    number, words = F.monotonically_increasing_id().alias("number"), F.expr("if(in_doubt, words, NULL) AS words")
+    numbered = materialize(texts.select("row", *_MEASURES, "classes", "own", "in_doubt", words, number))
+    doubted = numbered.where("in_doubt")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    asked = salted_join(doubted.select("number", "n_words", "words", "classes", "own", every_block), blocks, "block")
+    opinions = with_evaluated(asked, second=_second_opinion(F.col("others"), rules))
+    nearest = opinions.groupBy("number").agg(F.min("second").alias("second"))
+    return stack([numbered.where("NOT in_doubt"), doubted.join(nearest, "number", "left")])
+
+
 def _judged(docs: DataFrame, carried: Column, references: DataFrame | None, rules: Rules) -> DataFrame:
     references = language_references(docs, rules) if references is None else references
-    largest = references.orderBy(F.desc("n_documents"), "lang").limit(rules.second_opinions)
-    as_json = ", ".join(text for (text,) in largest.select(F.to_json("reference")).collect())
-    second_opinions = F.from_json(F.lit(f"[{as_json}]"), f"array<{_REFERENCE}>")
-
     texts = docs.select(carried, _language(), whole_text().alias("text"))
     measured = _measured(salted_join(texts, references.select(_language(), "reference"), "language", "left"), rules)
-    # The divergence, in bits, that a sample of n words is expected to have from its own distribution.
-    chance = F.try_divide(F.lit((N_CLASSES + rules.n_common_words - 1) / (8 * math.log(2))), "n_words")
-    limit = rules.max_distance**2 + chance
+    limit = _limit(rules)
 
     has_words, has_reference = F.col("n_words") > 0, F.col("reference").isNotNull()
     own = with_evaluated(measured, own=F.when(has_words & has_reference, _compared(F.array("reference"), rules)[0]))
     in_doubt = ~F.col("base_failed") & F.coalesce(F.col("own.divergence") > limit, F.isnull("language.lang"))
-
-    def may_help(other: Column) -> Column:
-        return F.isnull("own") | (jensen_shannon(F.col("classes"), other.classes) ** 2 <= limit)
-
-    second = F.when(in_doubt, F.array_min(_compared(F.filter(second_opinions, may_help), rules)))
+    both = _with_second_opinions(own.withColumn("in_doubt", in_doubt), references, rules)
     is_near = F.coalesce(F.col("nearest.divergence") <= limit, F.lit(True))
-    return with_evaluated(own, nearest=F.least("own", second)).withColumn("kept", ~F.col("base_failed") & is_near)
+    return with_evaluated(both, nearest=F.least("own", "second")).withColumn("kept", ~F.col("base_failed") & is_near)

@@ -58,6 +58,22 @@ def test_common_words_may_have_any_length(spark):
     assert quality.language_references(docs).first().reference.common_words[0] == "nevertheless"
 
 
+def test_a_mislabelled_text_finds_the_smallest_of_many_languages(spark):
+    def dialect(seed, letter):
+        # Made up for the test: each language ends all its words with its own letter.
+        return prose(seed, 300).replace(" ", f"{letter} ")
+
+    rows = [(0, dialect(seed, letter), letter) for letter in "abcdefghij" for seed in range(10 + (letter != "j"))]
+    rows += [(1, dialect(20, "j"), "a"), *[(None, dialect(21, "j"), None)] * 2, (2, junk(22)[0], "a"), (3, None, None)]
+    docs = documents(spark, rows, clashing=True)
+    references = quality.language_references(docs)
+    assessed = quality.assess_quality(docs, references).collect()
+    assert [(row.kept, row.reference_lang) for row in assessed if row.doc_id in (1, None)] == [(True, "j")] * 3
+    assert bag(assessed) == bag(quality.assess_quality(docs, references, quality.Rules(second_opinions=10)).collect())
+    kept = quality.without_low_quality(docs, references)
+    assert kept.dtypes == docs.dtypes and bag(row[:3] for row in kept.collect()) == bag(rows[:-2])
+
+
 def test_distances_by_hand(spark):
     pairs = [([2, 6], [1, 3]), ([5, 0], [0, 1]), ([1, 0], [3, 3])]
     distances = spark.range(1).select(*(quality.jensen_shannon(F.lit(a), F.lit(b)) for a, b in pairs)).first()
