@@ -8,6 +8,7 @@ pieces in any batch, task or retry.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -28,8 +29,11 @@ from reelwise.llm.text_batches import from_bytes, map_keyed, text_slices, to_byt
 # A path is drawn in proportion to its probability raised to this power: 0 is uniform, more is closer to the best.
 SHARPNESS = 0.5
 
-# A piece ends at least once in this many bytes, which bounds the depth of a lattice even in an endless word.
-MAX_UNBROKEN_BYTES = 1024
+# Stretches up to this long are summed side by side, a byte of each per step. A longer one is summed on its own.
+SHORT_STRETCH_BYTES = 1024
+
+# The bytes of a long stretch whose lattice is held at a time, even in an endless word.
+CHUNK_BYTES = 1 << 15
 
 # The bytes whose lattice is held at a time, however long a text is.
 LATTICE_BYTES = 1 << 20
@@ -71,6 +75,7 @@ class Vocabulary:
             scores = np.log(frequencies / frequencies.sum())
         self.log_probabilities = np.full(len(ids), scores.min())
         self.log_probabilities[ordinary] = scores
+        self.longest_piece = max(map(len, spelled.values()))
         self._index(spelled)
 
     def _index(self, spelled: dict[int, bytes]) -> None:
@@ -128,6 +133,29 @@ def decode(encoded: DataFrame, model_path: str, keys: Sequence[str] = ("doc_id",
     return spelled.select("key.*", F.make_valid_utf8(F.col("bytes").cast("string")).alias("text"))
 
 
+def _match(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """At ``[n - 1, end]``, the piece of ``n`` bytes that ends before byte ``end`` of the strings at ``offsets``."""
+    size = len(data)
+    is_last = np.zeros(size, bool)
+    is_last[offsets[1:] - 1] = True
+    pieces, at, nodes = [], np.arange(size), np.zeros(size, int)
+    while len(at) or len(pieces) < 4:
+        nodes = vocabulary.steps.get_indexer(nodes << 8 | data[at]) + 1
+        pieces.append(np.full(size + 1, _NO_PIECE, np.int32))
+        pieces[-1][at + 1] = vocabulary.piece_at_node[nodes]
+        going_on = (nodes > 0) & ~is_last[at]
+        at, nodes = at[going_on] + 1, nodes[going_on]
+    pieces = np.array(pieces)
+
+    # A character that is no piece is spelled byte by byte.
+    bounds = np.flatnonzero(np.r_[(data & 0xC0 != 0x80) | np.roll(is_last, 1), True])
+    widths = np.diff(bounds)
+    is_unknown = (widths > 4) | (pieces[np.minimum(widths, 4) - 1, bounds[1:]] == _NO_PIECE)
+    unknown = np.flatnonzero(np.repeat(is_unknown, widths))
+    pieces[0, unknown + 1] = vocabulary.byte_ids[data[unknown]]
+    return pieces
+
+
 class _Lattice:
     """The lattices of some byte strings side by side, with the forward pass done.
 
@@ -137,7 +165,7 @@ class _Lattice:
 
     def __init__(self, strings: pa.Array, vocabulary: Vocabulary, sharpness: float):
         self.data, self.offsets = to_bytes(strings)
-        self.pieces = self._match(vocabulary)
+        self.pieces = _match(self.data, self.offsets, vocabulary)
         self.chances = self._forward(np.append(sharpness * vocabulary.log_probabilities, _IMPOSSIBLE))
 
     def draw(self, ends: np.ndarray, uniform: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,27 +178,6 @@ class _Lattice:
             lengths[undecided] += 1
         return lengths, self.pieces[lengths - 1, ends]
 
-    def _match(self, vocabulary: Vocabulary) -> np.ndarray:
-        size = len(self.data)
-        is_last = np.zeros(size, bool)
-        is_last[self.offsets[1:] - 1] = True
-        pieces, at, nodes = [], np.arange(size), np.zeros(size, int)
-        while len(at) or len(pieces) < 4:
-            nodes = vocabulary.steps.get_indexer(nodes << 8 | self.data[at]) + 1
-            pieces.append(np.full(size + 1, _NO_PIECE, np.int32))
-            pieces[-1][at + 1] = vocabulary.piece_at_node[nodes]
-            going_on = (nodes > 0) & ~is_last[at]
-            at, nodes = at[going_on] + 1, nodes[going_on]
-        pieces = np.array(pieces)
-
-        # A character that is no piece is spelled byte by byte.
-        bounds = np.flatnonzero(np.r_[(self.data & 0xC0 != 0x80) | np.roll(is_last, 1), True])
-        widths = np.diff(bounds)
-        is_unknown = (widths > 4) | (pieces[np.minimum(widths, 4) - 1, bounds[1:]] == _NO_PIECE)
-        unknown = np.flatnonzero(np.repeat(is_unknown, widths))
-        pieces[0, unknown + 1] = vocabulary.byte_ids[self.data[unknown]]
-        return pieces
-
     def _forward(self, log_weights: np.ndarray) -> np.ndarray:
         chances = np.ones(self.pieces.shape, np.float32)
         # With the longest strings first, those that reach a depth are the leading columns of the sums before it.
@@ -191,17 +198,73 @@ class _Lattice:
         return chances
 
 
+class _Chunk:
+    """The pieces of a long stretch that end in the ``CHUNK_BYTES`` after ``start``, with the forward pass done.
+
+    They may begin before ``start``, so the pass goes on from the last log-sums of the chunk before, its ``carry``.
+    """
+
+    def __init__(self, data: np.ndarray, start: int, carry: list[float], vocabulary: Vocabulary, sharpness: float):
+        # The margins hold every piece and every character that crosses an edge of the chunk.
+        margin, stop = max(vocabulary.longest_piece, 4), min(start + CHUNK_BYTES, len(data))
+        first = max(start - margin, 0)
+        window = data[first : stop + margin]
+        pieces = _match(window, offsets_of([len(window)]), vocabulary).T[start - first + 1 : stop - first + 1]
+        ends, rows = np.nonzero(pieces != _NO_PIECE)
+        self.start, self.ids, self.lengths = start, pieces[ends, rows], (rows + 1).tolist()
+        self.bounds = np.searchsorted(ends, np.arange(len(pieces) + 1)).tolist()
+
+        # Each piece's own log-weight becomes that of all paths that finish with it.
+        self.paths = (sharpness * vocabulary.log_probabilities[self.ids]).tolist()
+        log_sums = list(carry)
+        for low, high in pairwise(self.bounds):
+            total = _IMPOSSIBLE
+            for at in range(low, high):
+                self.paths[at] = path = self.paths[at] + log_sums[-self.lengths[at]]
+                total = max(total, path) + math.log1p(math.exp(-abs(total - path)))
+            log_sums.append(total)
+        self.log_sums, self.carry = log_sums[len(carry) :], log_sums[-margin:]
+
+    def draw(self, end: int, uniform: float) -> tuple[int, int]:
+        """The length and the id of the last piece of a random path to byte ``end`` of the stretch."""
+        place = end - self.start - 1
+        for at in range(self.bounds[place], self.bounds[place + 1]):
+            uniform -= math.exp(self.paths[at] - self.log_sums[place])
+            if uniform < 0:
+                break
+        return self.lengths[at], self.ids[at]
+
+
 def _stretches(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """The offsets that no piece can span. The stretches between are independent, and equal ones share a lattice."""
     is_cut = np.r_[True, ~vocabulary.inner_pairs[data[:-1], data[1:]], True]
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    for number in np.flatnonzero(np.diff(cuts) > MAX_UNBROKEN_BYTES):
-        characters = np.flatnonzero(data[cuts[number] : cuts[number + 1]] & 0xC0 != 0x80)
-        is_cut[cuts[number] + characters[:: MAX_UNBROKEN_BYTES // 4]] = True
     return np.flatnonzero(is_cut)
 
 
+def _uniform(numbers: np.ndarray) -> np.ndarray:
+    return (scramble(numbers.view(np.uint64)) >> 11) * 2.0**-53
+
+
+def _sample_long(data: np.ndarray, seed: int, vocabulary: Vocabulary, sharpness: float) -> np.ndarray:
+    """The piece that ends with each byte of one long stretch, on a path drawn from its whole lattice.
+
+    Only the carries are kept on the way forward, and each chunk is built again from its own on the way back.
+    """
+    carries = [[0.0]]
+    for start in range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES):
+        carries.append(_Chunk(data, start, carries[-1], vocabulary, sharpness).carry)
+    ids, end = np.full(len(data), _NO_PIECE, np.int32), len(data)
+    while end:
+        number = (end - 1) // CHUNK_BYTES
+        chunk = _Chunk(data, number * CHUNK_BYTES, carries[number], vocabulary, sharpness)
+        uniform = _uniform(seed + np.arange(chunk.start, end + 1)).tolist()
+        while end > chunk.start:
+            length, ids[end - 1] = chunk.draw(end, uniform[end - chunk.start])
+            end -= length
+    return ids
+
+
 def _sample(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sharpness: float) -> pa.ListArray:
     prefixed = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, vocabulary.prefix))
     data, offsets = to_bytes(prefixed.fill_null(b""))
@@ -209,14 +272,20 @@ def _sample(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sharpnes
     cuts = _stretches(data, offsets, vocabulary)
     for part in runs(cuts[:-1] // LATTICE_BYTES) if len(data) else ():
         bounds = cuts[part.start : part.stop + 1]
-        stretches = from_bytes(data, bounds).dictionary_encode()
+        sizes, owners = np.diff(bounds), np.searchsorted(offsets, bounds[:-1], "right") - 1
+        draws, is_short = seeds[owners] + (bounds[:-1] - offsets[owners]), sizes <= SHORT_STRETCH_BYTES
+        for at in np.flatnonzero(~is_short):
+            start, stop = bounds[at : at + 2]
+            piece_ending_at[start + 1 : stop + 1] = _sample_long(data[start:stop], draws[at], vocabulary, sharpness)
+        if not is_short.any():
+            continue
+        stretches = from_bytes(data, bounds).filter(is_short).dictionary_encode()
         lattice = _Lattice(stretches.dictionary, vocabulary, sharpness)
-        owners = np.searchsorted(offsets, bounds[:-1], "right") - 1
         # One column per stretch: where it has got to in the data, the lattice and its row's draws, and the bytes left.
         ends = lattice.offsets[stretches.indices.to_numpy() + 1]
-        cursors = np.array([bounds[1:], ends, seeds[owners] + (bounds[1:] - offsets[owners]), np.diff(bounds)])
+        cursors = np.array([bounds[1:][is_short], ends, (draws + sizes)[is_short], sizes[is_short]])
         while cursors.size:
-            lengths, ids = lattice.draw(cursors[1], (scramble(cursors[2].view(np.uint64)) >> 11) * 2.0**-53)
+            lengths, ids = lattice.draw(cursors[1], _uniform(cursors[2]))
             piece_ending_at[cursors[0]] = ids
             cursors -= lengths
             cursors = cursors.compress(cursors[3] > 0, axis=1)

@@ -2,7 +2,10 @@
 
 import math
 from collections import Counter
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -53,6 +56,29 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, path):
         assert abs(drawn[ids] - expected) < 4.5 * math.sqrt(expected)
 
 
+def test_pieces_can_span_every_place_in_a_long_run(path):
+    vocabulary, texts = pieces.Vocabulary(path), pa.array([b"a" * 2000] * 60, pa.large_binary())
+    lengths = [len(surface) for surface in vocabulary.surfaces.to_pylist()]
+    drawn = pieces._sample(texts, np.arange(len(texts)) << 32, vocabulary, pieces.SHARPNESS).to_pylist()
+    ends = [set(accumulate(lengths[number] for number in ids)) for ids in drawn]
+    # Nearly every path begins with the common word "a", so only the places after it are open.
+    assert set.intersection(*ends).isdisjoint(range(len(vocabulary.prefix) + 2, 2000))
+
+
+@pytest.mark.parametrize("chunk_bytes", [3, 100, 10_000])
+def test_chunks_draw_the_same_path_as_one_lattice(path, monkeypatch, chunk_bytes):
+    # Endless words, made up for the test.
+    endless = ["a" * 1499, "x " + "=" * 1200 + " y", "thé" * 400, "ст" * 400, " " * 1100, "🎬映画\x00 ré", "", None]
+    texts, vocabulary = pa.array(endless).cast(pa.large_binary()), pieces.Vocabulary(path)
+    monkeypatch.setattr(pieces, "CHUNK_BYTES", chunk_bytes)
+
+    def drawn(short_stretch_bytes):
+        monkeypatch.setattr(pieces, "SHORT_STRETCH_BYTES", short_stretch_bytes)
+        return pieces._sample(texts, np.arange(len(texts)) << 32, vocabulary, pieces.SHARPNESS)
+
+    assert drawn(0) == drawn(1024) == drawn(10_000)
+
+
 def test_decoding_skips_what_is_no_text(spark, path):
     ids = SentencePieceProcessor(model_file=path).encode("plain 🎬", add_bos=True, add_eos=True)
     rows = enumerate([[*ids, None, -1, 10**6], [3 + 0xFF], [], None])
