@@ -33,6 +33,17 @@ def ranks_in_runs(keys: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * (keys != np.roll(keys, 1))) + 1
 
 
+def run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal elements begins."""
+    return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order. Sorting finds them several times faster than the hashing in ``np.unique``."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Many integer ranges laid end to end: which range each element belongs to, and the elements."""
     owners = np.repeat(np.arange(len(lengths)), lengths)
