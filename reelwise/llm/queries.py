@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm import licenses, line_dedup, mixing, nearest, pieces, quality, simhash
+from reelwise.llm import licenses, line_dedup, mixing, nearest, packing, pieces, quality, simhash
+from reelwise.llm.alignment import Aligner, PairCounts
 from reelwise.llm.corpus import in_fold
 from reelwise.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, read_documents, read_input, tokenizer_path
 from reelwise.llm.language_model import BloomLanguageModel
 from reelwise.llm.license_templates import FAMILY_NAMES
+from reelwise.llm.prefix_trie import PrefixTrie
 from reelwise.llm.token_counts import count_tokens
 from reelwise.llm.toxicity import ToxicityModel
 from reelwise.sources.files import output_folder
@@ -146,3 +148,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs))
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs = read_documents(spark, data_dir)
+    aligner = Aligner.of(spark, *(tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)))
+    measured = PairCounts.fit(docs, aligner).measure(docs)
+    return measured.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with its last turn and what sharing it saves."""
+    turns = read_input(spark, data_dir, "conversations")
+    return PrefixTrie.of(turns).with_turns(turns)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies when the corpus is packed into sequences of 2,048 tokens."""
+    cut = packing.cut_pieces(read_documents(spark, data_dir), tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+    return packing.place(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

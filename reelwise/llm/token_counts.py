@@ -63,7 +63,7 @@ class TokenizerFile(NamedTuple):
         def count(text: str) -> int:
             return len(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
 
-        if _works_word_by_word(tokenizer):
+        if works_word_by_word(tokenizer):
             return partial(_count_by_words, lru_cache(REMEMBERED_WORDS)(count))
         return lambda texts: [count(text) for text in texts.to_pylist()]
 
@@ -107,7 +107,7 @@ def _distinct_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["content_digest"]).join(digests.hint("shuffle_hash"), "content_digest")
 
 
-def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+def works_word_by_word(tokenizer: Tokenizer) -> bool:
     """Whether it always starts afresh at a space that follows a visible ASCII character, as byte-level BPE does."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space

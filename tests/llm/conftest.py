@@ -6,10 +6,15 @@ from tests.llm.corpora import documents, odd_rows
 
 
 @pytest.fixture(scope="session")
-def odd_docs(spark, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("corpus") / "documents.parquet")
-    documents(spark, odd_rows(), clashing=True).repartition(3).write.parquet(path)
-    return spark.read.parquet(path)
+def odd_corpus_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("corpus")
+    documents(spark, odd_rows(), clashing=True).repartition(3).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark, odd_corpus_dir):
+    return spark.read.parquet(f"{odd_corpus_dir}/documents.parquet")
 
 
 @pytest.fixture(scope="session")
