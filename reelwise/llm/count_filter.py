@@ -10,8 +10,10 @@ The filter is cut into shards, more of them for more events, so that each is bui
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import batches, offsets_of, runs, scramble
+from reelwise.functions.arrays import batches, offsets_of, run_starts, runs, scramble
 from reelwise.llm.text_batches import from_bytes, to_bytes
 from reelwise.operators.joins import stack
 from reelwise.operators.tiles import by_tile
@@ -36,11 +38,18 @@ BITS_PER_INSERTION = 12
 PROBES_AT_ONCE = 1 << 15
 
 # A filter is collected and broadcast in parts of about this size, since collecting holds several copies at once.
-BYTES_PER_PART = 32 << 20
+BYTES_PER_PART = 8 << 20
 
-PARCELS = "_tile int, tags binary, counts binary"
+# Counted events are packed for at most two to this power destinations, so that a row holds many of them. With more
+# shards than that, they travel by way of groups of shards.
+DESTINATION_BITS = 12
+
+# Most events are seen once by a task, and need no count. Tags are as wide as it takes to tell a group's shards apart.
+PARCELS = "_tile int, singles binary, repeats binary, counts binary"
 PROBES = "asker int, shard int, tags binary"
 
+_MARKER = b"log-frequency filter:"
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -69,30 +78,24 @@ def addresses(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return (hashes % np.uint64(n_shards << 32)).view(np.int64)
 
 
-def parcels(events: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's addresses, and pack tags and counts into one row of ``PARCELS`` per shard."""
-    waiting = []
-    for some in events:
-        waiting.append(some)
-        if sum(map(len, waiting)) >= EVENTS_AT_ONCE:
-            yield _pack(waiting)
-            waiting = []
-    if waiting:
-        yield _pack(waiting)
+def parcels(events: Iterable[np.ndarray], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Add up a task's addresses, and pack them into one row of ``PARCELS`` per destination."""
+    for some in _gathered(events):
+        yield _pack(*np.unique(some, return_counts=True), _group_bits(n_shards)[0])
 
 
 def build_shards(sent: DataFrame, n_shards: int, quantiser: Quantiser) -> DataFrame:
     """``(shard, bits)`` from the :func:`parcels` of all tasks. A shard without events has no row."""
 
     def build(key: tuple[pa.Scalar, ...], received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tags, counts = np.empty(0, np.uint32), np.empty(0)
-        for batch in received:
-            more_tags, more_counts = (to_bytes(batch[name])[0].view(np.uint32) for name in ("tags", "counts"))
-            tags, numbers = np.unique(np.r_[tags, more_tags], return_inverse=True)
-            counts = np.bincount(numbers, np.r_[counts, more_counts])
-        bits = _insert(tags, quantiser.levels(counts)).tobytes()
+        counted = np.empty((2, 0), np.int64)
+        for more in _gathered(_unpack(batch, 0) for batch in received):
+            counted = _added_up(np.hstack([counted, more]))
+        bits = _insert(counted[0].astype(np.uint32), quantiser.levels(counted[1])).tobytes()
         yield pa.record_batch({"shard": pa.array([key[0].as_py()], pa.int32()), "bits": [bits]})
 
+    for bits in _group_bits(n_shards)[:-1]:
+        sent = sent.hint("rebalance", "_tile").sortWithinPartitions("_tile").mapInArrow(partial(_relay, bits), PARCELS)
     return by_tile(sent, n_shards).groupBy("_tile").applyInArrow(build, "shard int, bits binary")
 
 
@@ -131,24 +134,45 @@ def answered_levels(answers: pa.Table) -> np.ndarray:
     return to_bytes(answers.sort_by("shard")["levels"].combine_chunks())[0].view(np.int8)
 
 
-def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> dict[int, Broadcast]:
-    """A filter of ``n_bytes`` in parts, by their lowest address. The caller has to check that it fits in memory."""
-    context, step = shards.sparkSession.sparkContext, max(n_shards * BYTES_PER_PART // max(n_bytes, 1), 1)
-    parts = (range(first, min(first + step, n_shards)) for first in range(0, n_shards, step))
-    return {numbers[0] << 32: context.broadcast(_side_by_side(shards, numbers)) for numbers in parts}
-
-
-def probe_parts(parts: dict[int, Broadcast], wanted: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Part:
+    """The broadcast ``bits`` of the shards from ``first_shard`` on, which lie at ``offsets`` among its words."""
+
+    first_shard: int
+    offsets: np.ndarray
+    bits: Broadcast
+
+    def levels(self, wanted: np.ndarray) -> np.ndarray:
+        """The levels of addresses in these shards."""
+        return probe_levels(self.words, self.offsets, wanted - (self.first_shard << 32))
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        """An executor keeps a broadcast in a file, which its workers map instead of each unpickling a copy."""
+        # With encrypted local storage there is no such file.
+        if path := getattr(self.bits, "_path", None):
+            with open(path, "rb") as file:
+                data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        else:
+            data = self.bits.value
+        return np.frombuffer(data, np.uint64, self.offsets[-1], data.find(_MARKER) + len(_MARKER))
+
+
+def broadcast_parts(shards: DataFrame, n_shards: int, n_bytes: int) -> list[Part]:
+    """A filter of ``n_bytes`` in parts. The caller has to check that it fits in memory, and to destroy them."""
+    parts, step = [], max(n_shards * BYTES_PER_PART // max(n_bytes, 1), 1)
+    for numbers in batches(range(n_shards), step):
+        found = dict(shards.where(F.col("shard").between(numbers[0], numbers[-1])).collect())
+        bits = [found.get(shard, b"") for shard in numbers]
+        sent = shards.sparkSession.sparkContext.broadcast(b"".join([_MARKER, *bits]))
+        parts.append(Part(numbers[0], offsets_of([len(own) // 8 for own in bits]), sent))
+    return parts
+
+
+def probe_parts(parts: list[Part], wanted: np.ndarray) -> np.ndarray:
     """The levels of sorted addresses in :func:`broadcast_parts`."""
-    shares = zip(parts.items(), np.split(wanted, np.searchsorted(wanted, list(parts))[1:]))
-    return np.concatenate([probe_levels(*part.value, share - lowest) for (lowest, part), share in shares])
-
-
-def _side_by_side(shards: DataFrame, numbers: range) -> tuple[np.ndarray, np.ndarray]:
-    """The words of some consecutive shards and their offsets."""
-    found = dict(shards.where(F.col("shard").between(numbers[0], numbers[-1])).collect())
-    parts = [np.frombuffer(found.get(shard, b""), np.uint64) for shard in numbers]
-    return np.concatenate(parts), offsets_of([len(part) for part in parts])
+    shares = np.split(wanted, np.searchsorted(wanted, [part.first_shard << 32 for part in parts[1:]]))
+    return np.concatenate([part.levels(share) for part, share in zip(parts, shares)])
 
 
 def _locate(tags: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,14 +198,64 @@ def _shard_bounds(in_order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shards[bounds[:-1]], bounds
 
 
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return from_bytes(values.astype(np.uint32), 4 * bounds).cast(pa.binary())
+def _packed(values: np.ndarray, bounds: np.ndarray, number: type = np.uint32) -> pa.Array:
+    return from_bytes(values.astype(number), number().itemsize * bounds).cast(pa.binary())
+
+
+def _group_bits(n_shards: int) -> list[int]:
+    """For each hop of a parcel, the low bits in which the shards of one destination differ. The last hop has none."""
+    first = max((n_shards - 1).bit_length() - DESTINATION_BITS, 0)
+    return [*range(first, 0, -DESTINATION_BITS), 0]
+
+
+def _tag_type(group_bits: int) -> type:
+    return np.int64 if group_bits else np.uint32
+
+
+def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Arrays joined along their last axis, about ``EVENTS_AT_ONCE`` values at a time."""
+    waiting = []
+    for some in arrays:
+        waiting.append(some)
+        if sum(own.size for own in waiting) >= EVENTS_AT_ONCE:
+            joined, waiting = np.hstack(waiting), []
+            yield joined
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def _added_up(counted: np.ndarray) -> np.ndarray:
+    """A row of addresses and a row of counts, with each address once and in order."""
+    in_order, counts = counted[:, np.argsort(counted[0], kind="stable")]
+    starts = run_starts(in_order)
+    return np.array([in_order[starts], np.add.reduceat(counts, starts)])
+
+
+def _pack(in_order: np.ndarray, counts: np.ndarray, group_bits: int) -> pa.RecordBatch:
+    destinations, bounds = _shard_bounds(in_order >> group_bits)
+    is_repeat, number = counts > 1, _tag_type(group_bits)
+    repeats = offsets_of(is_repeat)[bounds]
+    return pa.record_batch(
+        {
+            "_tile": destinations,
+            "singles": _packed(in_order[~is_repeat], bounds - repeats, number),
+            "repeats": _packed(in_order[is_repeat], repeats, number),
+            "counts": _packed(counts[is_repeat], repeats, np.int64),
+        }
+    )
+
+
+def _unpack(received: pa.RecordBatch, group_bits: int) -> np.ndarray:
+    """A row of addresses and a row of counts. At the last hop the addresses are bare tags."""
+    singles, repeats = (to_bytes(received[name])[0].view(_tag_type(group_bits)) for name in ("singles", "repeats"))
+    counts = to_bytes(received["counts"])[0].view(np.int64)
+    return np.array([np.r_[singles, repeats], np.r_[np.ones(len(singles), np.int64), counts]])
 
 
-def _pack(events: list[np.ndarray]) -> pa.RecordBatch:
-    distinct, counts = np.unique(np.concatenate(events), return_counts=True)
-    shards, bounds = _shard_bounds(distinct)
-    return pa.record_batch({"_tile": shards, "tags": _packed(distinct, bounds), "counts": _packed(counts, bounds)})
+def _relay(group_bits: int, received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the parcels for some groups of shards, and pack them again for the next hop."""
+    for counted in _gathered(_unpack(batch, group_bits) for batch in received):
+        yield _pack(*_added_up(counted), max(group_bits - DESTINATION_BITS, 0))
 
 
 def _answer(received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,30 +15,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelwise.functions.arrays import ranges, scramble
 from reelwise.functions.scores import hash_bucket
 from reelwise.llm import count_filter
 from reelwise.llm.corpus import row_key, whole_text
 from reelwise.llm.count_filter import Quantiser
-from reelwise.llm.text_batches import hash_strings, keyed_schema, map_keyed, text_slices
+from reelwise.llm.text_batches import keyed_schema, map_keyed, text_slices
 from reelwise.llm.unigrams import ADDED_COUNT, BEGUN_SCORES, Tokens, UnigramModel, begin_scores, tokenize
+from reelwise.operators.joins import salted_join
 from reelwise.operators.tiles import by_tile
 from reelwise.session import task_slots
-from reelwise.sources.files import discard, materialize
+from reelwise.sources.files import materialize
 
 ORDER = 3
 
 # The weight of an order's own relative frequency where its context is known; the rest goes to the order below.
 INTERPOLATION = 0.3
 
-# A filter up to this size is broadcast. A larger one stays in its shards and the probes go there, with equal results.
+# A filter up to this size is broadcast, and the workers of an executor share one copy. A larger one stays in its shards
+# and the probes go there, with equal results.
 BROADCAST_BYTES = 256 << 20
 
 # Texts send their probes to the shards in blocks of about this size, each of which asks for an n-gram only once.
 BLOCK_BYTES = 16 << 20
 
+# Copies of a row share a block. If any row has more than this, only distinct rows are scored.
+MAX_COPIES = 16
+
 _SCORES = f"score double, {BEGUN_SCORES}"
 
 
@@ -98,18 +103,22 @@ class BloomLanguageModel:
             parts = count_filter.broadcast_parts(self.shards, self.settings.n_shards, n_bytes)
             look_up = partial(count_filter.probe_parts, parts)
             begun = materialize(map_keyed(texts, partial(_score, self.settings, look_up, common), _SCORES))
+            for part in parts:
+                part.bits.destroy()
         else:
             begun = self._score_in_blocks(texts, common)
+        common.destroy()
         return self.unigrams.finish_scores(begun).select("key.doc_id", "n_tokens", "n_known", "unigram_score", "score")
 
     def _score_in_blocks(self, texts: DataFrame, common: Broadcast) -> DataFrame:
         """The stored scores of texts that ask the shards. No row is made for a single n-gram, only packed parcels."""
-        settings = self.settings
-        # Stored numbers part even exact copies, and put a row in the same block when it asks and when it is scored.
-        numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
-        size = numbered.selectExpr("coalesce(sum(24 + octet_length(text)), 0)").first()[0]
+        settings, schema = self.settings, keyed_schema(texts, _SCORES)
+        size = texts.selectExpr("coalesce(sum(24 + octet_length(text)), 0)").first()[0]
         n_blocks = max(math.ceil(size / BLOCK_BYTES), task_slots(texts.sparkSession))
-        blocks = by_tile(numbered.select("key", "text", hash_bucket(n_blocks, "number").alias("_tile")), n_blocks)
+        # A text has to lie in the same block when it asks and when it is scored, so its key alone decides.
+        is_crowded = not texts.groupBy("key").count().where(f"count > {MAX_COPIES}").isEmpty()
+        dealt = texts.dropDuplicates(["key"]) if is_crowded else texts
+        blocks = by_tile(dealt.withColumn("_tile", hash_bucket(n_blocks, "key")), n_blocks)
 
         def ask(block: pa.Table) -> pa.Table:
             return count_filter.probe_parcels(block["_tile"][0].as_py(), _distinct_addresses(settings, block))
@@ -117,14 +126,13 @@ class BloomLanguageModel:
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
             asked, levels = _distinct_addresses(settings, block), count_filter.answered_levels(answers)
             scores = _score(settings, lambda wanted: levels[np.searchsorted(asked, wanted)], common, block.to_batches())
-            return pa.Table.from_batches(scores)
+            return pa.Table.from_batches(scores).cast(to_arrow_schema(schema))
 
         probes = blocks.groupBy("_tile").applyInArrow(ask, count_filter.PROBES)
         answers = count_filter.answer_probes(probes, self.shards, settings.n_shards).withColumnRenamed("asker", "_tile")
         both = blocks.groupBy("_tile").cogroup(by_tile(answers, n_blocks).groupBy("_tile"))
-        scored = materialize(both.applyInArrow(score, keyed_schema(texts, _SCORES)))
-        discard(numbered)
-        return scored
+        scored = both.applyInArrow(score, schema)
+        return materialize(salted_join(texts.select("key"), materialize(scored), "key") if is_crowded else scored)
 
 
 class _Grams:
@@ -133,7 +141,7 @@ class _Grams:
     def __init__(self, tokens: Tokens, settings: Settings):
         self.owners, places = ranges(np.zeros_like(tokens.n_tokens), tokens.n_tokens)
         self.ends = np.cumsum(tokens.n_tokens) - 1
-        hashes = [hash_strings(tokens.distinct)[tokens.numbers]]
+        hashes = [tokens.hashes[tokens.numbers]]
         while len(hashes) < settings.order:
             hashes.append(scramble(np.roll(hashes[-1], 1)) + hashes[0])
         self.addresses = count_filter.addresses(np.array(hashes), settings.n_shards)
@@ -147,7 +155,7 @@ def _events(settings: Settings, batches: Iterable[pa.RecordBatch]) -> Iterator[n
 
 
 def _count(settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return count_filter.parcels(_events(settings, batches))
+    return count_filter.parcels(_events(settings, batches), settings.n_shards)
 
 
 def _distinct_addresses(settings: Settings, block: pa.Table) -> np.ndarray:

@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, repeat
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import to_lists
 from reelwise.llm.corpus import whole_text
-from reelwise.llm.text_batches import split_words, text_slices
+from reelwise.llm.text_batches import hash_strings, split_words, text_slices
 from reelwise.operators.joins import salted_join
 from reelwise.sources.files import materialize
 
@@ -56,15 +58,15 @@ class UnigramModel:
         return self.n_tokens + ADDED_COUNT * (self.n_distinct + 1)
 
     def broadcast_common(self) -> Broadcast:
-        """The counts of the commonest tokens, for :func:`begin_scores`."""
+        """The :class:`CommonTokens`, for :func:`begin_scores`."""
         short = self.counts.where(F.length("token") <= BROADCAST_TOKEN_BYTES)
         # A histogram over a few hundred bands of counts finds the cut without sorting the vocabulary.
         band = F.floor(4 * F.log2("n"))
         bands = sorted(short.groupBy(band).count().collect(), reverse=True)
         reached = accumulate(size for _, size in bands)
         fitting = [number for (number, _), n_tokens in zip(bands, reached) if n_tokens <= BROADCAST_TOKENS]
-        common = short.where(band.isin(fitting)).toArrow().to_pydict()
-        return self.counts.sparkSession.sparkContext.broadcast(dict(zip(common["token"], common["n"])))
+        common = short.where(band.isin(fitting)).select("token", "n", F.xxhash64("token").alias("hash"))
+        return self.counts.sparkSession.sparkContext.broadcast(CommonTokens.of(common.toArrow()))
 
     def finish_scores(self, begun: DataFrame) -> DataFrame:
         """Add ``n_known`` and ``unigram_score`` to stored rows of a ``key`` and :func:`begin_scores`."""
@@ -81,13 +83,40 @@ class UnigramModel:
         )
 
 
-class Tokens(NamedTuple):
+@dataclass(frozen=True)
+class Tokens:
     """The ``distinct`` tokens of some texts, all their tokens end to end as ``numbers``, and each text's count."""
 
     distinct: pa.Array
     numbers: np.ndarray
     n_tokens: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """The hash of each distinct token."""
+        return hash_strings(self.distinct)
+
+
+class CommonTokens(NamedTuple):
+    """Some tokens and their counts, packed in the order of their signed hashes."""
+
+    hashes: np.ndarray
+    tokens: pa.Array
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> CommonTokens:
+        table = table.sort_by("hash")
+        tokens = table["token"].combine_chunks().cast(pa.large_binary())
+        return cls(table["hash"].to_numpy(), tokens, table["n"].to_numpy())
+
+    def counts_of(self, tokens: Tokens) -> np.ndarray:
+        """The count of each distinct token; 0 if it is not found here."""
+        if not len(self.counts):
+            return np.zeros(len(tokens.distinct), int)
+        places = np.searchsorted(self.hashes[:-1], tokens.hashes.view(np.int64))
+        return self.counts[places] * pc.equal(self.tokens.take(places), tokens.distinct).to_numpy(zero_copy_only=False)
+
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Each text's words, and then the end token."""
@@ -97,17 +126,16 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(distinct, np.insert(words.indices.to_numpy(), np.cumsum(n_words), len(distinct) - 1), n_words + 1)
 
 
-def begin_scores(tokens: Tokens, common: dict[bytes, int]) -> dict[str, np.ndarray | pa.Array]:
+def begin_scores(tokens: Tokens, common: CommonTokens) -> dict[str, np.ndarray | pa.Array]:
     """The columns ``BEGUN_SCORES``: what common tokens add to the score of as many unknown ones, and the others."""
-    distinct, numbers, n_tokens = tokens
-    counts = np.fromiter(map(common.get, distinct.to_numpy(zero_copy_only=False), repeat(0)), int)
+    counts, numbers, n_tokens = common.counts_of(tokens), tokens.numbers, tokens.n_tokens
     owners, is_other = np.repeat(np.arange(len(n_tokens)), n_tokens), (counts == 0)[numbers]
     n_others = np.bincount(owners[is_other], minlength=len(n_tokens))
     return {
         "n_tokens": n_tokens,
         "n_common": n_tokens - n_others,
         "common_sum": np.bincount(owners, np.log10(1 + counts / ADDED_COUNT)[numbers]),
-        "others": to_lists(distinct.cast(pa.binary()).take(numbers[is_other]), n_others),
+        "others": to_lists(tokens.distinct.cast(pa.binary()).take(numbers[is_other]), n_others),
     }
 
 
@@ -118,8 +146,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     waiting = []
     for batch in text_slices(batches):
-        distinct, numbers, _ = tokenize(batch["text"])
-        waiting.append(pa.table({"token": distinct.cast(pa.binary()), "n": np.bincount(numbers)}))
+        tokens = tokenize(batch["text"])
+        waiting.append(pa.table({"token": tokens.distinct.cast(pa.binary()), "n": np.bincount(tokens.numbers)}))
         if sum(map(len, waiting)) >= TOKENS_AT_ONCE:
             yield from summed(waiting)
             waiting = []

@@ -4,13 +4,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 
 from reelwise.llm import count_filter, language_model, unigrams
 from reelwise.llm.count_filter import Quantiser
 from reelwise.llm.language_model import INTERPOLATION, BloomLanguageModel
 from tests.llm.corpora import ascii_lower, documents, odd_rows, prose, words
-from tests.support import assert_rows
+from tests.support import assert_rows, calls_of
 
 
 def grams_of(text):
@@ -67,6 +69,27 @@ def test_words_pairs_and_triples_seen_once_count(spark, monkeypatch, broadcast_b
     assert BloomLanguageModel.fit(docs).score(docs).first().score == pytest.approx(math.log10(bigram * trigram**3))
 
 
+def test_parcels_that_travel_by_way_of_groups_of_shards_build_the_same_filter(odd_docs, monkeypatch):
+    monkeypatch.setattr(count_filter, "EVENTS_PER_SHARD", 10_000)
+    expected = BloomLanguageModel.fit(odd_docs)
+    monkeypatch.setattr(count_filter, "DESTINATION_BITS", 3)
+    monkeypatch.setattr(count_filter, "EVENTS_AT_ONCE", 30_000)
+    events = [count_filter.addresses(np.arange(50_000, dtype=np.uint64) << 25, expected.settings.n_shards)]
+    assert expected.settings.n_shards > 64 and len(next(count_filter.parcels(events, expected.settings.n_shards))) <= 8
+    assert_rows(BloomLanguageModel.fit(odd_docs).shards, expected.shards)
+
+
+def test_workers_map_the_filter_and_it_is_freed_after_scoring(spark, model, monkeypatch):
+    parts = count_filter.broadcast_parts(model.shards, model.settings.n_shards, 1)
+
+    def kind_of_memory(batches):
+        yield pa.record_batch({"kind": [type(parts[0].words.base.obj).__name__]})
+
+    assert spark.range(1, numPartitions=1).mapInArrow(kind_of_memory, "kind string").first().kind == "mmap"
+    destroyed = calls_of(monkeypatch, Broadcast, "destroy")
+    assert model.score(documents(spark, [(1, "one")])).count() == 1 and len(destroyed) == 2
+
+
 def test_a_model_too_large_to_broadcast_scores_the_same(spark, model, scored_rows, monkeypatch, no_broadcast):
     docs = documents(spark, scored_rows)
     expected = model.score(docs)
