@@ -33,14 +33,13 @@ _PUNCTUATION = r"[^\pL\pM\pN\s]+"
 class Training:
     """Settings of a fit. It reads a sample of at most ``max_toxic`` confirmed and ``max_unlabelled`` other ids.
 
-    The model weighs at most ``max_cues`` terms: those found in toxic texts ``min_lift`` times as often as in
+    The model weighs every *cue*: each term that is found in toxic texts ``min_lift`` times as often as in
     unlabelled ones, with a log-likelihood ratio statistic of at least ``min_evidence``. The ``penalty`` on their
     weights fades with the root of the number of confirmed cases.
     """
 
     max_toxic: int = 20_000
     max_unlabelled: int = 50_000
-    max_cues: int = 2048
     min_lift: float = 2.0
     min_evidence: float = 12.0
     penalty: float = 0.005
@@ -83,6 +82,7 @@ class ToxicityModel:
 
         The whole corpus counts as unlabelled, the confirmed cases included. Ids only choose the samples: a repeated
         id is sampled once, and a null one is never confirmed. Without texts or cases, every text scores ``prior``.
+        Null and empty texts are examples without cues, long ones are read whole, and other columns are ignored.
         """
         if not 0 <= prior <= 1:
             raise ValueError("The prior is a share from 0 to 1")
@@ -184,7 +184,7 @@ def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _select_cues(sample: DataFrame, training: Training) -> tuple[list[str], np.ndarray]:
-    """The terms that most clearly mark toxic texts, and their frequencies per unlabelled word."""
+    """All terms that mark the toxic texts of the sample, and their frequencies per unlabelled word."""
     totals = materialize(
         sample.mapInArrow(_term_totals, "is_toxic boolean, term string, n_texts long, n_words long")
         .groupBy("term")
@@ -202,9 +202,8 @@ def _select_cues(sample: DataFrame, training: Training) -> tuple[list[str], np.n
     best = (
         totals.where(F.col("term").isNotNull() & (seen >= training.min_lift * expected))
         .where(evidence >= training.min_evidence)
-        .orderBy(evidence.desc(), "term")
-        .limit(training.max_cues)
         .toArrow()
+        .sort_by("term")
     )
     discard(totals)
     return best["term"].to_pylist(), best["words"].to_numpy() / max(n_words, 1)

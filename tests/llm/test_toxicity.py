@@ -34,6 +34,16 @@ def test_the_end_of_a_long_text_and_inflected_forms_count(spark, model):
     assert scores[0] > 0.5 and scores[1] > 0.5 > scores[2]
 
 
+def test_thousands_of_cues_are_all_weighed(spark):
+    # Coded insults, made up for the test. Each toxic text has a twentieth of them.
+    codes = [f"{number:04}" for number in range(3000)]
+    texts = [prose(n, 30) + f" {' '.join(codes[n % 20 :: 20])}" * (n < 200) for n in range(2000)]
+    docs = documents(spark, enumerate(texts))
+    fitted = ToxicityModel.fit(docs, docs.where("doc_id < 200"), 0.1)
+    assert all(dict(zip(fitted.cues, fitted.weights)).get(code, 0) > 0 for code in codes[::7])
+    assert set(codes) <= set(fitted.cues)
+
+
 def test_odd_rows_are_scored_and_can_be_learned_from(model, odd_docs):
     for fitted in model, ToxicityModel.fit(odd_docs, odd_docs, 0.1):
         scores = fitted.score(odd_docs).collect()
