@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share.
+"""Column expressions and small steps that the corpus operators share.
 
 A corpus is a table with ``doc_id`` and ``text``. Operators read only the columns they name, and carry any others
 packed in one struct, so no input column can clash with a working column.
@@ -11,6 +11,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.ranking import POSITIONS_PER_ROW, expand_positions
+
 # ASCII white space, which is what ``\s`` matches in Spark.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -50,6 +52,14 @@ def packed_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def number_copies(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, copy)`` for every row, where equal rows count from 1. Very many copies are spread over tasks."""
+    counted = docs.groupBy("doc_id", "text").count()
+    few = counted.where(f"count <= {POSITIONS_PER_ROW}").withColumn("count", F.expr("explode(sequence(1L, count))"))
+    many = expand_positions(counted.where(f"count > {POSITIONS_PER_ROW}"), "count")
+    return few.union(many).toDF("doc_id", "text", "copy")
+
+
 def in_fold(n_folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, is a multiple of ``n_folds``. False without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == 0, F.lit(False))

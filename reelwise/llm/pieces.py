@@ -8,7 +8,6 @@ pieces in any batch, task or retry.
 
 from __future__ import annotations
 
-import math
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -23,17 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelwise.functions.arrays import offsets_of, runs, scramble
+from reelwise.functions.arrays import distinct, offsets_of, ranges, runs, scramble
 from reelwise.llm.text_batches import from_bytes, map_keyed, text_slices, to_bytes
 
 # A path is drawn in proportion to its probability raised to this power: 0 is uniform, more is closer to the best.
 SHARPNESS = 0.5
 
-# Stretches up to this long are summed side by side, a byte of each per step. A longer one is summed on its own.
+# Stretches up to this long are summed side by side, a byte of each per step. Longer ones are cut into such chunks.
 SHORT_STRETCH_BYTES = 1024
+CHUNK_BYTES = 128
 
-# The bytes of a long stretch whose lattice is held at a time, even in an endless word.
-CHUNK_BYTES = 1 << 15
+# The chunks whose lattice is held at a time, even in an endless word.
+CHUNKS_AT_ONCE = 1024
 
 # The bytes whose lattice is held at a time, however long a text is.
 LATTICE_BYTES = 1 << 20
@@ -188,51 +188,39 @@ class _Lattice:
             ends = starts[:n_reaching] + depth
             paths = log_weights.take(self.pieces[: len(recent_sums)].take(ends, axis=1))
             paths += [log_sums[:n_reaching] for log_sums in recent_sums]
-            best = paths.max(axis=0)
-            sums = np.exp(np.maximum(paths - best, _NEGLIGIBLE))
-            for shorter, longer in pairwise(sums):
-                longer += shorter
-            recent_sums.appendleft(best + np.log(sums[-1]))
+            sums, total = _running_sums(paths)
+            recent_sums.appendleft(total)
             for row, so_far in zip(chances, sums[:-1]):
                 row[ends] = so_far / sums[-1]
         return chances
 
 
-class _Chunk:
-    """The pieces of a long stretch that end in the ``CHUNK_BYTES`` after ``start``, with the forward pass done.
+def _running_sums(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Along the first axis of some log-weights: their running sums up to a factor, and the log of their total."""
+    best = paths.max(axis=0)
+    sums = np.exp(np.maximum(paths - best, _NEGLIGIBLE))
+    for shorter, longer in pairwise(sums):
+        longer += shorter
+    return sums, best + np.log(sums[-1])
 
-    They may begin before ``start``, so the pass goes on from the last log-sums of the chunk before, its ``carry``.
-    """
 
-    def __init__(self, data: np.ndarray, start: int, carry: list[float], vocabulary: Vocabulary, sharpness: float):
-        # The margins hold every piece and every character that crosses an edge of the chunk.
-        margin, stop = max(vocabulary.longest_piece, 4), min(start + CHUNK_BYTES, len(data))
-        first = max(start - margin, 0)
-        window = data[first : stop + margin]
-        pieces = _match(window, offsets_of([len(window)]), vocabulary).T[start - first + 1 : stop - first + 1]
-        ends, rows = np.nonzero(pieces != _NO_PIECE)
-        self.start, self.ids, self.lengths = start, pieces[ends, rows], (rows + 1).tolist()
-        self.bounds = np.searchsorted(ends, np.arange(len(pieces) + 1)).tolist()
-
-        # Each piece's own log-weight becomes that of all paths that finish with it.
-        self.paths = (sharpness * vocabulary.log_probabilities[self.ids]).tolist()
-        log_sums = list(carry)
-        for low, high in pairwise(self.bounds):
-            total = _IMPOSSIBLE
-            for at in range(low, high):
-                self.paths[at] = path = self.paths[at] + log_sums[-self.lengths[at]]
-                total = max(total, path) + math.log1p(math.exp(-abs(total - path)))
-            log_sums.append(total)
-        self.log_sums, self.carry = log_sums[len(carry) :], log_sums[-margin:]
-
-    def draw(self, end: int, uniform: float) -> tuple[int, int]:
-        """The length and the id of the last piece of a random path to byte ``end`` of the stretch."""
-        place = end - self.start - 1
-        for at in range(self.bounds[place], self.bounds[place + 1]):
-            uniform -= math.exp(self.paths[at] - self.log_sums[place])
-            if uniform < 0:
-                break
-        return self.lengths[at], self.ids[at]
+def _entering_sums(weights: np.ndarray, is_first: np.ndarray, carry: np.ndarray) -> np.ndarray:
+    """The forward sums just before each of some consecutive chunks, the latest first; ``carry`` are those of the first.
+
+    ``weights[depth, n - 1, chunk]`` belongs to the piece of ``n`` bytes that ends there. A chunk's last sums are linear
+    in those before it. All chunks work out that matrix side by side, which leaves one small product per chunk.
+    """
+    _, longest, n_chunks = weights.shape
+    identity = np.where(np.eye(longest, dtype=bool), 0, _IMPOSSIBLE)
+    transfers = np.repeat(identity[:, :, None], n_chunks, axis=2)
+    for own in weights:
+        used = np.flatnonzero((own > _IMPOSSIBLE).any(axis=1) | (np.arange(longest) == 0))
+        transfers = np.concatenate([_running_sums(own[used, None] + transfers[used])[1][None], transfers[:-1]])
+    entering = np.empty((longest, n_chunks))
+    for chunk, transfer in enumerate(transfers.T):
+        entering[:, chunk] = identity[0] if is_first[chunk] else carry
+        carry = np.logaddexp.reduce(transfer + entering[:, chunk, None])
+    return entering
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -246,23 +234,39 @@ def _uniform(numbers: np.ndarray) -> np.ndarray:
     return (scramble(numbers.view(np.uint64)) >> 11) * 2.0**-53
 
 
-def _sample_long(data: np.ndarray, seed: int, vocabulary: Vocabulary, sharpness: float) -> np.ndarray:
-    """The piece that ends with each byte of one long stretch, on a path drawn from its whole lattice.
+def _sample_long(stretches: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sharpness: float) -> np.ndarray:
+    """The piece that ends with each byte of some long stretches, on paths drawn from their whole lattices.
 
-    Only the carries are kept on the way forward, and each chunk is built again from its own on the way back.
+    Every byte draws the piece that would end there, and the way back from a stretch's end keeps those that it meets.
     """
-    carries = [[0.0]]
-    for start in range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES):
-        carries.append(_Chunk(data, start, carries[-1], vocabulary, sharpness).carry)
-    ids, end = np.full(len(data), _NO_PIECE, np.int32), len(data)
+    data, offsets = to_bytes(stretches)
+    owners, numbers = ranges(np.zeros(len(seeds), int), -(-np.diff(offsets) // CHUNK_BYTES))
+    starts = offsets[owners] + numbers * CHUNK_BYTES
+    log_weights = np.append(sharpness * vocabulary.log_probabilities, _IMPOSSIBLE)
+    log_sums, lengths, ids = (np.zeros(len(data) + 1, kind) for kind in (float, np.int16, np.int32))
+    # The margins hold every piece and every character that crosses the edge of some chunks.
+    margin = max(vocabulary.longest_piece, 4)
+    # A stretch is parted at the same places whatever comes before it, so that its sums are rounded the same way.
+    for some in runs((starts - numbers % CHUNKS_AT_ONCE * CHUNK_BYTES) // (CHUNKS_AT_ONCE * CHUNK_BYTES)):
+        ends, stops = starts[some] + np.arange(1, CHUNK_BYTES + 1)[:, None], offsets[owners[some] + 1]
+        first, last = max(starts[some.start] - margin, 0), min(ends[-1, -1] + margin, len(data))
+        pieces = _match(data[first:last], distinct(offsets.clip(first, last)) - first, vocabulary)
+        pieces = pieces[:, np.minimum(ends, stops) - first].swapaxes(0, 1)
+        weights, draws = log_weights[pieces], _uniform((seeds - offsets[:-1])[owners[some]] + ends)
+        carry = log_sums.take(starts[some.start] - np.arange(pieces.shape[1]), mode="clip")
+        recent = _entering_sums(weights, numbers[some] == 0, carry)
+        for end, offered, own, uniform in zip(ends, pieces, weights, draws):
+            sums, total = _running_sums(own + recent)
+            recent, inside = np.vstack([total, recent[:-1]]), np.flatnonzero(end <= stops)
+            n_shorter = ((sums[:-1] / sums[-1]).astype(np.float32) <= uniform).sum(axis=0)[inside]
+            at = end[inside]
+            log_sums[at], lengths[at], ids[at] = total[inside], n_shorter + 1, offered[n_shorter, inside]
+
+    is_met, steps, end = bytearray(len(ids)), memoryview(lengths), len(data)
     while end:
-        number = (end - 1) // CHUNK_BYTES
-        chunk = _Chunk(data, number * CHUNK_BYTES, carries[number], vocabulary, sharpness)
-        uniform = _uniform(seed + np.arange(chunk.start, end + 1)).tolist()
-        while end > chunk.start:
-            length, ids[end - 1] = chunk.draw(end, uniform[end - chunk.start])
-            end -= length
-    return ids
+        is_met[end] = True
+        end -= steps[end]
+    return np.where(np.frombuffer(is_met, bool), ids, _NO_PIECE)[1:]
 
 
 def _sample(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sharpness: float) -> pa.ListArray:
@@ -274,9 +278,9 @@ def _sample(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sharpnes
         bounds = cuts[part.start : part.stop + 1]
         sizes, owners = np.diff(bounds), np.searchsorted(offsets, bounds[:-1], "right") - 1
         draws, is_short = seeds[owners] + (bounds[:-1] - offsets[owners]), sizes <= SHORT_STRETCH_BYTES
-        for at in np.flatnonzero(~is_short):
-            start, stop = bounds[at : at + 2]
-            piece_ending_at[start + 1 : stop + 1] = _sample_long(data[start:stop], draws[at], vocabulary, sharpness)
+        if not is_short.all():
+            ids = _sample_long(from_bytes(data, bounds).filter(~is_short), draws[~is_short], vocabulary, sharpness)
+            piece_ending_at[bounds[0] + 1 : bounds[-1] + 1][np.repeat(~is_short, sizes)] = ids
         if not is_short.any():
             continue
         stretches = from_bytes(data, bounds).filter(is_short).dictionary_encode()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.llm import line_dedup, mixing, pieces, quality, simhash
+from reelwise.llm.corpus import number_copies
 from reelwise.llm.inputs import PIECE_MODEL, tokenizer_path
 
 
@@ -33,5 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row its sampled piece ids, checked by decoding. Copies share their ids; a null text has null ids."""
-    return pieces.encode(docs, tokenizer_path(PIECE_MODEL))
+    """Give every row its sampled piece ids, checked by decoding. A null text has null ids.
+
+    Each ``copy`` of a repeated document is sampled on its own, so that a later epoch sees other pieces.
+    """
+    return pieces.encode(number_copies(docs), tokenizer_path(PIECE_MODEL), keys=("doc_id", "copy"))

@@ -71,6 +71,7 @@ def test_chunks_draw_the_same_path_as_one_lattice(path, monkeypatch, chunk_bytes
     endless = ["a" * 1499, "x " + "=" * 1200 + " y", "thé" * 400, "ст" * 400, " " * 1100, "🎬映画\x00 ré", "", None]
     texts, vocabulary = pa.array(endless).cast(pa.large_binary()), pieces.Vocabulary(path)
     monkeypatch.setattr(pieces, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(pieces, "CHUNKS_AT_ONCE", 7)
 
     def drawn(short_stretch_bytes):
         monkeypatch.setattr(pieces, "SHORT_STRETCH_BYTES", short_stretch_bytes)

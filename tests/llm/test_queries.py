@@ -8,12 +8,12 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from reelwise.llm import pieces, queries
+from reelwise.llm import pieces, queries, stages
 from reelwise.llm.__main__ import main
 from reelwise.llm.inputs import PIECE_MODEL, read_documents, read_input, tokenizer_path
 from reelwise.sources.files import materialize
 from reelwise.sources.tables import read_published
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, documents, prose
 from tests.support import assert_rows, executed_plans
 
 
@@ -86,3 +86,15 @@ def test_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, no_docs, stage
     result = stage(spark, odd_docs, "")
     assert result.collect() and stage(spark, no_docs, "").isEmpty()
     assert result.dtypes == odd_docs.dtypes or stage is corpus_pipeline.STAGES[-1][1]
+
+
+def test_each_copy_of_a_document_gets_its_own_pieces_and_the_same_ones_again(spark):
+    docs = documents(spark, [(1, prose(1))] * 3 + [(2, "one")] * 5000)
+    first, again = (stages.encode_pieces(spark, rows, "").collect() for rows in (docs, docs.repartition(3)))
+    assert sorted(row[:2] for row in first) == [(1, 1), (1, 2), (1, 3), *((2, copy) for copy in range(1, 5001))]
+    assert len({tuple(row.piece_ids) for row in first if row.doc_id == 1}) == 3 and sorted(first) == sorted(again)
+
+
+def test_the_pipeline_takes_an_empty_table(spark, no_docs, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
