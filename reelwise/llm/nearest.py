@@ -43,8 +43,9 @@ def top_k_search(
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates, or all if there are fewer.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner product, or
-    minus the squared distance for ``euclidean``. Whole-number vectors get exact ``long`` scores, which must fit.
-    Ties go to the smaller ``vec_id``. With ``skip_own`` a query does not find the candidate with its own id.
+    minus the squared distance for ``euclidean``. Whole-number vectors get exact ``long`` scores, and the job
+    fails if a leading one does not fit. Ties go to the smaller ``vec_id``. With ``skip_own`` a query does not find the
+    candidate with its own id.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. Shorter vectors, empty ones
     included, count as padded with zeros. Of rows that share an id, the one with the smallest vector counts. An
@@ -131,6 +132,9 @@ def _survivors(queries: _Block, rows: np.ndarray, candidates: _Block, k: int, me
 
 def _search_tile(left: pa.Table, right: pa.Table, k: int, metric: str, skip_own: bool, width: int) -> pa.Table:
     queries, candidates = _Block(left, width), _Block(right, width)
+    if queries.vectors.dtype.kind == "i" and queries.squared_norms.max() + candidates.squared_norms.max() > 2.0**61:
+        # Python's own integers cannot wrap around, and turning a score that is too large back raises an error.
+        queries.vectors, candidates.vectors = queries.vectors.astype(object), candidates.vectors.astype(object)
     found = []
     for rows in batches(np.arange(len(queries.ids)), SCORES_AT_ONCE // len(candidates.ids)):
         for row, survivors in zip(rows, _survivors(queries, rows, candidates, k + skip_own, metric)):

@@ -39,6 +39,14 @@ def test_odd_vectors(spark):
     assert nearest.top_k_search(*[vectors.where("vec_id = 1")] * 2, 5).isEmpty()
 
 
+def test_a_score_that_fits_a_long_is_exact_and_one_that_does_not_raises(spark):
+    rows = [(1, [2**31, 2**31 - 1]), (2, [2**31, 2**31 + 1]), (3, [2**62, -(2**62)]), (4, [2**33, 0]), (5, [0, 1])]
+    vectors = table(spark, "vec_id long, embedding array<long>", rows)
+    assert_rows(nearest.top_k_search(vectors.limit(1), vectors.where("vec_id <> 4"), 1), [(1, 1, 2, 2**63 - 1)])
+    with pytest.raises(Exception, match="OverflowError"):
+        nearest.top_k_search(vectors.limit(1), vectors, 1).collect()
+
+
 def test_bounds_tighten_and_never_exceed_the_distance():
     vectors = np.random.default_rng(2).normal(size=(200, 37))
     floors = [nearest.segment_statistics(vectors, length) for length in nearest.segment_lengths(37)]
