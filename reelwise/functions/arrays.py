@@ -22,7 +22,8 @@ def levels(scores: np.ndarray) -> np.ndarray:
 def best_columns(similarities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and rank of the ``k`` highest positive similarities in each row; the leftmost among equals."""
     width = similarities.shape[1]
-    keys = np.sort(np.arange(width) - levels(similarities).astype(int) * width, axis=1)[:, :k]
+    keys = np.arange(width) - levels(similarities).astype(int) * width
+    keys = np.sort(np.partition(keys, k, axis=1)[:, :k] if width > 2 * k else keys, axis=1)[:, :k]
     rows, places = np.nonzero(keys < 0)
     return rows, keys[rows, places] % width, places + 1
 
@@ -80,6 +81,11 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def lengths_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list, none of which is null."""
+    return pc.list_value_length(lists).to_numpy().astype(int)
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Values cut into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(offsets_of(lengths), values)

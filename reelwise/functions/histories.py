@@ -2,15 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelwise.functions.arrays import ranges
+from reelwise.functions.arrays import SCORES_AT_ONCE, batches, ranges
 
 # A history this many times longer than a list of wanted movies is searched instead of read.
 _SEARCH_RATIO = 8
 
+# Pairing two ratings one by one costs as much as this many cells of a matrix product, and filling in a user's row as
+# much as this many more users on the other side.
+_CELLS_PER_PAIRING = 150
+_FILLING = 25
+
+# The sums over the movies that two users share, as the powers of their ratings x and y.
+_COSINE_TERMS = ((1, 1), (2, 0), (0, 2))
+_SUPPORT_TERM = (0, 0)
+
+
+class _Ratings(NamedTuple):
+    """The ratings of one side of a comparison, with users and movies numbered for it."""
+
+    n_users: int
+    owners: np.ndarray
+    movies: np.ndarray
+    values: np.ndarray
+
+    def dense_powers(self, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
+        """The powers 0, 1 and 2 of the positive ratings, with a column per user. Movies of row -1 are left out."""
+        values = np.zeros((n_rows + 1, self.n_users))
+        values[rows[self.movies], self.owners] = self.values
+        return np.sign(values[:-1]), values[:-1], values[:-1] ** 2
+
+
+def _cosine(xy: np.ndarray, xx: np.ndarray, yy: np.ndarray) -> np.ndarray:
+    """The cosines from the three sums, whose memory it reuses."""
+    xx *= yy
+    return np.divide(xy, np.sqrt(np.maximum(xx, np.finfo(float).tiny, out=xx), out=xx), out=xy)
+
 
 class Histories:
     """Rows of ``(user_id, movie_ids, ratings)``, with each list sorted by movie."""
@@ -24,7 +57,14 @@ class Histories:
         rated = pc.list_flatten(table["movie_ids"])
         self.movie_ids = np.sort(pc.unique(rated).to_numpy())
         self.movies = pc.index_in(rated, pa.array(self.movie_ids)).to_numpy().astype(int)
-        self._count, self._place = np.zeros((2, len(self.movie_ids)), int)
+        self._collector, self._place = np.zeros((2, len(self.movie_ids)), int)
+
+    @classmethod
+    def of_both(cls, left: pa.Table, right: pa.Table) -> Histories:
+        """The histories on both sides of a tile, where a user may stand several times."""
+        names = ["user_id", "movie_ids", "ratings"]
+        both = pa.concat_tables([left.select(names), right.select(names)], promote_options="permissive")
+        return cls(both.take(np.unique(both["user_id"].to_numpy(), return_index=True)[1]))
 
     def seated(self, seats: pa.Table, *order: str) -> pa.Table:
         """The seats of the users who have a history, sorted."""
@@ -50,30 +90,48 @@ class Histories:
             owners, entries = np.append(owners, np.full(len(found), owner)), np.append(entries, found)
         return owners, entries
 
-    def cosines(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cosine of two sets of users over the movies both rated, and the number of those movies."""
+    def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The cosine of two sets of users over the movies both rated; 0 where there are none."""
+        return _cosine(*self._sums(left, right, _COSINE_TERMS))
+
+    def supported_cosines(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`cosines`, and the number of movies behind each."""
+        *sums, support = self._sums(left, right, (*_COSINE_TERMS, _SUPPORT_TERM))
+        return _cosine(*sums), support.astype(int)
+
+    def _sums(self, left: np.ndarray, right: np.ndarray, terms: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+        """A matrix per term. Movies that many on both sides rated are multiplied out, and the others paired up."""
         if self.lengths[left].sum() > self.lengths[right].sum():
-            similarity, support = self.cosines(right, left)
-            return similarity.T, support.T
+            return [total.T for total in self._sums(right, left, [term[::-1] for term in terms])]
         left_owners, left_entries = self.entries(left)
         by_movie = np.argsort(self.movies[left_entries])
         left_owners, left_entries = left_owners[by_movie], left_entries[by_movie]
         movies, first, count = np.unique(self.movies[left_entries], return_index=True, return_counts=True)
         right_owners, right_entries = self.entries(right, movies)
-        right_movies = self.movies[right_entries]
-
-        self._place[movies], self._count[movies] = first, count
-        on_right, on_left = ranges(self._place[right_movies], self._count[right_movies])
-        self._count[movies] = 0
 
-        cells = (left_owners * len(right))[on_left] + right_owners[on_right]
-        x, y = self.ratings[left_entries][on_left], self.ratings[right_entries][on_right]
-        shape = (len(left), len(right))
-        support, xy, xx, yy = (
-            np.bincount(cells, weights, shape[0] * shape[1]).reshape(shape)
-            for weights in (None, x * y, x * x, y * y)
-        )
-        return xy / np.sqrt(np.maximum(xx * yy, np.finfo(float).tiny)), support
+        self._place[movies] = np.arange(1, len(movies) + 1)
+        places = self._place[self.movies[right_entries]]
+        self._place[movies] = 0
+        shared = np.flatnonzero(places)
+        x = _Ratings(len(left), left_owners, np.repeat(np.arange(len(movies)), count), self.ratings[left_entries])
+        y = _Ratings(len(right), right_owners[shared], places[shared] - 1, self.ratings[right_entries[shared]])
+
+        n_pairings = count * np.bincount(y.movies, minlength=len(movies))
+        is_hit = n_pairings * _CELLS_PER_PAIRING >= (len(left) + _FILLING) * (len(right) + _FILLING)
+        on_right, on_left = ranges(first[y.movies], (count * ~is_hit)[y.movies])
+        cells = (x.owners * len(right))[on_left] + y.owners[on_right]
+        xs, ys = (1, x.values[on_left], x.values[on_left] ** 2), (1, y.values[on_right], y.values[on_right] ** 2)
+        sums = [np.zeros((len(left), len(right))) for _ in terms]
+        for total, (of_x, of_y) in zip(sums, terms):
+            np.add.at(total.ravel(), cells, 1.0 * xs[of_x] * ys[of_y])
+
+        for hits in batches(np.flatnonzero(is_hit), SCORES_AT_ONCE // max(len(left), len(right))):
+            rows = np.full(len(movies), -1)
+            rows[hits] = np.arange(len(hits))
+            xs, ys = x.dense_powers(rows, len(hits)), y.dense_powers(rows, len(hits))
+            for total, (of_x, of_y) in zip(sums, terms):
+                total += xs[of_x].T @ ys[of_y]
+        return sums
 
     def co_ratings(
         self, raters: np.ndarray, ratings: np.ndarray, wanted: np.ndarray | None
@@ -85,8 +143,8 @@ class Histories:
         owners, entries = self.entries(raters, wanted)
         movies, x, y = self.movies[entries], ratings[owners], self.ratings[entries]
         # One entry of each movie collects that movie's sums, which groups the entries without sorting them.
-        self._place[movies] = np.arange(len(movies))
-        collector = self._place[movies]
+        self._collector[movies] = np.arange(len(movies))
+        collector = self._collector[movies]
         support = np.bincount(collector)
         used = np.flatnonzero(support)
         terms = {"xy": x * y, "xx": x * x, "yy": y * y, "y": y}

@@ -6,7 +6,8 @@ three exact ways instead, and each pair takes the cheapest.
 
 *Scanning.* Sharing exactly one movie makes two users perfectly similar. So a movie's raters are read in id
 order, a *panel* at a time, until ``k`` perfect ones have turned up: no later rater can displace those. This
-ends quickly for a user who shares a movie with many. The best so far are carried on, so no panel is read twice.
+ends quickly for a user who shares a movie with many. The best so far are carried on, so no panel is read twice,
+and later panels report only the raters who beat the last of them.
 
 *Walking.* A user who shares with few has a small *reach*, the number of ratings that their own movies have.
 Joins from those movies to their raters, and on to what these rated, are then cheap.
@@ -19,13 +20,13 @@ Users with too many ratings to pack into a row are *outsized*. They walk, and as
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelwise.functions.arrays import batches, best_columns, columns, levels, runs
@@ -35,7 +36,8 @@ from reelwise.operators import seating, sweeps
 from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR
-from reelwise.sources.files import materialize, materialize_all
+from reelwise.session import run_together
+from reelwise.sources.files import materialize, observed
 
 # Raters in a panel, asking users in a share, and how many times deeper each further scan reads.
 PANEL_SIZE = 1000
@@ -48,7 +50,9 @@ RATERS_PER_JOINED_ROW = 32
 # Below this many joined rows, walking is cheaper than starting another scan.
 MIN_ROWS_PER_SCAN = 3_000_000
 
-_SIMILARITIES_AT_ONCE = 1 << 15
+_SIMILARITIES_AT_ONCE = 1 << 16
+
+_FIGURES = ("n_users", "n_ratings", "entries_per_seat", "mean_rating")
 
 
 def user_similarity(own: DataFrame, others: DataFrame, min_support: int = 1) -> DataFrame:
@@ -74,36 +78,60 @@ class RaterIndex:
     """Current ratings, laid out once for any number of searches."""
 
     ratings: DataFrame  # user_id, movie_id, rating
-    movies: DataFrame  # movie_id, n_raters, lowest_rating
+    movies: DataFrame  # movie_id, n_raters, lowest_rating, highest_rating
     first_panels: DataFrame  # user_id, movie_id, rating, panel
-    histories: DataFrame  # user_id, movie_ids, ratings
     outsized: DataFrame | None  # user_id; None if nobody is
+    blocks: sweeps.RaterBlocks
     n_users: int
     n_ratings: int
     entries_per_seat: float
+    mean_rating: float | None
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RaterIndex:
         """Index stored current ratings."""
         ratings = ratings.select(*PAIR, "rating")
-        users = ratings.groupBy("user_id").agg(F.count("*").alias("n"))
-        n_users, n_ratings, longest, entries_per_seat = users.selectExpr(
-            "count(*)",
-            "coalesce(sum(n), 0)",
-            "coalesce(max(n), 0)",
-            f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)",
-        ).first()
+        users, sizes = observed(
+            ratings.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
+            n_ratings=F.expr("coalesce(sum(n), 0)"),
+            n_outsized=F.expr(f"count_if(n > {seating.MAX_HISTORY})"),
+            entries_per_seat=F.expr(f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)"),
+            mean_rating=F.expr("sum(total) / sum(n)"),
+        )
         outsized = None
-        if longest > seating.MAX_HISTORY:
+        if sizes.n_outsized:
             outsized = materialize(users.where(f"n > {seating.MAX_HISTORY}").select("user_id"))
 
         packable = _without(ratings, outsized)
-        movies, first_panels, histories = materialize_all(
-            ratings.groupBy("movie_id").agg(F.count("*").alias("n_raters"), F.min("rating").alias("lowest_rating")),
-            top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE).selectExpr(*PAIR, "rating", "0 AS panel"),
-            seating.pack_histories(packable),
+        audience = "count(*) AS n_raters", "min(rating) AS lowest_rating", "max(rating) AS highest_rating"
+        first = top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE)
+        movies, first_panels, blocks = run_together(
+            ratings.sparkSession,
+            lambda: materialize(ratings.groupBy("movie_id").agg(*map(F.expr, audience))),
+            lambda: materialize(first.selectExpr(*PAIR, "rating", "0 AS panel")),
+            lambda: sweeps.RaterBlocks.of(packable, sizes.n_ratings),
         )
-        return cls(ratings, movies, first_panels, histories, outsized, n_users, n_ratings, entries_per_seat)
+        figures = sizes.n_rows, sizes.n_ratings, sizes.entries_per_seat, sizes.mean_rating
+        return cls(ratings, movies, first_panels, outsized, blocks, *figures)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables that :meth:`restore` needs, by name."""
+        named = {**vars(self), **vars(self.blocks)}
+        return {name: value for name, value in named.items() if isinstance(value, DataFrame)}
+
+    def figures(self) -> dict[str, float | None]:
+        """The numbers that :meth:`restore` needs, by name."""
+        own = {name: getattr(self, name) for name in _FIGURES}
+        return {**own, "n_blocks": self.blocks.n_blocks, "panel_size": PANEL_SIZE}
+
+    @classmethod
+    def restore(cls, tables: Mapping[str, DataFrame], figures: Mapping[str, float | None]) -> RaterIndex:
+        """The index whose :meth:`tables` and :meth:`figures` were saved."""
+        if figures["panel_size"] != PANEL_SIZE:
+            raise ValueError(f"The index has panels of {figures['panel_size']} raters instead of {PANEL_SIZE}")
+        blocks = sweeps.RaterBlocks(tables["histories"], tables.get("holders"), figures["n_blocks"])
+        own = tables["ratings"], tables["movies"], tables["first_panels"], tables.get("outsized")
+        return cls(*own, blocks, *(figures[name] for name in _FIGURES))
 
     def aggregate_nearest(self, pairs: DataFrame, k: int, figures: Sequence[Column]) -> DataFrame:
         """Every one of the distinct, stored ``pairs`` with ``figures`` aggregated over its neighbours.
@@ -144,36 +172,38 @@ class _Search:
             found = [self._walk(pairs)]
         else:
             audiences = self.index.movies.select("movie_id", "n_raters")
-            found = [*self._in_passes(materialize(salted_join(_without(pairs, outsized), audiences, "movie_id")))]
+            found = [*self._in_passes(salted_join(_without(pairs, outsized), audiences, "movie_id"))]
             if outsized is not None:
                 found.append(self._walk(salted_join(pairs, outsized, "user_id", "left_semi")))
         return stack(found) if outsized is None else _nearest(stack([*found, self._outsized_raters(pairs)]), self.k)
 
-    def _in_passes(self, waiting: DataFrame) -> Iterator[DataFrame]:
+    def _in_passes(self, pairs: DataFrame) -> Iterator[DataFrame]:
         """The nearest packed raters of disjoint sets of pairs. Each pass reads on, or hands pairs to another way."""
         panels, carried = range(1), []
-        while True:
-            if (swept := self._sweep_if_cheaper(waiting, panels)) is not None:
-                yield swept
-                return
+        waiting, demand = _with_demand(pairs.withColumn("floor", F.lit(0.0)), panels)
+        # A sweep takes a cosine for each asker and rater, which may be fewer than to scan just these panels.
+        while demand.n_read <= demand.n_askers * self.index.n_users:
             fresh = self._scan(waiting, panels)
             best = materialize(_nearest(stack([fresh, *carried]), self.k) if carried else fresh)
-            perfect = best.where((F.col("rank") == self.k) & reaches("similarity", 1.0))
-            unread = waiting.where(f"n_raters > {panels.stop * PANEL_SIZE}")
-            unsettled = materialize(unread.join(perfect, PAIR, "left_anti"))
-            # A user without ratings has no reach, and no neighbours to look for.
-            unsettled = materialize(salted_join(unsettled, self.index.reach(unsettled), "user_id"))
-            yield best.join(unsettled, PAIR, "left_anti")
+            floors = best.where(f"rank = {self.k}").selectExpr(*PAIR, "similarity AS floor")
+            unread = waiting.where(f"n_raters > {panels.stop * PANEL_SIZE}").drop("floor")
+            unsettled = materialize(unread.join(floors, PAIR, "left").fillna(0, "floor").where(~reaches("floor", 1.0)))
 
             panels = range(panels.stop, panels.stop * DEEPENING)
             prefers_scan = F.expr(f"{_n_read(panels)} <= reach * {RATERS_PER_JOINED_ROW}")
-            n_left, rows_saved = unsettled.agg(F.count("*"), F.sum(F.when(prefers_scan, F.col("reach")))).first()
-            if (rows_saved or 0) <= MIN_ROWS_PER_SCAN:
-                yield from [self._walk(unsettled)] if n_left else []
+            # A user without ratings has no reach, and no neighbours to look for.
+            unsettled, left = observed(
+                salted_join(unsettled, self.index.reach(unsettled), "user_id"),
+                rows_saved=F.sum(F.when(prefers_scan, F.col("reach"))),
+            )
+            yield best.join(unsettled, PAIR, "left_anti")
+            if (left.rows_saved or 0) <= MIN_ROWS_PER_SCAN:
+                yield from [self._walk(unsettled)] if left.n_rows else []
                 return
             yield self._walk(unsettled.where(~prefers_scan))
-            waiting = unsettled.where(prefers_scan).drop("reach")
+            waiting, demand = _with_demand(unsettled.where(prefers_scan).drop("reach"), panels)
             carried = [best.join(waiting, PAIR, "left_semi")]
+        yield sweeps.sweep(waiting, self.index.blocks, self.k)
 
     def _all_reach_little(self, pairs: DataFrame) -> bool:
         """Whether walking every pair reads fewer ratings than a scan would. Not worth asking for a small index."""
@@ -182,36 +212,22 @@ class _Search:
         reach = self.index.reach(pairs).agg(F.sum("reach")).first()[0] or 0
         return reach * self.index.entries_per_seat < self.index.n_ratings
 
-    def _sweep_if_cheaper(self, pairs: DataFrame, panels: range) -> DataFrame | None:
-        """The nearest of all packed raters, if that takes fewer cosines than to scan just these panels."""
-        is_one_block = self.index.n_ratings <= sweeps.RATINGS_PER_BLOCK
-        # Merging the results of several blocks is a shuffle that the first panel does without.
-        if not (is_one_block or panels.start):
-            return None
-        figures = F.count("*").alias("n_pairs"), F.expr(f"sum({_n_read(panels)}) AS n_read")
-        askers = materialize(pairs.groupBy("user_id").agg(*figures))
-        if (askers.agg(F.avg("n_read")).first()[0] or 0) <= self.index.n_users:
-            return None
-        found = sweeps.sweep(pairs, askers, self.index.histories, self.index.n_ratings, self.k)
-        return found if is_one_block else _nearest(found, self.k)
-
     def _scan(self, pairs: DataFrame, panels: range) -> DataFrame:
-        """The nearest raters in each of these panels."""
-        demand = materialize(
+        """The nearest raters above each pair's ``floor`` in each of these panels."""
+        demand, work = observed(
             pairs.groupBy("movie_id", "n_raters")
             .agg(F.count("*").alias("n_askers"))
             .withColumn("n_read", F.expr(_n_read(panels)))
             .withColumn("n_panels", F.expr(f"int(ceil(n_read / {PANEL_SIZE}))"))
-            .withColumn("n_shares", F.expr(f"int(ceil(n_askers / {ASKERS_PER_SHARE}))"))
+            .withColumn("n_shares", F.expr(f"int(ceil(n_askers / {ASKERS_PER_SHARE}))")),
+            n_seats=F.expr("coalesce(sum(n_askers * n_panels + n_read * n_shares), 0)"),
+            n_found=F.expr(f"coalesce(sum(n_askers * n_panels * least(n_read, {self.k})), 0)"),
         )
-        n_seats, n_found = demand.selectExpr(
-            "coalesce(sum(n_askers * n_panels + n_read * n_shares), 0)",
-            f"coalesce(sum(n_askers * n_panels * least(n_read, {self.k})), 0)",
-        ).first()
-        n_tiles = seating.count_tiles(pairs.sparkSession, n_seats * self.index.entries_per_seat + n_found)
+        n_tiles = seating.count_tiles(pairs.sparkSession, work.n_seats * self.index.entries_per_seat + work.n_found)
 
-        askers = salted_join(pairs.select(*PAIR), demand, "movie_id").select(
+        askers = salted_join(pairs.select(*PAIR, "floor"), demand, "movie_id").select(
             *PAIR,
+            "floor",
             F.expr(f"explode(sequence({panels.start}, {panels.start} + n_panels - 1)) AS panel"),
             hash_bucket(F.col("n_shares"), "user_id").alias("share"),
         )
@@ -219,7 +235,8 @@ class _Search:
             *PAIR, "panel", "explode(sequence(0, n_shares - 1)) AS share", "rating"
         )
         seats = stack([askers, raters]).withColumn("_tile", hash_bucket(n_tiles, "movie_id", "panel", "share"))
-        return seating.map_seats(seats, self.index.histories, n_tiles, partial(_scan_tile, self.k), sweeps.NEIGHBORS)
+        histories = self.index.blocks.histories.drop("block")
+        return seating.map_seats(seats, histories, n_tiles, partial(_scan_tile, self.k), sweeps.NEIGHBORS)
 
     def _walk(self, pairs: DataFrame) -> DataFrame:
         """The nearest of all packed raters."""
@@ -243,6 +260,12 @@ def _n_read(panels: range) -> str:
     return f"least(n_raters, {panels.stop * PANEL_SIZE}) - {panels.start * PANEL_SIZE}"
 
 
+def _with_demand(pairs: DataFrame, panels: range) -> tuple[DataFrame, Row]:
+    """The stored pairs, with about how many users ask and how many raters a scan of these panels would read."""
+    n_read = F.expr(f"coalesce(sum({_n_read(panels)}), 0)")
+    return observed(pairs, n_askers=F.approx_count_distinct("user_id"), n_read=n_read)
+
+
 def _without(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     return rows if users is None else salted_join(rows, users, "user_id", "left_anti")
 
@@ -255,7 +278,8 @@ def _scan_tile(k: int, seats: pa.Table, packed: pa.Table) -> pa.Table:
     """For each asking seat, which has no rating, the ``k`` nearest raters of its panel."""
     histories = Histories(packed)
     order = ["movie_id", "panel", "share", "user_id"]
-    movie_ids, panels, shares, user_ids, ratings = columns(histories.seated(seats, *order), *order, "rating")
+    seats = histories.seated(seats, *order)
+    movie_ids, panels, shares, user_ids, ratings, floors = columns(seats, *order, "rating", "floor")
     users, places = histories.find(user_ids), np.arange(len(user_ids))
     parts = []
     for group in runs(movie_ids, panels, shares):
@@ -265,7 +289,8 @@ def _scan_tile(k: int, seats: pa.Table, packed: pa.Table) -> pa.Table:
         while len(waiting) and len(raters):
             read, unsettled = raters[:width], []
             for askers in batches(waiting, _SIMILARITIES_AT_ONCE // len(read)):
-                similarity, _ = histories.cosines(users[askers], users[read])
+                similarity = histories.cosines(users[askers], users[read])
+                similarity *= levels(similarity) > levels(floors[askers, None])
                 done = (len(read) == len(raters)) | ((levels(similarity) >= levels(1.0)).sum(axis=1) >= k)
                 unsettled.append(askers[~done])
                 row, column, rank = best_columns(similarity[done], k)

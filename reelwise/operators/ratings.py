@@ -11,7 +11,7 @@ from reelwise.functions.scores import LIKE_RATING, SEED, TEST_PERCENT, finite, i
 from reelwise.operators.joins import salted_join
 from reelwise.operators.ranking import with_position
 from reelwise.operators.tiles import tile_grid
-from reelwise.sources.files import materialize
+from reelwise.sources.files import count_rows, materialize
 
 PAIR = ["user_id", "movie_id"]
 
@@ -163,11 +163,10 @@ def catalogue_pairs(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Each distinct user of a batch with each catalogue movie, for results that are defined as that table.
 
     The size is batch x catalogue by definition. It is produced tile by tile, so no task makes more than a
-    few million rows and neither side has to fit anywhere. Jobs that serve all users never call this.
+    few million rows and neither side has to fit anywhere.
     """
-    batch, catalogue = tile_grid(
-        users.select("user_id").distinct(), movies.select("movie_id"), CANDIDATE_BLOCK_ROWS
-    )
+    ids = users.select("user_id").distinct(), movies.select("movie_id")
+    batch, catalogue = tile_grid(*ids, CANDIDATE_BLOCK_ROWS, (count_rows(users), count_rows(movies)))
     return batch.hint("shuffle_hash").join(catalogue, "_tile").select(*PAIR)
 
 

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.scores import LIKE_RATING
+from reelwise.functions.scores import LIKE_RATING, is_like
 from reelwise.operators.cast import CastModel
 from reelwise.operators.content import GenreModel
 from reelwise.operators.joins import salted_join
 from reelwise.operators.ranking import LIST_LENGTH
-from reelwise.operators.ratings import in_catalogue, proxy_users, rated_pairs
+from reelwise.operators.ratings import in_catalogue, rated_pairs
 from reelwise.operators.titles import match_titles, titled_only, with_titles
-from reelwise.sources.files import materialize
+from reelwise.sources.files import count_rows, materialize
 
 
 def find_seeds(requests: DataFrame, movies: DataFrame, titles: DataFrame | None = None) -> DataFrame:
@@ -39,6 +39,23 @@ def _per_request(seeds: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def _first_fans(ratings: DataFrame, movies: DataFrame, min_rating: float) -> DataFrame:
+    """``(seed_id, user_id)``: the lowest id among the users who like each of some movies."""
+    liked = in_catalogue(ratings.where(is_like(min_rating=min_rating)).where("user_id IS NOT NULL"), movies)
+    return materialize(liked.groupBy(F.col("movie_id").alias("seed_id")).agg(F.min("user_id").alias("user_id")))
+
+
+def _with_status(seeds: DataFrame, fans: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.isnull("seed_id"), "title_not_found")
+        .when(F.isnull("user_id"), "no_high_rater")
+        .when(F.col("has_rated_all"), "no_predictions")
+        .otherwise("ok")
+    )
+    asked = salted_join(seeds, fans, "seed_id", "left")
+    return asked.select("request_id", "seed_id", "user_id", status.alias("status"))
+
+
 @dataclass(frozen=True)
 class Fans:
     """Who stands in for the fans of each movie, and what those users have rated."""
@@ -51,23 +68,22 @@ class Fans:
         cls, ratings: DataFrame, movies: DataFrame, seeds: DataFrame | None = None, min_rating: float = LIKE_RATING
     ) -> Fans:
         """Store the stand-ins of the given seeds, or of the whole catalogue."""
-        wanted = movies if seeds is None else seeds.selectExpr("seed_id AS movie_id").dropna().distinct()
-        fans = materialize(proxy_users(in_catalogue(ratings, wanted), min_rating))
+        fans = _first_fans(ratings, movies if seeds is None else seeds.selectExpr("seed_id AS movie_id"), min_rating)
         rated = materialize(rated_pairs(ratings, fans))
         n_rated = in_catalogue(rated, movies).groupBy("user_id").count()
-        columns = "movie_id AS seed_id", "user_id", f"count = {movies.count()} AS has_rated_all"
+        columns = "seed_id", "user_id", f"count = {count_rows(movies)} AS has_rated_all"
         return cls(materialize(salted_join(fans, n_rated, "user_id").selectExpr(*columns)), rated)
 
     def for_seeds(self, seeds: DataFrame) -> DataFrame:
         """The result of :func:`stand_ins` for that of :func:`find_seeds`."""
-        status = (
-            F.when(F.isnull("seed_id"), "title_not_found")
-            .when(F.isnull("user_id"), "no_high_rater")
-            .when(F.col("has_rated_all"), "no_predictions")
-            .otherwise("ok")
-        )
-        asked = salted_join(seeds, self.stand_ins, "seed_id", "left")
-        return materialize(asked.select("request_id", "seed_id", "user_id", status.alias("status")))
+        return materialize(_with_status(seeds, self.stand_ins))
+
+
+def first_fans(requests: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Like :func:`stand_ins`, for a caller who will see for itself whether anything is left to recommend."""
+    seeds = find_seeds(requests, movies)
+    fans = _first_fans(ratings, seeds.selectExpr("seed_id AS movie_id"), LIKE_RATING)
+    return materialize(_with_status(seeds, fans.withColumn("has_rated_all", F.lit(False))))
 
 
 def stand_ins(

@@ -30,8 +30,13 @@ MAX_SEAT_ENTRIES = 4096
 
 def pack_histories(ratings: DataFrame, *keys: str) -> DataFrame:
     """A row of sorted ``movie_ids`` and their ``ratings`` per user and further keys. Callers bound the groups."""
+    return gather_histories(spread(ratings, "user_id", *keys), *keys)
+
+
+def gather_histories(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`pack_histories`, for ratings that the caller has partitioned by user."""
     entries = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS entries")
-    packed = spread(ratings, "user_id", *keys).groupBy("user_id", *keys).agg(entries)
+    packed = ratings.groupBy("user_id", *keys).agg(entries)
     return packed.selectExpr("user_id", *keys, "entries.movie_id AS movie_ids", "entries.rating AS ratings")
 
 

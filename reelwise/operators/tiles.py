@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelwise.functions.scores import hash_bucket
-from reelwise.session import run_together, shuffle_partitions, task_slots
+from reelwise.session import shuffle_partitions, task_slots
+from reelwise.sources.files import count_rows
 
 # Beyond this many tasks per slot, or the session's shuffle partitions, a task works on several tiles in turn.
 MAX_TASKS_PER_SLOT = 16
@@ -38,7 +39,7 @@ def tile_grid(
     is cut finer, or without ``widen`` the left one.
     """
     slots = task_slots(left.sparkSession)
-    n_left, n_right = sizes or run_together(left.sparkSession, left.count, right.count)
+    n_left, n_right = sizes or (count_rows(left), count_rows(right))
     if not (n_left and n_right):
         return left.limit(0).withColumn("_tile", F.lit(0)), right.limit(0).withColumn("_tile", F.lit(0))
     height = math.ceil(n_left / block_rows[0])

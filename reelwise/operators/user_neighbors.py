@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from reelwise.functions.scores import clip_to_scale
 from reelwise.operators.joins import salted_join
 from reelwise.operators.neighbor_search import RaterIndex, user_similarity
-from reelwise.session import run_together
 
 # The number of neighbours behind an estimate.
 NEIGHBORS = 40
@@ -29,18 +28,19 @@ def similar_users(users: DataFrame, train: DataFrame, min_support: int = 1) -> D
 
 @dataclass(frozen=True)
 class NeighborModel:
-    """Indexed training ratings, and their mean if there are any."""
+    """Indexed training ratings."""
 
     index: RaterIndex
-    mean: float | None
 
     @classmethod
     def fit(cls, train: DataFrame) -> NeighborModel:
         """Prepare current ratings, which are read several times and so should be stored."""
-        index, mean = run_together(
-            train.sparkSession, lambda: RaterIndex.of(train), lambda: train.agg(F.avg("rating")).first()[0]
-        )
-        return cls(index, mean)
+        return cls(RaterIndex.of(train))
+
+    @property
+    def mean(self) -> float | None:
+        """The mean of the training ratings, if there are any."""
+        return self.index.mean_rating
 
     def predict(self, pairs: DataFrame, k: int = NEIGHBORS, min_k: int = 1) -> DataFrame:
         """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct, stored user-movie pairs.

@@ -13,7 +13,8 @@ from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.session import run_together
 
@@ -23,6 +24,7 @@ T = TypeVar("T")
 _SCRATCH_NAME = f"scratch-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
 _copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -139,6 +141,27 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None, lasting: b
     return copy
 
 
+def observed(frame: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, with the copy's ``n_rows`` and further aggregates, which the write itself gathers."""
+    observation, aggregates = Observation(), {"n_rows": F.count("*"), **figures}
+    copy = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    values = Row(**observation.get)
+    _row_counts[copy] = values.n_rows
+    return copy, values
+
+
+def counted(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a copy whose :func:`count_rows` will be asked."""
+    return observed(frame)[0]
+
+
+def count_rows(frame: DataFrame) -> int:
+    """A frame's number of rows. It takes a job only the first time, and none if the rows were observed."""
+    if frame not in _row_counts:
+        _row_counts[frame] = frame.count()
+    return _row_counts[frame]
+
+
 def discard(*copies: DataFrame) -> None:
     """Free results of :func:`materialize` that nothing will read again. Any other frame is left alone."""
     for copy in copies:

@@ -2,8 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reelwise.functions import histories as history_sums
 from reelwise.operators import item_neighbors, like_minded, neighbor_search, recommend, seating, shortlists, sweeps
 from reelwise.operators.recommend import NeighborRecommender
 from reelwise.operators.requests import stand_ins
@@ -11,6 +15,7 @@ from reelwise.operators.user_neighbors import NeighborModel
 from reelwise.plans import collaborative
 from reelwise.queries import neighbors
 from reelwise.queries.sql_parts import SPLIT, unrated, user_neighbors
+from reelwise.sources.files import materialize
 from reelwise.sources.inputs import SCHEMAS, read_tables
 from reelwise.sources.tables import Table
 from tests.odd_tables import write_tables
@@ -19,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     calls_of,
+    executed_plans,
     ranked_lists,
     share_of_best,
     sql_rows,
@@ -105,6 +111,81 @@ def test_long_histories_share_their_cosines_across_movies(spark, tmp_path, monke
     assert len(swept) == 1
 
 
+@pytest.mark.parametrize("cells_per_pairing", [0, 5, 10**6])
+def test_pairing_and_multiplying_give_the_same_cosines(monkeypatch, cells_per_pairing):
+    monkeypatch.setattr(history_sums, "_CELLS_PER_PAIRING", cells_per_pairing)
+    monkeypatch.setattr(history_sums, "SCORES_AT_ONCE", 500)
+    given = long_histories(60, 12, 40)
+    rows = [{"user_id": user, "movie_ids": list(own), "ratings": list(own.values())} for user, own in given.items()]
+    histories = history_sums.Histories(pa.Table.from_pylist(rows))
+    for left, right in (np.arange(25), np.arange(60)), (np.arange(60), np.array([7, 3])):
+        expected = np.array([[cosine(given[user], given[other]) for other in right] for user in left])
+        assert np.stack(histories.supported_cosines(left, right), axis=2) == pytest.approx(expected)
+
+
+def long_histories(n_users, n_rated, n_movies, seed=1):
+    """``{user: {movie: rating}}``, where the lower movie ids are the more popular."""
+    draw, weights = np.random.default_rng(seed), 1 / np.arange(3, n_movies + 3)
+    picks = (np.sort(draw.choice(n_movies, n_rated, False, weights / weights.sum())) for _ in range(n_users))
+    return {user: {int(movie): draw.integers(1, 11) / 2 for movie in own} for user, own in enumerate(picks)}
+
+
+def cosine(mine, theirs):
+    """Two users' similarity and support."""
+    x, y = np.array([(mine[movie], theirs[movie]) for movie in mine.keys() & theirs.keys()]).reshape(-1, 2).T
+    return (float(x @ y / np.sqrt((x @ x) * (y @ y))) if len(x) else 0.0), len(x)
+
+
+def nearest_raters(given, pairs, k):
+    similar = {user: {other: cosine(given[user], given[other])[0] for other in given} for user in dict(pairs)}
+    for user, movie in pairs:
+        raters = [other for other in given if movie in given[other] and similar[user][other]]
+        for rank, other in enumerate(sorted(raters, key=lambda other: -round(similar[user][other], 9))[:k], start=1):
+            yield user, movie, other, similar[user][other], float(given[other][movie]), rank
+
+
+@pytest.fixture
+def swept(spark, monkeypatch):
+    """Sweeps pairs, checks the result, and returns the questions that each wave sent and the neighbours it reported."""
+    waves, map_tiles = [], sweeps.map_tiles
+
+    def recording(questions, *others):
+        found = materialize(map_tiles(questions, *others))
+        waves.append((questions.count(), found.agg(F.expr("nvl(sum(length(nearest)), 0) div 24")).first()[0]))
+        return found
+
+    def run(given, pairs, k, ratings_per_block):
+        monkeypatch.setattr(sweeps, "map_tiles", recording)
+        monkeypatch.setattr(sweeps, "RATINGS_PER_BLOCK", ratings_per_block)
+        blocks = sweeps.RaterBlocks.of(materialize(triples(spark, given)), sum(map(len, given.values())))
+        found = sweeps.sweep(materialize(table(spark, "user_id long, movie_id long", pairs)), blocks, k)
+        assert_rows(found, nearest_raters(given, pairs, k))
+        return waves
+
+    return run
+
+
+def test_a_wave_reports_about_k_neighbours_per_pair_however_many_blocks_it_spans(swept, monkeypatch):
+    monkeypatch.setattr(sweeps, "BLOCKS_PER_PAGE", 8)
+    pairs = [(user, movie) for user in range(0, 1200, 40) for movie in range(6)]
+    reported = [n_neighbors for _, n_neighbors in swept(long_histories(1200, 20, 40), pairs, 5, 1000)]
+    # The waves span 1, 1, 2, 4, 8 and 8 blocks, each of which could report 5 neighbours for every pair.
+    assert len(reported) == 6 and max(reported) < 1.6 * 5 * len(pairs) and reported[-1] < 0.8 * 5 * len(pairs)
+
+
+def test_users_visit_only_blocks_that_hold_their_movies_and_only_until_settled(swept, no_broadcast):
+    # Everyone shares exactly one movie with the askers 0 to 9. All others rated movie 1, and only the last movie 2.
+    given = {user: {0: 3.0, **({1: 1.0 + user % 4} if user > 9 else {})} for user in range(400)}
+    given[399][2] = 4.5
+    waves = swept(given, [(user, movie) for user in range(10) for movie in (1, 2, 77)], 3, 100)
+    assert waves == [(10, 30), (0, 0), (0, 0), (10, 10)]
+
+
+def test_a_sweep_ends_once_every_pair_is_settled(swept):
+    given = {user: {0: 3.0, user + 1: 2.0} for user in range(200)}
+    assert len(swept(given, [(199, 0), (5, 0)], 3, 50)) == 1
+
+
 def test_stretches_of_the_catalogue_give_the_exact_lists(spark, odd_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(recommend, "FIRST_STRETCH", 20)
     users, ratings, movies = read_tables(spark, odd_dir, "target_users", "ratings", "movies")
@@ -131,6 +212,19 @@ def test_shares_and_stripes_give_the_exact_movie_neighbours(spark, small_dir, mo
     assert_matches_sql(query(spark, small_dir), small_dir, sql)
 
 
+@pytest.mark.parametrize(("max_history", "partners_per_page"), [(1000, 1000), (16, 7)])
+def test_askers_look_up_a_hit_movie_inside_the_task(spark, odd_dir, monkeypatch, max_history, partners_per_page):
+    monkeypatch.setattr(seating, "MAX_HISTORY", max_history)
+    monkeypatch.setattr(seating, "MIN_ENTRIES_PER_TILE", 200)
+    monkeypatch.setattr(item_neighbors, "ENTRIES_PER_SHARE", 60)
+    monkeypatch.setattr(item_neighbors, "PARTNERS_PER_PAGE", partners_per_page)
+    lookups = calls_of(monkeypatch, item_neighbors.CoRatings, "_nearest_to_hits")
+    predictions = neighbors.item_knn_predictions(spark, odd_dir)
+    assert_matches_sql(predictions, odd_dir, neighbors.ITEM_KNN_PREDICTIONS_SQL)
+    (plan,) = executed_plans(monkeypatch, lambda: predictions)
+    assert lookups and not any("Join" in step and "neighbor_id" in step for step in plan.splitlines())
+
+
 @pytest.mark.parametrize("name", [*MOVIE_BASED, "knn_estimates"])
 def test_a_user_with_a_third_of_all_ratings_counts_in_full(spark, lopsided_dir, name):
     query, sql = getattr(neighbors, name), getattr(neighbors, f"{name.upper()}_SQL")
@@ -149,6 +243,32 @@ def test_nearest_users_are_true_and_nearly_the_best(spark, request, monkeypatch,
     assert share_of_best(lists, sql_rows(data_dir, sql), slack=0.01) == 1
 
 
+@pytest.mark.parametrize("good_share", [0.5, 1])
+def test_long_histories_read_each_block_once_until_enough_rows_are_good(spark, monkeypatch, good_share):
+    monkeypatch.setattr(like_minded, "RATINGS_PER_BLOCK", 1200)
+    monkeypatch.setattr(like_minded, "MIN_COMPARISONS_SAVED", 0)
+    monkeypatch.setattr(like_minded, "SAMPLE_SIZE", 100)
+    given, reads = long_histories(300, 20, 60), calls_of(monkeypatch, like_minded, "_read_blocks")
+    visits = calls_of(monkeypatch, like_minded, "_visit")
+    lists = ranked_lists(like_minded.approx_nearest_users(triples(spark, given), good_share=good_share))
+    exact = [(user, other, *cosine(given[user], given[other])) for user in given for other in given if user != other]
+    assert share_of_best(lists, [row for row in exact if row[3] >= 3], slack=0.01) >= good_share
+    read = [block for *_, blocks in reads if len(blocks) < 5 for block in blocks]
+    assert read == list(range(len(read))) and (len(read) == 5) == (good_share == 1) and visits[0][0].isEmpty()
+
+
+@pytest.mark.parametrize("tolerance", [0.15, 0.002])
+def test_a_sample_tells_how_far_to_widen(spark, small_dir, tmp_path, monkeypatch, tolerance):
+    monkeypatch.setattr(shortlists, "SAMPLE_PAIRS", 0)
+    monkeypatch.setattr(shortlists, "MIN_SAMPLE_USERS", 60)
+    monkeypatch.setattr(shortlists, "FIRST_STRETCH", 40)
+    widenings = calls_of(monkeypatch, shortlists.Shortlists, "_widened")
+    ratings, movies = read_tables(spark, small_dir, "ratings", "movies")
+    lists = ranked_lists(collaborative.recommend_for_everyone(ratings, movies, str(tmp_path), tolerance=tolerance))
+    ((*_, depth, _),), losses = widenings, losses_against_the_best_lists(lists, small_dir)
+    assert np.mean(losses) <= tolerance and (depth == 0) == (tolerance == 0.15)
+
+
 def test_everyone_is_served_once_across_a_stop(spark, odd_dir, monkeypatch, tmp_path):
     ratings, movies = read_tables(spark, odd_dir, "ratings", "movies")
     with stopping(monkeypatch, after_commits=1), pytest.raises(Stopped):
@@ -176,13 +296,18 @@ def test_lists_widen_to_movies_that_no_shortlist_holds(spark, tmp_path, monkeypa
 
 
 def assert_close_to_the_best_lists(lists, data_dir):
+    assert max(losses_against_the_best_lists(lists, data_dir)) <= 0.15
+
+
+def losses_against_the_best_lists(lists, data_dir):
+    """What each user's list loses per entry. It must be full, and its estimates true."""
     sql = f"""WITH {SPLIT}, {unrated("current")}, {user_neighbors("candidates")}
         SELECT user_id, map(list(movie_id), list(estimate)) FROM estimates GROUP BY user_id"""
     exact = dict(sql_rows(data_dir, sql))
     assert {user: len(lists[user]) for user in lists} == {user: min(len(exact[user]), 10) for user in exact}
+    losses = []
     for user, entries in lists.items():
-        losses = []
-        for (movie, estimate), best in zip(entries, sorted(exact[user].values(), reverse=True)):
-            assert estimate == pytest.approx(exact[user][movie])
-            losses.append(best - estimate)
-        assert sum(losses) / len(losses) <= 0.15
+        movies, estimates = zip(*entries)
+        assert estimates == pytest.approx([exact[user][movie] for movie in movies])
+        losses.append(np.mean(sorted(exact[user].values())[-len(entries) :]) - np.mean(estimates))
+    return losses
