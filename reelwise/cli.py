@@ -21,12 +21,12 @@ from reelwise.operators.ranking import LIST_LENGTH
 from reelwise.operators.ratings import Split
 from reelwise.operators.recommend import CONTENT_WEIGHT
 from reelwise.operators.user_neighbors import NEIGHBORS
-from reelwise.plans import answers, collaborative, content, exploration, loading, personal, popularity
+from reelwise.plans import answers, collaborative, content, exploration, loading, personal, popularity, saved_neighbors
 from reelwise.session import build_session
 from reelwise.sources.csv_files import load_dataset
 from reelwise.sources.deliveries import read_lines
 from reelwise.sources.files import require_inputs
-from reelwise.sources.tables import publish, read_published
+from reelwise.sources.tables import publish, read_published, single_row
 from reelwise.streaming import launch
 
 Results = dict[str, DataFrame]
@@ -120,6 +120,21 @@ def _for_users(spark: SparkSession, args: argparse.Namespace) -> Results:
     return {"lists": collaborative.recommend_for_users(users, ratings, movies, args.output, *options)}
 
 
+def _fit(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Fit the model of similar users once, and save it for the job 'ask'."""
+    movies, ratings = load_dataset(spark, args.movies, args.ratings)
+    origin = saved_neighbors.fit_and_save(ratings, movies, args.output, args.neighbors, _split(args))
+    return {"model": single_row(spark, {"origin": origin})}
+
+
+def _ask(spark: SparkSession, args: argparse.Namespace) -> Results:
+    """Answer typed titles or users from a saved model of similar users."""
+    options = args.output, args.length, args.origin
+    if args.title or args.requests:
+        return saved_neighbors.answer_titles(args.model, _requests(spark, args), *options)
+    return saved_neighbors.answer_users(args.model, _users(spark, args), *options)
+
+
 def _personal(spark: SparkSession, args: argparse.Namespace) -> Results:
     """Recommend new movies to every user, from ratings, plays, genres and cast together."""
     return {"lists": personal.recommend_personally(spark, args.data, args.output, args.cut_off, args.length)}
@@ -165,12 +180,19 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--length", type=_positive, default=length, help="entries per list")
         return options
 
-    def with_titles(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def with_askers(options: argparse.ArgumentParser, *kinds: str) -> argparse.ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
-        source.add_argument("--title", action="append", help="a title as typed; may be repeated")
-        source.add_argument("--requests", help="Parquet table of request_id and query_text")
+        if "titles" in kinds:
+            source.add_argument("--title", action="append", help="a title as typed; may be repeated")
+            source.add_argument("--requests", help="Parquet table of request_id and query_text")
+        if "users" in kinds:
+            source.add_argument("--user", type=int, action="append", help="a user id; may be repeated")
+            source.add_argument("--users", help="Parquet table with a user_id column")
         return options
 
+    def with_titles(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        return with_askers(options, "titles")
+
     def with_stop_words(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         options.add_argument("--stop-words", nargs="*", default=GENRE_STOP_WORDS, help="words that genres ignore")
         options.add_argument("--english-stop-words", action="store_true", help="ignore a full English list too")
@@ -195,11 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     everyone.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     everyone.add_argument("--cut-off", type=datetime.fromisoformat, help="UTC time from which plays are left out")
 
-    batch = with_split(job("for-users", _for_users, "movies", "ratings", length=LIST_LENGTH))
-    batch.add_argument("--neighbors", type=_positive, default=NEIGHBORS, help="raters behind an estimate")
-    source = batch.add_mutually_exclusive_group(required=True)
-    source.add_argument("--user", type=int, action="append", help="a user id; may be repeated")
-    source.add_argument("--users", help="Parquet table with a user_id column")
+    batch = with_askers(job("for-users", _for_users, "movies", "ratings", length=LIST_LENGTH), "users")
+    for fitting in batch, job("fit", _fit, "movies", "ratings"):
+        with_split(fitting).add_argument("--neighbors", type=_positive, default=NEIGHBORS, help="raters per estimate")
+    ask = with_askers(job("ask", _ask, length=LIST_LENGTH), "titles", "users")
+    ask.add_argument("--model", required=True, help="output folder of the job 'fit'")
+    ask.add_argument("--origin", help="refuse a model that was fitted on anything else, as printed by 'fit'")
 
     query = job("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

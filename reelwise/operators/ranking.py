@@ -85,6 +85,21 @@ def with_running_totals(
     )
 
 
+def with_previous(frame: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add as a struct the ``previous`` row along ``order``, which must be unique within each group of ``keys``.
+
+    The rows are cut into ranges, and the last row of each range is lent to the next.
+    """
+    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    row = F.struct(*keys, *order, *frame.drop(*keys, *order).columns)
+    lasts = ranged.groupBy("_range").agg(F.max(row).alias("_last"))
+    lent = lasts.select("_last.*", F.lead("_range").over(Window.orderBy("_range")).alias("_range"))
+    both = ranged.unionByName(lent.dropna(subset="_range").withColumn("_lent", F.lit(True)), allowMissingColumns=True)
+    by_range = both.repartitionById(shuffle_partitions(frame.sparkSession), "_range")
+    previous = F.lag(row).over(Window.partitionBy("_range", *keys).orderBy(*order))
+    return by_range.withColumn("previous", previous).where("_lent IS NULL").select(*frame.columns, "previous")
+
+
 def with_position(frame: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Number all rows, or those of each group, from 1 as ``position``, however many there are."""
     if keys:

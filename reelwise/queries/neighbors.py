@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.operators import item_neighbors, like_minded
+from reelwise.operators import item_neighbors, like_minded, sittings
 from reelwise.operators.ratings import catalogue_pairs, current_ratings, train_and_test
 from reelwise.operators.requests import stand_ins
 from reelwise.operators.titles import valid_predictions
 from reelwise.operators.user_neighbors import NeighborModel, similar_users
-from reelwise.plans import answers, collaborative
+from reelwise.plans import answers, collaborative, saved_neighbors
 from reelwise.queries.sql_parts import LIKES, SIMILAR_LISTS, SPLIT, STAND_INS, rank, tfidf, unrated, user_neighbors
 from reelwise.session import run_together
 from reelwise.sources.files import materialize, output_folder
@@ -74,6 +74,32 @@ SELECT user_id, {rank("user_id", "estimate")}, movie_id, title, estimate
 FROM estimates JOIN movies USING (movie_id) WHERE estimate IS NOT NULL QUALIFY rank <= 10"""
 
 
+def saved_model_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save the neighbour model, and then answer the requests and the target users from it, each on its own."""
+    folder = output_folder(spark, output)
+    requests, users, *tables = read_tables(spark, data_dir, "requests", "target_users", "ratings", "movies")
+    origin = saved_neighbors.fit_and_save(*tables, f"{folder}/model")
+    for_titles, for_users = run_together(
+        spark,
+        lambda: saved_neighbors.answer_titles(f"{folder}/model", requests, f"{folder}/titles", origin=origin)["lists"],
+        lambda: saved_neighbors.answer_users(f"{folder}/model", users, f"{folder}/users", origin=origin)["lists"],
+    )
+    entry = "rank", "user_id", "movie_id", "title", "estimate", "actual_k"
+    for_titles = for_titles.selectExpr("'titles' AS batch", "request_id AS asker_id", *entry)
+    return for_titles.union(for_users.selectExpr("'users'", "user_id AS asker_id", *entry))
+
+
+SAVED_MODEL_RECOMMENDATIONS_SQL = f"""WITH RECURSIVE {STAND_INS}, {SPLIT},
+askers AS (
+    SELECT 'titles' AS batch, request_id AS asker_id, user_id FROM stand_ins
+    UNION ALL SELECT DISTINCT 'users', user_id, user_id FROM target_users),
+{unrated("askers")}, {user_neighbors("candidates")}
+SELECT batch, asker_id, {rank("batch, asker_id", "estimate")}, user_id, movie_id, nullif(title, '') AS title,
+       estimate, actual_k
+FROM askers JOIN estimates USING (user_id) JOIN movies USING (movie_id)
+WHERE estimate IS NOT NULL QUALIFY rank <= 10"""
+
+
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the neighbour recommender can answer each request, and if not, why."""
     return stand_ins(*read_tables(spark, data_dir, "requests", "ratings", "movies"))
@@ -175,3 +201,23 @@ SELECT seed_id, {rank("seed_id", "n_both")}, movie_id, n_both, n_both / n_fans A
 FROM (SELECT a.movie_id AS seed_id, b.movie_id, a.n_fans, count(*) AS n_both
       FROM fans a JOIN fans b USING (user_id) WHERE a.movie_id <> b.movie_id GROUP BY ALL)
 QUALIFY rank <= 10"""
+
+
+def watch_next_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish for every movie the 10 that viewers most often play straight after it, in the same sitting."""
+    lists = sittings.watch_next(*read_tables(spark, data_dir, "viewings", "movies"))
+    return publish(lists, output_folder(spark, output))
+
+
+WATCH_NEXT_MOVIES_SQL = f"""
+WITH plays AS (
+    SELECT DISTINCT view_id, user_id, movie_id, viewed_at, viewed_at + to_seconds(greatest(seconds_watched, 0)) AS ended
+    FROM viewings SEMI JOIN movies USING (movie_id) WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL),
+moves AS (
+    SELECT DISTINCT user_id, lag(movie_id) OVER history AS seed_id, movie_id
+    FROM plays WINDOW history AS (PARTITION BY user_id ORDER BY viewed_at, view_id)
+    QUALIFY seed_id <> movie_id AND viewed_at <= lag(ended) OVER history + INTERVAL 30 MINUTE)
+SELECT seed_id, {rank("seed_id", "n_users")}, movie_id, title, n_users, n_users / n_movers AS share
+FROM (SELECT seed_id, movie_id, count(*) AS n_users FROM moves GROUP BY ALL)
+JOIN (SELECT seed_id, count(DISTINCT user_id) AS n_movers FROM moves GROUP BY ALL) USING (seed_id)
+JOIN movies USING (movie_id) QUALIFY rank <= 10"""
