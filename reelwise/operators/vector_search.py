@@ -1,29 +1,47 @@
 """The highest dot products between two tables of dense vectors, exactly.
 
 Items are read longest first, in stretches that grow. A dot product is at most the product of the two lengths, so a
-query drops out once the items that are left are too short to beat its last score.
+query drops out once the items that are left are too short to beat its last score. After the first stretch, items are
+also grouped by direction, and a query meets only the :mod:`~reelwise.operators.cones` that could beat that score.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, levels, matrix, ranks_in_runs, to_table
-from reelwise.functions.scores import DECIMALS, highest
+from reelwise.functions.arrays import (
+    SCORES_AT_ONCE,
+    batches,
+    columns,
+    levels,
+    matrix,
+    ranks_in_runs,
+    run_starts,
+    to_table,
+)
+from reelwise.functions.scores import DECIMALS, hash_bucket, highest
+from reelwise.operators.cones import ConeBounds, group_into_cones
 from reelwise.operators.joins import stack
 from reelwise.operators.ranking import with_position
-from reelwise.operators.tiles import map_tiles, tile_grid
-from reelwise.sources.files import materialize
+from reelwise.operators.tiles import by_tile, map_tiles, tile_grid
+from reelwise.session import task_slots
+from reelwise.sources.files import count_rows, counted, materialize
 
 # Queries and items in one tile. The first stretch is one tile wide, and each reaches this many times further.
 BLOCK_ROWS = (32_768, 8192)
 STRETCH_GROWTH = 8
 
+# No stretch is more tiles wide, so the shapes of its cones, which are broadcast, are some 22,000 short rows at most.
+MAX_STRETCH_TILES = 256
+
 # Scores this close may count as tied.
 _SLACK = 2 * 10.0**-DECIMALS
 
@@ -45,28 +63,71 @@ def best_matches(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     Takes stored ``(query_id, vector, depth)`` and ``(item_id, vector)``. No query's best depend on the other queries.
     """
-    waiting, found = queries.withColumn("floor", F.lit(-np.inf)), []
-    for stretch in _stretches(items):
-        if found:
-            found[-1] = materialize(found[-1])
-            longest = stretch.agg(F.max(vector_length("vector"))).scalar()
-            hopeful = vector_length("vector") * longest + _SLACK >= F.col("floor")
-            waiting = materialize(_with_floors(waiting, stack(found)).where(hopeful))
-            if waiting.isEmpty():
-                break
-        found.append(map_tiles(*tile_grid(waiting, stretch, BLOCK_ROWS), _best_in_tile, _MATCHES))
+    (longest_items, _), *later = _stretches(items)
+    waiting = queries.withColumn("floor", F.lit(-np.inf))
+    found = [map_tiles(*tile_grid(waiting, longest_items, BLOCK_ROWS), _best_in_tile, _MATCHES)]
+    for stretch, n_items in later:
+        found[-1] = materialize(found[-1])
+        longest = stretch.agg(F.max(vector_length("vector"))).scalar()
+        hopeful = vector_length("vector") * longest + _SLACK >= F.col("floor")
+        waiting = counted(_with_floors(waiting, stack(found)).where(hopeful))
+        if not count_rows(waiting):
+            break
+        found.append(_search_cones(waiting, group_into_cones(stretch, n_items, BLOCK_ROWS[1])))
     return stack(found)
 
 
-def _stretches(items: DataFrame) -> Iterator[DataFrame]:
-    size, start, end = items.count(), 0, BLOCK_ROWS[1]
+def _stretches(items: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The items from the longest down, in stretches with their sizes."""
+    size, start, end = count_rows(items), 0, BLOCK_ROWS[1]
     if size <= end:
-        yield items
+        yield items, size
         return
     numbered = with_position(items.withColumn("length", vector_length("vector")), [F.desc("length"), "item_id"])
     while start < size:
-        yield numbered.where(f"position > {start} AND position <= {end}").select(*items.columns)
-        start, end = end, end * STRETCH_GROWTH
+        yield numbered.where(f"position > {start} AND position <= {end}").select(*items.columns), min(end, size) - start
+        start, end = end, min(end * STRETCH_GROWTH, end + MAX_STRETCH_TILES * BLOCK_ROWS[1])
+
+
+def _search_cones(queries: DataFrame, cones: DataFrame) -> DataFrame:
+    """Each query's best items that reach its floor, in each block with a cone that might hold any."""
+    bounds = ConeBounds.of(cones.drop("item_ids", "vectors").toArrow().sort_by("block"))
+    width = int(bounds.blocks[-1]) + 1
+    height = max(math.ceil(count_rows(queries) / BLOCK_ROWS[0]), math.ceil(task_slots(queries.sparkSession) / width))
+    route = partial(_route, queries.sparkSession.sparkContext.broadcast(bounds))
+    visits = queries.mapInArrow(route, queries.withColumn("block", F.lit(0)).schema.toNullable())
+    left = visits.withColumn("_tile", hash_bucket(height, "query_id") * width + F.col("block"))
+    right = cones.selectExpr("*", f"explode(sequence(block, {height * width - 1}, {width})) AS _tile")
+    return map_tiles(by_tile(left, height * width), by_tile(right, height * width), _best_in_cones, _MATCHES)
+
+
+def _route(shared: Broadcast, received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query once for every block that it has to visit."""
+    bounds, firsts = shared.value, run_starts(shared.value.blocks)
+    for queries in (some for batch in received for some in batches(batch, SCORES_AT_ONCE // len(bounds.blocks))):
+        ceilings = np.maximum.reduceat(bounds.ceilings(matrix(queries["vector"])), firsts, axis=1)
+        rows, blocks = np.nonzero(ceilings >= queries["floor"].to_numpy()[:, None] - _SLACK)
+        yield queries.take(rows).append_column("block", pa.array(bounds.blocks[firsts[blocks]]))
+
+
+def _best_in_cones(queries: pa.Table, cones: pa.Table) -> pa.Table:
+    query_ids, depths, floors = columns(queries, "query_id", "depth", "floor")
+    left, bounds = matrix(queries["vector"]), ConeBounds.of(cones)
+    item_ids = [ids.values.to_numpy() for ids in cones["item_ids"]]
+    vectors = [values.values.to_numpy().reshape(-1, left.shape[1]).T for values in cones["vectors"]]
+    parts = []
+    for rows in batches(np.arange(len(query_ids)), 4 * SCORES_AT_ONCE // sum(map(len, item_ids))):
+        reached = []
+        for ids, right, ceilings in zip(item_ids, vectors, bounds.ceilings(left[rows]).T):
+            hopeful = rows[ceilings >= floors[rows] - _SLACK]
+            scores = left[hopeful] @ right
+            row, column = np.nonzero(scores >= floors[hopeful, None] - _SLACK)
+            reached.append((hopeful[row], ids[column], scores[row, column]))
+        row, ids, scores = map(np.concatenate, zip(*reached))
+        best = np.lexsort((ids, -levels(scores), row))
+        best = best[ranks_in_runs(row[best]) <= depths[row[best]]]
+        parts.append((query_ids[row[best]], ids[best], scores[best]))
+    return to_table(["query_id", "item_id", "score"], parts)
 
 
 def _with_floors(queries: DataFrame, found: DataFrame) -> DataFrame:
