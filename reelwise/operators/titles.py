@@ -6,15 +6,16 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.matching import closest_titles, rules_out_unread
 from reelwise.functions.text import character_grams, has_text, strip_space
 from reelwise.operators.joins import salted_join, spread
+from reelwise.operators.length_bands import banded_tiles
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
 from reelwise.operators.tiles import map_tiles, tile_grid
-from reelwise.sources.files import materialize
+from reelwise.sources.files import count_rows, counted, materialize, observed
 
 # The lowest ratio at which a title counts as the one meant.
 MATCH_CUTOFF = 0.6
@@ -26,6 +27,8 @@ BLOCK_ROWS = (512, 32_768)
 GRAM_SIZES = (3, 6, 12)
 CROWDED_TITLES = 48
 
+_MATCHES = "cleaned string, ratio double, title string"
+
 
 def clean_requests(requests: DataFrame) -> DataFrame:
     """Add ``cleaned``: the ``query_text`` without white space at its ends."""
@@ -76,10 +79,10 @@ def match_titles(
 
     The search is exact. Among equal ratios the greatest title wins, and then its lowest id. A ratio of 0.6
     needs no common substring longer than a character, so no index can be trusted to find it: misspelled
-    texts are screened against the catalogue tile by tile. For whole logs use :func:`approx_match_titles`.
+    texts are screened against all titles of a fitting length. For whole logs use :func:`approx_match_titles`.
     A caller with many batches can pass the catalogue's stored :func:`distinct_titles` as ``titles``.
     """
-    titles = materialize(distinct_titles(movies)) if titles is None else titles
+    titles = counted(distinct_titles(movies)) if titles is None else titles
     return _resolve(requests, titles, partial(_screen, cutoff=cutoff))
 
 
@@ -87,36 +90,43 @@ def approx_match_titles(requests: DataFrame, movies: DataFrame, cutoff: float =
     """Like :func:`match_titles`, but a text is first compared with the titles that share a rare substring with it.
 
     Where that finds a match which the other titles cannot be expected to beat, the text is done. Only the rest is
-    screened against the whole catalogue. Every ratio returned is true; a best match made of scraps can be missed.
+    screened, and only against titles whose length lets them reach its best ratio so far. Every ratio returned is true;
+    a best match made of scraps can be missed.
     """
-    return _resolve(requests, materialize(distinct_titles(movies)), partial(_probe_index, cutoff=cutoff))
+    return _resolve(requests, counted(distinct_titles(movies)), partial(_probe_index, cutoff=cutoff))
 
 
-def _resolve(requests: DataFrame, titles: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _resolve(requests: DataFrame, titles: DataFrame, search: Callable[..., DataFrame]) -> DataFrame:
     """Match each distinct text once: by equality if possible, and otherwise by ``search``."""
-    titles = titles.select("title", "movie_id")
+    n_titles, titles = count_rows(titles), titles.select("title", "movie_id")
     cleaned = clean_requests(requests)
     texts = cleaned.where(has_text("cleaned")).select("cleaned").distinct()
-    texts = materialize(texts.join(titles.select("title"), F.expr("cleaned = title"), "left"))
+    texts = texts.join(titles.select("title"), F.expr("cleaned = title"), "left")
+    texts, sizes = observed(texts, n_misspelled=F.count_if(F.isnull("title")))
 
     spelled = texts.where("title IS NOT NULL").withColumn("ratio", F.lit(1.0))
-    found = search(texts.where("title IS NULL").select("cleaned"), titles.select("title"))
+    misspelled = texts.where("title IS NULL").select("cleaned")
+    found = search(misspelled, titles.select("title"), (sizes.n_misspelled, n_titles))
     closest = top_k_per_group(found, ["cleaned"], [F.desc("ratio"), F.desc("title")], 1).drop("rank")
     answers = materialize(spelled.unionByName(closest).join(titles, "title"))
     return salted_join(cleaned, answers, "cleaned", "left").select(*cleaned.columns, "movie_id", "title", "ratio")
 
 
-def _screen(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
-    """``(cleaned, ratio, title)`` of each text's best title in every tile, where one reaches ``cutoff``."""
+def _screen(texts: DataFrame, titles: DataFrame, sizes: tuple[int, int], cutoff: float | Column) -> DataFrame:
+    """``(cleaned, ratio, title)`` of each text's best title in every tile, where one reaches its ``cutoff``."""
 
     def search(text_rows: pa.Table, title_rows: pa.Table) -> pa.Table:
-        found = closest_titles(text_rows["cleaned"].to_pylist(), title_rows["title"].to_pylist(), cutoff)
+        floors = text_rows["floor"].to_numpy()
+        found = closest_titles(text_rows["cleaned"].to_pylist(), title_rows["title"].to_pylist(), floors)
         return pa.table(dict(zip(["cleaned", "ratio", "title"], zip(*found))))
 
-    return map_tiles(*tile_grid(texts, titles, BLOCK_ROWS), search, "cleaned string, ratio double, title string")
+    sides = texts.select("cleaned", F.lit(cutoff).cast("double").alias("floor")), titles.select("title")
+    is_one_block = sizes[1] <= BLOCK_ROWS[1]
+    tiles = tile_grid(*sides, BLOCK_ROWS, sizes, widen=False) if is_one_block else banded_tiles(*sides, BLOCK_ROWS)
+    return map_tiles(*tiles, search, _MATCHES)
 
 
-def _probe_index(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFrame:
+def _probe_index(texts: DataFrame, titles: DataFrame, sizes: tuple[int, int], cutoff: float) -> DataFrame:
     """Like :func:`_screen`, which gets only the texts that the index does not settle."""
     titles = titles.withColumn("title_key", F.xxhash64("title"))
     postings = materialize(_grams(titles, "title", "title_key").select("gram", "title_key").distinct())
@@ -130,22 +140,24 @@ def _probe_index(texts: DataFrame, titles: DataFrame, cutoff: float) -> DataFram
     spans = probes.groupBy("text_key").agg(F.expr("collect_list(array(place, size, int(isnull(count)))) AS spans"))
 
     compared = spread(keyed, "text_key").join(rivals, "text_key").join(spans, "text_key")
-    settled = materialize(compared.mapInArrow(partial(_settle, cutoff), "cleaned string, ratio double, title string"))
-    return settled.unionByName(_screen(materialize(texts.join(settled, "cleaned", "left_anti")), titles, cutoff))
+    probed = materialize(compared.mapInArrow(partial(_settle, cutoff), f"{_MATCHES}, is_settled boolean"))
+    unsettled = counted(texts.join(probed, "cleaned", "left").where("is_settled IS NOT true"))
+    screened = _screen(unsettled, titles, (count_rows(unsettled), sizes[1]), F.coalesce("ratio", F.lit(cutoff)))
+    return probed.drop("is_settled").unionByName(screened)
 
 
 def _settle(cutoff: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best of each text's ``titles``, where it is good enough to stand for the whole catalogue."""
+    """The best of each text's ``titles``, and whether it is good enough to stand for the whole catalogue."""
     for batch in batches:
-        settled = []
+        found = []
         for text, titles, spans in zip(batch["cleaned"].to_pylist(), batch["titles"], batch["spans"]):
             grams = [(range(place, place + size), is_read) for place, size, is_read in spans.as_py()]
             read = [span for span, is_read in grams if is_read]
             unread = [span for span, is_read in grams if not is_read and len(span) > GRAM_SIZES[0]]
             best = closest_titles([text], titles.as_py(), cutoff)
-            settled += [match for match in best if rules_out_unread(len(text), match[1], read, unread)]
-        if settled:
-            yield pa.record_batch(dict(zip(["cleaned", "ratio", "title"], zip(*settled))))
+            found += [(*match, rules_out_unread(len(text), match[1], read, unread)) for match in best]
+        if found:
+            yield pa.record_batch(dict(zip(["cleaned", "ratio", "title", "is_settled"], zip(*found))))
 
 
 def _grams(frame: DataFrame, text: str, key: str) -> DataFrame:

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelwise.functions.matching import closest_titles, match_ratio
+from reelwise.functions.matching import closest_titles, common_subsequences, match_ratio
 from reelwise.operators import titles
+from reelwise.operators.length_bands import banded_tiles
 from reelwise.queries.titles import FUZZY_TITLE_MATCH_SQL, approx_title_match, fuzzy_title_match
-from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows, table
+from tests.support import assert_matches_sql, assert_rows, calls_of, rows_of, sql_rows, table
 
 # The codes of "a" and "á" differ by 128, so the two share a character class.
 TEXTS = st.text("abá 🎬", max_size=14)
@@ -38,6 +39,45 @@ def test_the_ceiling_never_hides_the_best_title(text, catalogue):
     assert list(closest_titles([text], catalogue, 0.6)) == ([(text, *best)] if best[0] >= 0.6 else [])
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(TEXTS | st.text("ab", min_size=70, max_size=90), st.lists(TEXTS | st.just("ba" * 80), min_size=1, max_size=6))
+def test_subsequences_equal_the_textbook_recurrence_and_bound_the_ratio(text, catalogue):
+    for title, found in zip(catalogue, common_subsequences(text, catalogue), strict=True):
+        row = [0] * (len(title) + 1)
+        for character in text:
+            above, row = row, [0]
+            for at, other in enumerate(title):
+                row.append(max(above[at] + (character == other), above[at + 1], row[at]))
+        assert found == row[-1] >= library_ratio(title, text) * (len(title) + len(text)) / 2 - 1e-9
+
+
+def test_texts_meet_each_title_of_a_fitting_length_once_and_no_hopeless_band(spark):
+    catalogue = [f"{number:0{length}}" for length in (*range(3, 60), 500) for number in range(40 if length == 7 else 4)]
+    typed = [("x" * length, floor) for length in (1, 3, 10, 21, 2000) for floor in (0.6, 0.9)]
+    sides = table(spark, "cleaned string, floor double", typed), table(spark, "title string", zip(catalogue))
+    texts, offered = banded_tiles(*sides, (2, 10))
+    met = rows_of(texts.join(offered, "_tile").select("cleaned", "floor", "title"))
+
+    def ceiling(text, title):
+        return 2 * min(len(text), len(title)) / (len(text) + len(title))
+
+    possible = {(text, floor, title) for text, floor in typed for title in catalogue if ceiling(text, title) >= floor}
+    assert len(set(met)) == len(met) < 1.1 * len(possible) and possible <= set(met)
+    assert offered.where("length(title) > 52").isEmpty()
+
+
+def test_the_screen_starts_from_the_best_ratio_that_the_index_found(spark, monkeypatch):
+    monkeypatch.setattr(titles, "BLOCK_ROWS", (4, 16))
+    monkeypatch.setattr(titles, "CROWDED_TITLES", 5)
+    catalogue = [f"The Long Night Of {number}" for number in range(30)] + ["The Long Quiz"]
+    movies = table(spark, "movie_id long, title string", enumerate(catalogue))
+    screens = calls_of(monkeypatch, titles, "_screen")
+    found = titles.approx_match_titles(table(spark, "query_text string", [("The Long Night Of Qu",)]), movies)
+    ((texts, _, _, floor),) = screens
+    assert_rows(texts.select(floor), [(library_ratio("The Long Quiz", "The Long Night Of Qu"),)])
+    assert_rows(found.select("title"), [("The Long Night Of 9",)])
+
+
 def test_ties_go_to_the_greatest_title_and_the_cutoff_is_inclusive(spark):
     movies = table(spark, "movie_id long, title string", [(1, "Twin A"), (3, "Twin B"), (2, "Twin B"), (4, "xyzwwww")])
     requests = table(spark, "query_text string", [("Twin C",), ("xyz",), ("xy",)])
