@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.session import run_together
-from reelwise.sources.files import materialize, require_inputs
+from reelwise.sources.csv_records import has_quoted_line_breaks, read_records
+from reelwise.sources.files import counted, materialize, require_inputs
 
 # The files' header names, each with the column it becomes and that column's type.
 MOVIE_FIELDS = {"movieId": ("movie_id", "long"), "title": ("title", "string"), "genres": ("genres", "string")}
@@ -31,13 +32,12 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalogue file or folder. Text is null only where it is empty, so a title ``NA`` stays text."""
+    """Read a catalogue file or folder. Text is null only where it is empty, so a title ``NA`` stays text.
+
+    Large files are split over tasks even where a quoted title spans lines.
+    """
     require_inputs(spark, path)
-    unsplittable = _files_with_quoted_line_breaks(spark, path)
-    if not unsplittable:
-        return _read(spark, path, MOVIE_FIELDS)
-    is_listed = F.col("_metadata.file_name").isin(unsplittable)
-    return _read(spark, path, MOVIE_FIELDS, ~is_listed).union(_read(spark, path, MOVIE_FIELDS, is_listed, True))
+    return (_read_across_lines if has_quoted_line_breaks(spark, path) else _read)(spark, path, MOVIE_FIELDS)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +51,7 @@ def load_dataset(spark: SparkSession, movies_csv: str, ratings_csv: str) -> list
     require_inputs(spark, movies_csv, ratings_csv)
     return run_together(
         spark,
-        lambda: materialize(read_movies(spark, movies_csv)),
+        lambda: counted(read_movies(spark, movies_csv)),
         lambda: materialize(read_ratings(spark, ratings_csv)),
     )
 
@@ -66,18 +66,26 @@ def write_ratings(ratings: DataFrame, path: str) -> None:
     _write(ratings, path, RATING_FIELDS)
 
 
-def _files_with_quoted_line_breaks(spark: SparkSession, path: str) -> list[str]:
-    """The names of the files in which a record spans lines. Only those cannot be split over tasks."""
-    broken = spark.read.text(path).where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
-    return [name for (name,) in broken.select("_metadata.file_name").distinct().collect()]
+def _read(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
+    return _all_typed(spark.read.csv(path, _as_text(fields), enforceSchema=False, mode="FAILFAST", **_DIALECT), fields)
+
+
+def _read_across_lines(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
+    options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+    record = F.from_csv("text", _as_text(fields), {**options, "mode": "FAILFAST"})
+    records = read_records(spark, path)
+    is_header = F.lower(F.replace("text", F.lit('"'))) == ",".join(fields).lower()
+    if wrong := records.where(F.col("is_first") & ~is_header).first():
+        raise ValueError(f"The header of {wrong.file} is not {','.join(fields)}")
+    return _all_typed(records.where("NOT is_first").select(record.alias("record")).select("record.*"), fields)
+
+
+def _as_text(fields: Fields) -> str:
+    return ", ".join(f"`{header}` string" for header in fields)
 
 
-def _read(
-    spark: SparkSession, path: str, fields: Fields, files: Column | str = "true", multi_line: bool = False
-) -> DataFrame:
-    schema = ", ".join(f"`{header}` string" for header in fields)
-    rows = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line, **_DIALECT)
-    return rows.where(files).select(*(_typed(header, kind).alias(column) for header, (column, kind) in fields.items()))
+def _all_typed(rows: DataFrame, fields: Fields) -> DataFrame:
+    return rows.select(*(_typed(header, kind).alias(column) for header, (column, kind) in fields.items()))
 
 
 def _typed(header: str, kind: str) -> Column:
