@@ -56,6 +56,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that a frame reads, as far as Spark knows it."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(at).stats().sizeInBytes() for at in range(leaves.size()))
+    return sum(size for size in sizes if size < 2**63 - 1)
+
+
 def plan_steps(frame: DataFrame) -> set[str]:
     """The kinds of step that Spark would take to compute a frame, such as ``Filter`` or ``Join``."""
     return set(re.findall(r"^[ :+-]*(\w+)", frame._jdf.queryExecution().optimizedPlan().treeString(), re.MULTILINE))

@@ -14,11 +14,12 @@ from functools import partial
 from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.functions.scores import hash_bucket
 from reelwise.operators.joins import salted_join
-from reelwise.session import estimated_bytes, run_together
+from reelwise.session import estimated_bytes, input_bytes, run_together
 from reelwise.sources.files import exists, list_names, touch
 
 # A keyed table is rewritten once some upserts add up to a share of its size, or when they are very many.
@@ -29,14 +30,21 @@ MAX_DELTAS = 1024
 # Markers lie in pages of this many. A page that a later one follows is closed, and is listed only once.
 COMMITS_PER_PAGE = 100
 
-# A lookup names up to this many values of its first key to the scan, and beyond that their range.
+# A large write to a keyed table is filed by the hash of its first key, in a power of two of buckets of about this size.
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
+
+# A lookup names up to this many values of its first key to the scan. More are hashed into at most this many marks,
+# which are broadcast and keep all other rows out of the shuffle.
 MAX_LISTED_KEYS = 1000
+KEY_MARKS = 1 << 20
 
 # Days this far apart share a folder of a log, which bounds the folders whatever times the data claims.
 DAY_FOLDERS = 4096
 
 _SNAPSHOT = "snapshot"
 _DELTA = "delta"
+_BUCKETS = "buckets-"
 
 
 class Commit(NamedTuple):
@@ -132,14 +140,20 @@ class Table:
         return [f"{self.path}/{commit.name}" for commit in commits]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._read_folders(self._folders(commits))
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*self._folders(commits))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        commit = self._commit(rows.write.parquet, kind, label)
+        commit = self._commit(partial(self._fill, rows), kind, label)
         self._schema = rows.schema
         return commit
 
+    def _fill(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
     def _commit(self, write: Callable[[str], object], kind: str, label: str) -> Commit:
         number = max((int(commit.number) for commit in self.commits()[-1:]), default=0) + 1
         # A retry steps over the leftovers of an unfinished write.
@@ -154,14 +168,15 @@ class KeyedTable(Table):
     """A table with one row per key, where an upsert writes only the incoming rows.
 
     ``combine`` reduces any rows to one per key, and must not care how they were grouped or ordered before.
-    Readers apply it to the keys touched since the last snapshot. Files are sorted by key, so that a lookup skips
-    the parts that cannot match.
+    Readers apply it to the keys touched since the last snapshot. A large write is filed in buckets and its files
+    are sorted by key, so that a lookup reads only the buckets of its keys and skips the parts that cannot match.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.combine = combine
+        self._bucket_counts: dict[str, int] = {}
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Upsert ``rows`` unless ``label`` was merged before. Returns the rows stored under the label."""
@@ -182,12 +197,37 @@ class KeyedTable(Table):
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows that match ``wanted``, whose columns are the leading keys: now, or just ``before`` a label."""
-        commits = self._live_commits(before)
-        rows = self._scan(commits) if commits else super().read().limit(0)
-        return self.combine(salted_join(rows.where(_among(wanted, self.keys[0])), wanted, wanted.columns, "left_semi"))
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> Commit:
-        return super()._write(rows.sortWithinPartitions(*self.keys), kind, label)
+        key, commits = self.keys[0], self._live_commits(before)
+        self._schema = self._schema or super().read().schema
+        values = wanted.select(F.col(key).try_cast(self._schema[key].dataType).alias(key))
+        folders = self._holding(values, self._folders(commits)) if commits else []
+        rows = _among(self._read_folders(folders), values) if folders else super().read().limit(0)
+        return self.combine(salted_join(rows, wanted, wanted.columns, "left_semi"))
+
+    def _fill(self, rows: DataFrame, folder: str) -> None:
+        n_buckets = min(1 << (input_bytes(rows) // (2 * BUCKET_BYTES)).bit_length(), MAX_BUCKETS)
+        if n_buckets == 1 or rows.isEmpty():
+            rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+        else:
+            filed = rows.withColumn("_bucket", hash_bucket(n_buckets, self.keys[0])).hint("rebalance", "_bucket")
+            in_order = filed.sortWithinPartitions("_bucket", *self.keys)
+            in_order.write.partitionBy("_bucket").parquet(f"{folder}/{_BUCKETS}{n_buckets}")
+
+    def _holding(self, values: DataFrame, folders: Sequence[str]) -> list[str]:
+        """The parts of some writes' folders that can hold any of these values of the first key."""
+        for folder in set(folders) - self._bucket_counts.keys():
+            filed = [name for name in list_names(self.spark, folder) if name.startswith(_BUCKETS)]
+            self._bucket_counts[folder] = int(filed[0].removeprefix(_BUCKETS)) if filed else 1
+        counts = {folder: self._bucket_counts[folder] for folder in folders}
+        if max(counts.values()) == 1:
+            return list(folders)
+        touched = values.select(hash_bucket(max(counts.values()), *values.columns)).distinct().collect()
+        parts = {
+            folder if n_buckets == 1 else f"{folder}/{_BUCKETS}{n_buckets}/_bucket={bucket % n_buckets}"
+            for folder, n_buckets in counts.items()
+            for (bucket,) in (touched if n_buckets > 1 else touched[:1])
+        }
+        return sorted(part for part in parts if exists(self.spark, part))
 
     def _is_worth_compacting(self) -> bool:
         base, *deltas = self._live_commits()
@@ -197,12 +237,15 @@ class KeyedTable(Table):
         return growth >= GROWTH_TO_COMPACT or len(deltas) >= MAX_DELTAS
 
 
-def _among(wanted: DataFrame, key: str) -> Column:
-    """A filter that Parquet statistics can decide, and that keeps at least the values of ``key`` in ``wanted``."""
-    values = [value for (value,) in wanted.select(key).distinct().head(MAX_LISTED_KEYS + 1)]
-    if len(values) <= MAX_LISTED_KEYS:
-        return F.col(key).isin(values)
-    return F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+def _among(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Without a shuffle, the rows that have any of the ``values`` of a key, and few others."""
+    (key,) = values.columns
+    listed = [value for (value,) in values.distinct().head(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    marks = values.select(hash_bucket(KEY_MARKS, key).alias("_mark")).distinct()
+    in_range = rows.where(F.col(key).between(*values.agg(F.min(key), F.max(key)).first()))
+    return in_range.join(F.broadcast(marks), hash_bucket(KEY_MARKS, key) == F.col("_mark"), "left_semi")
 
 
 class DayLog:

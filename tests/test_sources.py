@@ -1,5 +1,8 @@
 """CSV files, deliveries, output tables and the shared folder."""
 
+import csv
+import io
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -80,7 +83,7 @@ def test_files_of_one_name_in_two_folders_both_load(spark, tmp_path):
     assert_rows(loaded.select("user_id"), [(1,), (2,)])
 
 
-def test_only_the_file_with_a_line_break_in_a_title_is_read_whole(spark, tmp_path):
+def test_files_are_split_although_one_has_a_line_break_in_a_title(spark, tmp_path):
     (tmp_path / "a b.csv").write_text('movieId,title,genres\n0,"Two\nlines",Drama\n')
     (tmp_path / "c.csv").write_text("movieId,title,genres\n" + "".join(f"{n},Plain,War\n" for n in range(1, 200)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
@@ -91,6 +94,39 @@ def test_only_the_file_with_a_line_break_in_a_title_is_read_whole(spark, tmp_pat
     assert sorted(title for title, _ in rows) == ["Plain"] * 199 + ["Two\nlines"] and len(set(rows)) > 4
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_titles_of_many_lines_is_read_by_many_tasks(spark, tmp_path, ending):
+    fields = ["Plain", '"A, B"', '5" Floppy', '"Two\nlines"', '"\n\n"', '"a\r\nb"', '"say ""hi""\n9,""x"",War\n"', ""]
+    fields += ['"' + "no quote here\n" * 60 + '"', '"ends with a comma,\n"', " NA "]
+    draw = random.Random(1)
+    records = [f"{number},{draw.choice(fields)},{draw.choice(fields)}" for number in range(120)]
+    text = ending.join(["movieId,title,genres", *records[:50], "", *records[50:]])
+    (tmp_path / "movies.csv").write_text(f"\ufeff{text}", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        movies = materialize(csv_files.read_movies(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    _, *expected = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert_rows(movies.drop("task"), [(int(key), title or None, genres or None) for key, title, genres in expected])
+    assert movies.select("task").distinct().count() > 4
+
+
+# These files are corrupted on purpose.
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('movieId,title,genres\n1,"Never\nclosed,War\n2,Plain,War', "quote is not closed"),
+        ('id,title,genres\n1,"Two\nlines",War', "header"),
+        ('movieId,title,genres\n1,"Two\nlines",War,more', "MALFORMED"),
+    ],
+)
+def test_the_strict_reader_stops_at_a_bad_file_with_line_breaks(spark, tmp_path, text, complaint):
+    (tmp_path / "movies.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
+        csv_files.read_movies(spark, str(tmp_path)).collect()
+
+
 def test_rejected_lines_are_kept_with_their_reasons(spark, tmp_path):
     # The lines are corrupted on purpose.
     texts = [HEADER, "1,2,3,4", "", HEADER, "1,2,3", "1,x,3,4", f"{2**63},2,3,4"]
@@ -175,6 +211,22 @@ def test_a_small_batch_reads_no_more_when_unrelated_history_is_ten_times_larger(
     assert scanned[0] == scanned[1] and 0 < scanned[0][0] < 50_000
 
 
+def test_thousands_of_scattered_keys_read_only_their_buckets(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 100_000)
+
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    for label, size in ("large", 1_000_000), ("smaller", 200_000), ("small", 1000):
+        KeyedTable(spark, str(tmp_path), ["key"], add_up).append(spark.range(size).selectExpr("id key", "1L n"), label)
+    keyed, read = KeyedTable(spark, str(tmp_path), ["key"], add_up), calls_of(monkeypatch, tables, "_among")
+    wanted = materialize(spark.range(0, 1_000_000, 6).toDF("key").where("pmod(xxhash64(key), 64) < 2"))
+    expected = [(key, 1 + (key < 200_000) + (key < 1000)) for (key,) in wanted.collect()]
+    assert_rows(keyed.lookup(wanted.selectExpr("int(key) AS key")), expected)
+    assert len(expected) > 5000 and keyed.read().count() == 1_000_000
+    assert read[0][0].count() < 60_000 and tables._among(*read[0]).count() < 3 * len(expected)
+
+
 def test_a_discarded_copy_goes_and_other_tables_stay(spark, odd_dir):
     copy, given = materialize(spark.range(1)), read_table(spark, odd_dir, "movies")
     files = copy.inputFiles()
