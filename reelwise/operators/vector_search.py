@@ -32,7 +32,7 @@ from reelwise.operators.cones import ConeBounds, group_into_cones
 from reelwise.operators.joins import stack
 from reelwise.operators.ranking import with_position
 from reelwise.operators.tiles import by_tile, map_tiles, tile_grid
-from reelwise.session import task_slots
+from reelwise.session import broadcast_object, task_slots
 from reelwise.sources.files import count_rows, counted, materialize
 
 # Queries and items in one tile. The first stretch is one tile wide, and each reaches this many times further.
@@ -94,7 +94,7 @@ def _search_cones(queries: DataFrame, cones: DataFrame) -> DataFrame:
     bounds = ConeBounds.of(cones.drop("item_ids", "vectors").toArrow().sort_by("block"))
     width = int(bounds.blocks[-1]) + 1
     height = max(math.ceil(count_rows(queries) / BLOCK_ROWS[0]), math.ceil(task_slots(queries.sparkSession) / width))
-    route = partial(_route, queries.sparkSession.sparkContext.broadcast(bounds))
+    route = partial(_route, broadcast_object(queries.sparkSession, bounds))
     visits = queries.mapInArrow(route, queries.withColumn("block", F.lit(0)).schema.toNullable())
     left = visits.withColumn("_tile", hash_bucket(height, "query_id") * width + F.col("block"))
     right = cones.selectExpr("*", f"explode(sequence(block, {height * width - 1}, {width})) AS _tile")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -51,6 +52,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+class _WithClasses:
+    """Unpickles to a value, whose classes travel with it as they do with the functions that tasks run."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size to workers that need not have this package installed."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own estimate of a frame's size: close for stored tables, far too high after a join or aggregate."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

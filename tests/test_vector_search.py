@@ -1,5 +1,8 @@
 """The search of dense vectors against brute force, and how much of it the cones spare."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +12,7 @@ from reelwise.functions.scores import highest
 from reelwise.operators import cones, vector_search
 from reelwise.operators.cones import ConeBounds
 from reelwise.operators.ranking import top_k_per_group
+from reelwise.session import broadcast_object
 from reelwise.sources.files import materialize
 from tests.support import assert_rows, calls_of
 
@@ -57,3 +61,9 @@ def test_zero_vectors_ties_and_a_direction_that_most_items_share(scored_share):
     items = np.random.default_rng(3).integers(-2, 3, size=(3000, 3)).astype(float)
     items[::2], items[1::10] = [1, 1, 0], 0
     assert scored_share(np.array([[0, 0, 0], [1, 1, 0], [-1, -1, 0], [0, 0, 2], [1e-3, 0, 0]], float), items, 300) <= 1
+
+
+def test_broadcast_bounds_work_in_a_process_that_cannot_import_this_package(spark):
+    sent = broadcast_object(spark, ConeBounds(np.zeros(1), np.ones((1, 1)), np.ones(1), np.ones(1)))
+    load = f"import pickle, sys; sys.modules['reelwise'] = None; bounds = pickle.load(open({sent._path!r}, 'rb'))"
+    subprocess.run([sys.executable, "-c", f"{load}; assert bounds.ceilings(bounds.axes) >= 1"], check=True)
