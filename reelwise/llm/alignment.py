@@ -28,6 +28,7 @@ from reelwise.llm.perfect_hash import ABSENT, PerfectHash
 from reelwise.llm.text_batches import map_keyed, text_slices
 from reelwise.llm.token_groups import GROUPS, ID_BITS, Links, TokenGroups, numerals_below
 from reelwise.operators.joins import salted_join, stack
+from reelwise.session import broadcast_object
 from reelwise.sources.files import discard, materialize
 
 # About so many pairs share a hash, which is broadcast at 17 bytes a pair. More are counted part by part. For lookups
@@ -100,7 +101,7 @@ class PairCounts:
         """
         is_complete = self.n_pairs <= PAIRS_PER_HASH
         common = self.counts if is_complete else self.counts.orderBy(F.desc("n_documents")).limit(PAIRS_PER_HASH)
-        table = docs.sparkSession.sparkContext.broadcast(_CountTable.of(common))
+        table = broadcast_object(docs.sparkSession, _CountTable.of(common))
         schema = f"{_MEASURES}, others array<struct<pair: long, weight: long>>"
         measured = map_keyed(_texts(docs), partial(_measure, self.aligner, table), schema)
         if not is_complete:
@@ -151,7 +152,7 @@ def _ranges_of_first_ids(pairs: DataFrame) -> list[range]:
 
 def _count_part(tallies: DataFrame, slots: PerfectHash) -> DataFrame:
     """The stored counts of the pairs of one hash: a dense vector from each task, summed ``FAN_IN`` at a time."""
-    shared = tallies.sparkSession.sparkContext.broadcast(slots)
+    shared = broadcast_object(tallies.sparkSession, slots)
     leaves = tallies.mapInArrow(partial(_dense_counts, shared), "counts binary")
     vectors = stored = materialize(leaves.select(F.spark_partition_id().cast("long").alias("branch"), "counts"))
     n_branches = (stored.agg(F.max("branch")).first()[0] or 0) + 1

@@ -25,6 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from reelwise.functions.arrays import offsets_of
 from reelwise.llm.text_batches import from_bytes, hash_strings, to_bytes
 from reelwise.llm.token_counts import TokenizerFile, works_word_by_word
+from reelwise.session import broadcast_object
 
 # What a worker remembers, at about 50 bytes a word, and the cells of the hash table that leads to those words.
 REMEMBERED_BYTES = 32 << 20
@@ -163,7 +164,7 @@ def broadcast_encoder(spark: SparkSession, path: str, special_as_text: bool = Fa
 
     With ``special_as_text``, the strings of special tokens are encoded like any other text.
     """
-    return spark.sparkContext.broadcast(_Shipment(TokenizerFile.read(path), special_as_text))
+    return broadcast_object(spark, _Shipment(TokenizerFile.read(path), special_as_text))
 
 
 def after_space(texts: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from reelwise.functions.arrays import to_lists
 from reelwise.llm.corpus import whole_text
 from reelwise.llm.text_batches import hash_strings, split_words, text_slices
 from reelwise.operators.joins import salted_join
+from reelwise.session import broadcast_object
 from reelwise.sources.files import materialize
 
 # Added to the count of every known token, and of the one token that stands for all unknown ones.
@@ -66,7 +67,7 @@ class UnigramModel:
         reached = accumulate(size for _, size in bands)
         fitting = [number for (number, _), n_tokens in zip(bands, reached) if n_tokens <= BROADCAST_TOKENS]
         common = short.where(band.isin(fitting)).select("token", "n", F.xxhash64("token").alias("hash"))
-        return self.counts.sparkSession.sparkContext.broadcast(CommonTokens.of(common.toArrow()))
+        return broadcast_object(self.counts.sparkSession, CommonTokens.of(common.toArrow()))
 
     def finish_scores(self, begun: DataFrame) -> DataFrame:
         """Add ``n_known`` and ``unigram_score`` to stored rows of a ``key`` and :func:`begin_scores`."""

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from reelwise.llm import encoders
 from reelwise.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
+from reelwise.llm.token_counts import TokenizerFile
 from tests.llm.corpora import odd_rows, prose
 
 PARTS = [" ", "  ", "\n", "\t", " ", "a", "the", "'s", "'", "7", ".", "é", "▁", "🎬", "\x00", "<|endoftext|>", "<s>"]
@@ -22,9 +23,9 @@ TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max
     params=[(BYTE_TOKENIZER, False), (BYTE_TOKENIZER, True), (PIECE_MODEL, True), ("word_bpe_49k.json", False)],
     ids=str,
 )
-def assert_as_the_library(spark, request):
+def assert_as_the_library(request):
     name, special_as_text = request.param
-    encoder = encoders.broadcast_encoder(spark, tokenizer_path(name), special_as_text).value.encoder
+    encoder = encoders._Shipment(TokenizerFile.read(tokenizer_path(name)), special_as_text).encoder
     assert encoder.is_word_by_word == (name in (BYTE_TOKENIZER, PIECE_MODEL))
     if name == PIECE_MODEL:
         whole = SentencePieceProcessor(model_file=tokenizer_path(name)).encode
