@@ -2,20 +2,44 @@
 
 Nearly every two genre vectors share a term, so a join on the term would emit nearly every pair. Here the
 tables meet in tiles, and a task emits only what can reach a list.
+
+Where the groups fill many tiles, they are put into :mod:`~reelwise.operators.term_lists`. A probe first visits the most
+promising block of those, which gives it a floor, and then only the runs whose bounds reach that floor.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, levels, to_table
-from reelwise.operators.tiles import map_tiles, tile_grid
+from reelwise.functions.arrays import SCORES_AT_ONCE, batches, columns, levels, run_starts, runs, to_table
+from reelwise.functions.scores import DECIMALS, hash_bucket
+from reelwise.operators import term_lists
+from reelwise.operators.joins import stack
+from reelwise.operators.term_lists import TERM_CLASSES, RunBounds
+from reelwise.operators.tiles import TileFunction, by_tile, map_tiles, tile_grid
+from reelwise.session import broadcast_object, task_slots
+from reelwise.sources.files import count_rows, counted, materialize
 
-# Probes and groups in one tile.
+# Probes and groups in one tile. Groups that fill no more than a few tiles are all compared.
 BLOCK_ROWS = (65_536, 4096)
+MAX_PLAIN_BLOCKS = 4
+
+# The blocks whose bounds are broadcast together, which makes 32 MB at most. More are searched so many at a time.
+BLOCKS_AT_ONCE = 32
+
+# Scores this close may count as tied.
+_SLACK = 2 * 10.0**-DECIMALS
+
+_PICKS = "probe_id long, group_id long, similarity double, take long"
 
 
 def closest_groups(probes: DataFrame, groups: DataFrame, sizes: tuple[int, int]) -> DataFrame:
@@ -25,8 +49,82 @@ def closest_groups(probes: DataFrame, groups: DataFrame, sizes: tuple[int, int])
     numbers. Returns ``(probe_id, group_id, similarity, take)``, where ``take`` is how many of the group's
     movies can matter.
     """
-    schema = "probe_id long, group_id long, similarity double, take long"
-    return map_tiles(*tile_grid(probes, groups, BLOCK_ROWS, sizes), _pick_groups, schema)
+    if sizes[1] <= MAX_PLAIN_BLOCKS * BLOCK_ROWS[1] or not count_rows(groups := counted(groups)):
+        return map_tiles(*tile_grid(probes, groups, BLOCK_ROWS, sizes), _pick_groups, _PICKS)
+
+    listed, n_runs = term_lists.in_runs(groups), math.ceil(count_rows(groups) / term_lists.RUN_LENGTH)
+    probes = counted(probes.withColumns({"classes": term_lists.term_classes(), "floor": F.lit(0.0)}))
+    picks, block_runs = [], max(BLOCK_ROWS[1] // term_lists.RUN_LENGTH, 1)
+    for some in batches(range(n_runs), BLOCKS_AT_ONCE * block_runs):
+        part = listed.where(F.col("run").between(some[0], some[-1])).withColumn("run", F.col("run") - some[0])
+        bounds = broadcast_object(probes.sparkSession, RunBounds.of(part, len(some)))
+        blocks = part.withColumn("block", F.expr(f"int(run div {block_runs})"))
+        visit = partial(_visit, blocks, math.ceil(len(some) / block_runs), count_rows(probes))
+        schema = probes.withColumn("block", F.lit(0).cast("long")).schema.toNullable()
+
+        sent = materialize(probes.mapInArrow(partial(_to_best_block, bounds, block_runs), schema))
+        first = materialize(visit(sent, _pick_groups))
+        filled = first.groupBy("probe_id").agg(F.sum("take").alias("n_taken"), F.min("similarity").alias("last"))
+        floor = F.expr("greatest(floor, if(n_taken >= depth, last, 0))")
+        sent = counted(sent.join(filled, "probe_id", "left").withColumn("floor", floor).select(*sent.columns))
+        further = sent.mapInArrow(partial(_to_the_rest, bounds, block_runs), schema)
+        picks, probes = [*picks, first, visit(further, partial(_pick_in_runs, bounds))], sent.drop("block")
+    return stack(picks)
+
+
+def _visit(groups: DataFrame, width: int, n_probes: int, visits: DataFrame, pick: TileFunction) -> DataFrame:
+    """Bring probes together with the ``block`` that each names, of ``width`` in all."""
+    height = max(math.ceil(n_probes / BLOCK_ROWS[0]), math.ceil(4 * task_slots(groups.sparkSession) / width))
+    left = visits.withColumn("_tile", (hash_bucket(height, "probe_id") * width + F.col("block")).cast("int"))
+    right = groups.selectExpr("*", f"explode(sequence(block, {height * width - 1}, {width})) AS _tile")
+    return map_tiles(by_tile(left, height * width), by_tile(right, height * width), pick, _PICKS)
+
+
+def _with_limits(bounds: Broadcast, received: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    size = SCORES_AT_ONCE // max(len(bounds.value.longest), TERM_CLASSES)
+    return ((probes, *bounds.value.limits(probes)) for batch in received for probes in batches(batch, size))
+
+
+def _to_best_block(bounds: Broadcast, block_runs: int, received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for probes, least, most in _with_limits(bounds, received):
+        yield probes.append_column("block", pa.array((least + most).argmax(axis=1) // block_runs))
+
+
+def _to_the_rest(bounds: Broadcast, block_runs: int, received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each probe once for every other block than its first in which a run could reach its floor."""
+    for probes, _, most in _with_limits(bounds, received):
+        ceilings = np.maximum.reduceat(most, np.arange(0, most.shape[1], block_runs), axis=1)
+        ceilings[np.arange(len(probes)), probes["block"].to_numpy()] = 0
+        rows, blocks = np.nonzero(_reaches(ceilings, probes["floor"].to_numpy()))
+        yield probes.drop_columns("block").take(rows).append_column("block", pa.array(blocks))
+
+
+def _reaches(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    return scores > np.maximum(floors[:, None] - _SLACK, 0)
+
+
+def _pick_in_runs(bounds: Broadcast, probes: pa.Table, groups: pa.Table) -> pa.Table:
+    """Like :func:`_pick_groups`, but a probe is compared only with the runs that could reach its floor."""
+    groups = groups.sort_by("run")
+    terms = pc.unique(pc.list_flatten(groups["terms"]))
+    targets, (group_ids, sizes, numbers) = _dense(groups, terms), columns(groups, "group_id", "size", "run")
+    own, parts = bounds.value.only(numbers[run_starts(numbers)]), []
+    for batch in batches(probes, 4 * SCORES_AT_ONCE // max(len(sizes), len(terms), TERM_CLASSES)):
+        (probe_ids, depths, floors), vectors = columns(batch, "probe_id", "depth", "floor"), _dense(batch, terms)
+        reached = []
+        for run, is_hopeful in zip(runs(numbers), _reaches(own.limits(batch)[1], floors).T):
+            rows = np.flatnonzero(is_hopeful)
+            scores = np.minimum(vectors[rows] @ targets[run].T, 1.0)
+            row, column = np.nonzero(_reaches(scores, floors[rows]))
+            reached.append((rows[row], run.start + column, scores[row, column]))
+        row, column, scores = map(np.concatenate, zip(*reached))
+        # Tied groups interleave by movie id, so only strictly better ones count as ahead.
+        standings = row << 32 | (levels(1.0) - levels(scores)).astype(int)
+        order = np.argsort(standings)
+        before = np.r_[0, np.cumsum(sizes[column[order]])][np.searchsorted(standings[order], [standings, row << 32])]
+        take = np.minimum(sizes[column], depths[row] - (before[0] - before[1]))
+        parts.append(tuple(values[take > 0] for values in (probe_ids[row], group_ids[column], scores, take)))
+    return to_table(["probe_id", "group_id", "similarity", "take"], parts)
 
 
 def _pick_groups(probes: pa.Table, groups: pa.Table) -> pa.Table:
