@@ -52,7 +52,7 @@ MIN_ROWS_PER_SCAN = 3_000_000
 
 _SIMILARITIES_AT_ONCE = 1 << 16
 
-_FIGURES = ("n_users", "n_ratings", "entries_per_seat", "mean_rating")
+_FIGURES = ("n_users", "n_ratings", "entries_per_seat", "mean_rating", "mean_overlap")
 
 
 def user_similarity(own: DataFrame, others: DataFrame, min_support: int = 1) -> DataFrame:
@@ -86,6 +86,7 @@ class RaterIndex:
     n_ratings: int
     entries_per_seat: float
     mean_rating: float | None
+    mean_overlap: float  # the movies that two users share on average
 
     @classmethod
     def of(cls, ratings: DataFrame) -> RaterIndex:
@@ -105,14 +106,16 @@ class RaterIndex:
         packable = _without(ratings, outsized)
         audience = "count(*) AS n_raters", "min(rating) AS lowest_rating", "max(rating) AS highest_rating"
         first = top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE)
-        movies, first_panels, blocks = run_together(
+        n_meetings = F.expr("nvl(sum(pow(n_raters, 2)), 0)")
+        (movies, audiences), first_panels, blocks = run_together(
             ratings.sparkSession,
-            lambda: materialize(ratings.groupBy("movie_id").agg(*map(F.expr, audience))),
+            lambda: observed(ratings.groupBy("movie_id").agg(*map(F.expr, audience)), n_meetings=n_meetings),
             lambda: materialize(first.selectExpr(*PAIR, "rating", "0 AS panel")),
             lambda: sweeps.RaterBlocks.of(packable, sizes.n_ratings),
         )
         figures = sizes.n_rows, sizes.n_ratings, sizes.entries_per_seat, sizes.mean_rating
-        return cls(ratings, movies, first_panels, outsized, blocks, *figures)
+        mean_overlap = audiences.n_meetings / max(sizes.n_rows, 1) ** 2
+        return cls(ratings, movies, first_panels, outsized, blocks, *figures, mean_overlap)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables that :meth:`restore` needs, by name."""
@@ -181,8 +184,9 @@ class _Search:
         """The nearest packed raters of disjoint sets of pairs. Each pass reads on, or hands pairs to another way."""
         panels, carried = range(1), []
         waiting, demand = _with_demand(pairs.withColumn("floor", F.lit(0.0)), panels)
-        # A sweep takes a cosine for each asker and rater, which may be fewer than to scan just these panels.
-        while demand.n_read <= demand.n_askers * self.index.n_users:
+        # A sweep takes a cosine for each asker and rater. A scan takes fewer, but the more movies users share, the
+        # dearer these are and the fewer pairs they settle.
+        while demand.n_read * max(self.index.mean_overlap, 1) <= demand.n_askers * self.index.n_users:
             fresh = self._scan(waiting, panels)
             best = materialize(_nearest(stack([fresh, *carried]), self.k) if carried else fresh)
             floors = best.where(f"rank = {self.k}").selectExpr(*PAIR, "similarity AS floor")
