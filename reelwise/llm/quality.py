@@ -8,7 +8,8 @@ words. Tables, shouting, symbol noise and keyword lists lie far from prose in on
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ N_CLASSES = len(MARKED_CLASSES) + 3
 # Shares are summed as whole numbers of this resolution, so that the order of the rows cannot change a reference.
 _SHARE_UNITS = 1_000_000
 
+_PLAIN_WORD = r"^[\p{L}\p{M}]+$"
+
 _REFERENCE = "struct<lang: string, classes: array<double>, common_words: array<string>, word_shares: array<double>>"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -40,7 +43,9 @@ class Rules:
     A text diverges if its two distances, combined as the root of their squares, exceed ``max_distance`` by more than
     chance explains at its length. Under ``min_histogram_words`` only its character classes count. A language needs
     ``min_reference_documents`` for a reference. A text far from its own language is also held against all the
-    others, about ``second_opinions`` at a time, so that a wrong language label alone does not reject it.
+    others, about ``second_opinions`` at a time, so that a wrong language label alone does not reject it. So is a
+    text whose language has no reference, and its own commonest words then take the places of theirs: those whose
+    repeats make up ``min_common_share`` of it.
     """
 
     min_words: int = 20
@@ -49,6 +54,7 @@ class Rules:
     max_distance: float = 0.25
     min_histogram_words: int = 50
     n_common_words: int = 16
+    min_common_share: float = 0.01
     min_reference_documents: int = 10
     second_opinions: int = 8
 
@@ -57,9 +63,16 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``lang``, null included: its ``n_documents`` and its ``reference`` histograms, from all texts long enough.
 
     The corpus need not be clean. Class shares are medians over the documents, and every document weighs the same in
-    the word shares, however long it is.
+    the word shares, however long it is. If no language has enough documents, all make one reference without a ``lang``.
     """
-    texts = docs.select(_language(), whole_text().alias("text"))
+    by_language = _references(docs.select(_language(), whole_text().alias("text")), rules)
+    if not by_language.isEmpty():
+        return by_language
+    unlabelled = docs.select(F.lit(None).alias("lang"), whole_text().alias("text"))
+    return _references(unlabelled.select(_language(), "text"), replace(rules, min_reference_documents=1))
+
+
+def _references(texts: DataFrame, rules: Rules) -> DataFrame:
     long_enough = texts.where(F.col("text").rlike(rf"\A(?:\s*+\S++){{{max(rules.min_words, 1)}}}"))
     # Shares in thousandths have few distinct values, which keeps an exact median small.
     medians = (f"median(1000L * classes[{at}] div n_chars)" for at in range(N_CLASSES))
@@ -76,7 +89,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .groupBy("lang", "word")
         .agg(F.sum("share").alias("share"))
     )
-    plain = with_evaluated(shares, is_plain=F.col("word").rlike(r"^[\p{L}\p{M}]+$")).where("is_plain")
+    plain = with_evaluated(shares, is_plain=F.col("word").rlike(_PLAIN_WORD)).where("is_plain")
     common = (
         top_k_per_group(plain, ["lang"], [F.desc("share"), "word"], rules.n_common_words)
         .groupBy("lang")
@@ -100,10 +113,9 @@ def assess_quality(docs: DataFrame, references: DataFrame | None = None, rules:
     the ``n_repeat_words`` inside windows that occur twice, and ``base_failed``. Without ``references`` from
     :func:`language_references`, the corpus itself provides them.
 
-    Null and empty texts have no words and fail the base rules; long ones are measured whole. A text without ``lang``
-    is held against all languages. One whose language has no reference has null distances, and only the base
-    rules judge it. Equally near references go by name. Every row gets a result, also a repeated one or one without an
-    id. Other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts have no words and fail the base rules; long ones are measured whole. A text without ``lang``,
+    or whose language has no reference, is held against all references. Equally near ones go by name. Every row gets a
+    result, also a repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
     """
     judged = _judged(docs, F.struct("doc_id").alias("row"), references, rules)
     distances = ("nearest.reference_lang", "nearest.class_distance", "nearest.word_distance")
@@ -230,13 +242,46 @@ def _limit(rules: Rules) -> Column:
     return rules.max_distance**2 + chance
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression over a value that is computed once, and only where that expression is needed."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _own_common_words(rules: Rules) -> Column:
+    """A measured text's common plain words from the commonest down, filled up with empty ones."""
+    least = 1 + F.col("n_words") * rules.min_common_share
+
+    def by_count(in_order: Column) -> Column:
+        def if_last(word: Column, at: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(in_order, at + 1)), at)
+
+        def counted(lasts: Column) -> Column:
+            def entry(last: Column, number: Column) -> Column:
+                count = last - F.coalesce(F.get(lasts, number - 1), F.lit(-1))
+                return F.struct(count.alias("n"), in_order[last].alias("word"))
+
+            return F.sort_array(F.filter(F.transform(lasts, entry), lambda own: own.n >= least), asc=False).word
+
+        return _let(F.array_compact(F.transform(in_order, if_last)), counted)
+
+    ranked = _let(F.sort_array(F.filter("words", lambda word: word.rlike(_PLAIN_WORD))), by_count)
+    return F.concat(ranked, F.array_repeat(F.lit(""), rules.n_common_words))
+
+
 def _second_opinion(others: Column, rules: Rules) -> Column:
     """The distances of a measured text from the nearest of an array of references that could change its verdict."""
 
     def may_help(other: Column) -> Column:
         return F.isnull("own") | (jensen_shannon(F.col("classes"), other.classes) ** 2 <= _limit(rules))
 
-    return F.array_min(_compared(F.filter(others, may_help), rules))
+    def in_own_words(common: Column) -> Column:
+        def translated(other: Column) -> Column:
+            return other.withField("common_words", F.slice(common, 1, F.size(other.common_words)))
+
+        return F.transform(others, translated)
+
+    helpful = F.when(F.col("is_rare"), _let(_own_common_words(rules), in_own_words))
+    return F.array_min(_compared(helpful.otherwise(F.filter(others, may_help)), rules))
 
 
 def _with_second_opinions(texts: DataFrame, references: DataFrame, rules: Rules) -> DataFrame:
@@ -254,10 +299,11 @@ def _with_second_opinions(texts: DataFrame, references: DataFrame, rules: Rules)
     blocks = materialize(by_block.agg(F.collect_list("reference").alias("others")))
     # Stored numbers lead the opinions back to their rows, even to repeated ones and those without an id.
     number, words = F.monotonically_increasing_id().alias("number"), F.expr("if(in_doubt, words, NULL) AS words")
-    numbered = materialize(texts.select("row", *_MEASURES, "classes", "own", "in_doubt", words, number))
+    numbered = materialize(texts.select("row", *_MEASURES, "classes", "own", "is_rare", "in_doubt", words, number))
     doubted = numbered.where("in_doubt")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
-    asked = salted_join(doubted.select("number", "n_words", "words", "classes", "own", every_block), blocks, "block")
+    asking = doubted.select("number", "n_words", "words", "classes", "own", "is_rare", every_block)
+    asked = salted_join(asking, blocks, "block")
     opinions = with_evaluated(asked, second=_second_opinion(F.col("others"), rules))
     nearest = opinions.groupBy("number").agg(F.min("second").alias("second"))
     return stack([numbered.where("NOT in_doubt"), doubted.join(nearest, "number", "left")])
@@ -271,7 +317,8 @@ def _judged(docs: DataFrame, carried: Column, references: DataFrame | None, rule
 
     has_words, has_reference = F.col("n_words") > 0, F.col("reference").isNotNull()
     own = with_evaluated(measured, own=F.when(has_words & has_reference, _compared(F.array("reference"), rules)[0]))
-    in_doubt = ~F.col("base_failed") & F.coalesce(F.col("own.divergence") > limit, F.isnull("language.lang"))
-    both = _with_second_opinions(own.withColumn("in_doubt", in_doubt), references, rules)
+    in_doubt = ~F.col("base_failed") & F.coalesce(F.col("own.divergence") > limit, F.lit(True))
+    is_rare = F.col("language.lang").isNotNull() & ~has_reference
+    both = _with_second_opinions(own.withColumns({"in_doubt": in_doubt, "is_rare": is_rare}), references, rules)
     is_near = F.coalesce(F.col("nearest.divergence") <= limit, F.lit(True))
     return with_evaluated(both, nearest=F.least("own", "second")).withColumn("kept", ~F.col("base_failed") & is_near)

@@ -45,14 +45,23 @@ def test_measures(spark, odd_docs, no_docs):
 
 def test_junk_goes_and_prose_stays_even_if_a_third_of_the_corpus_is_one_junk_text(spark, no_broadcast):
     clean = [(prose(seed, 20 + 7 * seed, lang), lang) for seed in range(40) for lang in ("en", "de")]
-    clean += [(prose(50, 400, "de"), "en"), (prose(51, 400), None), ("映画 の 話 。 " * 2 + prose(52).upper(), "rare")]
-    spoiled = [(text, lang) for text in junk(60) for lang in ("en", None)] + [(junk(61)[0], "en")] * 24
+    clean += [(prose(50, 400, "de"), "en"), (prose(51, 400), None), ("映画 の 話 。 " * 2 + prose(52), "rare")]
+    # A language made up for the test, which shares no word with the others.
+    clean += [(prose(seed, n_words).replace(" ", "x "), "rare") for seed, n_words in enumerate((25, 60, 200, 3000))]
+    spoiled = [(text, lang) for text in junk(60) for lang in ("en", None, "en-GB")] + [(junk(61)[0], "en")] * 24
+    spoiled += [("映画 の 話 。 " * 2 + prose(52).upper(), "rare")]
     docs = documents(spark, [(n, *row) for n, row in enumerate(clean + spoiled)], clashing=True)
     kept = quality.without_low_quality(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
 
 
+def test_junk_goes_even_if_every_language_is_rare(spark):
+    texts = [prose(seed, 200) for seed in range(20)] + junk(20)
+    kept = quality.without_low_quality(documents(spark, [(n, text, f"x-{n}") for n, text in enumerate(texts)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_common_words_may_have_any_length(spark):
     docs = documents(spark, [(seed, prose(seed) + " nevertheless" * 20) for seed in range(10)])
     assert quality.language_references(docs).first().reference.common_words[0] == "nevertheless"
