@@ -84,9 +84,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe | None = None)
     ``weights`` has ``source`` and ``weight``; a source without a positive weight gives nothing. Documents are taken
     whole, so a source misses its target by at most half a document. The draw depends only on the seed and the rows.
 
-    The null source is a source like any other. Null and empty texts have size 0, and take part like others. Equal
-    keys go by ``doc_id``, which may be null. Repeated rows all count, and are taken or left together. Other columns
-    are ignored, and an empty table gives an empty result.
+    The null source is a source like any other. Null and empty texts have size 0, and take part like others; long ones
+    are measured whole. Equal keys go by ``doc_id``, which may be null. Repeated rows all count, and are taken or left
+    together. Other columns are ignored, and an empty table gives an empty result.
     """
     plan = _plan(docs, weights, recipe or Recipe()).withColumn("repeat", F.explode(F.expr("sequence(1L, n_rows)")))
     return plan.select("key.doc_id", "source_key.source", "size", "source_size", "target", "copies")
