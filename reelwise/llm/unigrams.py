@@ -67,7 +67,10 @@ class UnigramModel:
         reached = accumulate(size for _, size in bands)
         fitting = [number for (number, _), n_tokens in zip(bands, reached) if n_tokens <= BROADCAST_TOKENS]
         common = short.where(band.isin(fitting)).select("token", "n", F.xxhash64("token").alias("hash"))
-        return broadcast_object(self.counts.sparkSession, CommonTokens.of(common.toArrow()))
+        sent = broadcast_object(self.counts.sparkSession, CommonTokens.of(common.toArrow()))
+        # Arrow would keep that memory for reuse, and the filter is broadcast next.
+        pa.default_memory_pool().release_unused()
+        return sent
 
     def finish_scores(self, begun: DataFrame) -> DataFrame:
         """Add ``n_known`` and ``unigram_score`` to stored rows of a ``key`` and :func:`begin_scores`."""
