@@ -80,7 +80,6 @@ def _references(texts: DataFrame, rules: Rules) -> DataFrame:
         _with_classes(long_enough)
         .groupBy("language")
         .agg(F.count("*").alias("n_documents"), F.array(*map(F.expr, medians)).alias("classes"))
-        .where(F.col("n_documents") >= rules.min_reference_documents)
     )
     shares = (
         with_evaluated(long_enough, words=words_of(F.col("text")))
@@ -102,8 +101,14 @@ def _references(texts: DataFrame, rules: Rules) -> DataFrame:
             array_append(common.share, {_SHARE_UNITS} * n_documents - aggregate(common.share, 0L, (a, b) -> a + b))
         )"""
     )
-    joined = classes.join(common, "language", "left").withColumn("common", F.expr("coalesce(common, array())"))
-    return materialize(joined.select("language.lang", "n_documents", reference.cast(_REFERENCE).alias("reference")))
+    both = (
+        stack([classes, common])
+        .groupBy("language")
+        .agg(*(F.max(name).alias(name) for name in ("n_documents", "classes", "common")))
+        .where(F.col("n_documents") >= rules.min_reference_documents)
+        .withColumn("common", F.expr("coalesce(common, array())"))
+    )
+    return materialize(both.select("language.lang", "n_documents", reference.cast(_REFERENCE).alias("reference")))
 
 
 def assess_quality(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
