@@ -8,14 +8,17 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from reelwise.functions.matching import closest_titles, rules_out_unread
+from reelwise.functions.matching import closest_titles, rules_out_unread, spans_to_read
 from reelwise.functions.text import character_grams, has_text, strip_space
-from reelwise.operators.joins import salted_join, spread
+from reelwise.operators.crowded_lists import listed_tiles
+from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.length_bands import banded_tiles
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
+from reelwise.operators.sampling import highest_likely_count
 from reelwise.operators.tiles import map_tiles, tile_grid
-from reelwise.sources.files import count_rows, counted, materialize, observed
+from reelwise.sources.files import materialize, observed
 
 # The lowest ratio at which a title counts as the one meant.
 MATCH_CUTOFF = 0.6
@@ -27,7 +30,22 @@ BLOCK_ROWS = (512, 32_768)
 GRAM_SIZES = (3, 6, 12)
 CROWDED_TITLES = 48
 
-_MATCHES = "cleaned string, ratio double, title string"
+# When crowded substrings are chosen for a text, a title is taken to match so many characters in shorter pieces besides.
+SCRAP_CHARACTERS = 6
+
+# The texts whose best title those substrings may miss, as a share of the matched ones; and the sample that shows it.
+MISSED_SHARE = 0.03
+SAMPLE_SIZE = 100
+
+_MATCHES = "cleaned string, ratio double, title string, movie_id long"
+_MATCH_COLUMNS = ["cleaned", "ratio", "title", "movie_id"]
+_PROBED = pa.schema(
+    [
+        *zip(_MATCH_COLUMNS, [pa.string(), pa.float64(), pa.string(), pa.int64()]),
+        ("is_settled", pa.bool_()),
+        ("wanted", pa.list_(pa.int64())),
+    ]
+)
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
@@ -82,82 +100,133 @@ def match_titles(
     texts are screened against all titles of a fitting length. For whole logs use :func:`approx_match_titles`.
     A caller with many batches can pass the catalogue's stored :func:`distinct_titles` as ``titles``.
     """
-    titles = counted(distinct_titles(movies)) if titles is None else titles
-    return _resolve(requests, titles, partial(_screen, cutoff=cutoff))
+    return _resolve(requests, movies if titles is None else titles, partial(_screen, cutoff=cutoff))
 
 
-def approx_match_titles(requests: DataFrame, movies: DataFrame, cutoff: float = MATCH_CUTOFF) -> DataFrame:
+def approx_match_titles(
+    requests: DataFrame, movies: DataFrame, cutoff: float = MATCH_CUTOFF, missed_share: float = MISSED_SHARE
+) -> DataFrame:
     """Like :func:`match_titles`, but a text is first compared with the titles that share a rare substring with it.
 
-    Where that finds a match which the other titles cannot be expected to beat, the text is done. Only the rest is
-    screened, and only against titles whose length lets them reach its best ratio so far. Every ratio returned is true;
-    a best match made of scraps can be missed.
+    Where that finds a match which the other titles cannot be expected to beat, the text is done. The rest go on to
+    the titles that share one of their less crowded substrings. A sample of them is also screened in full, and unless
+    it shows that the texts with a better title are at most ``missed_share`` of the matched ones, they all are. Texts so
+    short that scraps could match them are always screened. Every ratio returned is true.
     """
-    return _resolve(requests, counted(distinct_titles(movies)), partial(_probe_index, cutoff=cutoff))
+    return _resolve(requests, movies, partial(_probe_index, cutoff=cutoff, missed_share=missed_share))
 
 
-def _resolve(requests: DataFrame, titles: DataFrame, search: Callable[..., DataFrame]) -> DataFrame:
+def _resolve(requests: DataFrame, movies: DataFrame, search: Callable[..., DataFrame]) -> DataFrame:
     """Match each distinct text once: by equality if possible, and otherwise by ``search``."""
-    n_titles, titles = count_rows(titles), titles.select("title", "movie_id")
     cleaned = clean_requests(requests)
-    texts = cleaned.where(has_text("cleaned")).select("cleaned").distinct()
-    texts = texts.join(titles.select("title"), F.expr("cleaned = title"), "left")
-    texts, sizes = observed(texts, n_misspelled=F.count_if(F.isnull("title")))
-
-    spelled = texts.where("title IS NOT NULL").withColumn("ratio", F.lit(1.0))
-    misspelled = texts.where("title IS NULL").select("cleaned")
-    found = search(misspelled, titles.select("title"), (sizes.n_misspelled, n_titles))
-    closest = top_k_per_group(found, ["cleaned"], [F.desc("ratio"), F.desc("title")], 1).drop("rank")
-    answers = materialize(spelled.unionByName(closest).join(titles, "title"))
+    typed = cleaned.selectExpr("cleaned AS title", "false AS is_title")
+    both = stack([typed, movies.selectExpr("title", "movie_id", "true AS is_title")]).where(has_text("title"))
+    roles = "min(movie_id) AS movie_id", "bool_or(is_title) AS is_title", "bool_or(NOT is_title) AS is_typed"
+    strings, sizes = observed(both.groupBy("title").agg(*map(F.expr, roles)), n_titles=F.count_if("is_title"))
+
+    titles, misspelled = strings.where("is_title"), strings.where("NOT is_title").selectExpr("title AS cleaned")
+    spelled = titles.where("is_typed").selectExpr("title AS cleaned", "1D AS ratio", "title", "movie_id")
+    found = search(misspelled, titles.select("title", "movie_id"), (sizes.n_rows - sizes.n_titles, sizes.n_titles))
+    answers = materialize(spelled.unionByName(found))
     return salted_join(cleaned, answers, "cleaned", "left").select(*cleaned.columns, "movie_id", "title", "ratio")
 
 
 def _screen(texts: DataFrame, titles: DataFrame, sizes: tuple[int, int], cutoff: float | Column) -> DataFrame:
-    """``(cleaned, ratio, title)`` of each text's best title in every tile, where one reaches its ``cutoff``."""
+    """``_MATCHES``: each text's best title, where one reaches its ``cutoff``."""
+    sides = texts.select("cleaned", F.lit(cutoff).cast("double").alias("floor")), titles.select("title", "movie_id")
+    if sizes[1] <= BLOCK_ROWS[1]:
+        return map_tiles(*tile_grid(*sides, BLOCK_ROWS, sizes, widen=False), _closest_in_tile, _MATCHES)
+    return _closest(map_tiles(*banded_tiles(*sides, BLOCK_ROWS), _closest_in_tile, _MATCHES))
+
 
-    def search(text_rows: pa.Table, title_rows: pa.Table) -> pa.Table:
-        floors = text_rows["floor"].to_numpy()
-        found = closest_titles(text_rows["cleaned"].to_pylist(), title_rows["title"].to_pylist(), floors)
-        return pa.table(dict(zip(["cleaned", "ratio", "title"], zip(*found))))
+def _closest(*found: DataFrame) -> DataFrame:
+    matches = stack(some.select(*_MATCH_COLUMNS) for some in found)
+    return top_k_per_group(matches, ["cleaned"], [F.desc("ratio"), F.desc("title")], 1).drop("rank")
 
-    sides = texts.select("cleaned", F.lit(cutoff).cast("double").alias("floor")), titles.select("title")
-    is_one_block = sizes[1] <= BLOCK_ROWS[1]
-    tiles = tile_grid(*sides, BLOCK_ROWS, sizes, widen=False) if is_one_block else banded_tiles(*sides, BLOCK_ROWS)
-    return map_tiles(*tiles, search, _MATCHES)
 
+def _closest_in_tile(texts: pa.Table, titles: pa.Table) -> pa.Table:
+    movie_ids = dict(zip(titles["title"].to_pylist(), titles["movie_id"].to_pylist()))
+    found = closest_titles(texts["cleaned"].to_pylist(), list(movie_ids), texts["floor"].to_numpy())
+    return pa.table(dict(zip(_MATCH_COLUMNS, zip(*((*match, movie_ids[match[2]]) for match in found)))))
 
-def _probe_index(texts: DataFrame, titles: DataFrame, sizes: tuple[int, int], cutoff: float) -> DataFrame:
-    """Like :func:`_screen`, which gets only the texts that the index does not settle."""
+
+def _probe_index(
+    texts: DataFrame, titles: DataFrame, sizes: tuple[int, int], cutoff: float, missed_share: float
+) -> DataFrame:
+    """Like :func:`_screen`, which gets only the texts that neither rare nor crowded substrings settle."""
     titles = titles.withColumn("title_key", F.xxhash64("title"))
     postings = materialize(_grams(titles, "title", "title_key").select("gram", "title_key").distinct())
     crowded = materialize(postings.groupBy("gram").count().where(f"count > {CROWDED_TITLES}"))
+    compared = _with_rivals(texts, titles, postings, crowded)
+    probed, counts = observed(
+        compared.mapInArrow(partial(_settle, cutoff), from_arrow_schema(_PROBED)),
+        n_matched=F.count("title"),
+        n_unsettled=F.count_if(~F.col("is_settled")),
+        n_reading=F.count("wanted"),
+    )
+    found, floor = [probed], F.coalesce("ratio", F.lit(cutoff))
+    unsettled, n_unsettled = probed.where("NOT is_settled"), counts.n_unsettled
 
+    def is_tolerable(n_missed: int) -> bool:
+        return highest_likely_count(n_missed) * counts.n_reading / SAMPLE_SIZE <= missed_share * counts.n_matched
+
+    if counts.n_reading > SAMPLE_SIZE and is_tolerable(0):
+        reading = probed.where("wanted IS NOT NULL")
+        asking = reading.select("cleaned", floor.alias("floor"), F.explode("wanted").alias("gram"))
+        listed = map_tiles(*listed_tiles(asking, titles, postings, crowded, BLOCK_ROWS), _closest_in_tile, _MATCHES)
+        found.append(materialize(_closest(reading, listed)))
+        sample = materialize(found[-1].orderBy(F.xxhash64("cleaned")).limit(SAMPLE_SIZE))
+        just_above = F.coalesce(F.col("ratio") + 1e-12, F.lit(cutoff))
+        if is_tolerable(_screen(sample, titles, (SAMPLE_SIZE, sizes[1]), just_above).count()):
+            unsettled, n_unsettled = unsettled.where("wanted IS NULL"), n_unsettled - counts.n_reading
+    return _closest(*found, _screen(unsettled, titles, (n_unsettled, sizes[1]), floor)).where("title IS NOT NULL")
+
+
+def _with_rivals(texts: DataFrame, titles: DataFrame, postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each text with the ``titles`` and ``movie_ids`` that share a rare gram with it, or nulls, and with its ``spans``.
+
+    A span is the place and size of a gram, the number of its titles if it is crowded and else 0, and its hash.
+    """
     keyed = texts.withColumn("text_key", F.xxhash64("cleaned"))
     probes = materialize(salted_join(_grams(keyed, "cleaned", "text_key"), crowded, "gram", "left"))
     index = materialize(salted_join(postings, crowded, "gram", "left_anti"))
     pairs = salted_join(probes.where("count IS NULL"), index, "gram").select("text_key", "title_key").distinct()
-    rivals = salted_join(pairs, titles, "title_key").groupBy("text_key").agg(F.collect_list("title").alias("titles"))
-    spans = probes.groupBy("text_key").agg(F.expr("collect_list(array(place, size, int(isnull(count)))) AS spans"))
-
-    compared = spread(keyed, "text_key").join(rivals, "text_key").join(spans, "text_key")
-    probed = materialize(compared.mapInArrow(partial(_settle, cutoff), f"{_MATCHES}, is_settled boolean"))
-    unsettled = counted(texts.join(probed, "cleaned", "left").where("is_settled IS NOT true"))
-    screened = _screen(unsettled, titles, (count_rows(unsettled), sizes[1]), F.coalesce("ratio", F.lit(cutoff)))
-    return probed.drop("is_settled").unionByName(screened)
+    named = salted_join(pairs, titles, "title_key")
+    rivals = named.groupBy("text_key").agg(F.expr("collect_list(struct(title, movie_id)) AS rivals"))
+    spans = probes.groupBy("text_key").agg(F.expr("collect_list(array(place, size, nvl(count, 0), gram)) AS spans"))
+    compared = spread(keyed, "text_key").join(spans, "text_key").join(rivals, "text_key", "left")
+    return compared.selectExpr("cleaned", "rivals.title AS titles", "rivals.movie_id AS movie_ids", "spans")
 
 
 def _settle(cutoff: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The best of each text's ``titles``, and whether it is good enough to stand for the whole catalogue."""
+    """``_PROBED``: the best of each text's ``titles``, if any, and what is left to do for the text."""
     for batch in batches:
-        found = []
-        for text, titles, spans in zip(batch["cleaned"].to_pylist(), batch["titles"], batch["spans"]):
-            grams = [(range(place, place + size), is_read) for place, size, is_read in spans.as_py()]
-            read = [span for span, is_read in grams if is_read]
-            unread = [span for span, is_read in grams if not is_read and len(span) > GRAM_SIZES[0]]
-            best = closest_titles([text], titles.as_py(), cutoff)
-            found += [(*match, rules_out_unread(len(text), match[1], read, unread)) for match in best]
-        if found:
-            yield pa.record_batch(dict(zip(["cleaned", "ratio", "title", "is_settled"], zip(*found))))
+        rows, texts = [], batch["cleaned"].to_pylist()
+        for text, titles, movie_ids, spans in zip(texts, batch["titles"], batch["movie_ids"], batch["spans"]):
+            titles, ratio, title, movie_id = titles.as_py(), None, None, None
+            for _, ratio, title in closest_titles([text], titles, cutoff) if titles else ():
+                movie_id = movie_ids[titles.index(title)].as_py()
+            rows.append((text, ratio, title, movie_id, *_next_step(len(text), ratio, cutoff, spans.as_py())))
+        if rows:
+            yield pa.record_batch(dict(zip(_PROBED.names, zip(*rows))), _PROBED)
+
+
+def _next_step(
+    length: int, ratio: float | None, cutoff: float, spans: list[list[int]]
+) -> tuple[bool, list[int] | None]:
+    """Whether a text's best ``ratio`` can stand for the catalogue. If not, the grams to read, or None to screen it."""
+    most_crowded_first = sorted(spans, key=lambda span: (-span[2], span[0]))
+    read = [range(place, place + size) for place, size, n_titles, _ in spans if not n_titles]
+    # A crowded gram of a larger size is made up of crowded ones of this size.
+    unread = {
+        range(place, place + size): gram
+        for place, size, n_titles, gram in most_crowded_first
+        if n_titles and size == GRAM_SIZES[1]
+    }
+    if ratio is not None and rules_out_unread(length, ratio, read, unread):
+        return True, None
+    wanted = spans_to_read(length, ratio or cutoff, unread, SCRAP_CHARACTERS)
+    return False, None if wanted is None else sorted({unread[span] for span in wanted})
 
 
 def _grams(frame: DataFrame, text: str, key: str) -> DataFrame:

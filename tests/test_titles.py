@@ -1,14 +1,16 @@
 """Title matching against the standard library's implementation of the same ratio."""
 
 import random
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelwise.functions.matching import closest_titles, common_subsequences, match_ratio
+from reelwise.functions.matching import closest_titles, common_subsequences, match_ratio, spans_to_read
 from reelwise.operators import titles
+from reelwise.operators.crowded_lists import listed_tiles
 from reelwise.operators.length_bands import banded_tiles
 from reelwise.queries.titles import FUZZY_TITLE_MATCH_SQL, approx_title_match, fuzzy_title_match
 from tests.support import assert_matches_sql, assert_rows, calls_of, rows_of, sql_rows, table
@@ -78,6 +80,66 @@ def test_the_screen_starts_from_the_best_ratio_that_the_index_found(spark, monke
     assert_rows(found.select("title"), [("The Long Night Of 9",)])
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(0, 34), unique=True), st.floats(0.05, 1), st.integers(0, 8))
+def test_the_spared_substrings_cannot_reach_the_ratio_and_no_further_one_can_be_spared(places, ratio, n_scraps):
+    def ceiling(spans):
+        matched = len({place for span in spans for place in span}) + n_scraps
+        return 2 * matched / (40 + matched)
+
+    unread = [range(place, place + 6) for place in places]
+    wanted = spans_to_read(40, ratio, unread, n_scraps)
+    assert (wanted is None) == (ceiling([]) >= ratio)
+    if wanted is not None:
+        spared = set(unread) - set(wanted)
+        assert ceiling(spared) < ratio and all(ceiling({*spared, span}) >= ratio for span in wanted)
+
+
+def test_a_text_meets_each_title_of_its_lists_once_in_small_tiles(spark, no_broadcast):
+    # Every text and title is on list 1, a third of them on list 3, and no text on list 5.
+    typed = [(f"text {number}", 0.6, gram) for number in range(40) for gram in (1, 3) if number % gram == 0]
+    listed = [(gram, key) for key in range(90) for gram in (1, 3, 5) if key % gram == 0]
+    postings = table(spark, "gram long, title_key long", listed)
+    asking, offered = listed_tiles(
+        table(spark, "cleaned string, floor double, gram long", typed),
+        table(spark, "title string, title_key long", [(f"title {key}", key) for key in range(90)]),
+        postings,
+        postings.groupBy("gram").count(),
+        (10, 15),
+    )
+    met = rows_of(asking.join(offered, "_tile").select("cleaned", "title", "_tile"))
+    expected = [(text, f"title {key}") for text, _, wanted in typed for gram, key in listed if gram == wanted]
+    assert Counter(row[:2] for row in met) == Counter(expected)
+    assert max(Counter(row[2] for row in met).values()) < 3 * 10 * 15
+
+
+def screened_after_exact_answers(spark, monkeypatch, texts, catalogue):
+    """Check that the indexed search finds every text's best title. Returns how many texts each screen received."""
+    monkeypatch.setattr(titles, "SAMPLE_SIZE", 30)
+    screens = calls_of(monkeypatch, titles, "_screen")
+    movies = table(spark, "movie_id long, title string", enumerate(catalogue))
+    found = titles.approx_match_titles(table(spark, "query_text string", zip(texts)), movies, missed_share=0.6)
+    best = [(text, *max((library_ratio(title, text), title) for title in catalogue)) for text in texts]
+    expected = [(*match, catalogue.index(match[2])) for match in best]
+    assert_rows(found.select("query_text", "ratio", "title", "movie_id"), expected)
+    return [screened.count() for screened, *_ in screens]
+
+
+def test_crowded_lists_find_what_rare_substrings_miss(spark, monkeypatch):
+    monkeypatch.setattr(titles, "CROWDED_TITLES", 5)
+    catalogue = [f"The Long Night Of {number}" for number in range(30)] + ["The Long Quiz"]
+    texts = [f"The Long Night Of Qui{letter}" for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ!?#%&*+-/:"]
+    assert screened_after_exact_answers(spark, monkeypatch, texts, catalogue) == [30, 0]
+
+
+def test_all_are_screened_if_the_sample_shows_matches_made_of_scraps(spark, monkeypatch):
+    draw = random.Random(1)
+    catalogue = ["".join(draw.choices("abcdefghiklmnoprstu", k=20)) for _ in range(40)]
+    scrapped = ["".join(f"_{title[at : at + 2]}" for at in range(0, 20, 2)) + "_" for title in catalogue]
+    texts = scrapped + [title[1:] for title in catalogue]
+    assert screened_after_exact_answers(spark, monkeypatch, texts, catalogue) == [30, 40]
+
+
 def test_ties_go_to_the_greatest_title_and_the_cutoff_is_inclusive(spark):
     movies = table(spark, "movie_id long, title string", [(1, "Twin A"), (3, "Twin B"), (2, "Twin B"), (4, "xyzwwww")])
     requests = table(spark, "query_text string", [("Twin C",), ("xyz",), ("xy",)])
