@@ -20,7 +20,7 @@ Users with too many ratings to pack into a row are *outsized*. They walk, and as
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,11 +33,11 @@ from reelwise.functions.arrays import batches, best_columns, columns, levels, ru
 from reelwise.functions.histories import Histories
 from reelwise.functions.scores import hash_bucket, highest, reaches
 from reelwise.operators import seating, sweeps
-from reelwise.operators.joins import salted_join, spread, stack
+from reelwise.operators.joins import salted_join, spread, stack, stored
 from reelwise.operators.ranking import top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR
 from reelwise.session import run_together
-from reelwise.sources.files import materialize, observed
+from reelwise.sources.files import count_rows, counted, materialize, observed, on_demand
 
 # Raters in a panel, asking users in a share, and how many times deeper each further scan reads.
 PANEL_SIZE = 1000
@@ -52,7 +52,7 @@ MIN_ROWS_PER_SCAN = 3_000_000
 
 _SIMILARITIES_AT_ONCE = 1 << 16
 
-_FIGURES = ("n_users", "n_ratings", "entries_per_seat", "mean_rating", "mean_overlap")
+_FIGURES = ("n_users", "n_ratings", "mean_rating", "mean_overlap")
 
 
 def user_similarity(own: DataFrame, others: DataFrame, min_support: int = 1) -> DataFrame:
@@ -79,12 +79,11 @@ class RaterIndex:
 
     ratings: DataFrame  # user_id, movie_id, rating
     movies: DataFrame  # movie_id, n_raters, lowest_rating, highest_rating
-    first_panels: DataFrame  # user_id, movie_id, rating, panel
+    first_panels: Callable[[], DataFrame]  # user_id, movie_id, rating, panel; only scans need them
     outsized: DataFrame | None  # user_id; None if nobody is
     blocks: sweeps.RaterBlocks
     n_users: int
     n_ratings: int
-    entries_per_seat: float
     mean_rating: float | None
     mean_overlap: float  # the movies that two users share on average
 
@@ -92,57 +91,58 @@ class RaterIndex:
     def of(cls, ratings: DataFrame) -> RaterIndex:
         """Index stored current ratings."""
         ratings = ratings.select(*PAIR, "rating")
-        users, sizes = observed(
-            ratings.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-            n_ratings=F.expr("coalesce(sum(n), 0)"),
-            n_outsized=F.expr(f"count_if(n > {seating.MAX_HISTORY})"),
-            entries_per_seat=F.expr(f"coalesce(sum(n * least(n, {seating.MAX_SEAT_ENTRIES})) / sum(n), 0)"),
-            mean_rating=F.expr("sum(total) / sum(n)"),
+        audience = "count(*) AS n_raters", "min(rating) AS lowest_rating", "max(rating) AS highest_rating"
+        movies, sizes = observed(
+            ratings.groupBy("movie_id").agg(*map(F.expr, audience), F.sum("rating").alias("total")),
+            n_ratings=F.expr("nvl(sum(n_raters), 0)"),
+            n_meetings=F.expr("nvl(sum(pow(n_raters, 2)), 0)"),
+            mean_rating=F.expr("sum(total) / sum(n_raters)"),
         )
-        outsized = None
-        if sizes.n_outsized:
-            outsized = materialize(users.where(f"n > {seating.MAX_HISTORY}").select("user_id"))
-
+        # Nobody has more current ratings than there are movies.
+        outsized = _outsized_users(ratings) if sizes.n_rows > seating.MAX_HISTORY else None
         packable = _without(ratings, outsized)
-        audience = "count(*) AS n_raters", "min(rating) AS lowest_rating", "max(rating) AS highest_rating"
+        blocks = sweeps.RaterBlocks.of(packable, sizes.n_ratings)
         first = top_k_per_group(packable, ["movie_id"], ["user_id"], PANEL_SIZE)
-        n_meetings = F.expr("nvl(sum(pow(n_raters, 2)), 0)")
-        (movies, audiences), first_panels, blocks = run_together(
-            ratings.sparkSession,
-            lambda: observed(ratings.groupBy("movie_id").agg(*map(F.expr, audience)), n_meetings=n_meetings),
-            lambda: materialize(first.selectExpr(*PAIR, "rating", "0 AS panel")),
-            lambda: sweeps.RaterBlocks.of(packable, sizes.n_ratings),
-        )
-        figures = sizes.n_rows, sizes.n_ratings, sizes.entries_per_seat, sizes.mean_rating
-        mean_overlap = audiences.n_meetings / max(sizes.n_rows, 1) ** 2
-        return cls(ratings, movies, first_panels, outsized, blocks, *figures, mean_overlap)
+        first_panels = on_demand(first.selectExpr(*PAIR, "rating", "0 AS panel"))
+
+        n_users = count_rows(blocks.histories) + (0 if outsized is None else count_rows(outsized))
+        figures = n_users, sizes.n_ratings, sizes.mean_rating, sizes.n_meetings / max(n_users, 1) ** 2
+        return cls(ratings, movies.drop("total"), first_panels, outsized, blocks, *figures)
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables that :meth:`restore` needs, by name."""
-        named = {**vars(self), **vars(self.blocks)}
+        named = {**vars(self), **vars(self.blocks), "first_panels": self.first_panels()}
         return {name: value for name, value in named.items() if isinstance(value, DataFrame)}
 
     def figures(self) -> dict[str, float | None]:
         """The numbers that :meth:`restore` needs, by name."""
         own = {name: getattr(self, name) for name in _FIGURES}
-        return {**own, "n_blocks": self.blocks.n_blocks, "panel_size": PANEL_SIZE}
+        layout = {"n_blocks": self.blocks.n_blocks, "entries_per_seat": self.blocks.entries_per_seat}
+        return {**own, **layout, "panel_size": PANEL_SIZE}
 
     @classmethod
     def restore(cls, tables: Mapping[str, DataFrame], figures: Mapping[str, float | None]) -> RaterIndex:
         """The index whose :meth:`tables` and :meth:`figures` were saved."""
         if figures["panel_size"] != PANEL_SIZE:
             raise ValueError(f"The index has panels of {figures['panel_size']} raters instead of {PANEL_SIZE}")
-        blocks = sweeps.RaterBlocks(tables["histories"], tables.get("holders"), figures["n_blocks"])
-        own = tables["ratings"], tables["movies"], tables["first_panels"], tables.get("outsized")
+        layout = figures["n_blocks"], figures["entries_per_seat"]
+        blocks = sweeps.RaterBlocks(tables["histories"], tables.get("holders"), *layout)
+        own = tables["ratings"], tables["movies"], lambda: tables["first_panels"], tables.get("outsized")
         return cls(*own, blocks, *(figures[name] for name in _FIGURES))
 
     def aggregate_nearest(self, pairs: DataFrame, k: int, figures: Sequence[Column]) -> DataFrame:
-        """Every one of the distinct, stored ``pairs`` with ``figures`` aggregated over its neighbours.
+        """Every one of the distinct ``pairs``, which are computed once, with ``figures`` over its neighbours.
 
-        The figures see each neighbour's ``similarity``, ``rating`` and ``rank``. They are null for a pair without any.
+        The figures see each neighbour's ``similarity``, ``rating`` and ``rank``, and one row in which these are null.
+        That row carries the pair's own columns through the aggregation, so nothing has to be joined back.
         """
-        neighbors = _Search(self, k).run(pairs.select(*PAIR))
-        return pairs.join(neighbors.groupBy(*PAIR).agg(*figures), PAIR, "left")
+        own = {f"_own_{number}": name for number, name in enumerate(pairs.columns) if name not in PAIR}
+        pairs = pairs.select(*PAIR, *(F.col(name).alias(alias) for alias, name in own.items()))
+        sized = salted_join(pairs, self.movies.select("movie_id", "n_raters"), "movie_id", "left")
+        pairs, demand = _with_demand(sized.fillna(0, "n_raters"), range(1))
+        neighbors = _Search(self, k).run(pairs.drop(*own).where("n_raters > 0"), demand)
+        carried = (F.any_value(alias, True).alias(name) for alias, name in own.items())
+        return stack([neighbors, pairs.drop("n_raters")]).groupBy(*PAIR).agg(*carried, *figures)
 
     def ratings_of(self, pairs: DataFrame) -> DataFrame:
         """All ratings by the users in ``pairs``."""
@@ -156,7 +156,7 @@ class RaterIndex:
     def panels(self, movies: DataFrame, numbers: range) -> DataFrame:
         """The raters in the panels with these numbers, of at least the given movies."""
         if numbers == range(1):
-            return self.first_panels
+            return self.first_panels()
         raters = salted_join(_without(self.ratings, self.outsized), movies.select("movie_id"), "movie_id", "left_semi")
         numbered = with_position(raters, ["user_id"], ["movie_id"])
         panels = numbered.selectExpr(*PAIR, "rating", f"int((position - 1) div {PANEL_SIZE}) AS panel")
@@ -168,22 +168,20 @@ class _Search:
     index: RaterIndex
     k: int
 
-    def run(self, pairs: DataFrame) -> DataFrame:
-        """The ``k`` nearest raters of each pair."""
-        outsized = self.index.outsized
+    def run(self, sized: DataFrame, demand: Row) -> DataFrame:
+        """The ``k`` nearest raters of each stored pair, given its movie's ``n_raters`` and a first scan's demand."""
+        pairs, outsized = sized.select(*PAIR), self.index.outsized
         if self._all_reach_little(pairs):
             found = [self._walk(pairs)]
         else:
-            audiences = self.index.movies.select("movie_id", "n_raters")
-            found = [*self._in_passes(salted_join(_without(pairs, outsized), audiences, "movie_id"))]
+            found = [*self._in_passes(stored(_without(sized, outsized)), demand)]
             if outsized is not None:
                 found.append(self._walk(salted_join(pairs, outsized, "user_id", "left_semi")))
         return stack(found) if outsized is None else _nearest(stack([*found, self._outsized_raters(pairs)]), self.k)
 
-    def _in_passes(self, pairs: DataFrame) -> Iterator[DataFrame]:
+    def _in_passes(self, pairs: DataFrame, demand: Row) -> Iterator[DataFrame]:
         """The nearest packed raters of disjoint sets of pairs. Each pass reads on, or hands pairs to another way."""
-        panels, carried = range(1), []
-        waiting, demand = _with_demand(pairs.withColumn("floor", F.lit(0.0)), panels)
+        panels, carried, waiting = range(1), [], pairs.withColumn("floor", F.lit(0.0))
         # A sweep takes a cosine for each asker and rater. A scan takes fewer, but the more movies users share, the
         # dearer these are and the fewer pairs they settle.
         while demand.n_read * max(self.index.mean_overlap, 1) <= demand.n_askers * self.index.n_users:
@@ -214,11 +212,12 @@ class _Search:
         if self.index.n_ratings <= MIN_ROWS_PER_SCAN:
             return False
         reach = self.index.reach(pairs).agg(F.sum("reach")).first()[0] or 0
-        return reach * self.index.entries_per_seat < self.index.n_ratings
+        return reach * self.index.blocks.entries_per_seat < self.index.n_ratings
 
     def _scan(self, pairs: DataFrame, panels: range) -> DataFrame:
         """The nearest raters above each pair's ``floor`` in each of these panels."""
-        demand, work = observed(
+        weigh = partial(
+            observed,
             pairs.groupBy("movie_id", "n_raters")
             .agg(F.count("*").alias("n_askers"))
             .withColumn("n_read", F.expr(_n_read(panels)))
@@ -227,7 +226,9 @@ class _Search:
             n_seats=F.expr("coalesce(sum(n_askers * n_panels + n_read * n_shares), 0)"),
             n_found=F.expr(f"coalesce(sum(n_askers * n_panels * least(n_read, {self.k})), 0)"),
         )
-        n_tiles = seating.count_tiles(pairs.sparkSession, work.n_seats * self.index.entries_per_seat + work.n_found)
+        (demand, work), _ = run_together(pairs.sparkSession, weigh, self.index.first_panels)
+        entries = work.n_seats * self.index.blocks.entries_per_seat + work.n_found
+        n_tiles = seating.count_tiles(pairs.sparkSession, entries)
 
         askers = salted_join(pairs.select(*PAIR, "floor"), demand, "movie_id").select(
             *PAIR,
@@ -270,6 +271,11 @@ def _with_demand(pairs: DataFrame, panels: range) -> tuple[DataFrame, Row]:
     return observed(pairs, n_askers=F.approx_count_distinct("user_id"), n_read=n_read)
 
 
+def _outsized_users(ratings: DataFrame) -> DataFrame | None:
+    users = counted(ratings.groupBy("user_id").count().where(f"count > {seating.MAX_HISTORY}").select("user_id"))
+    return users if count_rows(users) else None
+
+
 def _without(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     return rows if users is None else salted_join(rows, users, "user_id", "left_anti")
 

@@ -165,7 +165,7 @@ def catalogue_pairs(users: DataFrame, movies: DataFrame) -> DataFrame:
     The size is batch x catalogue by definition. It is produced tile by tile, so no task makes more than a
     few million rows and neither side has to fit anywhere.
     """
-    ids = users.select("user_id").distinct(), movies.select("movie_id")
+    ids = users.select("user_id").dropna().distinct(), movies.select("movie_id")
     batch, catalogue = tile_grid(*ids, CANDIDATE_BLOCK_ROWS, (count_rows(users), count_rows(movies)))
     return batch.hint("shuffle_hash").join(catalogue, "_tile").select(*PAIR)
 

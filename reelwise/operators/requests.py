@@ -14,7 +14,7 @@ from reelwise.operators.joins import salted_join
 from reelwise.operators.ranking import LIST_LENGTH
 from reelwise.operators.ratings import in_catalogue, rated_pairs
 from reelwise.operators.titles import match_titles, titled_only, with_titles
-from reelwise.sources.files import count_rows, materialize
+from reelwise.sources.files import count_rows, counted, materialize
 
 
 def find_seeds(requests: DataFrame, movies: DataFrame, titles: DataFrame | None = None) -> DataFrame:
@@ -76,14 +76,14 @@ class Fans:
 
     def for_seeds(self, seeds: DataFrame) -> DataFrame:
         """The result of :func:`stand_ins` for that of :func:`find_seeds`."""
-        return materialize(_with_status(seeds, self.stand_ins))
+        return counted(_with_status(seeds, self.stand_ins))
 
 
 def first_fans(requests: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Like :func:`stand_ins`, for a caller who will see for itself whether anything is left to recommend."""
     seeds = find_seeds(requests, movies)
     fans = _first_fans(ratings, seeds.selectExpr("seed_id AS movie_id"), LIKE_RATING)
-    return materialize(_with_status(seeds, fans.withColumn("has_rated_all", F.lit(False))))
+    return counted(_with_status(seeds, fans.withColumn("has_rated_all", F.lit(False))))
 
 
 def stand_ins(

@@ -43,7 +43,7 @@ class NeighborModel:
         return self.index.mean_rating
 
     def predict(self, pairs: DataFrame, k: int = NEIGHBORS, min_k: int = 1) -> DataFrame:
-        """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct, stored user-movie pairs.
+        """Add ``estimate``, ``actual_k`` and ``was_impossible`` to distinct user-movie pairs.
 
         With fewer than ``min_k`` neighbours the estimate is the training mean, null without training ratings.
         A user who rated the movie in training is one of its raters like any other.
@@ -55,11 +55,11 @@ class NeighborModel:
         if min(*sizes, min_k) < 1:
             raise ValueError("Neighbour counts must be at least 1")
         sizes = sorted(set(sizes))
-        figures = [F.count("*").alias("n_found"), *map(_weighted_mean, sizes)]
+        figures = [F.count("rank").alias("n_found"), *map(_weighted_mean, sizes)]
         by_size = ", ".join(f"struct({k} AS k, mean_of_{k} AS weighted_mean)" for k in sizes)
         found = (
             self.index.aggregate_nearest(pairs, sizes[-1], figures)
-            .selectExpr(*pairs.columns, "coalesce(n_found, 0) AS n_found", f"inline(array({by_size}))")
+            .selectExpr(*pairs.columns, "n_found", f"inline(array({by_size}))")
             .withColumn("was_impossible", F.least("n_found", "k") < min_k)
         )
         fallback = F.when(F.col("was_impossible"), F.lit(self.mean).cast("double"))
@@ -74,4 +74,4 @@ class NeighborModel:
 
 def _weighted_mean(k: int) -> Column:
     weight = f"if(rank <= {k}, similarity, 0)"
-    return F.expr(f"sum({weight} * rating) / sum({weight}) AS mean_of_{k}")
+    return F.expr(f"try_divide(sum({weight} * rating), sum({weight})) AS mean_of_{k}")

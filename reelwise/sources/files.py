@@ -7,8 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
-from functools import partial, wraps
+from contextvars import ContextVar, copy_context
+from functools import cache, partial, wraps
 from typing import ParamSpec, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -141,6 +141,12 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None, lasting: b
     return copy
 
 
+def on_demand(frame: DataFrame) -> Callable[[], DataFrame]:
+    """Put :func:`materialize` off until the first call. The copy lives as long as one that was made now would."""
+    context = copy_context()
+    return cache(lambda: context.copy().run(materialize, frame))
+
+
 def observed(frame: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
     """Like :func:`materialize`, with the copy's ``n_rows`` and further aggregates, which the write itself gathers."""
     observation, aggregates = Observation(), {"n_rows": F.count("*"), **figures}

@@ -66,6 +66,21 @@ def test_too_few_neighbours_fall_back_to_the_mean(spark, model):
     assert_rows(model.predict(pairs, min_k=2), [(1, 5, 3.0, 0, True)])
 
 
+def test_pairs_keep_their_own_columns_whatever_these_are_called(spark, model):
+    rows = [(9.0, 1, "a", 5), (None, 1, None, 7), (1.0, None, "c", 5)]
+    pairs = table(spark, "rating double, user_id long, n_raters string, movie_id long", rows)
+    found = [(2.0, 1, False), (3.0, 0, True), (3.0, 0, True)]
+    assert_rows(model.predict(pairs), [row + estimate for row, estimate in zip(rows, found)])
+
+
+@pytest.mark.parametrize("block_users", [1, 1024])
+def test_repeated_and_null_users_get_one_list_or_none(spark, model, monkeypatch, block_users):
+    monkeypatch.setattr(recommend, "CANDIDATE_BLOCK_ROWS", (block_users, 8192))
+    recommender = NeighborRecommender(model, triples(spark, GIVEN), table(spark, "movies", [(5, "Fifth", None)]))
+    users = table(spark, "user_id long", [(1,), (None,), (1,)])
+    assert_rows(recommender.for_users(users), [(1, 1, 5, "Fifth", 2.0)])
+
+
 def test_every_request_gets_a_list_or_a_reason(spark, model):
     movies = table(spark, "movies", [(1, "First", None), (2, "Second", None), (3, "Third", None), (6, "Unloved", None)])
     ratings = triples(spark, {**GIVEN, 1: {**GIVEN[1], 6: None}})

@@ -15,6 +15,7 @@ from reelwise.sources.files import (
     exists,
     materialize,
     materialize_all,
+    on_demand,
     require_inputs,
     shared_folder,
     short_lived_tables,
@@ -247,6 +248,13 @@ def test_short_lived_tables_go_and_lasting_ones_stay(spark):
         require_inputs(spark, files[0])
 
 
+def test_a_copy_on_demand_is_made_once_and_outlives_the_block_that_asks_for_it(spark):
+    copy = on_demand(spark.range(3))
+    with short_lived_tables(spark):
+        first = copy()
+    assert copy() is first and first.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
