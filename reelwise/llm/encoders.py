@@ -1,7 +1,8 @@
 """Token ids as a tokenizer's own library gives them, with nothing added, cut off or padded.
 
-Most tokenizers start afresh at every space that follows a visible character. For those a worker encodes each distinct
-word once and remembers its ids. Any other tokenizer gets the whole texts.
+Most tokenizers start afresh at every space that follows a visible character; byte-level ones also at a line break
+there, and at a punctuation mark that follows a letter or digit. For those a worker encodes each distinct *word*
+between two such places once and remembers its ids. Any other tokenizer gets the whole texts.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,13 @@ ID_TYPE = np.dtype("<u4")
 
 _SPACE_MARK = "▁"
 
+# The kinds of character after which a word can start, as bits, for the code points up to the end of Cyrillic.
+_VISIBLE, _ALPHANUMERIC = 1, 2
+_KINDS = np.array(
+    [_VISIBLE * (own.isprintable() and own != " ") | _ALPHANUMERIC * own.isalnum() for own in map(chr, range(0x500))],
+    np.uint8,
+)
+
 
 class Encoder(ABC):
     """A loaded tokenizer, with the bytes of each id as ``surfaces``. Some tokenizers put a space before every text."""
@@ -48,6 +57,8 @@ class Encoder(ABC):
         self.adds_space, self.is_word_by_word = adds_space, is_word_by_word
         self._words = self._ids = pa.array([b""], pa.large_binary())
         self._rows = np.zeros(HASH_CELLS, np.int32)
+        self._starts_after = np.zeros(0x100, np.uint8)
+        self._starts_after[ord(" ")] = _VISIBLE
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offset of each text among them."""
@@ -56,7 +67,7 @@ class Encoder(ABC):
         data, offsets = to_bytes(self._as_spelled(texts))
         if not len(data):
             return np.empty(0, ID_TYPE), offsets
-        is_cut = _word_starts(data)
+        is_cut = self._word_starts(data)
         # A last space stays with its word, since alone it would be an empty text to a tokenizer that adds one.
         is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
@@ -77,6 +88,15 @@ class Encoder(ABC):
         """The texts as their ids will spell them."""
         return texts
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For every offset in some UTF-8, the end included, whether the tokenizer is certain to start afresh there."""
+        places = np.flatnonzero(self._starts_after.take(data[1:]) > 0) + 1
+        lead, last = data[places - 2].astype(np.int16), data[places - 1]
+        before = np.where(last < 0x80, last, (lead >> 5 == 0b110) * ((lead & 0x1F) << 6 | last & 0x3F))
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[places] = _KINDS[before * (before < len(_KINDS))] & self._starts_after[data[places]]
+        return is_start
+
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._call_library(text) for text in texts.cast(pa.large_string()).to_pylist()]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(np.fromiter(map(len, lists), int))
@@ -97,7 +117,7 @@ class Encoder(ABC):
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words are joined where the tokenizer parts them anyway, and their ids are told apart by the bytes spelled."""
         data, offsets = to_bytes(words)
-        is_apart = ~_word_starts(data)[offsets]
+        is_apart = ~self._word_starts(data)[offsets]
         is_apart[::WORDS_PER_CALL] = True
         joined = pc.binary_replace_slice(from_bytes(data, offsets[is_apart]), 0, int(self.adds_space), b"")
         ids, _ = self._encode_whole(joined)
@@ -121,6 +141,10 @@ class _TokenizersEncoder(Encoder):
             surfaces[number] = token.translate(alphabet).encode("latin-1") if is_mapped else _piece_bytes(token)
         has_every_byte = all(chr(letter) in vocabulary for letter in alphabet)
         super().__init__(surfaces, False, has_every_byte and works_word_by_word(tokenizer))
+        self._starts_after[list(b"\t\n\r")] = _VISIBLE
+        # An added token that must be a single word takes an underscore for a letter, and none may be cut apart.
+        self._starts_after[list(punctuation.replace("_", "").encode())] = _ALPHANUMERIC
+        self._starts_after[list("".join(token.content for token in added.values()).encode())] = 0
 
     def _call_library(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -134,7 +158,7 @@ class _SentencePieceEncoder(Encoder):
         probe = " A  ﬁ\t\n é\x01 "
         only_adds_space = processor.normalize(probe).replace(_SPACE_MARK, " ") == f" {probe}"
         has_every_byte = processor.is_byte(processor.piece_to_id("<0x00>"))
-        spans_words = any(re.search(rb"[!-~] ", surface) for surface in surfaces)
+        spans_words = any(re.search(rb"[!-\xff] ", surface) for surface in surfaces)
         adds_space = processor.normalize("a").startswith(_SPACE_MARK)
         super().__init__(surfaces, adds_space, only_adds_space and has_every_byte and not spans_words)
 
@@ -173,11 +197,6 @@ def after_space(texts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For every offset, the end included, whether a space there follows a visible ASCII character."""
-    return np.r_[False, (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F), False]
-
-
 def _piece_bytes(piece: str) -> bytes:
     byte = re.fullmatch(r"<0x([0-9A-F]{2})>", piece)
     return bytes.fromhex(byte[1]) if byte else piece.replace(_SPACE_MARK, " ").encode()

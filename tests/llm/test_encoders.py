@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelwise.llm import encoders
 from reelwise.llm.inputs import BYTE_TOKENIZER, PIECE_MODEL, tokenizer_path
@@ -15,6 +15,7 @@ from reelwise.llm.token_counts import TokenizerFile
 from tests.llm.corpora import odd_rows, prose
 
 PARTS = [" ", "  ", "\n", "\t", " ", "a", "the", "'s", "'", "7", ".", "é", "▁", "🎬", "\x00", "<|endoftext|>", "<s>"]
+PARTS += ["\r", "\x85", "\u2003", "\u0301", ",", "_", "|", "<", "×", "²", "я", "ע", "中"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=8)
 
 
@@ -53,6 +54,24 @@ def test_odd_and_very_long_texts(assert_as_the_library):
     assert_as_the_library([text or "" for _, text, *_ in odd_rows()])
 
 
+def test_every_short_character_before_each_kind_of_word_start(assert_as_the_library):
+    starts = (" a", "  a", "\na", "\n\na", "\r\n", ".", "...", "'s", '",')
+    assert_as_the_library([f"a{chr(code)}{start}" for code in range(0x880) for start in starts])
+
+
+def test_a_word_is_remembered_once_whatever_follows_it():
+    encoder = encoders._Shipment(TokenizerFile.read(tokenizer_path(BYTE_TOKENIZER)), False).encoder
+    encoder.encode(pa.array([" café café, café.\nDa café\nDa"]))
+    assert encoder._words.cast(pa.string()).to_pylist() == ["", " café", ",", ".", "\nDa"]
+
+
+def test_added_tokens_with_marks_or_line_breaks_are_not_cut_apart():
+    tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
+    tokenizer.add_tokens(["e.g", "a\nb", AddedToken("qq", single_word=True)])
+    encoder, text = encoders._TokenizersEncoder(tokenizer.to_str().encode(), False), "so, e.g. a\nb qq_ qq, qq! end."
+    assert encoder.is_word_by_word and encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+
+
 def test_forgetting_words_changes_no_id(assert_as_the_library, monkeypatch):
     monkeypatch.setattr(encoders, "REMEMBERED_BYTES", 5000)
     for seed in range(6):
