@@ -67,3 +67,17 @@ def test_broadcast_bounds_work_in_a_process_that_cannot_import_this_package(spar
     sent = broadcast_object(spark, ConeBounds(np.zeros(1), np.ones((1, 1)), np.ones(1), np.ones(1)))
     load = f"import pickle, sys; sys.modules['reelwise'] = None; bounds = pickle.load(open({sent._path!r}, 'rb'))"
     subprocess.run([sys.executable, "-c", f"{load}; assert bounds.ceilings(bounds.axes) >= 1"], check=True)
+
+
+def random_vectors(spark, name, size, seed):
+    vectors = np.random.default_rng(seed).normal(size=(size, 4))
+    return materialize(spark.createDataFrame(pa.table({name: np.arange(size), "vector": list(vectors)}))), vectors
+
+
+def test_a_query_keeps_only_its_best_however_many_tiles_it_meets(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", (100, 50))
+    monkeypatch.setattr(vector_search, "CONE_TILE_ROWS", (100, 100), raising=False)
+    (queries, left), (items, right) = random_vectors(spark, "query_id", 40, 1), random_vectors(spark, "item_id", 400, 2)
+    found = vector_search.best_matches(queries.selectExpr("*", "20 AS depth"), items)
+    exact = np.argsort(-left @ right.T)[:, :20].tolist()
+    assert_rows(found.drop("score"), [(query, item) for query, own in enumerate(exact) for item in own])
