@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.scores import is_like
 from reelwise.functions.text import genre_labels
-from reelwise.operators.joins import salted_join
+from reelwise.operators.joins import in_small_pieces, salted_join
 from reelwise.session import run_together
 from reelwise.sources.files import materialize
 from reelwise.sources.tables import publish_all, read_all, single_row
@@ -41,7 +41,7 @@ class LikeModel:
         size, mean = train.selectExpr("count(*)", "coalesce(avg(rating), 0)").first()
         movies = _movie_features(train, catalogue, credits, mean)
         residuals = _with_movie(train, movies, mean, leave_out=True)
-        users = _user_features(residuals)
+        users = _user_features(residuals, size)
         weights = dict.fromkeys(["intercept", *FEATURES], 0.0)
         if size:
             label = is_like().cast("double").alias("label")
@@ -103,11 +103,12 @@ def _total_and_count(value: str, prefix: str) -> list[Column]:
     return [F.expr(f"sum({value}) AS {prefix}_total"), F.expr(f"count(*) AS {prefix}_n")]
 
 
-def _user_features(residuals: DataFrame) -> DataFrame:
+def _user_features(residuals: DataFrame, n_ratings: int) -> DataFrame:
     # No label is empty, so the empty one can stand for all of a user's ratings.
     by_genre = residuals.selectExpr("user_id", "explode(array_append(labels, '')) AS genre", "residual")
     return materialize(
-        by_genre.groupBy("user_id", "genre")
+        in_small_pieces(by_genre, n_ratings, "user_id", "genre")
+        .groupBy("user_id", "genre")
         .agg(F.struct(*_total_and_count("residual", "taste")).alias("sums"))
         .groupBy("user_id")
         .agg(F.expr("map_from_entries(collect_list(struct(genre, sums))) AS tastes"))
