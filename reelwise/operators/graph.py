@@ -18,6 +18,9 @@ from reelwise.sources.files import discard, materialize, materialize_all
 # A node with more links than this has them dealt over several tasks.
 LINKS_PER_SALT = 100_000
 
+# The most rows of the best linked movies that are broadcast in a step, instead of being shuffled once per link.
+HUB_ROWS = 20_000
+
 # Bias fitting: its sweeps, and the shrinkage of each kind of node.
 BIAS_SWEEPS = 10
 BIAS_DAMPING = {"movie_id": 10, "user_id": 15}
@@ -42,7 +45,7 @@ class Graph:
         degrees = materialize_all(*(links.groupBy(side).agg(F.count("*").alias(f"{side}_degree")) for side in PAIR))
         for side, table in zip(PAIR, degrees):
             links = salted_join(links, table, side)
-        self.links = links
+        self.links, self._movie_degrees = links, degrees[1]
         self._by_side = {side: self._partitioned(side, table) for side, table in zip(PAIR, degrees)}
 
     def __enter__(self) -> Graph:
@@ -62,6 +65,23 @@ class Graph:
             nodes, keys = nodes.selectExpr("*", salts), [side, "_salt"]
         return links.join(nodes.hint("shuffle_hash"), keys)
 
+    def hub_degree(self, n_hubs: int) -> int:
+        """A degree that at most ``n_hubs`` movies exceed."""
+        highest_first = self._movie_degrees.orderBy(F.desc("movie_id_degree")).limit(n_hubs + 1)
+        return highest_first.agg(F.min("movie_id_degree")).first()[0] or 0
+
+    def send_to_users(self, movies: DataFrame, hub_degree: int, *further: DataFrame) -> DataFrame:
+        """Like :meth:`send` from the movies, with ``further`` rows, laid out so that sums per user need no shuffle.
+
+        The movies above ``hub_degree`` hold most links. They are broadcast to where the users' links lie already.
+        """
+        by_user, is_hub = self._by_side["user_id"], F.col("degree") > hub_degree
+        near = by_user.drop("_salt").join(F.broadcast(movies.where(is_hub)), "movie_id")
+        far = stack([self.send(movies.where(~is_hub), "movie_id").drop("_salt"), *further])
+        if "_salt" not in by_user.columns:
+            far = far.repartition(by_user.rdd.getNumPartitions(), "user_id")
+        return stack([near, far])
+
     def _partitioned(self, side: str, degrees: DataFrame) -> DataFrame:
         if degrees.where(f"{side}_degree > {LINKS_PER_SALT}").isEmpty():
             return spread(self.links, side)
@@ -81,12 +101,13 @@ def rating_biases(ratings: DataFrame, sweeps: int = BIAS_SWEEPS) -> DataFrame:
             bias = f"sum(rating - {mean}D - bias) / ({BIAS_DAMPING[side]} + count(*)) AS bias"
             return received.groupBy(side).agg(F.count("*").alias("degree"), F.expr(bias))
 
+        hub_degree = graph.hub_degree(HUB_ROWS)
         received, stale = graph.links.withColumn("bias", F.lit(0.0)), []
         for _ in range(sweeps):
             movies = materialize(refit(received, "movie_id"))
             discard(*stale)
             stale = [movies]
-            users = refit(graph.send(movies, "movie_id"), "user_id")
+            users = refit(graph.send_to_users(movies, hub_degree), "user_id")
             received = graph.send(users, "user_id")
         users = materialize(users)
     return _as_entities(users, movies, ["degree AS n", "bias"])
