@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from reelwise.operators.joins import salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group, with_position
 from reelwise.operators.ratings import PAIR, in_catalogue, likes, most_rated_movie_per_user, rated_pairs
 from reelwise.session import run_together
-from reelwise.sources.files import discard, materialize, materialize_all
+from reelwise.sources.files import count_rows, discard, materialize, materialize_all
 
 # A node with more links than this has them dealt over several tasks.
 LINKS_PER_SALT = 100_000
@@ -129,7 +130,7 @@ def random_walk(
             f"(position - 1) div {WALKS_PER_ROW} AS convoy",
             f"int((position - 1) % {WALKS_PER_ROW}) AS lane",
         )
-        lanes = [f"lane_{at}" for at in range(min(max(starters.count(), 1), WALKS_PER_ROW))]
+        lanes = [f"lane_{at}" for at in range(min(max(count_rows(starters), 1), WALKS_PER_ROW))]
         on_movies = _walk(graph, starters, lanes, steps)
 
     scores = (
@@ -150,18 +151,24 @@ def _walk(graph: Graph, starters: DataFrame, lanes: list[str], steps: int) -> Da
         masses = (f"if(lane = {at}, {mass}D, 0D) AS {lane}" for at, lane in enumerate(lanes))
         return starters.selectExpr("convoy", "user_id", "degree", *masses)
 
-    def step(nodes: DataFrame, side: str, *returning: DataFrame) -> DataFrame:
-        target = _OTHER[side]
-        per_link = (f"{WALK_ON}D * {lane} / degree AS {lane}" for lane in lanes)
-        sent = graph.send(nodes.selectExpr("convoy", side, "degree", *per_link), side)
-        moved = sent.selectExpr("convoy", target, f"{target}_degree AS degree", *lanes)
-        sums = ["max(degree) AS degree", *(f"sum({lane}) AS {lane}" for lane in lanes)]
-        return stack([moved, *returning]).groupBy("convoy", target).agg(*map(F.expr, sums))
+    def per_link(nodes: DataFrame, side: str) -> DataFrame:
+        masses = (f"{WALK_ON}D * {lane} / degree AS {lane}" for lane in lanes)
+        return nodes.selectExpr("convoy", side, "degree", *masses)
+
+    def gathered(sent: DataFrame, side: str) -> DataFrame:
+        sums = [f"max({side}_degree) AS degree", *(f"sum({lane}) AS {lane}" for lane in lanes)]
+        return sent.groupBy("convoy", side).agg(*map(F.expr, sums))
+
+    def to_movies(users: DataFrame) -> DataFrame:
+        return materialize(gathered(graph.send(per_link(users, "user_id"), "user_id"), "movie_id"))
 
     restart = at_start(1 - WALK_ON)
-    on_movies = materialize(step(at_start(1.0) if steps % 2 else restart, "user_id"))
+    returning = restart.withColumnRenamed("degree", "user_id_degree")
+    hub_degree = graph.hub_degree(HUB_ROWS // max(math.ceil(count_rows(starters) / WALKS_PER_ROW), 1))
+    on_movies = to_movies(at_start(1.0) if steps % 2 else restart)
     for _ in range((steps - 1) // 2):
-        previous, on_movies = on_movies, materialize(step(step(on_movies, "movie_id", restart), "user_id"))
+        on_users = gathered(graph.send_to_users(per_link(on_movies, "movie_id"), hub_degree, returning), "user_id")
+        previous, on_movies = on_movies, to_movies(on_users)
         discard(previous)
     return on_movies
 

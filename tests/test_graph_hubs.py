@@ -11,3 +11,12 @@ def test_biases_are_exact_when_some_movies_are_hubs(spark, odd_dir, monkeypatch)
     assert_matches_sql(queries.rating_biases(spark, odd_dir), odd_dir, queries.RATING_BIASES_SQL)
     _, movies, hub_degree = sent[-1]
     assert 0 < movies.where(f"degree > {hub_degree}").count() <= 5
+
+
+def test_walks_are_exact_when_some_movies_are_hubs(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_ROWS", 20)
+    monkeypatch.setattr(graph, "WALKS_PER_ROW", 2)
+    sent = calls_of(monkeypatch, graph.Graph, "send_to_users")
+    lists = queries.random_walk_recommendations(spark, odd_dir)
+    assert_matches_sql(lists, odd_dir, queries.RANDOM_WALK_RECOMMENDATIONS_SQL)
+    assert sent
