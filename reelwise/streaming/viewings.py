@@ -119,11 +119,11 @@ class PlayVerdicts:
             # A rating bears on the plays of its own day and the one before, whose other ratings lie within a day.
             nearby = self.events.around(arrived, number, reach=1).unionByName(arrived)
             related = materialize(salted_join(nearby, batch.select(*PAIR).distinct(), PAIR, "left_semi").distinct())
-            self.events.add(arrived.distinct(), number)
+            self.events.add(arrived, number)
 
             touched = arrived.selectExpr(*PAIR, "explode(sequence(day - int(isnull(view_id)), day)) AS day").distinct()
             due = salted_join(related.where("view_id IS NOT NULL"), touched, touched.columns, "left_semi")
-            linked = viewing.link_verdicts(due.select(*plays.columns), related.where("view_id IS NULL"))
+            linked = viewing.link_verdicts(materialize(due.select(*plays.columns)), related.where("view_id IS NULL"))
             self.links.append(linked.withColumn("version", F.lit(number).cast("long")), batch_label(number))
 
         return start_batches(plays.unionByName(verdicts, allowMissingColumns=True), self.output, link, interval)
