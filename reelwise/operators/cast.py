@@ -3,6 +3,9 @@
 A cosine splits into a genre part and a cast part. Movies that share an actor are found through the credits.
 For all others only the genre part counts, and within one genre profile it is highest for the movies with
 the shortest vectors. So a few movies per profile stand in for the rest of the catalogue, without loss.
+
+When all movies are searched, each role carries its movie's whole vector as a *card*. A pair is then scored in the task
+in which it meets, and only the best pairs are shuffled.
 """
 
 from __future__ import annotations
@@ -17,18 +20,23 @@ from reelwise.functions.scores import DECIMALS, highest, level
 from reelwise.functions.text import GENRE_STOP_WORDS
 from reelwise.operators import tfidf
 from reelwise.operators.content import GenreModel
-from reelwise.operators.joins import salted_join, spread, stack
+from reelwise.operators.joins import fits_broadcast, salted_join, spread, stack
 from reelwise.operators.ranking import LIST_LENGTH, top_k_per_group
 from reelwise.operators.ratings import in_catalogue
 from reelwise.operators.term_search import closest_groups
 from reelwise.session import run_together
-from reelwise.sources.files import materialize
+from reelwise.sources.files import materialize, observed
 
 # The search for all movies first reads so many of an actor's movies, and goes on in bands of this ratio of lengths.
 FIRST_READ = 64
 BAND_RATIO = 1.25
 
+# No card holds more actors. The pairs of a movie with a larger cast are scored by joins.
+MAX_CAST_ON_CARD = 256
+
 _EDGE = ["seed_id", "movie_id"]
+_CARD = ["terms", "weights", "cast_terms", "cast_weights"]
+_AS_SEED = ["movie_id AS seed_id", *(f"{name} AS seed_{name}" for name in _CARD)]
 _CAST_EDGE = [*_EDGE, "seed_weight * weight AS cast_part"]
 
 
@@ -69,8 +77,9 @@ class CastModel:
         chosen = materialize(self._seeds().join(seeds, "seed_id", "left_semi"))
         own = _as_seed(self.roles).join(chosen, "seed_id", "left_semi")
         by_cast = salted_join(self.roles, materialize(own), "actor_id").selectExpr(*_CAST_EDGE)
+        by_genre = salted_join(chosen, self._by_genre(chosen, n), "profile_id").select(*_EDGE)
         padding = chosen.select("seed_id", F.explode(self.genres.lowest_ids(n + 1)).alias("movie_id"))
-        return self._rank(_add_up([by_cast, self._by_genre(chosen, n), padding]), n)
+        return self._rank(_add_up([by_cast, by_genre, padding]), n)
 
     def all_neighbors(self, n: int = LIST_LENGTH) -> DataFrame:
         """``(seed_id, rank, movie_id, similarity)`` for every movie, with positive scores only.
@@ -79,31 +88,64 @@ class CastModel:
         weigh most, overall and within the seed's genre profile. That puts a floor under each list, and further movies
         are read only as long as they could still reach it. The lists are exact.
         """
-        usual = self.roles.where(f"df <= {FIRST_READ}")
-        prolific = self.roles.where(f"df > {FIRST_READ}")
-        by_cast = spread(usual, "actor_id").join(_as_seed(usual), "actor_id").selectExpr(*_CAST_EDGE)
-
-        def leading(keys: list[str], count: int) -> DataFrame:
-            leaders = top_k_per_group(prolific, keys, [highest("weight"), "movie_id"], count)
-            askers = spread(prolific.selectExpr("movie_id AS seed_id", *keys), "seed_id", "actor_id")
-            return salted_join(askers, materialize(leaders.select("movie_id", *keys)), keys).select(*_EDGE)
+        (cards, has_huge_casts), closest = run_together(
+            self.roles.sparkSession, self._cards, lambda: self._by_genre(self._seeds(), n)
+        )
+        roles = materialize(salted_join(self.roles.where("df > 1"), cards.drop("profile_id"), "movie_id"))
+        # Both sides of the join of the usual roles read this one shuffle.
+        usual = spread(roles.where(f"df <= {FIRST_READ}").select("movie_id", "actor_id", *_CARD), "actor_id")
+        prolific = roles.where(f"df > {FIRST_READ}")
+
+        def met(askers: DataFrame, offers: DataFrame, *keys: str) -> DataFrame:
+            offers = materialize(offers.select("movie_id", *_CARD, *keys))
+            askers = askers.selectExpr(*_AS_SEED, *keys)
+            return salted_join(spread(askers, "seed_id", *keys) if fits_broadcast(offers) else askers, offers, keys)
+
+        def leading(count: int, *keys: str) -> DataFrame:
+            return met(prolific, top_k_per_group(prolific, keys, [highest("weight"), "movie_id"], count), *keys)
+
+        def scored(pairs: DataFrame) -> DataFrame:
+            """At least each seed's ``n`` best pairs with their similarity, some of them repeatedly."""
+            pairs = pairs.where("seed_id <> movie_id")
+            on_cards = F.expr("seed_cast_terms IS NOT NULL AND cast_terms IS NOT NULL")
+            found = _scored_by_cards(pairs.where(on_cards))
+            if not has_huge_casts:
+                return found
+            edges = materialize(pairs.where(~on_cards).select(*_EDGE).distinct())
+            return found.unionByName(self._rank(_add_up([edges, _cast_parts(edges, self.roles)]), n).drop("rank"))
 
         proposals = run_together(
             self.roles.sparkSession,
-            lambda: leading(["actor_id"], FIRST_READ),
-            lambda: leading(["actor_id", "profile_id"], n + 1),
-            lambda: self._by_genre(self._seeds(), n),
+            lambda: scored(usual.join(usual.selectExpr(*_AS_SEED, "actor_id").hint("merge"), "actor_id")),
+            lambda: scored(leading(FIRST_READ, "actor_id")),
+            lambda: scored(leading(n + 1, "actor_id", "profile_id")),
+            lambda: scored(met(cards, closest.join(cards.drop("profile_id"), "movie_id"), "profile_id")),
+        )
+        first = materialize(_best_once(stack(proposals), n))
+        return _best_once(first.drop("rank").unionByName(scored(_above_floor(prolific, first, n))), n)
+
+    def _cards(self) -> tuple[DataFrame, bool]:
+        """Each movie with its profile and card, and whether any cast is too large for one and left null there."""
+        shared = self.roles.where("df > 1")
+        huge, figures = observed(shared.groupBy("movie_id").count().where(f"count > {MAX_CAST_ON_CARD}"))
+        casts = (
+            spread(salted_join(shared, huge, "movie_id", "left_anti"), "movie_id")
+            .groupBy("movie_id")
+            .agg(F.expr("sort_array(collect_list(struct(actor_id, weight))) AS actors"))
         )
-        edges = materialize(_add_up([by_cast, *proposals]))
-        first = materialize(self._rank(_add_up([edges, _cast_parts(edges, prolific)]), n))
-        further = materialize(_above_floor(prolific, first, n).join(edges, _EDGE, "left_anti"))
-        return _best(first.unionByName(self._rank(_add_up([_cast_parts(further, prolific)]), n)), n)
+        cards = (
+            self.movies.join(casts, "movie_id", "left")
+            .join(huge, "movie_id", "left")
+            .withColumn("cast_terms", F.expr("if(count IS NULL, nvl(actors.actor_id, array()), NULL)"))
+            .withColumn("cast_weights", F.expr("nvl(actors.weight, array())"))
+        )
+        return materialize(cards.select("movie_id", "profile_id", *_CARD)), figures.n_rows > 0
 
     def _seeds(self) -> DataFrame:
         return self.movies.selectExpr("movie_id AS seed_id", "profile_id")
 
     def _by_genre(self, seeds: DataFrame, n: int) -> DataFrame:
-        """Each seed with the ``n + 1`` movies that the genre part alone ranks highest."""
+        """Each seed's ``profile_id`` with the ``n + 1`` movies that the genre part alone ranks highest."""
         shortest = top_k_per_group(self.movies, ["profile_id"], [level("length"), "movie_id"], n + 1)
         targets = shortest.selectExpr("movie_id AS group_id", "terms", "weights", "1L AS size")
         probes = self.genres.profiles.join(seeds.select("profile_id").distinct(), "profile_id", "left_semi").selectExpr(
@@ -112,7 +154,7 @@ class CastModel:
         sizes = (self.genres.n_profiles, min(self.genres.n_profiles * (n + 1), self.genres.n_movies))
         found = closest_groups(probes, targets, sizes).drop("take").toDF("profile_id", "movie_id", "similarity")
         best = top_k_per_group(found, ["profile_id"], [highest("similarity"), "movie_id"], n + 1)
-        return salted_join(seeds, materialize(best.select("profile_id", "movie_id")), "profile_id").select(*_EDGE)
+        return materialize(best.select("profile_id", "movie_id"))
 
     def _rank(self, edges: DataFrame, n: int) -> DataFrame:
         """Add the genre part to the cast part of each candidate, and keep each seed's best."""
@@ -128,17 +170,31 @@ def _best(scored: DataFrame, n: int) -> DataFrame:
     return ranked.select("seed_id", "rank", "movie_id", "similarity")
 
 
+def _best_once(scored: DataFrame, n: int) -> DataFrame:
+    """Like :func:`_best` where a pair may stand several times. Its copies share a rank, so they need no shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("seed_id").orderBy(highest("similarity"), "movie_id"))
+    return scored.select("seed_id", rank.alias("rank"), "movie_id", "similarity").where(f"rank <= {n}").distinct()
+
+
+def _scored_by_cards(pairs: DataFrame) -> DataFrame:
+    """The similarity of pairs that come with both cards. If they have a ``floor``, those below it are dropped."""
+    similarity = F.least(tfidf.dot_product("seed_", "") + tfidf.dot_product("seed_cast_", "cast_"), F.lit(1.0))
+    if "floor" in pairs.columns:
+        pairs = pairs.where(similarity >= F.coalesce("floor", F.lit(0.0)))
+    return pairs.select(*_EDGE, similarity.alias("similarity"))
+
+
 def _above_floor(roles: DataFrame, lists: DataFrame, n: int) -> DataFrame:
     """The pairs that share only actors of ``roles`` and might still enter the seed's list, with some that cannot.
 
     Take the rarest actor that two movies share. At best they share every commoner one of the seed's too, and all its
     genres, and that ceiling falls with the other movie's length. If the seed has no commoner actor, the shortest
-    movies of each genre profile stand in for the rest.
+    movies of each genre profile stand in for the rest. The pairs come with their cards and the seed's ``floor``.
     """
     commoner = Window.partitionBy("movie_id").orderBy(F.desc("df"), "actor_id")
     floors = lists.where(f"rank = {n}").selectExpr("seed_id", f"similarity - 2e-{DECIMALS} AS floor")
     probes = roles.select(
-        F.col("movie_id").alias("seed_id"),
+        *map(F.expr, _AS_SEED),
         "actor_id",
         (F.row_number().over(commoner) == 1).alias("is_commonest"),
         F.sum(F.expr("weight * weight * length")).over(commoner).alias("cast_ceiling"),
@@ -149,6 +205,7 @@ def _above_floor(roles: DataFrame, lists: DataFrame, n: int) -> DataFrame:
     offers = materialize(
         stack([roles, shortest]).selectExpr(
             "movie_id",
+            *_CARD,
             "actor_id",
             "genre_length",
             "length",
@@ -167,7 +224,7 @@ def _above_floor(roles: DataFrame, lists: DataFrame, n: int) -> DataFrame:
         .select(*probes.columns, F.explode(F.sequence("first", "last")).alias("band"))
     )
     met = salted_join(banded, offers, ["actor_id", "is_commonest", "band"])
-    return met.where(f"seed_id <> movie_id AND coalesce(length <= {longest}, true)").select(*_EDGE).distinct()
+    return met.where(f"coalesce(length <= {longest}, true)")
 
 
 def _as_seed(roles: DataFrame) -> DataFrame:
